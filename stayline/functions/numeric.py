@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # A sum of doubles depends on the order of its terms in the last digits. Values that rules or
 # rankings compare are rounded first, so that the layout of the data cannot flip a comparison.
 SCORE_DECIMALS = 9
-MONEY_DECIMALS = 6
+THRESHOLD_DECIMALS = 6
 
 
 def nan_to_null(value: Column) -> Column:
@@ -44,8 +44,8 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
-    """``value`` limited to ``[low, high]``. Unlike with ``greatest``, null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    """``value`` limited to ``[low, high]``. Null becomes ``low``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
 def round_to(value: Column, decimals: int) -> Column:
@@ -54,10 +54,10 @@ def round_to(value: Column, decimals: int) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
-def reaches(amount: Column, threshold: float | None) -> Column:
-    """Whether an amount of money is at least ``threshold``, ignoring summation noise."""
+def reaches(value: Column, threshold: float | None) -> Column:
+    """Whether ``value`` is at least ``threshold``, ignoring summation noise."""
     bound = F.lit(threshold).cast("double")
-    return round_to(amount, MONEY_DECIMALS) >= round_to(bound, MONEY_DECIMALS)
+    return round_to(value, THRESHOLD_DECIMALS) >= round_to(bound, THRESHOLD_DECIMALS)
 
 
 def rescale(value: Column, low: Column, high: Column) -> Column:

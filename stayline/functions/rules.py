@@ -18,5 +18,12 @@ def first_match(cases: Iterable[tuple[Column, Any]], default: Any = None) -> Col
 
 
 def lookup(key: Column, table: Mapping[Any, Any], default: Any = None) -> Column:
-    """The entry for ``key`` in a table of a few constants, else ``default``."""
-    return first_match(((key == known, entry) for known, entry in table.items()), default)
+    """The entry for ``key`` in a table of a few constants, else ``default``.
+
+    Unlike a chain of comparisons, this mentions ``key`` once. That keeps plans small when Spark
+    inlines one rule's expression into the next.
+    """
+    if not table:
+        return F.lit(default)
+    entries = F.create_map(*(F.lit(part) for item in table.items() for part in item))
+    return F.coalesce(F.try_element_at(entries, key), F.lit(default))

@@ -15,10 +15,11 @@ from stayline.config import (
     ReasonRules,
     Settings,
 )
-from stayline.functions.numeric import SCORE_DECIMALS, reaches, round_to
+from stayline.functions.numeric import SCORE_DECIMALS, round_to
 from stayline.functions.rules import first_match, lookup
+from stayline.operators.grades import HIGH_VALUE, with_grades
 from stayline.operators.joins import relate
-from stayline.operators.statistics import exact_quantile, population_statistics
+from stayline.operators.statistics import population_statistics
 
 ACTION_COLUMNS = (
     "customer_id",
@@ -38,18 +39,12 @@ ACTION_COLUMNS = (
 )
 
 
-def with_high_value(customers: DataFrame, rules: ActionRules = DEFAULTS.actions) -> DataFrame:
-    """Add ``is_high_value``: whether lifetime value reaches its upper quantile over all customers."""
-    threshold = exact_quantile(customers, F.col("clv"), rules.high_value_quantile)
-    return customers.withColumn("is_high_value", reaches(F.col("clv"), threshold))
-
-
 def with_next_action(customers: DataFrame, rules: ActionRules = DEFAULTS.actions) -> DataFrame:
     """Add the action, reason and cost of the first rule that fits. Needs ``is_high_value``."""
     critical, at_risk, healthy = (
         F.col("health_segment") == segment for segment in (CRITICAL, AT_RISK, HEALTHY)
     )
-    high_value = F.col("is_high_value")
+    high_value = F.col(HIGH_VALUE)
     playbook = [
         (critical & high_value, rules.outreach),
         (critical, rules.callback),
@@ -122,7 +117,7 @@ def customer_actions(
     value: DataFrame, features: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The action table from separate value and feature tables."""
-    customers = relate(with_high_value(value, settings.actions), features)
+    customers = relate(with_grades(value, HIGH_VALUE, settings=settings), features)
     return with_decisions(customers, settings).select(*ACTION_COLUMNS)
 
 

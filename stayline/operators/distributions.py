@@ -1,4 +1,4 @@
-"""The shape of a run's numbers: histogram, density, bootstrap intervals and quantile cuts."""
+"""The shape of a run's numbers: histogram, density and bootstrap intervals."""
 
 from __future__ import annotations
 
@@ -7,13 +7,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayline.config import DEFAULTS, Settings
 from stayline.functions.draws import poisson_one, unit_draw
 from stayline.functions.numeric import clamp
-from stayline.operators.features import base_churn_rate
-from stayline.operators.statistics import SKETCH_ACCURACY, exact_quantiles
 from stayline.operators.totals import stack
-from stayline.operators.value import signal_volume
 from stayline.sources.small import measure, small_table
 
 HISTOGRAM_BINS = 30
@@ -114,41 +110,3 @@ def bootstrap_intervals(value: DataFrame, resamples: int = 400, seed: int = 42)
         bound(0.025).alias("ci_low_95"),
         bound(0.975).alias("ci_high_95"),
     )
-
-
-def population_thresholds(customers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row with the exact statistics behind lifetime value, confidence, actions and tiers."""
-    cuts = {name: (value, q) for name, (_, value, q) in _quantile_cuts(settings).items()}
-    quantiles = exact_quantiles(customers, **cuts)
-    return customers.agg(
-        F.count("*").alias("customers"),
-        base_churn_rate(settings.churn).alias("base_churn_rate"),
-        *(F.lit(found).cast("double").alias(name) for name, found in quantiles.items()),
-        F.max("expected_net_value").alias("max_net_value"),
-    )
-
-
-def approx_thresholds(customers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The same quantile cuts from a single pass, each off by at most 0.01% of the customers."""
-    estimates = [
-        F.struct(
-            F.lit(measured).alias("measure"),
-            F.lit(round(q * 100)).alias("percentile"),
-            F.count("*").alias("customers"),
-            F.percentile_approx(value.cast("double"), q, SKETCH_ACCURACY).alias("estimate"),
-        )
-        for measured, value, q in _quantile_cuts(settings).values()
-    ]
-    return customers.agg(F.array(*estimates).alias("cuts")).select(F.inline("cuts"))
-
-
-def _quantile_cuts(settings: Settings) -> dict[str, tuple[str, Column, float]]:
-    """The quantiles that the rules use: what is measured, its expression, and where it is cut."""
-    value, actions = settings.value, settings.actions
-    return {
-        "recency_median": ("recency_days", F.col("recency_days"), 0.5),
-        "volume_q33": ("signal_volume", signal_volume(), value.medium_quantile),
-        "volume_q66": ("signal_volume", signal_volume(), value.high_quantile),
-        "clv_p75": ("clv", F.col("clv"), actions.high_value_quantile),
-        "roi_p75": ("expected_roi", F.col("expected_roi"), actions.high_return_quantile),
-    }

@@ -17,7 +17,7 @@ from stayline.operators.sentiment import (
     recent_columns,
     with_recent_totals,
 )
-from stayline.operators.statistics import population_statistics
+from stayline.operators.statistics import Statistics, population_statistics
 from stayline.operators.totals import (
     customer_totals,
     mention_entries,
@@ -47,15 +47,20 @@ def text_entries(feeds: Feeds, scorer: Scorer) -> DataFrame:
     return sentiment_entries(scorer.score(entries))
 
 
+def feed_totals(feeds: Feeds, scorer: Scorer, rules: SentimentRules) -> DataFrame:
+    """All totals of everyone in any feed, in one shuffle and without a join."""
+    texts = with_recent_totals(text_entries(feeds, scorer), rules)
+    return customer_totals(stack(purchase_entries(feeds.purchases), texts))
+
+
 def customer_profiles(
     feeds: Feeds,
     reference_date: dt.date,
     scorer: Scorer,
     rules: SentimentRules = DEFAULTS.sentiment,
 ) -> DataFrame:
-    """``rfm_base`` beside ``customer_sentiment``, in one shuffle and without a join."""
-    texts = with_recent_totals(text_entries(feeds, scorer), rules)
-    totals = customer_totals(stack(purchase_entries(feeds.purchases), texts))
+    """``rfm_base`` beside ``customer_sentiment``, straight from the feeds."""
+    totals = feed_totals(feeds, scorer, rules)
     return rfm_from_totals(totals, reference_date, *lifetime_columns(), *recent_columns())
 
 
@@ -87,14 +92,15 @@ def churn_label(rules: ChurnRules = DEFAULTS.churn) -> Column:
 
 
 def with_features(
-    profiles: DataFrame, rules: ChurnRules = DEFAULTS.churn, per: str | None = None
+    profiles: DataFrame, rules: ChurnRules = DEFAULTS.churn, known: Statistics | None = None
 ) -> DataFrame:
     """Add lifetime value, its two factors and the churn label; then zero what is not finite.
 
     Lifetime value is the average purchase times the number of purchases, each at least 1, over the
-    base churn rate. Zeroing comes last, so a customer without any amount is worth 0.
+    base churn rate, which is measured here unless it is ``known``. Zeroing comes last, so a
+    customer without any amount is worth 0.
     """
-    rate = population_statistics(profiles, {"rate": base_churn_rate(rules)}, per)["rate"]
+    known = known or population_statistics(profiles, {"churn_rate": base_churn_rate(rules)})
     average = F.col("monetary_avg")
     purchase_value = F.when(average < 1, 1.0).otherwise(average)
     purchase_frequency = F.greatest("frequency", F.lit(1))
@@ -104,7 +110,7 @@ def with_features(
             **{name: finite_or_zero(F.col(name)) for name in measured},
             "avg_purchase_value": finite_or_zero(purchase_value),
             "purchase_frequency": purchase_frequency,
-            "clv": finite_or_zero(purchase_value * purchase_frequency / rate),
+            "clv": finite_or_zero(purchase_value * purchase_frequency / known["churn_rate"]),
             "churned": churn_label(rules),
         }
     )

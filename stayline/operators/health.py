@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayline.config import AT_RISK, CRITICAL, DEFAULTS, HEALTHY, HealthRules
+from stayline.config import AT_RISK, CRITICAL, DEFAULTS, HEALTHY, HealthRules, Settings
 from stayline.functions.numeric import finite_or_zero, rescale, round_to
 from stayline.functions.rules import first_match
+from stayline.operators.features import base_churn_rate, with_features
 from stayline.operators.joins import relate
-from stayline.operators.statistics import exact_quantile, population_statistics
+from stayline.operators.statistics import Statistics, exact_quantile, population_statistics
 from stayline.operators.totals import stack
 
 HEALTH_COLUMNS = (
@@ -44,18 +45,31 @@ def with_probabilities(customers: DataFrame, predictions: DataFrame) -> DataFram
     return relate(customers.drop("churn_probability"), usable_probabilities(predictions))
 
 
+def input_ranges() -> dict[str, Column]:
+    """Aggregates: the lowest and the highest value of each scaled input."""
+    inputs = {name: finite_or_zero(F.col(name)) for name in SCALED_INPUTS}
+    ends = {"low": F.min, "high": F.max}
+    return {f"{end}_{name}": ends[end](inputs[name]) for name in inputs for end in ends}
+
+
+def profile_statistics(settings: Settings = DEFAULTS) -> dict[str, Column]:
+    """Aggregates: everything that ``rate_profiles`` needs to know about the population."""
+    return {"churn_rate": base_churn_rate(settings.churn), **input_ranges()}
+
+
+def rate_profiles(
+    profiles: DataFrame, settings: Settings = DEFAULTS, known: Statistics | None = None
+) -> DataFrame:
+    """Add features and health to profiles with probabilities, from one pass for statistics."""
+    known = known or population_statistics(profiles, profile_statistics(settings))
+    return with_health(with_features(profiles, settings.churn, known), settings.health, known)
+
+
 def with_components(
-    customers: DataFrame, rules: HealthRules = DEFAULTS.health, per: str | None = None
+    customers: DataFrame, rules: HealthRules = DEFAULTS.health, known: Statistics | None = None
 ) -> DataFrame:
     """Add the inputs of the score, scaled so that the worst customer has 0 and the best has 1."""
-    ends = population_statistics(
-        customers,
-        {
-            **{f"low_{name}": F.min(name) for name in SCALED_INPUTS},
-            **{f"high_{name}": F.max(name) for name in SCALED_INPUTS},
-        },
-        per,
-    )
+    ends = known or population_statistics(customers, input_ranges())
     scaled = {
         name: rescale(F.col(name), ends[f"low_{name}"], ends[f"high_{name}"])
         for name in SCALED_INPUTS
@@ -90,12 +104,12 @@ def segment_of(score: Column, rules: HealthRules = DEFAULTS.health) -> Column:
 
 
 def with_health(
-    features: DataFrame, rules: HealthRules = DEFAULTS.health, per: str | None = None
+    features: DataFrame, rules: HealthRules = DEFAULTS.health, known: Statistics | None = None
 ) -> DataFrame:
     """Add the components, ``health_score`` and ``health_segment`` to features with probabilities."""
     score = weighted_score(rules.churn_weight, rules.sentiment_weight, rules.rfm_weight)
     return (
-        with_components(features, rules, per)
+        with_components(features, rules, known)
         .withColumn("health_score", score)
         .withColumn("health_segment", segment_of(F.col("health_score"), rules))
     )
@@ -105,7 +119,9 @@ def health_scores(
     features: DataFrame, predictions: DataFrame, rules: HealthRules = DEFAULTS.health
 ) -> DataFrame:
     """The health table from separate tables of features and predictions."""
-    return with_health(with_probabilities(features, predictions), rules).select(*HEALTH_COLUMNS)
+    ranges = population_statistics(features, input_ranges())
+    customers = with_probabilities(features, predictions)
+    return with_health(customers, rules, ranges).select(*HEALTH_COLUMNS)
 
 
 def health_components(people: DataFrame, rules: HealthRules = DEFAULTS.health) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from stayline.config import DEFAULTS, Settings
 from stayline.functions.numeric import finite_or_null, or_zero, total
 from stayline.functions.rules import first_match
-from stayline.operators.features import text_entries, with_features
-from stayline.operators.health import with_health
+from stayline.operators.features import text_entries
+from stayline.operators.health import profile_statistics, rate_profiles
 from stayline.operators.rfm import rfm_from_totals
 from stayline.operators.sentiment import keyword_scorer, mean_score
 from stayline.operators.totals import accumulate_totals, customer_totals, purchase_entries, stack
@@ -69,9 +69,14 @@ def health_history(
     inputs = ("recency_days", "frequency", "monetary_avg", "ticket_volume", "sentiment_mean")
     profiles = materialize(profiles.select(snapshot, "customer_id", *inputs))
 
-    features = with_features(profiles, settings.churn, per="snapshot_date")
-    unpredicted = features.withColumn("churn_probability", F.lit(None).cast("double"))
-    return with_health(unpredicted, settings.health, per="snapshot_date").select(*HISTORY_COLUMNS)
+    # Each snapshot is a population of its own, with one row of statistics.
+    aggregates = profile_statistics(settings)
+    statistics = profiles.groupBy(snapshot).agg(*(aggregates[n].alias(n) for n in aggregates))
+    unpredicted = profiles.join(F.broadcast(statistics), "snapshot_date").withColumn(
+        "churn_probability", F.lit(None).cast("double")
+    )
+    known = {name: F.col(name) for name in aggregates}
+    return rate_profiles(unpredicted, settings, known).select(*HISTORY_COLUMNS)
 
 
 def segment_migration(history: DataFrame, first_snapshot: dt.date) -> DataFrame:

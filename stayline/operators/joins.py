@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayline.functions.rules import lookup
+
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = 500_000
 # A key that is not among this many largest holds under 1% of the rows. Adaptive execution copes.
@@ -37,24 +39,20 @@ def find_hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
 
 def salted_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    details: DataFrame,
     key: str,
     hot: Mapping[Any, int],
     spread_by: Column | str,
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left join to a ``lookup`` with unique keys, in which no key overloads a task.
+    """An inner or left join to ``details`` with unique keys, in which no key overloads a task.
 
-    The rows of a hot key are dealt out by a hash of ``spread_by``, and its one lookup row is copied
+    The rows of a hot key are dealt out by a hash of ``spread_by``, and its row of details is copied
     to meet each share. The result is that of the plain join, whatever ``hot`` holds.
     """
     if not hot:
-        return rows.join(lookup, key, how)
-    key_type = dict(rows.dtypes)[key]
-    shares_by_key = F.map_from_arrays(
-        F.lit(list(hot)).cast(f"array<{key_type}>"), F.lit(list(hot.values()))
-    )
-    shares = F.when(F.col(key).isin(*hot), shares_by_key[F.col(key)]).otherwise(1)
+        return rows.join(details, key, how)
+    shares = lookup(F.col(key), hot, 1)
     dealt = rows.withColumn("_share", F.pmod(F.xxhash64(spread_by), shares).cast("int"))
-    copied = lookup.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    copied = details.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(copied, [key, "_share"], how).drop("_share")

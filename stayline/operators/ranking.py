@@ -32,7 +32,7 @@ def with_running_totals(
 
     ``order`` must not have ties; where they should move together, group by the sort value first.
     The totals start again in each group of ``within``. Groups must be few and their keys not null,
-    but may be of any size.
+    but may be of any size. A null in a measure counts as 0.
     """
     names = list(measures)
     keys = [*within, "_slice"]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.config import DEFAULTS, SentimentRules
-from stayline.functions.numeric import SCORE_DECIMALS, clamp, ratio, round_to
+from stayline.functions.numeric import SCORE_DECIMALS, clamp, finite_or_zero, ratio, round_to
 from stayline.functions.rules import first_match
 from stayline.functions.text import count_present
 from stayline.operators.totals import customer_totals, sentiment_entries, stack
@@ -63,18 +63,20 @@ def with_keyword_score(texts: DataFrame, rules: SentimentRules = DEFAULTS.sentim
 
 def signed_confidence(label: Column, confidence: Column) -> Column:
     """A two-class verdict as a score: the confidence, negated unless the label says "POS"."""
-    return clamp(F.when(F.upper(label).contains("POS"), 1).otherwise(-1) * confidence, -1.0, 1.0)
+    sign = F.when(F.upper(label).contains("POS"), 1).otherwise(-1)
+    return clamp(sign * finite_or_zero(confidence), -1.0, 1.0)
 
 
 def customer_sentiment(scored: DataFrame, rules: SentimentRules = DEFAULTS.sentiment) -> DataFrame:
     """Lifetime sentiment, recent sentiment and their difference for everyone who wrote."""
-    return summarize_sentiment(sentiment_entries(scored), rules).drop("texts")
+    entries = with_recent_totals(sentiment_entries(scored), rules)
+    return sentiment_from_totals(customer_totals(entries))
 
 
-def summarize_sentiment(entries: DataFrame, rules: SentimentRules) -> DataFrame:
-    """``customer_sentiment`` and the number of ``texts``, from dated entries or daily totals."""
-    totals = customer_totals(with_recent_totals(entries, rules))
-    return totals.select("customer_id", "texts", *lifetime_columns(), *recent_columns())
+def sentiment_from_totals(totals: DataFrame, *more: str) -> DataFrame:
+    """The columns of ``customer_sentiment``, and ``more``, for the totals that include a text."""
+    writers = totals.where(F.col("texts").isNotNull())
+    return writers.select("customer_id", *more, *lifetime_columns(), *recent_columns())
 
 
 def recent_cutoff(dated: DataFrame, rules: SentimentRules) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -10,34 +11,19 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stayline.sources.small import collect_at_most, measure
+from stayline.sources.small import measure
 
-MAX_POPULATIONS = 1_000
+Statistics = Mapping[str, Column]
 
 GRID_STEPS = 1_000
 SKETCH_ACCURACY = 10 * GRID_STEPS
 MAX_SORTED_VALUES = 100_000
 
 
-def population_statistics(
-    rows: DataFrame, aggregates: Mapping[str, Column], per: str | None = None
-) -> dict[str, Column]:
-    """Compute numeric aggregates in one pass and return them as constant columns.
-
-    With ``per``, each of that column's few values is a population of its own, and a row sees the
-    statistics of the one that it belongs to.
-    """
-    if per is None:
-        found = measure(rows, **aggregates)
-        return {name: F.lit(found[name]).cast("double") for name in aggregates}
-    named = [value.cast("double").alias(name) for name, value in aggregates.items()]
-    groups = collect_at_most(rows.groupBy(per).agg(*named), MAX_POPULATIONS)
-    keys = F.lit([group[per] for group in groups]).cast(f"array<{dict(rows.dtypes)[per]}>")
-    index = (F.array_position(keys, F.col(per)) - 1).cast("int")
-    return {
-        name: F.get(F.lit([group[name] for group in groups]).cast("array<double>"), index)
-        for name in aggregates
-    }
+def population_statistics(rows: DataFrame, aggregates: Mapping[str, Column]) -> Statistics:
+    """Compute numeric aggregates in one pass and return them as constant columns."""
+    found = measure(rows, **aggregates)
+    return {name: F.lit(found[name]).cast("double") for name in aggregates}
 
 
 def exact_quantiles(rows: DataFrame, /, **wanted: tuple[Column, float]) -> dict[str, float | None]:
@@ -83,8 +69,9 @@ class _Search:
         if self.few_inside:
             values = F.sort_array(F.collect_list(inside))
         else:
-            steps = ", ".join(f"{step / GRID_STEPS}D" for step in range(GRID_STEPS + 1))
-            values = F.percentile_approx(inside, F.expr(f"array({steps})"), SKETCH_ACCURACY)
+            steps = json.dumps([step / GRID_STEPS for step in range(GRID_STEPS + 1)])
+            grid = F.from_json(F.lit(steps), "array<double>")
+            values = F.percentile_approx(inside, grid, SKETCH_ACCURACY)
         return F.struct(
             F.count(self.value).alias("size"),
             F.count_if(self.value <= self.low).alias("before"),

@@ -6,29 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.config import AT_RISK, CRITICAL, DEFAULTS, HEALTHY, ActionRules
-from stayline.functions.numeric import reaches
 from stayline.functions.rules import first_match
 from stayline.operators.dashboard import confidence_matrix
+from stayline.operators.grades import HIGH_RETURN, HIGH_VALUE
 from stayline.operators.ranking import with_report_position
-from stayline.operators.statistics import exact_quantile
 from stayline.operators.totals import stack
 
 
 def with_tier(customers: DataFrame, rules: ActionRules = DEFAULTS.actions) -> DataFrame:
-    """Add ``strategic_segment`` to customers with value, sentiment and ``is_high_value``."""
+    """Add ``strategic_segment`` to customers who are graded for high value and high return."""
     critical, at_risk, healthy = (
         F.col("health_segment") == segment for segment in (CRITICAL, AT_RISK, HEALTHY)
     )
-    roi = F.col("expected_roi")
-    high_return = reaches(roi, exact_quantile(customers, roi, rules.high_return_quantile))
     unhappy = F.col("sentiment_mean") < rules.sentiment_below
     tier = first_match(
         [
-            (critical & F.col("is_high_value"), "Tier A Rescue (High CLV Critical)"),
+            (critical & F.col(HIGH_VALUE), "Tier A Rescue (High CLV Critical)"),
             (critical, "Tier B Rescue (Critical)"),
             (at_risk & unhappy, "Tier C Sentiment Recovery"),
             (at_risk, "Tier D Retention Nurture"),
-            (healthy & high_return, "Tier E Expansion"),
+            (healthy & F.col(HIGH_RETURN), "Tier E Expansion"),
         ],
         "Tier F Maintain",
     )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.config import DEFAULTS, HIGH, LOW, MEDIUM, ValueRules
+from stayline.config import DEFAULTS, Settings, ValueRules
 from stayline.functions.numeric import clamp, or_zero
-from stayline.functions.rules import first_match, lookup
+from stayline.functions.rules import lookup
+from stayline.operators.grades import CONFIDENCE, with_grades
 from stayline.operators.joins import relate
-from stayline.operators.statistics import exact_quantiles
 
 VALUE_COLUMNS = (
     "customer_id",
@@ -46,24 +46,9 @@ def with_expected_value(health: DataFrame, rules: ValueRules = DEFAULTS.value) -
     )
 
 
-def signal_volume() -> Column:
-    """How many events stand behind a customer's score."""
-    return or_zero("ticket_volume") + or_zero("social_mentions_count") + or_zero("frequency")
-
-
-def with_confidence(features: DataFrame, rules: ValueRules = DEFAULTS.value) -> DataFrame:
-    """Add ``score_confidence`` by quantiles of signal volume. Equal volumes are never split."""
-    volume = signal_volume()
-    cuts = exact_quantiles(
-        features, high=(volume, rules.high_quantile), medium=(volume, rules.medium_quantile)
-    )
-    level = first_match([(volume >= cuts["high"], HIGH), (volume >= cuts["medium"], MEDIUM)], LOW)
-    return features.withColumn("score_confidence", level)
-
-
 def customer_value(
-    health: DataFrame, features: DataFrame, rules: ValueRules = DEFAULTS.value
+    health: DataFrame, features: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The value table from separate health and feature tables."""
-    customers = relate(health, with_confidence(features, rules))
-    return with_expected_value(customers, rules).select(*VALUE_COLUMNS)
+    customers = relate(health, with_grades(features, CONFIDENCE, settings=settings))
+    return with_expected_value(customers, settings.value).select(*VALUE_COLUMNS)

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stayline.config import DEFAULTS, Settings
-from stayline.operators.actions import with_high_value
 from stayline.operators.budgets import budget_plan, budget_worklist
 from stayline.operators.dashboard import action_mix
+from stayline.operators.grades import HIGH_RETURN, HIGH_VALUE, with_grades
 from stayline.operators.history import health_history
 from stayline.operators.joins import relate
 from stayline.operators.strategy import executive_summary, strategic_summary, with_tier
@@ -27,10 +27,10 @@ def analysis_view(outputs: TableStore) -> DataFrame:
 def analyse_decisions(outputs: TableStore, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the tier, budget and action reports beside a run's outputs; return the best of each."""
     customers = outputs.write("analysis_view", analysis_view(outputs))
-    tiered = with_tier(with_high_value(customers, settings.actions), settings.actions)
+    graded = with_grades(customers, HIGH_VALUE, HIGH_RETURN, settings=settings)
     reports = outputs.write_all(
         {
-            "strategic_summary": strategic_summary(tiered),
+            "strategic_summary": strategic_summary(with_tier(graded, settings.actions)),
             "budget_plan": budget_plan(customers, settings.campaigns.budgets),
             "action_mix": action_mix(customers),
         }

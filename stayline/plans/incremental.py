@@ -12,6 +12,9 @@ from stayline.operators.rfm import rfm_from_totals
 from stayline.sources.inputs import Feeds
 from stayline.sources.live import LiveTable
 
+RFM_TOTALS = "rfm_totals"
+ACTION_LIST = "action_list"
+
 
 def upsert_batch(totals: LiveTable, batch: Feeds, number: int) -> None:
     """Add a numbered batch of raw rows to the stored totals. Offering it again changes nothing."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.numeric import finite_or_null, total
-from stayline.operators.rfm import transactions_summary
+from stayline.operators.rfm import spend_columns, transactions_summary
 from stayline.operators.totals import stack
 from stayline.sources.inputs import read_table
 from stayline.sources.schemas import PURCHASES
@@ -41,8 +41,7 @@ def publish_run(input_folder: str, outputs: TableStore, export: TableStore) -> D
     """
     tables = dict(zip(COPIED_TABLES, outputs.read_all(*COPIED_TABLES.values())))
     tables["ModelMetrics"] = tables["ModelMetrics"].drop("is_best")
-    purchases = read_table(outputs.spark, input_folder, PURCHASES)
-    export.write_all({**tables, "TransactionsSummary": transactions_summary(purchases)})
+    export.write_all({**tables, "TransactionsSummary": _spend(input_folder, outputs)})
     return manifest(export)
 
 
@@ -92,3 +91,14 @@ def control_figures(table: DataFrame, column: str, *by: str) -> DataFrame:
     return table.groupBy(*by).agg(
         F.count("*").alias("row_count"), total(finite_or_null(F.col(column))).alias("control_total")
     )
+
+
+def _spend(input_folder: str, outputs: TableStore) -> DataFrame:
+    """Spend per customer. The raw purchases are read only if the run's base table is not at hand.
+
+    The base table spares a shuffle of all purchases, and has the run's customers even if the feed
+    has grown since.
+    """
+    if outputs.notes("rfm_base") is None:
+        return transactions_summary(read_table(outputs.spark, input_folder, PURCHASES))
+    return outputs.read("rfm_base").select("customer_id", *spend_columns())

@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import itertools
 import logging
 import uuid
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.config import DEFAULTS, Settings
 from stayline.errors import InvalidInputError
-from stayline.operators.sentiment import Scorer
 from stayline.operators.totals import stack
 from stayline.plans.ingest import adapt_message_log, load_uploads
 from stayline.plans.publish import control_figures, publish_run
-from stayline.plans.stages import STAGES, Run, stage_names
+from stayline.plans.stages import STAGES, Run, build_rfm_and_sentiment, stage_names
 from stayline.sources import files
 from stayline.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-RAW_FOLDER = "raw"
 EXPORT_FOLDER = "export"
 RUN_FILE = "_run.json"
 
@@ -42,42 +38,24 @@ CONTROL_COLUMNS = {
 }
 
 
-def run_retention(
-    spark: SparkSession,
-    input_folder: str,
-    output_folder: str,
-    reference_date: dt.date,
-    settings: Settings = DEFAULTS,
-    *,
-    train: bool = True,
-    scorer: Scorer | None = None,
-    resume: bool = False,
-    export_format: str = "parquet",
-) -> TableStore:
-    """Run every stage on the raw tables and publish. Returns the store of the stages' outputs."""
-    run = Run(input_folder, TableStore(spark, output_folder), reference_date, settings, train, scorer)
+def run_retention(run: Run, resume: bool = False, export_format: str = "parquet") -> DataFrame:
+    """Run every stage on the raw tables, and publish below the outputs. Returns the manifest."""
     run_stages(run, resume=resume)
-    export = TableStore(spark, files.join(output_folder, EXPORT_FOLDER), export_format)
-    publish_run(input_folder, run.store, export)
-    return run.store
+    export = TableStore(run.store.spark, files.join(run.store.folder, EXPORT_FOLDER), export_format)
+    return publish_run(run.input_folder, run.store, export)
 
 
-def run_from_uploads(
-    uploads: DataFrame, output_folder: str, reference_date: dt.date, settings: Settings = DEFAULTS
-) -> TableStore:
-    """Load the acceptable CSV deliveries as the raw tables, then run everything on them."""
-    raw = TableStore(uploads.sparkSession, files.join(output_folder, RAW_FOLDER))
-    load_uploads(uploads, raw)
-    return run_retention(raw.spark, raw.folder, output_folder, reference_date, settings)
+def run_from_uploads(uploads: DataFrame, run: Run) -> DataFrame:
+    """Store the acceptable CSV deliveries as the run's raw tables, then run everything."""
+    load_uploads(uploads, TableStore(run.store.spark, run.input_folder))
+    return run_retention(run)
 
 
-def run_from_messages(
-    messages: DataFrame, output_folder: str, reference_date: dt.date, settings: Settings = DEFAULTS
-) -> TableStore:
-    """Adapt a support message log to the raw tables, then run everything on them."""
-    raw = TableStore(messages.sparkSession, files.join(output_folder, RAW_FOLDER))
-    adapt_message_log(messages, raw, settings.models.seed)
-    return run_retention(raw.spark, raw.folder, output_folder, reference_date, settings)
+def run_from_messages(message_log: DataFrame, run: Run) -> DataFrame:
+    """Store what a support message log yields as the run's raw tables, then run everything."""
+    raw = TableStore(run.store.spark, run.input_folder)
+    adapt_message_log(message_log, raw, run.settings.models.seed)
+    return run_retention(run)
 
 
 def run_stages(run: Run, through: str | None = None, resume: bool = False) -> None:
@@ -92,8 +70,12 @@ def run_stages(run: Run, through: str | None = None, resume: bool = False) -> No
         receipts = [run.store.notes(table) or {} for table in STAGES[name].outputs]
         return all(notes.get("run_id") == run.notes["run_id"] for notes in receipts)
 
-    for name in itertools.dropwhile(is_finished, stage_names(run, through)):
-        log.info("Stage %s, attempt %d", name, run.notes["attempt"])
+    pending = list(itertools.dropwhile(is_finished, stage_names(run, through)))
+    log.info("Attempt %d runs: %s", run.notes["attempt"], ", ".join(pending) or "nothing")
+    if pending[:2] == ["rfm_base", "customer_sentiment"]:
+        build_rfm_and_sentiment(run)
+        pending = pending[2:]
+    for name in pending:
         STAGES[name].job(run)
 
 

@@ -18,12 +18,13 @@ from stayline.config import DEFAULTS, Settings
 from stayline.errors import InvalidInputError, MissingTableError
 from stayline.models.token_weights import token_weight_scorer
 from stayline.models.transformer import onnx_scorer
-from stayline.operators.actions import with_decisions, with_high_value
+from stayline.operators.actions import with_decisions
 from stayline.operators.features import customer_profiles, with_features
-from stayline.operators.health import with_health, with_probabilities
+from stayline.operators.grades import CONFIDENCE, HIGH_VALUE, with_grades
+from stayline.operators.health import rate_profiles, with_probabilities
 from stayline.operators.rfm import spend_columns
 from stayline.operators.sentiment import Scorer, keyword_scorer
-from stayline.operators.value import with_confidence, with_expected_value
+from stayline.operators.value import with_expected_value
 from stayline.sources.inputs import Feeds, read_table
 from stayline.sources.schemas import SENTIMENT_WEIGHTS
 from stayline.sources.scratch import materialize
@@ -62,14 +63,13 @@ def rate_customers(
     """Every buyer with spend, features, health and the expected value of intervening."""
     profiles = _profiles(feeds, reference_date, settings, scorer).drop(*_UNUSED_IN_DECISIONS)
     customers = materialize(with_probabilities(profiles, predictions))
-    features = with_features(customers.select("*", *spend_columns()), settings.churn)
-    return with_expected_value(with_health(features, settings.health), settings.value)
+    health = rate_profiles(customers.select("*", *spend_columns()), settings)
+    return with_expected_value(health, settings.value)
 
 
 def plan_actions(rated: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add confidence, action, reasons and priority to the result of ``rate_customers``."""
-    graded = with_high_value(with_confidence(rated, settings.value), settings.actions)
-    return with_decisions(graded, settings)
+    return with_decisions(with_grades(rated, CONFIDENCE, HIGH_VALUE, settings=settings), settings)
 
 
 def weights_or_keywords(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Scorer:

@@ -17,13 +17,20 @@ from stayline.models.churn import select_model
 from stayline.models.evaluation import classification_metrics
 from stayline.operators.actions import customer_actions, priority_order
 from stayline.operators.campaigns import campaign_scenarios
-from stayline.operators.features import customer_features
+from stayline.operators.features import customer_features, feed_totals
 from stayline.operators.health import health_scores, with_probabilities
-from stayline.operators.rfm import rfm_base
-from stayline.operators.sentiment import Scorer, customer_sentiment, keyword_scorer, text_union
+from stayline.operators.rfm import rfm_base, rfm_from_totals
+from stayline.operators.sentiment import (
+    Scorer,
+    customer_sentiment,
+    keyword_scorer,
+    sentiment_from_totals,
+    text_union,
+)
 from stayline.operators.value import customer_value
 from stayline.sources.inputs import Feeds, arrived_before, read_risk_scores, read_tables
 from stayline.sources.schemas import FEEDS, MENTIONS, RISK_SCORES, TICKETS, TableSpec
+from stayline.sources.scratch import materialize
 from stayline.sources.small import measure
 from stayline.sources.store import TableStore
 
@@ -69,14 +76,23 @@ def build_rfm_base(run: Run) -> DataFrame:
 def build_customer_sentiment(run: Run) -> DataFrame:
     """Sentiment per customer from the raw tickets and mentions. The receipt names the scorer."""
     texts = text_union(*run.read_raw(TICKETS, MENTIONS))
-    if texts.isEmpty():
-        raise InvalidInputError(f"Neither {TICKETS.name} nor {MENTIONS.name} has any rows")
-    scorer = run.scorer or keyword_scorer(run.settings.sentiment)
-    log.info("Scoring texts with the %s engine", scorer.engine)
+    scorer = _scorer_for(run, texts)
     sentiment = customer_sentiment(scorer.score(texts), run.settings.sentiment)
     return run.save("sentiment_customer", sentiment, engine=scorer.engine)
 
 
+def build_rfm_and_sentiment(run: Run) -> None:
+    """The two stages that read raw rows, together: one read and one shuffle of the feeds, not two."""
+    feeds = Feeds(*run.read_raw(*FEEDS))
+    scorer = _scorer_for(run, text_union(feeds.tickets, feeds.mentions))
+    totals = materialize(feed_totals(feeds, scorer, run.settings.sentiment))
+    tables = {
+        "rfm_base": rfm_from_totals(totals, run.reference_date),
+        "sentiment_customer": sentiment_from_totals(totals),
+    }
+    run.store.write_all(tables, **run.notes, engine=scorer.engine)
+
+
 def build_customer_features(run: Run) -> DataFrame:
     """The feature table from the stored base and sentiment tables."""
     rfm, sentiment = run.store.read_all("rfm_base", "sentiment_customer")
@@ -108,7 +124,7 @@ def build_health_scores(run: Run) -> DataFrame:
 
 def build_customer_value(run: Run) -> DataFrame:
     """Expected value from the stored health and features, highest net value first."""
-    value = customer_value(*run.store.read_all("health_scores", "features"), run.settings.value)
+    value = customer_value(*run.store.read_all("health_scores", "features"), run.settings)
     return run.save("customer_value", value.orderBy(F.desc("expected_net_value"), "customer_id"))
 
 
@@ -159,3 +175,11 @@ def stage_names(run: Run, through: str | None = None) -> list[str]:
     left_out = "judge_risk_scores" if run.train else "train_and_score"
     names = [name for name in STAGES if name != left_out]
     return names[: names.index(through) + 1] if through else names
+
+
+def _scorer_for(run: Run, texts: DataFrame) -> Scorer:
+    if texts.isEmpty():
+        raise InvalidInputError(f"Neither {TICKETS.name} nor {MENTIONS.name} has any rows")
+    scorer = run.scorer or keyword_scorer(run.settings.sentiment)
+    log.info("Scoring texts with the %s engine", scorer.engine)
+    return scorer

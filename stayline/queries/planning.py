@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.operators import budgets, campaigns
-from stayline.operators.actions import with_high_value, with_next_action, with_risk_reasons
+from stayline.operators.actions import with_next_action, with_risk_reasons
+from stayline.operators.grades import HIGH_VALUE, with_grades
 from stayline.plans.analysis import write_contact_list
 from stayline.queries.common import planned, rated, scratch_store
 
 
 def action_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's next best action, with its reason and cost."""
-    return with_next_action(with_high_value(rated(spark, folder))).select(
+    return with_next_action(with_grades(rated(spark, folder), HIGH_VALUE)).select(
         "customer_id", "health_segment", "next_best_action", "action_reason", "final_action_cost"
     )
 

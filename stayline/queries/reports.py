@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.operators import dashboard, distributions, health, rfm, strategy
-from stayline.operators.actions import with_high_value, with_next_action
+from stayline.operators import dashboard, distributions, grades, health, rfm, strategy
+from stayline.operators.actions import with_next_action
 from stayline.operators.features import audience_profiles
+from stayline.operators.grades import CONFIDENCE, HIGH_RETURN, HIGH_VALUE, with_grades
 from stayline.operators.sentiment import keyword_scorer
-from stayline.operators.value import with_confidence
 from stayline.queries.common import REFERENCE_DATE, planned, rated
 from stayline.sources.inputs import read_feeds, read_table
 from stayline.sources.schemas import PURCHASES
@@ -42,12 +42,13 @@ def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_confidence_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Mean net value by health segment and confidence."""
-    return dashboard.confidence_matrix(with_confidence(rated(spark, folder)), "health_segment")
+    graded = with_grades(rated(spark, folder), CONFIDENCE)
+    return dashboard.confidence_matrix(graded, "health_segment")
 
 
 def action_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and expected value per action."""
-    return dashboard.action_mix(with_next_action(with_high_value(rated(spark, folder))))
+    return dashboard.action_mix(with_next_action(with_grades(rated(spark, folder), HIGH_VALUE)))
 
 
 def value_decomposition(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +70,7 @@ def strategic_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def tier_confidence_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Mean net value by tier and confidence."""
-    return strategy.tier_confidence_pivot(with_confidence(_tiered(spark, folder)))
+    return strategy.tier_confidence_pivot(_tiered(spark, folder, CONFIDENCE))
 
 
 def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,17 +85,17 @@ def score_density(spark: SparkSession, folder: str) -> DataFrame:
 
 def bootstrap_ci(spark: SparkSession, folder: str) -> DataFrame:
     """A 95% interval for the mean net value at each confidence level."""
-    return distributions.bootstrap_intervals(with_confidence(rated(spark, folder)))
+    return distributions.bootstrap_intervals(with_grades(rated(spark, folder), CONFIDENCE))
 
 
 def population_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """The exact population statistics that the rules depend on."""
-    return distributions.population_thresholds(rated(spark, folder))
+    return grades.population_thresholds(rated(spark, folder))
 
 
 def approx_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """The rules' quantile cuts, approximated in a single pass."""
-    return distributions.approx_thresholds(rated(spark, folder))
+    return grades.approx_thresholds(rated(spark, folder))
 
 
 def health_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,5 +109,5 @@ def weight_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return health.weight_sensitivity(rated(spark, folder))
 
 
-def _tiered(spark: SparkSession, folder: str) -> DataFrame:
-    return strategy.with_tier(with_high_value(rated(spark, folder)))
+def _tiered(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    return strategy.with_tier(with_grades(rated(spark, folder), HIGH_VALUE, HIGH_RETURN, *more))

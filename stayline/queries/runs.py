@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stayline.operators.joins import relate
 from stayline.plans import retention
 from stayline.plans.analysis import analyse_decisions
-from stayline.plans.incremental import merge_run
+from stayline.plans.incremental import ACTION_LIST, merge_run
 from stayline.plans.publish import publish_run, refresh_export
 from stayline.plans.quality import check_outputs
 from stayline.plans.scoring import plan_actions, rate_customers
+from stayline.plans.stages import Run
 from stayline.queries.common import (
     PREVIOUS_RUN_DATE,
     REFERENCE_DATE,
@@ -29,16 +30,17 @@ from stayline.sources.scratch import scratch_folder
 
 def retention_run(spark: SparkSession, folder: str) -> DataFrame:
     """Train, score, decide and publish from the raw feeds. Returns the actions and the label."""
-    outputs = retention.run_retention(spark, folder, scratch_folder(spark), REFERENCE_DATE)
-    actions, features = outputs.read_all("customer_actions", "features")
+    run = Run(folder, scratch_store(spark), REFERENCE_DATE)
+    retention.run_retention(run)
+    actions, features = run.store.read_all("customer_actions", "features")
     return relate(actions, features.select("customer_id", "churned"))
 
 
 def retention_run_from_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The whole run on the accepted CSV deliveries."""
-    uploads = read_table(spark, folder, UPLOADS)
-    outputs = retention.run_from_uploads(uploads, scratch_folder(spark), REFERENCE_DATE)
-    return relate(*outputs.read_all("customer_actions", "features")).select(
+    run = Run(scratch_folder(spark), scratch_store(spark), REFERENCE_DATE)
+    retention.run_from_uploads(read_table(spark, folder, UPLOADS), run)
+    return relate(*run.store.read_all("customer_actions", "features")).select(
         "customer_id",
         "recency_days",
         "frequency",
@@ -58,9 +60,9 @@ def retention_run_from_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_run_from_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The whole run on the support message log, with stand-in purchases."""
-    log = read_table(spark, folder, MESSAGE_LOG)
-    outputs = retention.run_from_messages(log, scratch_folder(spark), REFERENCE_DATE)
-    return relate(*outputs.read_all("customer_actions", "features")).select(
+    run = Run(scratch_folder(spark), scratch_store(spark), REFERENCE_DATE)
+    retention.run_from_messages(read_table(spark, folder, MESSAGE_LOG), run)
+    return relate(*run.store.read_all("customer_actions", "features")).select(
         "customer_id",
         "ticket_volume",
         "social_mentions_count",
@@ -117,6 +119,6 @@ def action_changes_merge(spark: SparkSession, folder: str) -> DataFrame:
     earlier, present = concurrently(
         spark, lambda day: plan_actions(rate_customers(known_on[day], risks, day)), known_on
     )
-    action_list = LiveTable(spark, scratch_folder(spark), "action_list")
+    action_list = LiveTable(spark, scratch_folder(spark), ACTION_LIST)
     merge_run(action_list, earlier, PREVIOUS_RUN_DATE)
     return merge_run(action_list, present, REFERENCE_DATE)

@@ -12,7 +12,8 @@ from stayline.errors import MissingTableError
 from stayline.functions.dates import utc_midnight
 from stayline.session import concurrently
 from stayline.sources import files
-from stayline.sources.schemas import FEEDS, RISK_SCORES, TableSpec
+from stayline.sources.csv_files import read_csv
+from stayline.sources.schemas import FEEDS, MESSAGE_LOG, RISK_SCORES, TableSpec
 
 
 class Feeds(NamedTuple):
@@ -67,3 +68,16 @@ def read_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """An outside service's scores, as ``customer_id`` and ``churn_probability``."""
     scores = read_table(spark, folder, RISK_SCORES)
     return scores.select("customer_id", F.col("risk").alias("churn_probability"))
+
+
+def read_message_log(spark: SparkSession, path: str, max_rows: int | None = None) -> DataFrame:
+    """The six columns of a support message log, from CSV if the path says so, else from Parquet.
+
+    For a trial run, ``max_rows`` keeps only the rows with the lowest message ids.
+    """
+    if not files.exists(spark, path):
+        raise MissingTableError(f"The message log is absent: {path}")
+    is_csv = files.join(path).endswith((".csv", ".csv.gz"))
+    found = read_csv(spark, path, MESSAGE_LOG) if is_csv else spark.read.parquet(path)
+    log = MESSAGE_LOG.conform(found).select(*MESSAGE_LOG.types)
+    return log if max_rows is None else log.orderBy("tweet_id").limit(max_rows)

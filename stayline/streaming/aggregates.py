@@ -14,18 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayline.config import DEFAULTS, SentimentRules, Settings
-from stayline.operators.features import text_entries, with_features
-from stayline.operators.health import health_scores
+from stayline.operators.features import text_entries
+from stayline.operators.health import (
+    HEALTH_COLUMNS,
+    profile_statistics,
+    rate_profiles,
+    with_probabilities,
+)
 from stayline.operators.rfm import purchase_columns, rfm_from_totals
 from stayline.operators.sentiment import (
     keyword_scorer,
     lifetime_columns,
     mean_score,
     recent_cutoff,
-    summarize_sentiment,
+    sentiment_from_totals,
     text_union,
     with_keyword_score,
+    with_recent_totals,
 )
+from stayline.operators.statistics import population_statistics
 from stayline.operators.totals import (
     customer_totals,
     merge_totals,
@@ -73,8 +80,8 @@ def start_customer_sentiment(
             day = F.when(F.col("date") >= recent_cutoff(known, rules), F.col("date"))
             return merge_totals(known.withColumn("date", day), "customer_id", "date")
 
-        totals = days.apply(batch, merged)
-        table.apply(batch, lambda _: summarize_sentiment(totals, rules))
+        totals = customer_totals(with_recent_totals(days.apply(batch, merged), rules))
+        table.apply(batch, lambda _: sentiment_from_totals(totals, "texts"))
 
     texts = text_union(streams.read(TICKETS), streams.read(MENTIONS))
     entries = sentiment_entries(with_keyword_score(texts, rules)).drop("text")
@@ -127,7 +134,9 @@ def start_health(
 
     def rescored(current: DataFrame) -> DataFrame:
         profiles = rfm_from_totals(current, reference_date, *lifetime_columns())
-        return health_scores(with_features(profiles, settings.churn), predictions, settings.health)
+        customers = with_probabilities(profiles, predictions)
+        known = population_statistics(profiles, profile_statistics(settings))
+        return rate_profiles(customers, settings, known).select(*HEALTH_COLUMNS)
 
     def update(entries: DataFrame, batch: int) -> None:
         current = totals.apply(batch, lambda stored: customer_totals(stack(stored, entries)))

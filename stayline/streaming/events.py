@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stayline.config import DEFAULTS, SentimentRules, Settings
 from stayline.operators import messages
-from stayline.operators.actions import with_high_value
+from stayline.operators.grades import HIGH_VALUE, with_grades
 from stayline.operators.joins import hot_keys, salted_join
 from stayline.operators.sentiment import with_keyword_score
 from stayline.session import concurrently
@@ -61,7 +61,7 @@ def start_ticket_alerts(
     streams: Streams, features: DataFrame, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Append to ``ticket_alerts`` each negative ticket of a customer whom ``features`` values highly."""
-    valued = with_high_value(features, settings.actions).where("is_high_value")
+    valued = with_grades(features, HIGH_VALUE, settings=settings).where(HIGH_VALUE)
     tickets = streams.read(TICKETS).select("customer_id", "date", "text")
     negative = (
         with_keyword_score(tickets, settings.sentiment)

@@ -10,8 +10,11 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from stayline.sources.store import TableStore
+
 # A value that is rounded to 9 decimals may land on either side of an exact half.
 ABSOLUTE_TOLERANCE = 2.5e-9
 RELATIVE_TOLERANCE = 1e-9
@@ -22,15 +25,27 @@ def day(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
 
-def run_sql(folder: str | Path, sql: str) -> pa.Table:
-    """The result of a statement in DuckDB, with each table of the folder as a view."""
+def run_sql(folder: str | Path, sql: str, arrivals: str = "true") -> pa.Table:
+    """The result of a statement in DuckDB over the folder's tables, the feeds cut to ``arrivals``."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            source = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(source)).create_view(path.stem)
+            rows = connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path))
+            rows.filter(arrivals if "received_at" in rows.columns else "true").create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
+def run_earlier_sql(folder: str | Path, sql: str) -> pa.Table:
+    """What the statement gave for the run of 2026-02-01, from the rows that had arrived by then."""
+    arrivals = "received_at < TIMESTAMPTZ '2026-02-01 00:00:00+00'"
+    return run_sql(folder, sql.replace("2026-03-01", "2026-02-01"), arrivals)
+
+
+def stored_column(store: TableStore, name: str, column: str) -> list:
+    """A column's values in the order in which they lie in a stored table's files."""
+    parts = sorted(Path(store.path(name)).glob("*.parquet"))
+    return [value for part in parts for value in pq.read_table(part)[column].to_pylist()]
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal column names, types and rows. Row order is free, and doubles nearly so."""
     actual, expected = (
