@@ -52,7 +52,7 @@ class HealthRules:
 
 @dataclass(frozen=True)
 class ValueRules:
-    """What an intervention costs and achieves per segment, and the cuts of the confidence levels."""
+    """What an intervention costs and achieves per segment, and the cuts for confidence."""
 
     cost: Mapping[str, float] = field(
         default_factory=lambda: {CRITICAL: 45.0, AT_RISK: 20.0, HEALTHY: 8.0}

@@ -33,8 +33,9 @@ def split_records(content: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """A record's fields as written, quotes included."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    """The texts that a record's fields stand for."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.transform(written, _unquote)
 
 
 def has_unclosed_quote(record: Column) -> Column:
@@ -42,13 +43,6 @@ def has_unclosed_quote(record: Column) -> Column:
     return ~record.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
 
 
-def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
-    inside = F.replace(F.regexp_extract(field, _QUOTED_PARTS, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_PARTS, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
-
-
 def null_if_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """Null in place of a marker for a missing value."""
     return F.when(~text.isin(*markers), text)
@@ -57,3 +51,9 @@ def null_if_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> C
 def parse_number(text: Column) -> Column:
     """The number written with optional sign, decimal point and exponent, else null."""
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, _QUOTED_PARTS, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_extract(field, _QUOTED_PARTS, 2)
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

@@ -1,4 +1,4 @@
-"""Decision tables as expressions."""
+"""Decision tables as expressions, and keeping the plans that chain them small."""
 
 from __future__ import annotations
 
@@ -27,3 +27,12 @@ def lookup(key: Column, table: Mapping[Any, Any], default: Any = None) -> Column
         return F.lit(default)
     entries = F.create_map(*(F.lit(part) for item in table.items() for part in item))
     return F.coalesce(F.try_element_at(entries, key), F.lit(default))
+
+
+def computed_once(value: Column) -> Column:
+    """``value``, for a costly column that is filtered on next. Only one fits in a ``select``.
+
+    Spark would copy the whole expression into the filter and evaluate it twice. It does not look
+    through a generator, so the value is passed through one that yields a single row.
+    """
+    return F.explode(F.array(value))

@@ -31,4 +31,4 @@ def count_present(text: Column, needles: Iterable[str]) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of Unicode letters in the lower-cased text. Null text has none."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\P{L}+"), "")

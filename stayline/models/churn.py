@@ -45,6 +45,9 @@ LOGISTIC_REGRESSION = "logistic_regression"
 RANDOM_FOREST = "random_forest"
 BOOSTED_TREES = "boosted_trees"
 
+# Every running fit caches its own copy of the training rows.
+FITS_AT_ONCE = 4
+
 
 @dataclass(frozen=True)
 class ChurnModel:
@@ -111,7 +114,7 @@ def hold_out(features: DataFrame, rules: ModelRules = DEFAULTS.models) -> DataFr
 def fit_and_score(
     name: str, features: DataFrame, rules: ModelRules = DEFAULTS.models, output: str = PROBABILITY
 ) -> DataFrame:
-    """Fit one classifier to the train split, and give every customer's split, label and probability."""
+    """Fit one classifier to the train split, and give everyone's split, label and probability."""
     customers = hold_out(features, rules)
     model = fit(name, customers.where(F.col("split") == TRAIN), rules)
     return model.score(customers, output).select("customer_id", "split", rules.label, output)
@@ -158,7 +161,7 @@ def cross_validate(
     names: tuple[str, ...] = (LOGISTIC_REGRESSION, RANDOM_FOREST),
     rules: ModelRules = DEFAULTS.models,
 ) -> DataFrame:
-    """Per customer and kind of model, the probability from a fit that left out the customer's fold."""
+    """Per customer and kind of model, the probability from a fit that left out their fold."""
     customers = model_table(features, rules)
     require_both_classes(customers, rules.label, at_least=rules.folds)
     folded = materialize(with_fold(customers, rules))
@@ -168,12 +171,11 @@ def cross_validate(
         model = fit(name, folded.where(F.col("fold") != fold), rules)
         scored = model.score(folded.where(F.col("fold") == fold))
         # Storing the scores lets go of the model, so the fits never all sit in memory together.
-        return materialize(
-            scored.select("customer_id", F.lit(name).alias("model"), "fold", rules.label, PROBABILITY)
-        )
+        stored = materialize(scored.select("customer_id", "fold", rules.label, PROBABILITY))
+        return stored.select("customer_id", F.lit(name).alias("model"), *stored.columns[1:])
 
     trials = [(name, fold) for fold in range(1, rules.folds + 1) for name in names]
-    return stack(*concurrently(features.sparkSession, out_of_fold, trials))
+    return stack(*concurrently(features.sparkSession, out_of_fold, trials, FITS_AT_ONCE))
 
 
 def _logistic_regression(rules: ModelRules, size: int) -> Stages:

@@ -39,7 +39,7 @@ def require_both_classes(customers: DataFrame, label: str, at_least: int) -> Non
 
 
 def with_split(customers: DataFrame, rules: ModelRules = DEFAULTS.models) -> DataFrame:
-    """Add ``split``: "test" for the test share of each class, rounded up, and "train" for the rest."""
+    """Add ``split``: "test" for the test share of each class, rounded up, else "train"."""
     ahead = F.col("running_customers") - 1
     is_test = ahead * 100 < F.col("all_customers") * rules.test_percent
     split = F.when(is_test, TEST).otherwise(TRAIN).alias("split")

@@ -75,7 +75,7 @@ def train_scorer(ratings: DataFrame) -> Scorer:
             standardization=False,
         ),
     ]
-    examples = ratings.select("text", (F.col("label") == POSITIVE).cast("int").alias("_is_positive"))
+    examples = ratings.withColumn("_is_positive", (F.col("label") == POSITIVE).cast("int"))
     model = fit_pipeline(stages, _with_terms(examples))
 
     def score(texts: DataFrame) -> DataFrame:

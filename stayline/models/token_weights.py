@@ -19,7 +19,9 @@ MAX_INLINE_TOKENS = 20_000
 BUCKETS = 2_048
 
 
-def token_weight_scorer(weights: DataFrame, input_tokens: int | None = MODEL_INPUT_TOKENS) -> Scorer:
+def token_weight_scorer(
+    weights: DataFrame, input_tokens: int | None = MODEL_INPUT_TOKENS
+) -> Scorer:
     """A scorer that adds ``label``, ``confidence`` and ``sentiment_score``.
 
     The log-odds of a positive text are the sum of its words' weights, given in thousandths. There

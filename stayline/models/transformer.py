@@ -58,8 +58,9 @@ def classifier_scorer(load: Callable[[], Classifier], engine: str = "transformer
 
 
 def onnx_scorer(spark: SparkSession, model_folder: str) -> Scorer:
-    """A scorer for a sequence classifier exported to ONNX. Spark copies it to each executor once."""
-    absent = [name for name in MODEL_FILES if not files.exists(spark, files.join(model_folder, name))]
+    """A scorer for a sequence classifier exported to ONNX. Spark copies it to each executor."""
+    paths = {name: files.join(model_folder, name) for name in MODEL_FILES}
+    absent = [name for name, path in paths.items() if not files.exists(spark, path)]
     if absent:
         raise MissingTableError(f"The model in {model_folder} lacks {', '.join(absent)}")
     spark.sparkContext.addFile(model_folder, recursive=True)

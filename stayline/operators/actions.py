@@ -16,7 +16,7 @@ from stayline.config import (
     Settings,
 )
 from stayline.functions.numeric import SCORE_DECIMALS, round_to
-from stayline.functions.rules import first_match, lookup
+from stayline.functions.rules import computed_once, first_match, lookup
 from stayline.operators.grades import HIGH_VALUE, with_grades
 from stayline.operators.joins import relate
 from stayline.operators.statistics import population_statistics
@@ -108,7 +108,7 @@ def with_priority(customers: DataFrame, rules: PriorityRules = DEFAULTS.priority
 
 
 def with_decisions(customers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add action, reasons and priority to customers with value, confidence and ``is_high_value``."""
+    """Add action, reasons and priority to customers graded for confidence and high value."""
     decided = with_priority(with_next_action(customers, settings.actions), settings.priority)
     return with_risk_reasons(decided, settings.reasons)
 
@@ -128,4 +128,5 @@ def priority_order() -> list[Column]:
 
 def worth_contacting(actions: DataFrame) -> DataFrame:
     """The customers for whom intervening is expected to pay."""
-    return actions.where(F.col("expected_net_value") > 0)
+    net_value = F.col("expected_net_value")
+    return actions.withColumn("expected_net_value", computed_once(net_value)).where(net_value > 0)

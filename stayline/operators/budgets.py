@@ -45,7 +45,7 @@ def budget_plan(actions: DataFrame, budgets: Sequence[int] = BUDGETS) -> DataFra
 def budget_targeted_value(
     actions: DataFrame, budgets: Sequence[int] = DEFAULTS.campaigns.slider_budgets
 ) -> DataFrame:
-    """The dashboard's budget slider: all customers take part, and ties enter together or not at all."""
+    """The dashboard's budget slider: everyone takes part, and ties enter together or not at all."""
     levels = actions.groupBy(priority_level()).agg(
         F.count("*").alias("tied"),
         F.sum("final_action_cost").alias("cost"),

@@ -116,7 +116,7 @@ def approx_campaign_scenarios(actions: DataFrame, percents: Sequence[int] = PERC
 
 
 def best_scenario(scenarios: DataFrame) -> DataFrame:
-    """The largest net value among the scenarios, and the name of the one that has it, if one does."""
+    """The largest net value among the scenarios, and its scenario unless several share it."""
     names = scenarios.groupBy("expected_net_value").agg(
         F.when(F.count("*") == 1, F.min("scenario")).alias("label")
     )

@@ -94,7 +94,7 @@ def conversation_threads(log: DataFrame) -> DataFrame:
 
 
 def thread_resolution(log: DataFrame, rules: SentimentRules = DEFAULTS.sentiment) -> DataFrame:
-    """Per conversation that a customer took part in: its size, its duration, and how the mood moved.
+    """Per conversation with a customer in it: its size, its duration, and how the mood moved.
 
     Messages that fail cleaning still link a thread together, but are not counted.
     """

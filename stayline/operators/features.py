@@ -65,7 +65,7 @@ def customer_profiles(
 
 
 def audience_profiles(feeds: Feeds, reference_date: dt.date, scorer: Scorer) -> DataFrame:
-    """Purchase behaviour and lifetime sentiment of everyone in any feed; null where there is none."""
+    """Purchase behaviour and lifetime sentiment of everyone in any feed; null where unknown."""
     totals = customer_totals(stack(purchase_entries(feeds.purchases), text_entries(feeds, scorer)))
     return totals.select("customer_id", *purchase_columns(reference_date), *lifetime_columns())
 
@@ -78,7 +78,7 @@ def customer_features(
 
 
 def base_churn_rate(rules: ChurnRules = DEFAULTS.churn) -> Column:
-    """Aggregate: the share of lapsed and unhappy customers, with a floor. Null without customers."""
+    """Aggregate: the share of lapsed and unhappy customers, with a floor. Null without rows."""
     share = F.avg(_lapsed_and_unhappy(rules.lapse_days, rules.rate_sentiment_below).cast("int"))
     return F.when(share < rules.lowest_rate, rules.lowest_rate).otherwise(share)
 

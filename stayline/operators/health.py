@@ -92,7 +92,8 @@ def with_components(
 def weighted_score(churn: Column | float, sentiment: Column | float, rfm: Column | float) -> Column:
     """The score under weights that add up to 1. Without a probability, the label stands in."""
     staying = 1 - F.coalesce("churn_probability", "churned")
-    blend = churn * staying + sentiment * F.col("sentiment_component") + rfm * F.col("rfm_component")
+    mood, buying = F.col("sentiment_component"), F.col("rfm_component")
+    blend = churn * staying + sentiment * mood + rfm * buying
     return round_to(100 * blend, 2)
 
 
@@ -106,7 +107,7 @@ def segment_of(score: Column, rules: HealthRules = DEFAULTS.health) -> Column:
 def with_health(
     features: DataFrame, rules: HealthRules = DEFAULTS.health, known: Statistics | None = None
 ) -> DataFrame:
-    """Add the components, ``health_score`` and ``health_segment`` to features with probabilities."""
+    """Add components, ``health_score`` and ``health_segment`` to features with probabilities."""
     score = weighted_score(rules.churn_weight, rules.sentiment_weight, rules.rfm_weight)
     return (
         with_components(features, rules, known)

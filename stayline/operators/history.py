@@ -1,4 +1,4 @@
-"""Health as it stood on past dates, how customers moved since, and whether the segments came true."""
+"""Health on past dates, how customers have moved since, and whether the segments came true."""
 
 from __future__ import annotations
 
@@ -51,7 +51,8 @@ def health_history(
     feeds = feeds.dated_through(days[-1])
     texts = text_entries(feeds, keyword_scorer(settings.sentiment))
     period = first_match((F.col("date") <= day, index) for index, day in enumerate(days))
-    periods = customer_totals(stack(purchase_entries(feeds.purchases), texts), period.alias("period"))
+    entries = stack(purchase_entries(feeds.purchases), texts)
+    periods = customer_totals(entries, period.alias("period"))
 
     timeline = Window.partitionBy("customer_id").orderBy("period")
     # The totals of a period hold for every snapshot until the customer's next active period.
@@ -126,7 +127,7 @@ def segment_backtest(
     snapshots: Sequence[dt.date],
     days: int = FOLLOW_UP_DAYS,
 ) -> DataFrame:
-    """Per snapshot and segment: how many customers went on to buy nothing, and what the rest spent."""
+    """Per snapshot and segment: how many went on to buy nothing, and what the others spent."""
     tested = history.where(F.col("snapshot_date").isin(list(snapshots)))
     return (
         with_follow_up(tested, purchases, snapshots, days)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stayline.functions.rules import lookup
 
 # A key with more rows than this is spread over several tasks.
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 100_000
 # A key that is not among this many largest holds under 1% of the rows. Adaptive execution copes.
 MAX_HOT_KEYS = 100
 

@@ -54,7 +54,7 @@ def merge_actions(stored: DataFrame | None, actions: DataFrame, run_date: dt.dat
         old["health_segment"].alias("previous_segment"),
         old["next_best_action"].alias("previous_action"),
         change.alias("change_type"),
-        F.when(change == "unchanged", old["action_since"]).otherwise(run_date).alias("action_since"),
+        F.coalesce(F.when(is_same, old["action_since"]), F.lit(run_date)).alias("action_since"),
     )
     return (
         packed(stored, "old")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayline.functions.dates import SECONDS_PER_DAY, parse_log_time, seconds_between, utc_day
 from stayline.functions.draws import one_of, real_between, unit_draw, whole_between
 from stayline.functions.numeric import round_to
-from stayline.functions.rules import first_match, lookup
+from stayline.functions.rules import computed_once, first_match, lookup
 from stayline.functions.text import is_blank, strip
 
 # How a logged message appears in the ticket and mention tables.
@@ -31,7 +31,7 @@ FREQUENCY_HINT = (0.05, 1.0)
 def parse_messages(log: DataFrame) -> DataFrame:
     """Every log row with typed columns, its first ``fault`` if any, and the row as ``received``."""
     inbound = lookup(F.lower("inbound"), {"true": True, "false": False})
-    created_at = parse_log_time(F.col("created_at"))
+    created_at = F.col("_instant")
     fault = first_match(
         [
             (F.col("author_id").isNull(), "missing_author"),
@@ -40,7 +40,7 @@ def parse_messages(log: DataFrame) -> DataFrame:
             (created_at.isNull(), "invalid_created_at"),
         ]
     )
-    return log.select(
+    return log.withColumn("_instant", computed_once(parse_log_time(F.col("created_at")))).select(
         "tweet_id",
         "author_id",
         inbound.alias("inbound"),

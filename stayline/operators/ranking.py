@@ -53,7 +53,7 @@ def with_running_totals(
 
 
 def with_report_position(report: DataFrame, largest: str, *ties: str) -> DataFrame:
-    """Number the few rows of an aggregated report from 1, by ``largest`` descending, then ``ties``."""
+    """Number the few rows of a report from 1, by ``largest`` descending and then by ``ties``."""
     entry = F.struct(-F.col(largest), *ties, F.struct(*report.columns).alias("row"))
     ordered = report.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     numbered = ordered.select(F.posexplode("entries").alias("index", "entry"))

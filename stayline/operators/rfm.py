@@ -19,7 +19,7 @@ from stayline.sources.inputs import Feeds
 
 
 def rfm_base(feeds: Feeds, reference_date: dt.date) -> DataFrame:
-    """One row per customer with a purchase. Ids match exactly, and repeated rows count each time."""
+    """One row per customer with a purchase. Ids match exactly, and every repeated row counts."""
     return rfm_from_totals(customer_totals(rfm_entries(feeds)), reference_date)
 
 
@@ -45,7 +45,7 @@ def rfm_from_totals(totals: DataFrame, reference_date: dt.date, *more: Column |
 
 
 def purchase_columns(reference_date: dt.date | Column) -> list[Column]:
-    """Purchase behaviour from totals. Recency is negative for a purchase after the reference date."""
+    """Purchase behaviour from totals. A purchase after the reference date has negative recency."""
     return [
         F.col("last_purchase"),
         F.col("frequency"),

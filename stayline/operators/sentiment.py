@@ -153,7 +153,8 @@ def engine_agreement(
     keyword_class = first_match([(keyword > 0, "positive"), (keyword < 0, "negative")], "neutral")
     cells = (
         model.score(by_keyword)
-        .groupBy("source", keyword_class.alias("keyword_class"), F.col("label").alias("model_label"))
+        .withColumns({"keyword_class": keyword_class, "model_label": F.col("label")})
+        .groupBy("source", "keyword_class", "model_label")
         .agg(
             F.count("*").alias("texts"),
             F.avg(keyword).alias("avg_keyword_score"),

@@ -7,11 +7,23 @@ from pyspark.sql import functions as F
 
 from stayline.config import AT_RISK, CRITICAL, DEFAULTS, HEALTHY, ActionRules
 from stayline.functions.rules import first_match
+from stayline.operators.actions import ACTION_COLUMNS
 from stayline.operators.dashboard import confidence_matrix
 from stayline.operators.grades import HIGH_RETURN, HIGH_VALUE
+from stayline.operators.joins import relate
 from stayline.operators.ranking import with_report_position
 from stayline.operators.totals import stack
 
+ANALYSIS_COLUMNS = (*ACTION_COLUMNS, "intervention_cost", "retention_uplift_prob", "sentiment_mean")
+
+
+def analysis_view(actions: DataFrame, *related: DataFrame) -> DataFrame:
+    """The actions, with the cost and uplift behind their value and the customer's sentiment.
+
+    Pass one wide table, or the action table followed by the value and feature tables.
+    """
+    return relate(actions, *related).select(*ANALYSIS_COLUMNS)
+
 
 def with_tier(customers: DataFrame, rules: ActionRules = DEFAULTS.actions) -> DataFrame:
     """Add ``strategic_segment`` to customers who are graded for high value and high return."""

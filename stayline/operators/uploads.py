@@ -11,7 +11,6 @@ from stayline.functions.csv_text import (
     parse_number,
     split_fields,
     split_records,
-    unquote,
 )
 from stayline.functions.dates import parse_day
 from stayline.functions.rules import first_match, lookup
@@ -45,7 +44,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
             "delivery_id",
             "file_name",
             "records",
-            F.transform(split_fields(F.get("records", 0)), unquote).alias("header"),
+            split_fields(F.get("records", 0)).alias("header"),
             F.coalesce(is_cut_off, F.lit(True)).alias("is_unreadable"),
         )
         .select(
@@ -62,7 +61,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         files.select("*", F.posexplode_outer("records").alias("index", "record"))
         .drop("records")
         .withColumn("fields", split_fields(record))
-        .withColumns({name: unquote(F.get(fields, F.col("place")[name])) for name in COLUMN_TYPES})
+        .withColumns({name: F.get(fields, F.col("place")[name]) for name in COLUMN_TYPES})
     )
     return records.select(
         "delivery_id",
@@ -117,7 +116,7 @@ def validate_uploads(uploads: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def accepted_records(parsed: DataFrame, report: DataFrame) -> DataFrame:
-    """The records of the accepted deliveries. A refused delivery gives none, not even good files."""
+    """The records of the accepted deliveries. A refused one gives none, even from good files."""
     sizes = report.where("accepted").groupBy("delivery_id").agg(F.sum("record_count").alias("size"))
     records = parsed.where(F.col("record_no") > 0).select(*RECORD_KEY, *COLUMN_TYPES)
     hot = hot_keys(sizes, "delivery_id", "size")

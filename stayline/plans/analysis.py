@@ -12,21 +12,21 @@ from stayline.operators.budgets import budget_plan, budget_worklist
 from stayline.operators.dashboard import action_mix
 from stayline.operators.grades import HIGH_RETURN, HIGH_VALUE, with_grades
 from stayline.operators.history import health_history
-from stayline.operators.joins import relate
-from stayline.operators.strategy import executive_summary, strategic_summary, with_tier
+from stayline.operators.strategy import (
+    analysis_view,
+    executive_summary,
+    strategic_summary,
+    with_tier,
+)
 from stayline.sources.inputs import Feeds
+from stayline.sources.scratch import materialize
 from stayline.sources.store import TableStore
 
 
-def analysis_view(outputs: TableStore) -> DataFrame:
-    """The stored actions, with the cost and uplift behind their value and the customer's sentiment."""
-    actions, value, features = outputs.read_all("customer_actions", "customer_value", "features")
-    return relate(actions, value, features.select("customer_id", "sentiment_mean"))
-
-
 def analyse_decisions(outputs: TableStore, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the tier, budget and action reports beside a run's outputs; return the best of each."""
-    customers = outputs.write("analysis_view", analysis_view(outputs))
+    stored = outputs.read_all("customer_actions", "customer_value", "features")
+    customers = materialize(analysis_view(*stored))
     graded = with_grades(customers, HIGH_VALUE, HIGH_RETURN, settings=settings)
     reports = outputs.write_all(
         {

@@ -22,7 +22,7 @@ def upsert_batch(totals: LiveTable, batch: Feeds, number: int) -> None:
 
 
 def current_rfm(totals: LiveTable, reference_date: dt.date) -> DataFrame:
-    """``rfm_base`` over all batches so far, with the first and last batch that held each customer."""
+    """``rfm_base`` over all batches so far, with each customer's first and last batch."""
     return rfm_from_totals(totals.read(), reference_date, "first_batch", "last_batch")
 
 
@@ -30,7 +30,6 @@ def merge_run(action_list: LiveTable, actions: DataFrame, run_date: dt.date) ->
     """Merge the actions of the run of ``run_date`` into the stored list, once. Returns the list."""
     number, latest = run_date.toordinal(), action_list.latest_batch()
     if latest is not None and number < latest and not action_list.has_applied(number):
-        raise InvalidInputError(
-            f"The run of {run_date} is older than the list, which is of {dt.date.fromordinal(latest)}"
-        )
+        listed = dt.date.fromordinal(latest)
+        raise InvalidInputError(f"The run of {run_date} is older than the list of {listed}")
     return action_list.apply(number, lambda stored: merge_actions(stored, actions, run_date))

@@ -73,11 +73,8 @@ def adapt_message_log(message_log: DataFrame, target: TableStore, seed: int = 42
     parsed = messages.parse_messages(MESSAGE_LOG.conform(message_log))
     is_clean = F.col("fault").isNull()
     is_kept = is_clean & F.col("inbound")
-    staged = materialize(
-        parsed.select(
-            "fault", "inbound", "author_id", "created_at", F.when(is_kept, F.col("text")).alias("text")
-        )
-    )
+    kept_text = F.when(is_kept, F.col("text")).alias("text")
+    staged = materialize(parsed.select("fault", "inbound", "author_id", "created_at", kept_text))
     seen = measure(staged, rows=F.count("*"), clean=F.count_if(is_clean), kept=F.count_if(is_kept))
     if not seen.kept:
         raise InvalidInputError("The message log has no usable message from a customer")

@@ -16,7 +16,7 @@ from stayline.models.splits import TEST, TRAIN, require_both_classes
 from stayline.models.text_classifier import train_scorer, usable_ratings, with_text_split
 from stayline.operators.history import FOLLOW_UP_DAYS, with_follow_up
 from stayline.operators.joins import relate
-from stayline.plans.scoring import build_features
+from stayline.plans.scoring import snapshot_features
 from stayline.sources import files
 from stayline.sources.inputs import Feeds
 from stayline.sources.scratch import materialize
@@ -37,7 +37,7 @@ def train_on_snapshot(
     Each model gets a folder of its own. The list of training customers is written last and names
     that folder, so scoring never meets a half-stored model.
     """
-    features = build_features(feeds.dated_through(snapshot), snapshot, settings)
+    features = snapshot_features(feeds, snapshot, settings)
     require_both_classes(features, settings.models.label, at_least=2)
     name = f"{kind}-{snapshot}-{uuid.uuid4().hex[:8]}"
     churn.fit(kind, features, settings.models).save(files.join(model_store.folder, name))
@@ -47,7 +47,7 @@ def train_on_snapshot(
 def score_with_stored_model(
     features: DataFrame, model_store: TableStore, target: TableStore
 ) -> DataFrame:
-    """Store every customer's probability under the stored model, and whether it learned from them."""
+    """Store each customer's probability under the stored model, and whether it has seen them."""
     known = model_store.read(TRAINING_CUSTOMERS).withColumn("in_training", F.lit(True))
     name = model_store.notes(TRAINING_CUSTOMERS)["model"]
     model = churn.ChurnModel.load(files.join(model_store.folder, name))
@@ -70,7 +70,7 @@ def predict_lapses(
     Unlike the churn label, this outcome is not a function of the inputs, so the stored
     ``lapse_metrics`` of the held-out customers measure real foresight.
     """
-    features = build_features(feeds.dated_through(snapshot), snapshot, settings)
+    features = snapshot_features(feeds, snapshot, settings)
     dated = features.withColumn("snapshot_date", F.lit(snapshot))
     outcomes = materialize(with_follow_up(dated, feeds.purchases, [snapshot], days))
     rules = replace(settings.models, label="lapsed")

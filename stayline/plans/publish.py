@@ -50,7 +50,7 @@ def manifest(export: TableStore) -> DataFrame:
     tables = dict(zip(CONTROL_COLUMNS, export.read_all(*CONTROL_COLUMNS)))
     values = stack(
         *(
-            table.select(F.lit(name).alias("table_name"), table[CONTROL_COLUMNS[name]].alias("value"))
+            table.select(F.lit(name), CONTROL_COLUMNS[name]).toDF("table_name", "value")
             for name, table in tables.items()
         )
     )
@@ -65,7 +65,7 @@ def manifest(export: TableStore) -> DataFrame:
 
 
 def refresh_export(input_folder: str, outputs: TableStore, export: TableStore) -> DataFrame:
-    """Publish over an existing export, and report how each table's size and control total changed."""
+    """Publish over an existing export, and report how each table's figures changed."""
 
     def figures(described: DataFrame, moment: str) -> DataFrame:
         return described.select(

@@ -46,7 +46,9 @@ class Check(NamedTuple):
     highest: float = 0
 
 
-def check_outputs(input_folder: str, outputs: TableStore, settings: Settings = DEFAULTS) -> DataFrame:
+def check_outputs(
+    input_folder: str, outputs: TableStore, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One row per check, with the number observed in the stored tables and whether it passed.
 
     Every check is reported. One whose table or column is absent observes null, and fails.
@@ -59,7 +61,8 @@ def check_outputs(input_folder: str, outputs: TableStore, settings: Settings = D
         """A table's observations from one pass, and how many expected columns it lacks."""
         expected = EXPECTED_COLUMNS.get(name, ())
         try:
-            table = read_table(spark, input_folder, raw[name]) if name in raw else outputs.read(name)
+            spec = raw.get(name)
+            table = read_table(spark, input_folder, spec) if spec else outputs.read(name)
         except (MissingTableError, InvalidInputError):
             return {}, len(expected)
         aggregates = {
@@ -76,7 +79,8 @@ def check_outputs(input_folder: str, outputs: TableStore, settings: Settings = D
     lines = [("absent_columns", float(absent), absent == 0)]
     for check in checks:
         value = observed.get(check.name)
-        lines.append((check.name, value, value is not None and check.lowest <= value <= check.highest))
+        passed = value is not None and check.lowest <= value <= check.highest
+        lines.append((check.name, value, passed))
     return small_table(spark, lines, "check_name string, observed double, passed boolean")
 
 

@@ -80,7 +80,7 @@ def run_stages(run: Run, through: str | None = None, resume: bool = False) -> No
 
 
 def stage_report(run: Run, through: str | None = None) -> DataFrame:
-    """Per finished stage: the attempt that wrote its output, and that output's size and checksum."""
+    """Per stage: the attempt that wrote its output, and that output's size and control total."""
 
     def line(position: int, name: str) -> DataFrame:
         table = STAGES[name].outputs[0]

@@ -53,6 +53,11 @@ def build_features(
     return with_features(materialize(profiles), settings.churn)
 
 
+def snapshot_features(feeds: Feeds, day: dt.date, settings: Settings = DEFAULTS) -> DataFrame:
+    """The feature table as it stood on a past day. No event dated later has any effect on it."""
+    return build_features(feeds.dated_through(day), day, settings)
+
+
 def rate_customers(
     feeds: Feeds,
     predictions: DataFrame,
@@ -73,7 +78,7 @@ def plan_actions(rated: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def weights_or_keywords(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Scorer:
-    """The scorer for the word weights in an input folder; keywords if they are empty or unreadable."""
+    """The scorer for an input folder's word weights; keywords if those are empty or unreadable."""
 
     def load() -> Scorer:
         weights = read_table(spark, folder, SENTIMENT_WEIGHTS)

@@ -82,7 +82,7 @@ def build_customer_sentiment(run: Run) -> DataFrame:
 
 
 def build_rfm_and_sentiment(run: Run) -> None:
-    """The two stages that read raw rows, together: one read and one shuffle of the feeds, not two."""
+    """The two stages that read raw rows, together, with one read and one shuffle of the feeds."""
     feeds = Feeds(*run.read_raw(*FEEDS))
     scorer = _scorer_for(run, text_union(feeds.tickets, feeds.mentions))
     totals = materialize(feed_totals(feeds, scorer, run.settings.sentiment))
@@ -137,7 +137,8 @@ def build_customer_actions(run: Run) -> DataFrame:
 def build_campaign_scenarios(run: Run) -> DataFrame:
     """The campaign scenarios from the stored actions."""
     actions = run.store.read("customer_actions")
-    return run.save("campaign_scenarios", campaign_scenarios(actions, run.settings.campaigns.percents))
+    scenarios = campaign_scenarios(actions, run.settings.campaigns.percents)
+    return run.save("campaign_scenarios", scenarios)
 
 
 def judge_risk_scores(run: Run) -> DataFrame:

@@ -52,7 +52,8 @@ def features(spark: SparkSession, folder: str) -> DataFrame:
 
 def rated(spark: SparkSession, folder: str) -> DataFrame:
     """The wide customer table with health and expected value, under the supplied risk scores."""
-    return rate_customers(read_feeds(spark, folder), read_risk_scores(spark, folder), REFERENCE_DATE)
+    feeds, risks = read_feeds(spark, folder), read_risk_scores(spark, folder)
+    return rate_customers(feeds, risks, REFERENCE_DATE)
 
 
 def planned(spark: SparkSession, folder: str) -> DataFrame:

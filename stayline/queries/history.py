@@ -1,13 +1,14 @@
-"""A year of monthly health snapshots, and what they show."""
+"""Customers over time: monthly health snapshots, and how buyers come back."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.operators import history
+from stayline.operators import history, loyalty
 from stayline.plans.analysis import backfill_history
-from stayline.queries.common import SNAPSHOTS, TRAINING_SNAPSHOT, scratch_store
-from stayline.sources.inputs import read_feeds
+from stayline.queries.common import REFERENCE_DATE, SNAPSHOTS, TRAINING_SNAPSHOT, scratch_store
+from stayline.sources.inputs import read_feeds, read_table
+from stayline.sources.schemas import PURCHASES
 
 
 def health_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +27,13 @@ def segment_backtest(spark: SparkSession, folder: str) -> DataFrame:
     feeds = read_feeds(spark, folder)
     days = [day for day in SNAPSHOTS if day <= TRAINING_SNAPSHOT]
     return history.segment_backtest(history.health_history(feeds, days), feeds.purchases, days)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each month's first-time buyers who bought in each later month."""
+    return loyalty.cohort_retention(read_table(spark, folder, PURCHASES), REFERENCE_DATE)
+
+
+def repurchase_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that a customer has not yet bought again, by days since their purchase."""
+    return loyalty.repurchase_curve(read_table(spark, folder, PURCHASES), REFERENCE_DATE)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.models import churn, clusters, evaluation
+from stayline.models import churn, clusters, drift, evaluation
 from stayline.models.splits import model_table, with_split
 from stayline.operators.features import churn_label, customer_profiles
 from stayline.operators.health import with_probabilities
 from stayline.operators.sentiment import keyword_scorer
 from stayline.plans import learning, stages
+from stayline.plans.scoring import snapshot_features
 from stayline.queries.common import (
     REFERENCE_DATE,
     TRAINING_SNAPSHOT,
@@ -65,14 +66,21 @@ def churn_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Today's customers scored by a forest that was trained on a snapshot, stored and loaded."""
-    model_store = scratch_store(spark)
-    learning.train_on_snapshot(read_feeds(spark, folder), TRAINING_SNAPSHOT, model_store)
-    return learning.score_with_stored_model(features(spark, folder), model_store, scratch_store(spark))
+    store = scratch_store(spark)
+    learning.train_on_snapshot(read_feeds(spark, folder), TRAINING_SNAPSHOT, store)
+    return learning.score_with_stored_model(features(spark, folder), store, store)
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model input has moved since the snapshot that the stored model learned from."""
+    trained_on = snapshot_features(read_feeds(spark, folder), TRAINING_SNAPSHOT)
+    return drift.feature_drift(trained_on, features(spark, folder))
 
 
 def churn_forward_model(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that a customer of the snapshot buys nothing in the next 90 days."""
-    return learning.predict_lapses(read_feeds(spark, folder), TRAINING_SNAPSHOT, scratch_store(spark))
+    feeds = read_feeds(spark, folder)
+    return learning.predict_lapses(feeds, TRAINING_SNAPSHOT, scratch_store(spark))
 
 
 def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,10 +56,20 @@ def value_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.value_decomposition(planned(spark, folder))
 
 
+def analysis_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's action, with the cost, uplift and sentiment behind its value."""
+    return strategy.analysis_view(planned(spark, folder))
+
+
 def strategic_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's strategic tier, from rescue to maintain."""
     return _tiered(spark, folder).select(
-        "customer_id", "health_segment", "clv", "sentiment_mean", "expected_roi", "strategic_segment"
+        "customer_id",
+        "health_segment",
+        "clv",
+        "sentiment_mean",
+        "expected_roi",
+        "strategic_segment",
     )
 
 

@@ -24,7 +24,7 @@ def statement(name: str) -> str:
 
 
 def with_needs(sql: str) -> str:
-    """``sql``, preceded by everything that it needs, directly or not, as common table expressions."""
+    """``sql``, preceded by all that it needs, directly or not, as common table expressions."""
     parts: dict[str, str] = {}
 
     def add(name: str, text: str) -> None:

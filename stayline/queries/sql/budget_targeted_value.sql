@@ -1,6 +1,7 @@
 -- needs: customer_actions
 WITH queue AS (
-    SELECT *, sum(final_action_cost) OVER (ORDER BY priority_score DESC NULLS LAST) AS cumulative_cost
+    SELECT *,
+           sum(final_action_cost) OVER (ORDER BY priority_score DESC NULLS LAST) AS cumulative_cost
     FROM customer_actions
 )
 SELECT budget,

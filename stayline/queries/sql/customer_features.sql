@@ -4,11 +4,10 @@ WITH profiles AS (
     FROM rfm_base LEFT JOIN customer_sentiment USING (customer_id)
 ), valued AS (
     SELECT *,
-           CASE WHEN NOT isnan(monetary_avg) THEN greatest(monetary_avg, 1) END AS avg_purchase_value,
+           if(isnan(monetary_avg) IS FALSE, greatest(monetary_avg, 1), NULL) AS avg_purchase_value,
            greatest(frequency, 1) AS purchase_frequency,
-           avg_purchase_value * purchase_frequency
-               / greatest(avg((recency_days > 90 AND sentiment_mean < -0.15)::INTEGER) OVER (), 0.03)
-               AS clv,
+           avg_purchase_value * purchase_frequency / greatest(
+               avg((recency_days > 90 AND sentiment_mean < -0.15)::INTEGER) OVER (), 0.03) AS clv,
            ((recency_days > 90 AND sentiment_mean < -0.10)
                OR (recency_days > 110 AND ticket_volume > 5))::INTEGER AS churned
     FROM profiles

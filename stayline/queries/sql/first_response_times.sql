@@ -3,7 +3,8 @@ WITH waits AS (
     SELECT q.author_id, min(date_diff('second', q.created_at, a.created_at)) / 3600 AS wait
     FROM clean_messages q
     LEFT JOIN clean_messages a
-           ON a.in_response_to_tweet_id = q.tweet_id AND NOT a.inbound AND a.created_at >= q.created_at
+           ON a.in_response_to_tweet_id = q.tweet_id
+          AND NOT a.inbound AND a.created_at >= q.created_at
     WHERE q.inbound
     GROUP BY q.tweet_id, q.author_id
 )

@@ -37,7 +37,8 @@ WITH snapshots AS (
 SELECT snapshot_date, customer_id, r AS recency_days, s AS sentiment_mean,
        if(isfinite(value), value, 0) AS clv,
        churned,
-       round_even(100 * (0.4 * (1 - churned) + 0.3 * s01 + 0.3 * rfm) * 100, 0) / 100 AS health_score,
+       round_even(100 * (0.4 * (1 - churned) + 0.3 * s01 + 0.3 * rfm) * 100, 0) / 100
+           AS health_score,
        CASE WHEN health_score >= 70 THEN 'Healthy'
             WHEN health_score >= 40 THEN 'At Risk'
             ELSE 'Critical' END AS health_segment

@@ -4,7 +4,8 @@ WITH checks(check_name, observed, lowest, highest) AS (
     UNION ALL SELECT 'support_tickets_rows', count(*), 1, 'inf' FROM support_tickets
     UNION ALL SELECT 'social_mentions_rows', count(*), 1, 'inf' FROM social_mentions
     UNION ALL SELECT 'best_roc_auc', max(roc_auc), 0.75, 'inf' FROM classification_metrics
-    UNION ALL SELECT 'distinct_segments', count(DISTINCT health_segment), 2, 'inf' FROM health_scores
+    UNION ALL SELECT 'distinct_segments', count(DISTINCT health_segment), 2, 'inf'
+              FROM health_scores
     UNION ALL SELECT 'valued_scenarios', count(expected_net_value), 3, 3 FROM campaign_scenarios
     UNION ALL SELECT 'absent_columns', 0, 0, 0
     UNION ALL SELECT 'null_customer_ids', count(*), 0, 0 FROM customer_features

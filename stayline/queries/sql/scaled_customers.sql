@@ -2,8 +2,8 @@
 -- needs: customer_features
 WITH ranges AS (
     SELECT *,
-           min(COLUMNS('^(recency_days|frequency|monetary_avg|sentiment_mean)$')) OVER () AS 'lo_\1',
-           max(COLUMNS('^(recency_days|frequency|monetary_avg|sentiment_mean)$')) OVER () AS 'hi_\1'
+           min(COLUMNS('(recency_days|^frequency|monetary_avg|sentiment_mean)')) OVER () AS 'lo_\1',
+           max(COLUMNS('(recency_days|^frequency|monetary_avg|sentiment_mean)')) OVER () AS 'hi_\1'
     FROM customer_features
 )
 SELECT ranges.*,

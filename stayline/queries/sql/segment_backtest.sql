@@ -5,7 +5,8 @@ WITH outcomes AS (
            sum(amount) FILTER (isfinite(amount)) AS spend
     FROM health_history h
     LEFT JOIN purchases p
-           ON p.customer_id = h.customer_id AND date BETWEEN snapshot_date + 1 AND snapshot_date + 90
+           ON p.customer_id = h.customer_id
+          AND date BETWEEN snapshot_date + 1 AND snapshot_date + 90
     WHERE snapshot_date <= DATE '2025-12-01'
     GROUP BY snapshot_date, h.customer_id, health_segment
 )

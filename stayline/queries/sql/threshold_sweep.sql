@@ -12,6 +12,7 @@ WITH flagged AS (
 SELECT *,
        true_positives / (true_positives + false_positives) AS "precision",
        coalesce(true_positives / nullif(max(true_positives) OVER (), 0), 0) AS recall,
-       coalesce(false_positives / nullif(max(false_positives) OVER (), 0), 0) AS false_positive_rate,
+       coalesce(false_positives / nullif(max(false_positives) OVER (), 0), 0)
+           AS false_positive_rate,
        coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1
 FROM flagged

@@ -6,8 +6,8 @@ WITH weights AS (
 ), rescored AS (
     SELECT weights.*,
            health_segment,
-           round_even((churn_weight * staying + sentiment_weight * mood + rfm_weight * rfm) * 100, 0)
-               / 100 AS score,
+           churn_weight * staying + sentiment_weight * mood + rfm_weight * rfm AS blend,
+           round_even(blend * 100, 0) / 100 AS score,
            CASE WHEN score >= 70 THEN 'Healthy'
                 WHEN score >= 40 THEN 'At Risk'
                 WHEN score < 40 THEN 'Critical' END AS segment

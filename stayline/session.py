@@ -21,7 +21,6 @@ RECOMMENDED_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
-MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(
@@ -35,10 +34,10 @@ def build_session(
 
 
 def concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
-    """Submit ``job`` for all items at once, so that one job's idle cores serve the others."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    """Run ``job`` for the items side by side, so that one job's idle cores serve the others."""
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 

@@ -1,4 +1,4 @@
-"""Reading input tables. An input folder holds each one as ``<name>.parquet``, a file or a folder."""
+"""Reading input tables. An input folder holds each as ``<name>.parquet``, a file or a folder."""
 
 from __future__ import annotations
 

@@ -12,6 +12,7 @@ from stayline.sources import files
 from stayline.sources.store import TableStore
 
 _COPIES = ("even", "odd")
+_NOTHING_YET = {"version": 0, "applied": []}
 
 
 class LiveTable:
@@ -55,7 +56,7 @@ class LiveTable:
 
     def _current(self) -> dict[str, Any]:
         finished = filter(None, map(self._store.notes, _COPIES))
-        return max(finished, key=lambda notes: notes["version"], default={"version": 0, "applied": []})
+        return max(finished, key=lambda notes: notes["version"], default=_NOTHING_YET)
 
 
 def _spans_with(spans: list[list[int]], number: int) -> list[list[int]]:

@@ -17,14 +17,14 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_OPTION, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_OPTION} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stayline-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that all executors can reach and that lasts as long as the application."""
+    """A new, empty folder that all executors can reach. It lasts as long as the application."""
     return files.make_temporary_folder(spark, shared_folder(spark))
 
 

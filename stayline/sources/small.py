@@ -17,7 +17,7 @@ def measure(rows: DataFrame, /, **aggregates: Column) -> Row:
 
 
 def collect_at_most(rows: DataFrame, bound: int) -> list[Row]:
-    """All rows of a table that is meant to be small. Fails instead of fetching more than ``bound``."""
+    """All rows of a table that is meant to be small. Fails if there are more than ``bound``."""
     collected = rows.limit(bound + 1).collect()
     if len(collected) > bound:
         raise ValueError(f"Expected at most {bound} rows of {', '.join(rows.columns)}")

@@ -64,7 +64,8 @@ class TableStore:
         if self.file_format == "csv":
             writer = writer.options(**csv_files.WRITE_OPTIONS)
         if only_partitions_of:
-            writer = writer.partitionBy(only_partitions_of).option("partitionOverwriteMode", "dynamic")
+            writer = writer.partitionBy(only_partitions_of)
+            writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.save(self.path(name))
         receipt = {"schema": rows.schema.jsonValue(), "notes": notes}
         files.write_json(self.spark, receipt_path, receipt)
@@ -72,7 +73,7 @@ class TableStore:
 
     def write_all(self, tables: Mapping[str, DataFrame], **notes: Any) -> dict[str, DataFrame]:
         """Replace several tables side by side."""
-        stored = concurrently(self.spark, lambda name: self.write(name, tables[name], **notes), tables)
+        stored = concurrently(self.spark, lambda item: self.write(*item, **notes), tables.items())
         return dict(zip(tables, stored))
 
     def _receipt(self, name: str) -> dict[str, Any] | None:

@@ -144,4 +144,5 @@ def start_health(
 
     feeds = Feeds(*map(streams.read, FEEDS))
     texts = text_entries(feeds, keyword_scorer(settings.sentiment)).drop("text")
-    return streams.for_each_batch(LIVE_HEALTH, stack(purchase_entries(feeds.purchases), texts), update)
+    entries = stack(purchase_entries(feeds.purchases), texts)
+    return streams.for_each_batch(LIVE_HEALTH, entries, update)

@@ -60,7 +60,7 @@ def start_message_intake(
 def start_ticket_alerts(
     streams: Streams, features: DataFrame, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
-    """Append to ``ticket_alerts`` each negative ticket of a customer whom ``features`` values highly."""
+    """Append to ``ticket_alerts`` each negative ticket of a high-value customer of ``features``."""
     valued = with_grades(features, HIGH_VALUE, settings=settings).where(HIGH_VALUE)
     tickets = streams.read(TICKETS).select("customer_id", "date", "text")
     negative = (
@@ -69,9 +69,9 @@ def start_ticket_alerts(
         .withColumn("digest", F.unhex(F.sha2("text", 256)))
     )
     hot = hot_keys(valued, "customer_id", "ticket_volume")
-    alerts = salted_join(
-        negative, valued.select("customer_id", "clv"), "customer_id", hot, F.struct("date", "digest")
-    ).dropDuplicates(["customer_id", "date", "digest"])
+    values, ticket = valued.select("customer_id", "clv"), F.struct("date", "digest")
+    matched = salted_join(negative, values, "customer_id", hot, ticket)
+    alerts = matched.dropDuplicates(["customer_id", "date", "digest"])
     return streams.append(ALERTS, alerts.select(*tickets.columns, "sentiment_score", "clv"))
 
 

@@ -69,7 +69,9 @@ class Streams:
         """Start passing a stream's batches to ``handle``, which may see one again after a stop."""
         return self._start(name, rows.writeStream.foreachBatch(handle))
 
-    def _start(self, name: str, writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
+    def _start(
+        self, name: str, writer: DataStreamWriter, path: str | None = None
+    ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = files.join(self.output_folder, "_checkpoints", name)
         with default_options(self.spark, STATE_OPTIONS):

@@ -70,7 +70,8 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
     """Builds a DataFrame from a schema and rows. A row of one column may be given bare."""
 
     def build(schema: str, *rows: object) -> DataFrame:
-        return small_table(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+        tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
+        return small_table(spark, tuples, schema)
 
     return build
 
@@ -88,7 +89,7 @@ def every_key_hot(monkeypatch: pytest.MonkeyPatch) -> None:
 
 @pytest.fixture
 def like_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Keeps Spark from noticing how small the input is: it neither merges partitions nor broadcasts."""
+    """Spark plans as for a large input: it neither merges partitions nor broadcasts unasked."""
     options = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

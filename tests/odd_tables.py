@@ -1,4 +1,4 @@
-"""Small input tables full of odd rows. All customers, messages and texts are made up for the tests."""
+"""Small input tables full of odd rows. Customers, messages and texts are made up for the tests."""
 
 from __future__ import annotations
 
@@ -76,9 +76,10 @@ def write_tables(folder: Path, tables: Mapping[str, pa.Table]) -> str:
 
 
 def odd_tables(seed: int = 7) -> dict[str, pa.Table]:
-    """Tables with nulls, NaN, infinities, repeats, ties, cycles, and a third of the rows on one id."""
+    """Tables with nulls, NaN, infinities, repeats, ties, cycles, and a third of rows on one id."""
     rng = random.Random(seed)
-    customers = [f"CUST-{number}" for number in range(2, 60)] + ["cust-2", "CUST-2 ", "", "Ünï", None]
+    customers = [f"CUST-{number}" for number in range(2, 60)]
+    customers += ["cust-2", "CUST-2 ", "", "Ünï", None]
     twins = [f"CUST-9{number:02}" for number in range(25)]
 
     def events(count: int, *choices: tuple | list) -> list[tuple]:

@@ -26,11 +26,12 @@ def day(text: str) -> dt.date:
 
 
 def run_sql(folder: str | Path, sql: str, arrivals: str = "true") -> pa.Table:
-    """The result of a statement in DuckDB over the folder's tables, the feeds cut to ``arrivals``."""
+    """A statement's result in DuckDB over the folder's tables, the feeds cut to ``arrivals``."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             rows = connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path))
-            rows.filter(arrivals if "received_at" in rows.columns else "true").create_view(path.stem)
+            is_feed = "received_at" in rows.columns
+            (rows.filter(arrivals) if is_feed else rows).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

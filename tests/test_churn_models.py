@@ -12,6 +12,7 @@ from stayline.config import DEFAULTS
 from stayline.errors import InvalidInputError
 from stayline.models import churn
 from stayline.models.clusters import customer_clusters
+from stayline.models.drift import feature_drift
 from stayline.models.evaluation import classification_metrics
 from stayline.models.splits import with_fold, with_split
 from stayline.plans import learning
@@ -168,7 +169,7 @@ def test_the_forward_model_foresees_real_lapses(spark, larger_folder, store):
     assert len(rows) == len(last_purchase)
     assert (rows["lapsed"] == ~rows["customer_id"].isin(purchases["customer_id"][follows])).all()
     assert auc >= pairwise_auc(held_out, "lapsed", "recency") - 0.05
-    assert held_out["lapse_probability"].mean() == pytest.approx(held_out["lapsed"].mean(), abs=0.08)
+    assert abs(held_out["lapse_probability"].mean() - held_out["lapsed"].mean()) <= 0.08
     assert store.read("lapse_metrics").first().roc_auc == pytest.approx(auc)
 
 
@@ -200,3 +201,20 @@ def test_no_cluster_stays_empty_while_distinct_points_remain(table, distinct_poi
     rows = customer_clusters(customers).join(customers, "customer_id").toPandas()
     assert rows["cluster"].nunique() == clusters
     assert (rows.groupby("recency_days")["cluster"].nunique() == 1).all()
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_drift_is_the_stability_index_over_the_training_deciles(features):
+    moved = features.withColumn("recency_days", F.col("recency_days") + 45).where("frequency > 1")
+    report = {row.feature: row for row in feature_drift(features, moved).collect()}
+    then, now = (side.toPandas()[INPUTS].round(6) for side in (features, moved))
+
+    for name in INPUTS:
+        ranks = (np.searchsorted(np.sort(then[name]), side[name]) for side in (then, now))
+        deciles = (np.minimum(rank * 10 // len(then), 9) for rank in ranks)
+        counts = (np.bincount(decile, minlength=10) for decile in deciles)
+        was, has = (np.maximum(count / count.sum(), 1e-4) for count in counts)
+        expected = (then[name].mean(), now[name].mean(), ((has - was) * np.log(has / was)).sum())
+        assert report[name][1:4] == pytest.approx(expected)
+    assert report["recency_days"].verdict == "shifted"
+    assert report["ticket_volume"].verdict == "stable"

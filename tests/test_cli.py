@@ -9,7 +9,7 @@ from stayline.sources.live import LiveTable
 from stayline.sources.store import TableStore
 
 
-def test_a_run_with_changed_rules_and_the_jobs_that_follow_it(spark, sample_folder, store, tmp_path):
+def test_a_run_with_changed_rules_and_the_jobs_after_it(spark, sample_folder, store, tmp_path):
     rules = tmp_path / "rules.json"
     rules.write_text(json.dumps({"campaigns": {"percents": [50], "budgets": [100]}}))
     folders = ["--input", sample_folder, "--output", store.folder]

@@ -18,7 +18,9 @@ FILES = {
         "NA,008,01/05/2025,NULL\n"
         "Infinity,009,2025/01/03,a\n"
     ),
-    "support_tickets.csv": 'customer_id,date,text\na,2025-01-02," C:\\ ""é"",\r\n"\n#b,2025-01-02,n/a\n',
+    "support_tickets.csv": (
+        'customer_id,date,text\na,2025-01-02," C:\\ ""é"",\r\n"\n#b,2025-01-02,n/a\n'
+    ),
     "social_mentions.csv": "\N{ZERO WIDTH NO-BREAK SPACE}customer_id,date,text\r\n\r\n",
 }
 
@@ -44,7 +46,8 @@ def test_columns_are_bound_by_name_and_text_survives(spark, source, store):
     summary = ingest_csv_files(source(), store)
 
     feeds = read_feeds(spark, store.folder)
-    assert_same_rows(feeds.tickets.select("customer_id", "text"), [("a", ' C:\\ "é",\r\n'), ("#b", None)])
+    tickets = feeds.tickets.select("customer_id", "text")
+    assert_same_rows(tickets, [("a", ' C:\\ "é",\r\n'), ("#b", None)])
     assert_same_rows(feeds.purchases.select("`shop.code`"), [("007",), ("008",), ("009",)])
     assert_same_rows(
         summary,
@@ -66,13 +69,14 @@ def test_columns_are_bound_by_name_and_text_survives(spark, source, store):
         ("customer_id,date,text\na,2025-02-30,x\n", InvalidInputError, "social_mentions.csv has 1"),
     ],
 )
-def test_a_fault_in_the_last_file_keeps_all_tables_unwritten(source, store, content, error, message):
+def test_a_fault_in_the_last_file_leaves_all_unwritten(source, store, content, error, message):
     with pytest.raises(error, match=message):
         ingest_csv_files(source({"social_mentions.csv": content}), store)
     assert store.notes("purchases") is None
 
 
 def test_every_short_text_of_special_characters_survives_a_csv_table(spark, table, tmp_path):
-    texts = ["".join(part) for size in (1, 2, 3) for part in itertools.product('a ",\\\n\r\t#', repeat=size)]
+    special = 'a ",\\\n\r\t#'
+    texts = ["".join(part) for n in (1, 2, 3) for part in itertools.product(special, repeat=n)]
     rows = table("first string, number int, last string", *zip(texts, itertools.count(), texts))
     assert_same_table(TableStore(spark, str(tmp_path), "csv").write("texts", rows), rows)

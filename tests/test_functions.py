@@ -64,7 +64,8 @@ def test_strip_leaves_the_inside_alone(assert_maps):
 
 
 def test_blank_texts(assert_maps):
-    cases = {text.WHITE_SPACE: True, "": True, None: True, " a ": False, "\N{ZERO WIDTH SPACE}": False}
+    cases = dict.fromkeys([text.WHITE_SPACE, "", None], True)
+    cases |= dict.fromkeys([" a ", "\N{ZERO WIDTH SPACE}"], False)
     assert_maps(text.is_blank, "string", cases)
 
 
@@ -79,7 +80,8 @@ def test_the_five_forms_of_a_day(assert_maps):
 
 
 def test_anything_else_is_no_day(assert_maps):
-    unreal = ["2025-02-29", "13/01/2025", "0000-01-01", "2025-01-01 24:00:00", "2025-01-01T10:61:00"]
+    unreal = ["2025-02-29", "13/01/2025", "0000-01-01"]
+    unreal += ["2025-01-01 24:00:00", "2025-01-01T10:61:00"]
     misshapen = ["2025-1-1", "2025", " 2025-01-01", "2025-01-01\n", "2025/01/01 10:00:00", "", None]
     assert_maps(dates.parse_day, "string", dict.fromkeys(unreal + misshapen))
 
@@ -115,7 +117,7 @@ def test_numbers_in_csv(assert_maps):
 def test_a_huge_field_full_of_quotes_is_one_record(table):
     content = 'h\n"' + 'a""\n' * 200_000 + '"\n'
     record = csv_text.split_records(F.col("x"))[1]
-    length = F.length(csv_text.unquote(csv_text.split_fields(record)[0]))
+    length = F.length(csv_text.split_fields(record)[0])
     assert table("x string", content).select(length).first()[0] == 600_000
 
 

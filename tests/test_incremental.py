@@ -15,7 +15,9 @@ from stayline.sources.inputs import read_feeds
 from stayline.sources.live import LiveTable
 from tests.support import assert_same_rows, assert_same_table, day, run_earlier_sql, run_sql
 
-ACTIONS = "customer_id string, health_segment string, next_best_action string, priority_score double"
+ACTIONS = (
+    "customer_id string, health_segment string, next_best_action string, priority_score double"
+)
 
 
 @pytest.fixture
@@ -64,7 +66,8 @@ def test_the_action_list_tracks_since_when_an_action_holds(table, live):
 
 def test_two_real_runs_merge_into_one_list(spark, odd_folder):
     statement = sql.statement("customer_actions")
-    earlier = {row["customer_id"]: row for row in run_earlier_sql(odd_folder, statement).to_pylist()}
+    earlier_rows = run_earlier_sql(odd_folder, statement).to_pylist()
+    earlier = {row["customer_id"]: row for row in earlier_rows}
     expected = []
     for new in run_sql(odd_folder, statement).to_pylist():
         old = earlier.get(new["customer_id"], {})

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -75,14 +77,14 @@ def test_stand_in_purchases_depend_on_the_seed_but_not_on_the_layout(spans):
 
 
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):
-    store_pass, passes = conversations._store_pass, []
-    monkeypatch.setattr(conversations, "_store_pass", lambda rows: passes.append(1) or store_pass(rows))
+    store_pass = Mock(wraps=conversations._store_pass)
+    monkeypatch.setattr(conversations, "_store_pass", store_pass)
     chain = spark.range(1_000).selectExpr(
         "id AS tweet_id", "nullif(id + 1, 1000) AS in_response_to_tweet_id"
     )
     expected = [(number, 999, 999 - number, False, 1_000) for number in range(1_000)]
     assert_same_rows(conversations.conversation_threads(chain), expected)
-    assert len(passes) <= 11
+    assert store_pass.call_count <= 11
 
 
 def test_a_log_of_nothing_but_cycles_has_no_threads(table):

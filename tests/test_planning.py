@@ -26,7 +26,8 @@ def actions(table):
 def test_a_plan_splits_a_tie_but_the_slider_does_not(actions):
     tied = actions(("a", 0.5, 25, 10), ("b", 0.5, 25, 20))
     assert budgets.budget_plan(tied, [30]).first().expected_net_value == 10
-    assert_same_rows(budgets.budget_targeted_value(tied, [30, 50]), [(30, 0, 0, 0), (50, 2, 50, 30)])
+    slider = budgets.budget_targeted_value(tied, [30, 50])
+    assert_same_rows(slider, [(30, 0, 0, 0), (50, 2, 50, 30)])
 
 
 def test_a_plan_does_not_skip_ahead_to_a_cheaper_customer(actions):
@@ -53,7 +54,8 @@ def test_scenarios_are_reported_even_if_nobody_is_worth_contacting(actions):
 def test_approximate_cutoffs_are_close_and_the_rest_is_exact(planned):
     eligible = planned.where("expected_net_value > 0").toPandas()
     size, priority = len(eligible), eligible["priority_score"]
-    scenarios = {row.scenario: row for row in campaigns.approx_campaign_scenarios(planned).collect()}
+    found = campaigns.approx_campaign_scenarios(planned).collect()
+    scenarios = {row.scenario: row for row in found}
     for percent in (5, 10, 20):
         row = scenarios[f"Top {percent}%"]
         chosen = eligible[priority >= row.priority_cutoff]

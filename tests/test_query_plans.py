@@ -1,4 +1,4 @@
-"""Properties of the physical plans that results cannot show, but that decide whether a job scales."""
+"""Properties of the physical plans, which results cannot show but on which scaling depends."""
 
 from __future__ import annotations
 

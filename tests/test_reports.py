@@ -14,7 +14,8 @@ from tests.support import assert_same_rows, assert_same_table
 
 def test_slicers_intersect(planned):
     sliced = customer_view(planned, segments=["Critical", "At Risk"], confidence_levels=["Low"])
-    expected = customer_view(planned).where("health_segment != 'Healthy' AND score_confidence = 'Low'")
+    selection = "health_segment != 'Healthy' AND score_confidence = 'Low'"
+    expected = customer_view(planned).where(selection)
     assert 0 < sliced.count() < planned.count()
     assert_same_table(sliced, expected)
     assert customer_view(planned, actions=[]).isEmpty()
@@ -50,7 +51,8 @@ def test_bootstrap_intervals_do_not_depend_on_the_layout(planned):
 
 
 def test_the_interval_of_a_single_customer_is_their_value(table):
-    value = table("customer_id string, score_confidence string, expected_net_value double", ("a", "Low", 0.1))
+    schema = "customer_id string, score_confidence string, expected_net_value double"
+    value = table(schema, ("a", "Low", 0.1))
     assert tuple(bootstrap_intervals(value).first()) == ("Low", 1, 0.1, 0.1, 0.1)
 
 
@@ -92,4 +94,5 @@ def test_many_active_customers_are_estimated_whatever_the_repeats(spark):
     twice = approx_active_customers(Feeds(feed.union(feed).repartition(5), feed.coalesce(1), feed))
     assert_same_table(twice.drop("events"), once)
     for row in once.collect():
-        assert row.active_customers == pytest.approx(300_000 if row.month == "All" else 150_000, 0.05)
+        truth = 300_000 if row.month == "All" else 150_000
+        assert row.active_customers == pytest.approx(truth, rel=0.05)

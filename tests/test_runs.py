@@ -21,13 +21,20 @@ from stayline.sources.inputs import read_feeds, read_table
 from stayline.sources.schemas import MESSAGE_LOG, UPLOADS
 from stayline.sources.store import TableStore
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import assert_same_rows, assert_same_table, run_earlier_sql, run_sql, stored_column
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    run_earlier_sql,
+    run_sql,
+    stored_column,
+)
 
 
 @pytest.fixture(scope="module")
 def finished_folder(spark, sample_folder, tmp_path_factory):
     folder = tmp_path_factory.mktemp("finished")
-    retention.run_stages(Run(sample_folder, TableStore(spark, str(folder)), REFERENCE_DATE, train=False))
+    store = TableStore(spark, str(folder))
+    retention.run_stages(Run(sample_folder, store, REFERENCE_DATE, train=False))
     return folder
 
 
@@ -56,9 +63,10 @@ def test_a_trained_run_decides_as_sql_does_from_its_probabilities(
         "customer_id", "churn_probability AS risk"
     )
     inputs["message_log"] = read_table(spark, larger_folder, MESSAGE_LOG)
-    folder = write_tables(tmp_path / "inputs", {name: rows.toArrow() for name, rows in inputs.items()})
+    tables = {name: rows.toArrow() for name, rows in inputs.items()}
+    expected = run_sql(write_tables(tmp_path / "inputs", tables), sql.statement("customer_actions"))
     export = TableStore(spark, f"{store.folder}/{retention.EXPORT_FOLDER}")
-    assert_same_table(export.read("CustomerActions"), run_sql(folder, sql.statement("customer_actions")))
+    assert_same_table(export.read("CustomerActions"), expected)
     assert export.read("CustomerActions").where("churn_probability IS NULL").isEmpty()
     assert manifest.where("table_name = 'ModelMetrics'").first()[1:3] == (3, 5)
     assert check_outputs(run.input_folder, store).where("NOT passed").collect() == []
@@ -112,7 +120,7 @@ def test_a_run_is_not_resumed_with_other_parameters(finished):
 
 
 def test_a_csv_export_holds_the_same_tables_and_relates_into_the_view(spark, finished, tmp_path):
-    as_parquet, as_csv = (TableStore(spark, str(tmp_path / kind), kind) for kind in ("parquet", "csv"))
+    as_parquet, as_csv = (TableStore(spark, str(tmp_path), kind) for kind in ("parquet", "csv"))
     manifest = publish_run(finished.input_folder, finished.store, as_parquet)
     # Without the base table, spend is taken from the raw purchases.
     shutil.rmtree(finished.store.path("rfm_base"))
@@ -120,15 +128,18 @@ def test_a_csv_export_holds_the_same_tables_and_relates_into_the_view(spark, fin
 
     for name in CONTROL_COLUMNS:
         assert_same_table(as_csv.read(name), as_parquet.read(name))
-    related = as_csv.read_all("HealthScores", "CustomerValue", "CustomerActions", "TransactionsSummary")
+    related = as_csv.read_all(
+        "HealthScores", "CustomerValue", "CustomerActions", "TransactionsSummary"
+    )
     expected = run_sql(finished.input_folder, sql.statement("customer_view"))
     assert_same_table(customer_view(*related), expected)
 
 
 def test_nothing_is_published_if_an_output_is_absent(spark, finished, tmp_path):
     shutil.rmtree(finished.store.path("campaign_scenarios"))
+    export = TableStore(spark, str(tmp_path / "export"))
     with pytest.raises(MissingTableError, match="campaign_scenarios"):
-        publish_run(finished.input_folder, finished.store, TableStore(spark, str(tmp_path / "export")))
+        publish_run(finished.input_folder, finished.store, export)
     assert not (tmp_path / "export").exists()
 
 
@@ -155,7 +166,8 @@ def test_a_refresh_reports_the_figures_of_both_exports(spark, odd_folder):
 def test_every_check_is_reported_on_damaged_outputs(finished, finished_folder):
     outputs = finished.store
     intact = TableStore(outputs.spark, str(finished_folder))
-    outputs.write("health_scores", intact.read("health_scores").withColumn("health_score", F.lit(101.0)))
+    too_healthy = intact.read("health_scores").withColumn("health_score", F.lit(101.0))
+    outputs.write("health_scores", too_healthy)
     outputs.write("customer_actions", intact.read("customer_actions").drop("next_best_action"))
     shutil.rmtree(outputs.path("model_metrics"))
 

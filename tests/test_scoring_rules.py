@@ -81,7 +81,12 @@ def test_features_of_four_customers(feeds):
     features = build_features(feeds, TODAY)
     assert_same_rows(
         features.select("customer_id", "recency_days", "sentiment_trend", "clv", "churned"),
-        [("a", 10, 0.5, 2400, 0), ("b", 150, 1 / 3, 3200, 1), ("c", 100, 0, 200, 0), ("d", 90, 0, 800, 0)],
+        [
+            ("a", 10, 0.5, 2400, 0),
+            ("b", 150, 1 / 3, 3200, 1),
+            ("c", 100, 0, 200, 0),
+            ("d", 90, 0, 800, 0),
+        ],
     )
 
 
@@ -127,7 +132,8 @@ def test_keywords_ignore_word_boundaries_and_negation(table):
 
 
 def test_the_bounds_of_the_churn_label_are_exclusive(table):
-    cases = [(91, -0.10, 0, 0), (91, -0.11, 0, 1), (110, 0, 6, 0), (111, 0, 5, 0), (111, None, 6, 1)]
+    cases = [(91, -0.10, 0, 0), (91, -0.11, 0, 1)]
+    cases += [(110, 0, 6, 0), (111, 0, 5, 0), (111, None, 6, 1)]
     rows = table("recency_days int, sentiment_mean double, ticket_volume int, label int", *cases)
     assert_same_rows(rows.withColumn("label", churn_label()), cases)
 
@@ -158,7 +164,8 @@ def test_cost_and_uplift_have_defaults_and_limits(table):
 
 
 def test_equal_volumes_all_have_high_confidence(table):
-    rows = table("ticket_volume int, social_mentions_count int, frequency int", (1, 2, 0), (0, 0, 3))
+    schema = "ticket_volume int, social_mentions_count int, frequency int"
+    rows = table(schema, (1, 2, 0), (0, 0, 3))
     assert_same_rows(with_grades(rows, CONFIDENCE).select(CONFIDENCE), [["High"]] * 2)
 
 
@@ -205,4 +212,5 @@ def test_a_healthy_customer_with_a_high_return_is_for_expansion(table):
         ("Healthy", 9, 0, 1),
     )
     tiered = with_tier(with_grades(rows, HIGH_VALUE, HIGH_RETURN))
-    assert [row.strategic_segment for row in tiered.collect()] == ["Tier E Expansion", "Tier F Maintain"]
+    tiers = [row.strategic_segment for row in tiered.collect()]
+    assert tiers == ["Tier E Expansion", "Tier F Maintain"]

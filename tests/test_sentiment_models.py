@@ -52,7 +52,8 @@ def test_without_usable_weights_the_whole_run_uses_keywords(spark, odd_folder, t
 
     found = sentiment.customer_sentiment_by_model(spark, write_tables(tmp_path, tables))
     assert_same_rows(found.select("engine").distinct(), [("keyword_fallback",)])
-    assert_same_table(found.drop("engine"), run_sql(odd_folder, sql.statement("customer_sentiment")))
+    by_keyword = run_sql(odd_folder, sql.statement("customer_sentiment"))
+    assert_same_table(found.drop("engine"), by_keyword)
 
 
 def test_a_trained_classifier_beats_keywords_on_unseen_texts(spark, larger_folder, store):
@@ -75,7 +76,8 @@ def test_a_trained_classifier_beats_keywords_on_unseen_texts(spark, larger_folde
 
 
 def test_the_trained_classifier_reads_negation_and_ignores_case(table):
-    labels = {"great": "POSITIVE", "not great": "NEGATIVE", "bad": "NEGATIVE", "not bad": "POSITIVE"}
+    labels = dict.fromkeys(["great", "not bad"], "POSITIVE")
+    labels |= dict.fromkeys(["not great", "bad"], "NEGATIVE")
     scorer = train_scorer(table("text string, label string", *list(labels.items()) * 30))
     scored = scorer.score(table("text string", *labels, "NOT Great", None)).collect()
     verdicts = {row.text: row for row in scored}
@@ -93,7 +95,8 @@ def test_common_texts_do_not_upset_the_test_share(spark, text):
 def test_any_classifier_gives_signed_and_limited_scores(table):
     verdicts = {"a": ("positive", 0.9), "b": ("NEG", 0.7), "c": ("LABEL_POS", 1.2), "": ("no", 0.5)}
     scorer = classifier_scorer(lambda: lambda texts: tuple(zip(*map(verdicts.get, texts))))
-    scored = scorer.score(table("text string", "a", "b", "c", None)).select("text", "sentiment_score")
+    texts = table("text string", "a", "b", "c", None)
+    scored = scorer.score(texts).select("text", "sentiment_score")
     assert_same_rows(scored, [("a", 0.9), ("b", -0.7), ("c", 1), (None, -0.5)])
 
 
@@ -112,7 +115,8 @@ def test_a_transformer_that_cannot_be_loaded_falls_back_before_the_run(spark, tm
 
 def test_a_transformer_reads_a_long_text_to_its_end(tmp_path, monkeypatch):
     tokenizers, onnxruntime = map(pytest.importorskip, ("tokenizers", "onnxruntime"))
-    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "bad": 1, "good": 2}, "?"))
+    vocabulary = {"?": 0, "bad": 1, "good": 2}
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(vocabulary, "?"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.save(str(tmp_path / "tokenizer.json"))
     config = {"id2label": {0: "NEGATIVE", 1: "POSITIVE"}, "max_position_embeddings": 4}
@@ -123,7 +127,8 @@ def test_a_transformer_reads_a_long_text_to_its_end(tmp_path, monkeypatch):
         assert ids.shape[1] <= 4
         return [np.column_stack([(ids == 1).sum(axis=1), (ids == 2).sum(axis=1)])]
 
-    network = SimpleNamespace(get_inputs=lambda: [SimpleNamespace(name="input_ids")], run=count_words)
+    ports = [SimpleNamespace(name="input_ids")]
+    network = SimpleNamespace(get_inputs=lambda: ports, run=count_words)
     monkeypatch.setattr(onnxruntime, "InferenceSession", lambda *args, **options: network)
     classify = OnnxClassifier(str(tmp_path), batch_windows=2)
     labels, confidences = classify(["good so so so so so so so bad bad bad bad", "good", ""])

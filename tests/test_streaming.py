@@ -66,8 +66,10 @@ def test_rfm(streams, assert_matches):
 
 def test_customer_sentiment(streams, assert_matches):
     run_with_a_stop(streams, lambda: aggregates.start_customer_sentiment(streams))
-    assert_matches(streams.live_table(aggregates.LIVE_SENTIMENT).read(), "stream_customer_sentiment")
-    assert streams.live_table("sentiment_days").read().select("date").dropna().distinct().count() <= 31
+    customers = streams.live_table(aggregates.LIVE_SENTIMENT).read()
+    assert_matches(customers, "stream_customer_sentiment")
+    days_kept = streams.live_table("sentiment_days").read().select("date").dropna().distinct()
+    assert days_kept.count() <= 31
 
 
 def test_rolling_sentiment(streams, assert_matches):

@@ -124,7 +124,8 @@ def test_validation_and_loading_agree_with_a_plain_reader(spark, request, folder
 
 
 def test_loading_twice_keeps_optional_columns_and_sets_refused_files_aside(spark, table, store):
-    refused = [(2, "transactions.csv", "date\n"), (2, "social_mentions.csv", "customer_id,date,text")]
+    refused = [(2, "transactions.csv", "date\n")]
+    refused += [(2, "social_mentions.csv", "customer_id,date,text")]
     uploads = table(UPLOADS.ddl, *((1, *file) for file in GOOD_FILES.items()), *refused)
     ingest.load_uploads(uploads, store)
     ingest.load_uploads(uploads, store)
