@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.errors import InvalidInputError
@@ -90,10 +90,8 @@ def train_scorer(ratings: DataFrame) -> Scorer:
 
 
 def _with_terms(texts: DataFrame) -> DataFrame:
-    tokens = F.col("_words")
-
-    def with_next(word: Column, index: Column) -> Column:
-        return F.concat_ws(" ", word, F.get(tokens, index + 1))
-
-    terms = F.concat(tokens, F.transform(tokens, with_next))
-    return texts.withColumn("_words", words(F.col("text"))).withColumn("_terms", terms)
+    """Add the words and word pairs as numbers, which MLlib takes much faster than strings."""
+    tokens = F.col("_tokens")
+    hashed = F.transform(words(F.col("text")), lambda word: F.hash(word))
+    pairs = F.transform(tokens, lambda token, index: F.hash(token, F.get(tokens, index + 1)))
+    return texts.withColumn("_tokens", hashed).withColumn("_terms", F.concat(tokens, pairs))

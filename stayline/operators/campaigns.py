@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayline.config import DEFAULTS
 from stayline.functions.numeric import round_to, total
-from stayline.functions.rules import lookup
+from stayline.functions.rules import computed_once, lookup
 from stayline.operators.actions import priority_order, worth_contacting
 from stayline.operators.dashboard import ALL, SLICERS
 from stayline.operators.joins import hot_keys, salted_join
@@ -93,7 +93,8 @@ def approx_campaign_scenarios(actions: DataFrame, percents: Sequence[int] = PERC
 
     The cutoff is off by at most 0.01% of the customers. What is reported above it is exact.
     """
-    eligible = worth_contacting(actions)
+    priority = F.col("priority_score")
+    eligible = worth_contacting(actions).withColumn("priority_score", computed_once(priority))
     quantiles = [1 - percent / 100 for percent in percents]
     found = measure(
         eligible,
@@ -106,7 +107,7 @@ def approx_campaign_scenarios(actions: DataFrame, percents: Sequence[int] = PERC
         "total_action_cost": total("final_action_cost"),
         "expected_net_value": total("expected_net_value"),
     }
-    above_cutoff = F.col("priority_score") >= cutoff
+    above_cutoff = priority >= cutoff
     return summarize_options(eligible, "percent", percents, above_cutoff, **summary).select(
         _scenario_name(),
         F.lit(found.customers).cast("bigint").alias("eligible_customers"),

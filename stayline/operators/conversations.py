@@ -103,7 +103,7 @@ def thread_resolution(log: DataFrame, rules: SentimentRules = DEFAULTS.sentiment
     inbound = F.col("inbound")
     customer_message = F.when(inbound, F.struct("created_at", "tweet_id", "sentiment_score"))
     threads = (
-        messages.dropDuplicates(["tweet_id"])
+        messages.distinct()
         .join(find_roots(log).where(F.col("root_id").isNotNull()), "tweet_id")
         .groupBy("root_id")
         .agg(

@@ -44,7 +44,12 @@ MEASURED_COLUMNS = (
 def text_entries(feeds: Feeds, scorer: Scorer) -> DataFrame:
     """An entry per ticket and mention with both volume and sentiment, from one read of its text."""
     entries = stack(ticket_entries(feeds.tickets), mention_entries(feeds.mentions))
-    return sentiment_entries(scorer.score(entries))
+    return sentiment_entries(scorer.score(entries)).drop("text")
+
+
+def feed_entries(feeds: Feeds, scorer: Scorer) -> DataFrame:
+    """An entry per row of the three feeds."""
+    return stack(purchase_entries(feeds.purchases), text_entries(feeds, scorer))
 
 
 def feed_totals(feeds: Feeds, scorer: Scorer, rules: SentimentRules) -> DataFrame:
@@ -64,9 +69,14 @@ def customer_profiles(
     return rfm_from_totals(totals, reference_date, *lifetime_columns(), *recent_columns())
 
 
+def lifetime_totals(feeds: Feeds, scorer: Scorer) -> DataFrame:
+    """``feed_totals`` without the recent ones, which spares the pass that finds the latest text."""
+    return customer_totals(feed_entries(feeds, scorer))
+
+
 def audience_profiles(feeds: Feeds, reference_date: dt.date, scorer: Scorer) -> DataFrame:
     """Purchase behaviour and lifetime sentiment of everyone in any feed; null where unknown."""
-    totals = customer_totals(stack(purchase_entries(feeds.purchases), text_entries(feeds, scorer)))
+    totals = lifetime_totals(feeds, scorer)
     return totals.select("customer_id", *purchase_columns(reference_date), *lifetime_columns())
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from stayline.config import DEFAULTS, Settings
 from stayline.functions.numeric import finite_or_null, or_zero, total
 from stayline.functions.rules import first_match
-from stayline.operators.features import text_entries
+from stayline.operators.features import feed_entries
 from stayline.operators.health import profile_statistics, rate_profiles
 from stayline.operators.rfm import rfm_from_totals
 from stayline.operators.sentiment import keyword_scorer, mean_score
-from stayline.operators.totals import accumulate_totals, customer_totals, purchase_entries, stack
+from stayline.operators.totals import accumulate_totals, customer_totals
 from stayline.sources.inputs import Feeds
 from stayline.sources.scratch import materialize
 
@@ -48,10 +48,8 @@ def health_history(
     customer and period between two snapshots, and those few totals are then accumulated.
     """
     days = sorted(set(snapshots))
-    feeds = feeds.dated_through(days[-1])
-    texts = text_entries(feeds, keyword_scorer(settings.sentiment))
+    entries = feed_entries(feeds.dated_through(days[-1]), keyword_scorer(settings.sentiment))
     period = first_match((F.col("date") <= day, index) for index, day in enumerate(days))
-    entries = stack(purchase_entries(feeds.purchases), texts)
     periods = customer_totals(entries, period.alias("period"))
 
     timeline = Window.partitionBy("customer_id").orderBy("period")

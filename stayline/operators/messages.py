@@ -29,38 +29,40 @@ FREQUENCY_HINT = (0.05, 1.0)
 
 
 def parse_messages(log: DataFrame) -> DataFrame:
-    """Every log row with typed columns, its first ``fault`` if any, and the row as ``received``."""
+    """Every log row with typed columns. A bad one has its ``fault``, and itself as ``received``."""
     inbound = lookup(F.lower("inbound"), {"true": True, "false": False})
-    created_at = F.col("_instant")
     fault = first_match(
         [
             (F.col("author_id").isNull(), "missing_author"),
             (inbound.isNull(), "invalid_inbound"),
             (is_blank(F.col("text")), "blank_text"),
-            (created_at.isNull(), "invalid_created_at"),
+            (F.col("instant").isNull(), "invalid_created_at"),
         ]
     )
-    return log.withColumn("_instant", computed_once(parse_log_time(F.col("created_at")))).select(
+    timed = log.withColumn("instant", computed_once(parse_log_time(F.col("created_at"))))
+    return timed.withColumn("fault", fault).select(
         "tweet_id",
         "author_id",
         inbound.alias("inbound"),
-        created_at.alias("created_at"),
+        F.col("instant").alias("created_at"),
         strip(F.col("text")).alias("text"),
         "in_response_to_tweet_id",
-        fault.alias("fault"),
-        F.struct(*log.columns).alias("received"),
+        "fault",
+        F.when(F.col("fault").isNotNull(), F.struct(*log.columns)).alias("received"),
     )
 
 
-def clean_messages(log: DataFrame) -> DataFrame:
-    """The usable messages, typed and with their text stripped. Repeated rows stay repeated."""
-    return parse_messages(log).where(F.col("fault").isNull()).drop("fault", "received")
+def sort_out(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable ones among parsed messages, and the others as received, with the ``reason``."""
+    fault = F.col("fault")
+    usable = parsed.where(fault.isNull()).drop("fault", "received")
+    return usable, parsed.where(fault.isNotNull()).select("received.*", fault.alias("reason"))
 
 
-def rejected_messages(log: DataFrame) -> DataFrame:
-    """The rows that ``clean_messages`` drops, unchanged and with the ``reason``."""
-    faulty = parse_messages(log).where(F.col("fault").isNotNull())
-    return faulty.select("received.*", F.col("fault").alias("reason"))
+def clean_messages(log: DataFrame) -> DataFrame:
+    """The usable messages, typed and with their text stripped. Repeated rows stay repeated."""
+    usable, _ = sort_out(parse_messages(log))
+    return usable
 
 
 def customer_id_of_author() -> Column:

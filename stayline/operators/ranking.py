@@ -42,13 +42,17 @@ def with_running_totals(
         .repartitionByRange(*within, *order)
         .withColumn("_slice", F.spark_partition_id())
     )
+    starts, slices = _slice_starts(sliced, keys, names)
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = [
         (F.col(f"_start_{name}") + F.sum(f"_own_{name}").over(so_far)).alias(f"running_{name}")
         for name in names
     ]
-    return sliced.join(F.broadcast(_slice_starts(sliced, keys, names)), keys).select(
-        *rows.columns, *running, *(f"all_{name}" for name in names)
+    # Hashing would put several slices into some tasks and none into others.
+    return (
+        sliced.repartitionById(slices, F.col("_slice"))
+        .join(F.broadcast(starts), keys)
+        .select(*rows.columns, *running, *(f"all_{name}" for name in names))
     )
 
 
@@ -60,23 +64,26 @@ def with_report_position(report: DataFrame, largest: str, *ties: str) -> DataFra
     return numbered.select("entry.row.*", (F.col("index") + 1).alias("position"))
 
 
-def _slice_starts(sliced: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
-    """Per group and slice, the sums over the group's earlier slices and over all of its slices."""
+def _slice_starts(sliced: DataFrame, keys: list[str], names: list[str]) -> tuple[DataFrame, int]:
+    """Per group and slice, the group's sums before the slice and in all; and the slice count."""
     sums = sliced.groupBy(*keys).agg(*(F.sum(f"_own_{name}").alias(name) for name in names))
+    pieces = sorted(collect_at_most(sums, MAX_SLICES), key=lambda piece: piece["_slice"])
+
     reached: defaultdict[tuple, Counter] = defaultdict(Counter)
-    starts = {}
-    for piece in sorted(collect_at_most(sums, MAX_SLICES), key=lambda row: row["_slice"]):
-        key = piece[: len(keys)]
-        group_sums = reached[key[:-1]]
-        starts[key] = [group_sums[name] for name in names]
-        group_sums.update({name: piece[name] for name in names})
+    starts = []
+    for piece in pieces:
+        group = piece[: len(keys) - 1]
+        starts.append((group, piece["_slice"], [reached[group][name] for name in names]))
+        reached[group].update({name: piece[name] for name in names})
     table = [
-        (*key, *start, *(reached[key[:-1]][name] for name in names))
-        for key, start in starts.items()
+        (*group, number, *before, *(reached[group][name] for name in names))
+        for group, number, before in starts
     ]
+
     fields = [sums.schema[key] for key in keys] + [
         StructField(prefix + name, sums.schema[name].dataType)
         for prefix in ("_start_", "all_")
         for name in names
     ]
-    return small_table(sliced.sparkSession, table, StructType(fields))
+    slices = pieces[-1]["_slice"] + 1 if pieces else 1
+    return small_table(sliced.sparkSession, table, StructType(fields)), slices

@@ -19,11 +19,11 @@ from stayline.errors import InvalidInputError, MissingTableError
 from stayline.models.token_weights import token_weight_scorer
 from stayline.models.transformer import onnx_scorer
 from stayline.operators.actions import with_decisions
-from stayline.operators.features import customer_profiles, with_features
+from stayline.operators.features import customer_profiles, lifetime_totals, with_features
 from stayline.operators.grades import CONFIDENCE, HIGH_VALUE, with_grades
 from stayline.operators.health import rate_profiles, with_probabilities
-from stayline.operators.rfm import spend_columns
-from stayline.operators.sentiment import Scorer, keyword_scorer
+from stayline.operators.rfm import rfm_from_totals, spend_columns
+from stayline.operators.sentiment import Scorer, keyword_scorer, mean_score
 from stayline.operators.value import with_expected_value
 from stayline.sources.inputs import Feeds, read_table
 from stayline.sources.schemas import SENTIMENT_WEIGHTS
@@ -32,15 +32,6 @@ from stayline.sources.small import small_table
 
 log = logging.getLogger(__name__)
 
-# Only the churn models read these. Leaving them out spares the pass that finds the latest text.
-_UNUSED_IN_DECISIONS = (
-    "resolution_time_avg",
-    "sentiment_min",
-    "sentiment_max",
-    "sentiment_recent_mean",
-    "sentiment_trend",
-)
-
 
 def build_features(
     feeds: Feeds,
@@ -49,7 +40,8 @@ def build_features(
     scorer: Scorer | None = None,
 ) -> DataFrame:
     """The whole feature table."""
-    profiles = _profiles(feeds, reference_date, settings, scorer)
+    scorer = scorer or keyword_scorer(settings.sentiment)
+    profiles = customer_profiles(feeds, reference_date, scorer, settings.sentiment)
     return with_features(materialize(profiles), settings.churn)
 
 
@@ -65,9 +57,13 @@ def rate_customers(
     settings: Settings = DEFAULTS,
     scorer: Scorer | None = None,
 ) -> DataFrame:
-    """Every buyer with spend, features, health and the expected value of intervening."""
-    profiles = _profiles(feeds, reference_date, settings, scorer).drop(*_UNUSED_IN_DECISIONS)
-    customers = materialize(with_probabilities(profiles, predictions))
+    """Every buyer with spend, health and the expected value of intervening.
+
+    The features that only churn models read are left out.
+    """
+    totals = lifetime_totals(feeds, scorer or keyword_scorer(settings.sentiment))
+    profiles = rfm_from_totals(totals, reference_date, mean_score().alias("sentiment_mean"))
+    customers = materialize(with_probabilities(profiles.drop("resolution_time_avg"), predictions))
     health = rate_profiles(customers.select("*", *spend_columns()), settings)
     return with_expected_value(health, settings.value)
 
@@ -109,10 +105,3 @@ def _or_keywords(load: Callable[[], Scorer], settings: Settings) -> Scorer:
     except (MissingTableError, InvalidInputError, PySparkException, Py4JJavaError) as error:
         log.warning("No sentiment model, so all texts are scored by keywords: %s", error)
         return keyword_scorer(settings.sentiment, engine="keyword_fallback")
-
-
-def _profiles(
-    feeds: Feeds, reference_date: dt.date, settings: Settings, scorer: Scorer | None
-) -> DataFrame:
-    scorer = scorer or keyword_scorer(settings.sentiment)
-    return customer_profiles(feeds, reference_date, scorer, settings.sentiment)

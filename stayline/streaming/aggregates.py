@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayline.config import DEFAULTS, SentimentRules, Settings
-from stayline.operators.features import text_entries
+from stayline.operators.features import feed_entries
 from stayline.operators.health import (
     HEALTH_COLUMNS,
     profile_statistics,
@@ -42,7 +42,7 @@ from stayline.operators.totals import (
 )
 from stayline.sources.inputs import Feeds
 from stayline.sources.schemas import FEEDS, MENTIONS, PURCHASES, TICKETS
-from stayline.streaming.runner import Streams
+from stayline.streaming.runner import Streams, caching
 
 LIVE_RFM = "live_rfm"
 LIVE_SENTIMENT = "live_sentiment"
@@ -74,9 +74,10 @@ def start_customer_sentiment(
     """
     days, table = streams.live_table("sentiment_days"), streams.live_table(LIVE_SENTIMENT)
 
-    def update(entries: DataFrame, batch: int) -> None:
+    @caching
+    def update(scores: DataFrame, batch: int) -> None:
         def merged(stored: DataFrame | None) -> DataFrame:
-            known = stack(stored, entries)
+            known = stack(stored, sentiment_entries(scores))
             day = F.when(F.col("date") >= recent_cutoff(known, rules), F.col("date"))
             return merge_totals(known.withColumn("date", day), "customer_id", "date")
 
@@ -84,8 +85,8 @@ def start_customer_sentiment(
         table.apply(batch, lambda _: sentiment_from_totals(totals, "texts"))
 
     texts = text_union(streams.read(TICKETS), streams.read(MENTIONS))
-    entries = sentiment_entries(with_keyword_score(texts, rules)).drop("text")
-    return streams.for_each_batch(LIVE_SENTIMENT, entries, update)
+    scores = with_keyword_score(texts, rules).select("customer_id", "date", "sentiment_score")
+    return streams.for_each_batch(LIVE_SENTIMENT, scores, update)
 
 
 def start_rolling_sentiment(
@@ -142,7 +143,5 @@ def start_health(
         current = totals.apply(batch, lambda stored: customer_totals(stack(stored, entries)))
         table.apply(batch, lambda _: rescored(current))
 
-    feeds = Feeds(*map(streams.read, FEEDS))
-    texts = text_entries(feeds, keyword_scorer(settings.sentiment)).drop("text")
-    entries = stack(purchase_entries(feeds.purchases), texts)
+    entries = feed_entries(Feeds(*map(streams.read, FEEDS)), keyword_scorer(settings.sentiment))
     return streams.for_each_batch(LIVE_HEALTH, entries, update)

@@ -6,11 +6,12 @@ They keep that memory small: an id, a digest or a day, never a text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayline.config import DEFAULTS, SentimentRules, Settings
+from stayline.functions.rules import computed_once
 from stayline.operators import messages
 from stayline.operators.grades import HIGH_VALUE, with_grades
 from stayline.operators.joins import hot_keys, salted_join
@@ -18,7 +19,7 @@ from stayline.operators.sentiment import with_keyword_score
 from stayline.session import concurrently
 from stayline.sources import files
 from stayline.sources.schemas import MENTIONS, MESSAGE_LOG, TICKETS
-from stayline.streaming.runner import Streams
+from stayline.streaming.runner import Streams, caching
 
 MESSAGE_QUARANTINE = "message_quarantine"
 ALERTS = "ticket_alerts"
@@ -34,27 +35,25 @@ def start_message_intake(
     partition in the three tables, so a batch that is run again replaces its own rows.
     """
 
-    def deliver(log: DataFrame, batch: int) -> None:
-        inbound = messages.inbound_messages(messages.clean_messages(log))
-        scored = with_keyword_score(inbound, rules)
+    @caching
+    def deliver(scored: DataFrame, batch: int) -> None:
+        usable, rejected = messages.sort_out(scored)
+        inbound = messages.inbound_messages(usable)
         tables = {
-            TICKETS.name: messages.as_tickets(scored, "tweet_id", "sentiment_score"),
-            MENTIONS.name: messages.as_mentions(scored, "tweet_id", "sentiment_score"),
-            MESSAGE_QUARANTINE: messages.rejected_messages(log),
+            TICKETS.name: messages.as_tickets(inbound, "tweet_id", "sentiment_score"),
+            MENTIONS.name: messages.as_mentions(inbound, "tweet_id", "sentiment_score"),
+            MESSAGE_QUARANTINE: rejected,
         }
 
         def write(name: str) -> None:
             path = files.join(streams.appended_path(name), f"batch={batch}")
             tables[name].write.mode("overwrite").parquet(path)
 
-        log.persist()
-        try:
-            concurrently(streams.spark, write, tables)
-        finally:
-            log.unpersist()
+        concurrently(streams.spark, write, tables)
 
     first_copies = streams.read(MESSAGE_LOG).dropDuplicates(["tweet_id"])
-    return streams.for_each_batch("message_intake", first_copies, deliver)
+    scored = with_keyword_score(messages.parse_messages(first_copies), rules)
+    return streams.for_each_batch("message_intake", scored, deliver)
 
 
 def start_ticket_alerts(
@@ -64,7 +63,7 @@ def start_ticket_alerts(
     valued = with_grades(features, HIGH_VALUE, settings=settings).where(HIGH_VALUE)
     tickets = streams.read(TICKETS).select("customer_id", "date", "text")
     negative = (
-        with_keyword_score(tickets, settings.sentiment)
+        _scored(tickets, settings.sentiment)
         .where(F.col("sentiment_score") <= settings.reasons.sentiment_up_to)
         .withColumn("digest", F.unhex(F.sha2("text", 256)))
     )
@@ -80,19 +79,30 @@ def start_ticket_escalations(
 ) -> StreamingQuery:
     """Append to ``ticket_escalations`` each day with a ticket that a public complaint soon follows.
 
-    Both feeds are reduced to distinct days per customer, and a complaint looks up the few ticket
-    days that it could follow. So the join is on customer and day, and even the busiest account has
-    one ticket row per key.
+    Both feeds are reduced to distinct days per customer, and joined within short periods of the
+    calendar. So even the busiest account has only a handful of rows under one join key.
     """
 
     def days_of(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("customer_id", F.col("date").alias(name)).dropna().dropDuplicates()
 
-    mentions = with_keyword_score(streams.read(MENTIONS), rules)
-    complaints = (
-        days_of(mentions.where(F.col("sentiment_score") < 0), "complaint_date")
-        .withColumn("days_between", F.explode(F.sequence(F.lit(0), F.lit(within_days))))
-        .withColumn("ticket_date", F.date_sub("complaint_date", "days_between"))
-    )
+    def period(day: Column | str) -> Column:
+        return F.floor(F.unix_date(day) / (within_days + 1))
+
     tickets = days_of(streams.read(TICKETS), "ticket_date")
-    return streams.append(ESCALATIONS, tickets.join(complaints, ["customer_id", "ticket_date"]))
+    negative = _scored(streams.read(MENTIONS), rules).where(F.col("sentiment_score") < 0)
+    reach = F.sequence(period(F.date_sub("complaint_date", within_days)), period("complaint_date"))
+    complaints = days_of(negative, "complaint_date").withColumn("period", F.explode(reach))
+    escalations = (
+        tickets.withColumn("period", period("ticket_date"))
+        .join(complaints, ["customer_id", "period"])
+        .withColumn("days_between", F.datediff("complaint_date", "ticket_date"))
+        .where(F.col("days_between").between(0, within_days))
+    )
+    return streams.append(ESCALATIONS, escalations.drop("period"))
+
+
+def _scored(texts: DataFrame, rules: SentimentRules) -> DataFrame:
+    """Texts with a keyword score that is cheap to filter on."""
+    scored = with_keyword_score(texts, rules)
+    return scored.withColumn("sentiment_score", computed_once(F.col("sentiment_score")))

@@ -24,6 +24,20 @@ STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+BatchHandler = Callable[[DataFrame, int], None]
+
+
+def caching(handle: BatchHandler) -> BatchHandler:
+    """For a handler that reads its batch more than once: the batch is computed a single time."""
+
+    def handle_cached(rows: DataFrame, batch: int) -> None:
+        try:
+            handle(rows.persist(), batch)
+        finally:
+            rows.unpersist()
+
+    return handle_cached
+
 
 @dataclass(frozen=True)
 class Streams:
@@ -63,9 +77,7 @@ class Streams:
         """Start appending a stream to a table, each row exactly once."""
         return self._start(name, rows.writeStream.format("parquet"), self.appended_path(name))
 
-    def for_each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
+    def for_each_batch(self, name: str, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Start passing a stream's batches to ``handle``, which may see one again after a stop."""
         return self._start(name, rows.writeStream.foreachBatch(handle))
 

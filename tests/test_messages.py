@@ -30,7 +30,7 @@ def test_every_row_is_either_clean_or_rejected_with_a_reason(table):
     )
     clean = messages.clean_messages(log).select("tweet_id", "inbound", "text")
     assert_same_rows(clean, [(1, True, "hello")])
-    rejected = messages.rejected_messages(log)
+    _, rejected = messages.sort_out(messages.parse_messages(log))
     assert_same_table(rejected.drop("reason"), log.where("tweet_id > 1"))
     assert [row.reason for row in rejected.orderBy("tweet_id").collect()] == [
         "missing_author",

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from stayline.operators.messages import rejected_messages
+from stayline.operators.messages import parse_messages, sort_out
 from stayline.queries import common, sql
 from stayline.queries.common import REFERENCE_DATE
 from stayline.sources.inputs import read_risk_scores, read_table
@@ -88,7 +88,7 @@ def test_message_intake(spark, odd_folder, streams, assert_matches):
     run_with_a_stop(streams, lambda: events.start_message_intake(streams))
     assert_matches(streams.appended_table("support_tickets"), "stream_message_intake")
     assert_matches(streams.appended_table("social_mentions"), "stream_message_intake")
-    rejected = rejected_messages(read_table(spark, odd_folder, MESSAGE_LOG)).distinct()
+    _, rejected = sort_out(parse_messages(read_table(spark, odd_folder, MESSAGE_LOG).distinct()))
     assert_same_table(streams.appended_table(events.MESSAGE_QUARANTINE).drop("batch"), rejected)
 
 
