@@ -204,6 +204,7 @@ def _random_forest(rules: ModelRules, size: int) -> Stages:
             numTrees=rules.forest_trees,
             maxDepth=rules.forest_depth,
             maxBins=rules.forest_bins,
+            minWeightFractionPerNode=rules.forest_leaf_share,
             impurity="gini",
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
@@ -232,6 +233,6 @@ def _boosted_trees(rules: ModelRules, size: int) -> Stages:
 # serves all its trees at once, so it has much more to do per row than the others.
 _CANDIDATES: dict[str, tuple[Callable[[ModelRules, int], Stages], int]] = {
     LOGISTIC_REGRESSION: (_logistic_regression, 20_000),
-    RANDOM_FOREST: (_random_forest, 300),
-    BOOSTED_TREES: (_boosted_trees, 5_000),
+    RANDOM_FOREST: (_random_forest, 500),
+    BOOSTED_TREES: (_boosted_trees, 10_000),
 }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from stayline.operators.totals import stack
 from stayline.sources.scratch import materialize
 from stayline.sources.small import measure
 
+# With few open messages no key can be hot and a pass is mostly overhead, so it takes several hops.
+HOPS_WHEN_FEW = 5
+
 
 def first_response_times(log: DataFrame) -> DataFrame:
     """Per customer: their messages, how many a company answered directly, and the hours it took."""
@@ -49,31 +54,21 @@ def find_roots(log: DataFrame) -> DataFrame:
     """For each distinct message: ``root_id``, ``depth`` and ``root_is_orphan``; null on a cycle.
 
     Pointer doubling. Every message knows an ancestor, and in each pass takes over that ancestor's
-    ancestor, so a chain of n replies takes log2(n) passes. A message that has found its root drops
-    out. As long as any open message leads to a root, the nearest one reaches it in the next pass;
-    so once a pass settles nothing, whatever is still open leads into a cycle.
+    ancestor, so a chain of n replies takes at most log2(n) passes. A message that has found its
+    root drops out. As long as any open message leads to a root, the nearest one reaches it in the
+    next pass; so once a pass settles nothing, whatever is still open leads into a cycle.
     """
     latest, size, still_open = _store_pass(_first_links(log))
     settled: list[DataFrame] = []
     while 0 < still_open < size:
-        climbing = latest.where(~F.col("at_root")).select("tweet_id", "ancestor", "depth")
-        ancestors = stack(latest, *settled).select(
-            F.col("tweet_id").alias("ancestor"),
-            F.col("ancestor").alias("further"),
-            F.col("depth").alias("further_depth"),
-            "at_root",
-            "root_is_orphan",
-        )
-        hot = find_hot_keys(climbing, "ancestor") if still_open > joins.ROWS_PER_TASK else {}
-        advanced = salted_join(climbing, ancestors, "ancestor", hot, "tweet_id").select(
-            "tweet_id",
-            F.col("further").alias("ancestor"),
-            (F.col("depth") + F.col("further_depth")).alias("depth"),
-            "at_root",
-            "root_is_orphan",
-        )
+        climbing, everyone = latest.where(~F.col("at_root")), stack(latest, *settled)
+        if still_open > joins.ROWS_PER_TASK:
+            climbing = _hop(climbing, everyone, find_hot_keys(climbing, "ancestor"))
+        else:
+            for _ in range(HOPS_WHEN_FEW):
+                climbing = _hop(climbing, everyone, hot={})
         settled.append(latest.where("at_root"))
-        latest, size, still_open = _store_pass(advanced)
+        latest, size, still_open = _store_pass(climbing)
     at_root = F.col("at_root")
     return stack(latest, *settled).select(
         "tweet_id",
@@ -148,6 +143,21 @@ def _first_links(log: DataFrame) -> DataFrame:
     )
 
 
+def _hop(climbing: DataFrame, everyone: DataFrame, hot: Mapping[int, int]) -> DataFrame:
+    """Point each climbing message at its ancestor's ancestor. A root points at itself."""
+    ancestors = everyone.withColumnsRenamed(
+        {"ancestor": "further", "depth": "further_depth", "tweet_id": "ancestor"}
+    )
+    climbers = climbing.select("tweet_id", "ancestor", "depth")
+    return salted_join(climbers, ancestors, "ancestor", hot, "tweet_id").selectExpr(
+        "tweet_id",
+        "further AS ancestor",
+        "depth + further_depth AS depth",
+        "at_root",
+        "root_is_orphan",
+    )
+
+
 def _store_pass(pointers: DataFrame) -> tuple[DataFrame, int, int]:
     """Store a pass's messages, and count all of them and those that have no root yet."""
     stored = materialize(pointers)

@@ -13,7 +13,7 @@ from stayline.functions.text import is_blank
 from stayline.operators.dashboard import ALL
 from stayline.operators.totals import stack
 from stayline.sources.inputs import Feeds
-from stayline.sources.schemas import MENTIONS, PURCHASES, TICKETS
+from stayline.sources.schemas import ARRIVAL, MENTIONS, PURCHASES, TICKETS, require_columns
 
 REGULAR_ID = r"\ACUST-[0-9]+\z"
 LATE_AFTER_DAYS = 1
@@ -49,9 +49,10 @@ def feed_quality(feeds: Feeds, reference_date: dt.date, regular_id: str = REGULA
         return total(F.when(condition, F.col("copies")))
 
     def report(source: str, feed: DataFrame, unusable: Column) -> DataFrame:
+        require_columns(feed, [ARRIVAL], source)
         customer = F.col("customer_id")
-        is_late = F.datediff(utc_day("received_at"), "date") > LATE_AFTER_DAYS
-        events = feed.groupBy(*(name for name in feed.columns if name != "received_at")).agg(
+        is_late = F.datediff(utc_day(ARRIVAL), "date") > LATE_AFTER_DAYS
+        events = feed.groupBy(*(name for name in feed.columns if name != ARRIVAL)).agg(
             F.count("*").alias("copies"), F.count_if(is_late).alias("late_copies")
         )
         months = events.groupBy(F.trunc("date", "month").alias("month")).agg(

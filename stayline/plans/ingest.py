@@ -52,8 +52,8 @@ def check_uploads(delivered: DataFrame, target: TableStore) -> DataFrame:
     return target.write(VALIDATION_REPORT, report)
 
 
-def load_uploads(delivered: DataFrame, target: TableStore) -> Feeds:
-    """Replace the raw tables with the records of all accepted deliveries.
+def load_uploads(delivered: DataFrame, target: TableStore) -> DataFrame:
+    """Replace the raw tables with the records of all accepted deliveries, and return the records.
 
     The validation report and the refused deliveries, with their reasons, are stored beside them.
     """
@@ -62,7 +62,9 @@ def load_uploads(delivered: DataFrame, target: TableStore) -> Feeds:
     target.write(QUARANTINE, uploads.refused_files(delivered, report))
     if refused := report.where(~F.col("accepted")).count() // len(FEED_FILES):
         log.info("Refused %d deliveries; the reasons are in %s", refused, target.path(QUARANTINE))
-    return _replace_feeds(target, uploads.as_feeds(uploads.accepted_records(parsed, report)))
+    records = uploads.accepted_records(parsed, report)
+    _replace_feeds(target, uploads.as_feeds(records))
+    return records
 
 
 def adapt_message_log(message_log: DataFrame, target: TableStore, seed: int = 42) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.operators import conversations, messages, monitoring
-from stayline.operators.totals import stack
 from stayline.operators.uploads import RECORD_KEY
 from stayline.plans import ingest
 from stayline.queries.common import REFERENCE_DATE, scratch_store
@@ -19,9 +18,9 @@ def validate_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed records of the accepted deliveries, as stored in the three raw tables."""
-    feeds = ingest.load_uploads(read_table(spark, folder, UPLOADS), scratch_store(spark))
-    return stack(*feeds).select(
+    """Store the accepted deliveries as the three raw tables. Returns their typed records."""
+    records = ingest.load_uploads(read_table(spark, folder, UPLOADS), scratch_store(spark))
+    return records.select(
         *RECORD_KEY, "customer_id", "date", "amount", "text", "resolution_time_hours"
     )
 

@@ -33,6 +33,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_OPTIONS, **(options or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
@@ -43,7 +48,7 @@ def concurrently(
 
 
 @contextmanager
-def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+def default_options(spark: SparkSession, options: Mapping[str, str | int]) -> Iterator[None]:
     """Inside the block, apply those of ``options`` that the session's owner has left unset."""
     unset = [key for key in options if spark.conf.get(key, None) is None]
     for key in unset:

@@ -42,7 +42,7 @@ def read_csv(
 
     def typed(name: str) -> Column:
         value = null_if_missing(F.col("`" + name.replace("`", "``") + "`"), missing)
-        kind = spec.types.get(name, "string")
+        kind = spec.types_with(text.columns).get(name, "string")
         if kind == "date":
             return parse_day(F.trim(value), ISO_TIME).alias(name)
         if kind == "bigint":

@@ -13,7 +13,7 @@ from stayline.functions.dates import utc_midnight
 from stayline.session import concurrently
 from stayline.sources import files
 from stayline.sources.csv_files import read_csv
-from stayline.sources.schemas import FEEDS, MESSAGE_LOG, RISK_SCORES, TableSpec
+from stayline.sources.schemas import ARRIVAL, FEEDS, MESSAGE_LOG, RISK_SCORES, TableSpec
 
 
 class Feeds(NamedTuple):
@@ -38,7 +38,7 @@ class Feeds(NamedTuple):
 
 def arrived_before(day: dt.date) -> Column:
     """Whether a feed's row had arrived when ``day`` began in UTC, whenever it happened."""
-    return F.col("received_at") < utc_midnight(day)
+    return F.col(ARRIVAL) < utc_midnight(day)
 
 
 def locate_table(spark: SparkSession, folder: str, spec: TableSpec) -> str:

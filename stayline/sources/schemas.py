@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from stayline.errors import InvalidInputError
 
+# When a row arrived. Any table may say so; only monitoring and point-in-time runs depend on it.
+ARRIVAL = "received_at"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -24,6 +27,10 @@ class TableSpec:
         """The schema in the form that Spark's readers take."""
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
+    def types_with(self, present: Container[str]) -> Mapping[str, str]:
+        """The declared types, and that of the arrival time if it is among the columns present."""
+        return {**self.types, ARRIVAL: "timestamp"} if ARRIVAL in present else self.types
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Check the required columns and cast by name.
 
@@ -33,7 +40,7 @@ class TableSpec:
         found = dict(rows.dtypes)
         changes = {
             column: (F.col(column) if column in found else F.lit(None)).cast(kind)
-            for column, kind in self.types.items()
+            for column, kind in self.types_with(found).items()
             if found.get(column) != kind
         }
         return rows.withColumns(changes) if changes else rows

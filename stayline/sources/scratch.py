@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayline.session import is_local
 from stayline.sources import files
 
 CHECKPOINT_OPTION = "spark.checkpoint.dir"
@@ -17,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_OPTION, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_OPTION} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stayline-"))
     return context.getCheckpointDir()

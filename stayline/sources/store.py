@@ -9,12 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stayline.errors import MissingTableError
+from stayline.errors import InvalidInputError, MissingTableError
 from stayline.session import concurrently
 from stayline.sources import csv_files, files
 
-RECEIPT_FILE = "_receipt.json"
-
 
 @dataclass(frozen=True)
 class TableStore:
@@ -22,6 +20,7 @@ class TableStore:
 
     A table counts as written only once its receipt is there: a small file, added last, with the
     schema and the writer's notes. What a stopped job left behind has none, and is never read.
+    A store replaces only tables that a store has written, so a mistyped folder destroys nothing.
     """
 
     spark: SparkSession
@@ -57,9 +56,7 @@ class TableStore:
         With ``only_partitions_of``, the table is partitioned by that column, and partitions for
         which there are no new rows stay as they are.
         """
-        receipt_path = files.join(self.path(name), RECEIPT_FILE)
-        if files.exists(self.spark, receipt_path):
-            files.write_json(self.spark, receipt_path, None)
+        self._claim(name)
         writer = rows.write.format(self.file_format).mode("overwrite")
         if self.file_format == "csv":
             writer = writer.options(**csv_files.WRITE_OPTIONS)
@@ -68,7 +65,7 @@ class TableStore:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.save(self.path(name))
         receipt = {"schema": rows.schema.jsonValue(), "notes": notes}
-        files.write_json(self.spark, receipt_path, receipt)
+        files.write_json(self.spark, self._receipt_path(name), receipt)
         return self._load(name, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame], **notes: Any) -> dict[str, DataFrame]:
@@ -77,7 +74,20 @@ class TableStore:
         return dict(zip(tables, stored))
 
     def _receipt(self, name: str) -> dict[str, Any] | None:
-        return files.read_json(self.spark, files.join(self.path(name), RECEIPT_FILE))
+        return files.read_json(self.spark, self._receipt_path(name))
+
+    def _receipt_path(self, name: str) -> str:
+        return files.join(self.path(name), "_receipt.json")
+
+    def _claim(self, name: str) -> None:
+        """Mark the table as unfinished, having made sure that it is a store's own to replace."""
+        claim = files.join(self.folder, f"_{name}.{self.file_format}.claim")
+        if not files.exists(self.spark, self.path(name)):
+            files.write_bytes(self.spark, claim, b"")
+        elif files.exists(self.spark, claim):
+            files.write_json(self.spark, self._receipt_path(name), None)
+        else:
+            raise InvalidInputError(f"Not replacing {self.path(name)}, which another tool wrote")
 
     def _load(self, name: str, schema: StructType) -> DataFrame:
         options = csv_files.READ_OPTIONS if self.file_format == "csv" else {}

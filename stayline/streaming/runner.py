@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stayline.session import default_options
+from stayline.session import default_options, is_local
 from stayline.sources import files
 from stayline.sources.inputs import locate_table
 from stayline.sources.live import LiveTable
@@ -86,5 +86,9 @@ class Streams:
     ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = files.join(self.output_folder, "_checkpoints", name)
-        with default_options(self.spark, STATE_OPTIONS):
+        options = dict(STATE_OPTIONS)
+        if is_local(self.spark):
+            # Each partition has its own state stores, and Spark's default of 200 suits a cluster.
+            options["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        with default_options(self.spark, options):
             return writer.trigger(**trigger).start(path, checkpointLocation=checkpoint)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from stayline.operators import joins
 from stayline.queries import sql
 from stayline.queries.catalog import catalog
 from tests.odd_tables import odd_tables, write_tables
@@ -28,25 +31,41 @@ FIXED_SHAPE = [
     "top_decile_value",
     "weight_sensitivity",
 ]
+CASES = [
+    *(("sample", name) for name in STATED),
+    *(("odd", name) for name in STATED),
+    *(("no buyers", name) for name in FIXED_SHAPE),
+]
 
 
-def assert_matches_sql(spark, folder, name):
-    assert_same_table(QUERIES[name](spark, folder), run_sql(folder, sql.statement(name)))
+@pytest.fixture(scope="module")
+def folders(sample_folder, odd_folder, tmp_path_factory):
+    tables = odd_tables()
+    tables["purchases"] = tables["purchases"].slice(0, 0)
+    no_buyers = write_tables(tmp_path_factory.mktemp("no_buyers"), tables)
+    return {"sample": sample_folder, "odd": odd_folder, "no buyers": no_buyers}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_folder, name):
-    assert_matches_sql(spark, sample_folder, name)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders):
+    """The finished future of each selected case. Small queries run much faster side by side."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = [(test.callspec.params["tables"], test.callspec.params["name"]) for test in tests]
 
+    def run(tables, name):
+        return QUERIES[name](spark, folders[tables]).toArrow()
 
-@pytest.mark.usefixtures("every_key_hot")
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_hot_keys(spark, odd_folder, name):
-    assert_matches_sql(spark, odd_folder, name)
+    futures = {}
+    for tables in folders:
+        with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+            if tables == "odd":
+                # Every key with a few rows counts as hot, so the paths meant for skew are taken.
+                patch.setattr(joins, "ROWS_PER_TASK", 2)
+            futures |= {case: pool.submit(run, *case) for case in selected if case[0] == tables}
+    return futures
 
 
-@pytest.mark.parametrize("name", FIXED_SHAPE)
-def test_without_any_buyer(spark, tmp_path, name):
-    tables = odd_tables()
-    tables["purchases"] = tables["purchases"].slice(0, 0)
-    assert_matches_sql(spark, write_tables(tmp_path, tables), name)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_the_query_matches_its_sql(folders, outcomes, tables, name):
+    expected = run_sql(folders[tables], sql.statement(name))
+    assert_same_table(outcomes[tables, name].result(), expected)

@@ -38,6 +38,13 @@ def test_a_table_without_a_receipt_is_not_finished(spark, store):
         store.read_all("partial", "absent")
 
 
+def test_data_that_another_tool_wrote_is_not_replaced(spark, store):
+    spark.range(3).write.parquet(store.path("foreign"))
+    with pytest.raises(InvalidInputError, match="Not replacing"):
+        store.write("foreign", spark.range(1))
+    assert spark.read.parquet(store.path("foreign")).count() == 3
+
+
 def test_a_failed_replacement_does_not_pass_for_the_old_table(spark, store):
     store.write("numbers", spark.range(3))
     with pytest.raises(Exception, match="lost"):

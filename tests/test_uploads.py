@@ -40,6 +40,7 @@ ODD_TICKET_FILES = (
     'customer_id,date,text\n""\n \n,,\n',
     "Customer_ID, date,body\na,2025-01-01,x\n",
     "date,text\n2025-01-01,x,y\n",
+    "customer_id,date,text,amount\na,2025-01-01,x,5\n",
     'resolution_time_hours,customer_id,date,text\n"12,5",a,2025-01-01,x\n"-1e1",a,2025-01-01,x\n',
 )
 
