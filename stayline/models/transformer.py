@@ -39,8 +39,12 @@ def classifier_scorer(load: Callable[[], Classifier], engine: str = "transformer
         classify = load()
 
         def predict(texts: np.ndarray) -> dict[str, np.ndarray]:
-            labels, confidences = classify(texts.tolist())
-            return {"label": np.array(labels, object), "confidence": np.array(confidences, float)}
+            distinct, places = np.unique(texts, return_inverse=True)
+            labels, confidences = classify(distinct.tolist())
+            return {
+                "label": np.array(labels, object)[places],
+                "confidence": np.array(confidences, float)[places],
+            }
 
         return predict
 

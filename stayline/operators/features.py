@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from stayline.config import DEFAULTS, ChurnRules, SentimentRules
 from stayline.functions.numeric import finite_or_zero, or_zero
 from stayline.operators.joins import relate
-from stayline.operators.rfm import purchase_columns, rfm_from_totals
+from stayline.operators.rfm import RFM_COLUMNS, purchase_columns, rfm_from_totals
 from stayline.operators.sentiment import (
+    SENTIMENT_COLUMNS,
     Scorer,
     lifetime_columns,
     recent_columns,
@@ -28,17 +29,16 @@ from stayline.operators.totals import (
 )
 from stayline.sources.inputs import Feeds
 
-# The profile columns that can be null, NaN or infinite. As features they never are.
-MEASURED_COLUMNS = (
-    "monetary_total",
-    "monetary_avg",
-    "resolution_time_avg",
-    "sentiment_mean",
-    "sentiment_min",
-    "sentiment_max",
-    "sentiment_recent_mean",
-    "sentiment_trend",
+FEATURE_COLUMNS = (
+    *RFM_COLUMNS,
+    *SENTIMENT_COLUMNS,
+    "avg_purchase_value",
+    "purchase_frequency",
+    "clv",
+    "churned",
 )
+# The profile columns that can be null, NaN or infinite. As features they never are.
+MEASURED_COLUMNS = ("monetary_total", "monetary_avg", "resolution_time_avg", *SENTIMENT_COLUMNS)
 
 
 def text_entries(feeds: Feeds, scorer: Scorer) -> DataFrame:

@@ -17,6 +17,18 @@ from stayline.operators.totals import (
 )
 from stayline.sources.inputs import Feeds
 
+RFM_COLUMNS = (
+    "customer_id",
+    "last_purchase",
+    "frequency",
+    "monetary_total",
+    "monetary_avg",
+    "recency_days",
+    "ticket_volume",
+    "resolution_time_avg",
+    "social_mentions_count",
+)
+
 
 def rfm_base(feeds: Feeds, reference_date: dt.date) -> DataFrame:
     """One row per customer with a purchase. Ids match exactly, and every repeated row counts."""

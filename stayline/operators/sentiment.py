@@ -16,6 +16,13 @@ from stayline.operators.totals import customer_totals, sentiment_entries, stack
 from stayline.sources.schemas import MENTIONS, TICKETS
 
 POSITIVE, NEGATIVE = "POSITIVE", "NEGATIVE"
+SENTIMENT_COLUMNS = (
+    "sentiment_mean",
+    "sentiment_min",
+    "sentiment_max",
+    "sentiment_recent_mean",
+    "sentiment_trend",
+)
 
 
 @dataclass(frozen=True)

@@ -82,7 +82,8 @@ def validate_uploads(uploads: DataFrame, parsed: DataFrame) -> DataFrame:
         F.count_if(is_record).alias("records"),
         F.count_if(is_record & F.col("date").isNull()).alias("undated"),
     )
-    owed = uploads.select("delivery_id", F.explode(F.lit(list(FEED_FILES))).alias("file_name"))
+    deliveries = uploads.select("delivery_id").distinct()
+    owed = deliveries.withColumn("file_name", F.explode(F.lit(list(FEED_FILES))))
     files = (
         stack(findings, owed)
         .repartition("delivery_id")
@@ -142,7 +143,8 @@ def refused_files(uploads: DataFrame, report: DataFrame) -> DataFrame:
         .groupBy("delivery_id")
         .agg(F.sort_array(F.collect_list(reason)).alias("reasons"))
     )
-    return uploads.join(reasons, "delivery_id")
+    hot = find_hot_keys(uploads, "delivery_id")
+    return salted_join(uploads, reasons, "delivery_id", hot, "file_name")
 
 
 def _typed(text: Column, kind: str) -> Column:

@@ -103,7 +103,7 @@ def _begin_attempt(run: Run, resume: bool) -> dict[str, Any]:
         "received_before": run.received_before and run.received_before.isoformat(),
         "settings": repr(run.settings),
         "train": run.train,
-        "scorer": run.scorer and run.scorer.engine,
+        "scorer": run.text_scorer().engine,
     }
     attempt = {"run_id": uuid.uuid4().hex, "attempt": 1}
     if resume and (earlier := files.read_json(run.store.spark, path)):

@@ -63,6 +63,20 @@ class Run:
             return feeds
         return [feed.where(arrived_before(self.received_before)) for feed in feeds]
 
+    def feeds(self) -> Feeds:
+        """All three feeds."""
+        return Feeds(*self.read_raw(*FEEDS))
+
+    def text_scorer(self) -> Scorer:
+        """The scorer that was chosen for the run, else the keyword one."""
+        return self.scorer or keyword_scorer(self.settings.sentiment)
+
+    def predictions(self) -> DataFrame:
+        """The churn probabilities on which the run decides."""
+        if self.train:
+            return self.store.read("model_predictions")
+        return read_risk_scores(self.store.spark, self.input_folder)
+
     def save(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace one of the run's tables, and return it as stored."""
         return self.store.write(name, rows, **self.notes, **notes)
@@ -70,7 +84,7 @@ class Run:
 
 def build_rfm_base(run: Run) -> DataFrame:
     """Recency, frequency, spend and contact volumes from the three raw feeds."""
-    return run.save("rfm_base", rfm_base(Feeds(*run.read_raw(*FEEDS)), run.reference_date))
+    return run.save("rfm_base", rfm_base(run.feeds(), run.reference_date))
 
 
 def build_customer_sentiment(run: Run) -> DataFrame:
@@ -83,7 +97,7 @@ def build_customer_sentiment(run: Run) -> DataFrame:
 
 def build_rfm_and_sentiment(run: Run) -> None:
     """The two stages that read raw rows, together, with one read and one shuffle of the feeds."""
-    feeds = Feeds(*run.read_raw(*FEEDS))
+    feeds = run.feeds()
     scorer = _scorer_for(run, text_union(feeds.tickets, feeds.mentions))
     totals = materialize(feed_totals(feeds, scorer, run.settings.sentiment))
     tables = {
@@ -110,12 +124,7 @@ def train_and_score(run: Run) -> DataFrame:
 
 def build_health_scores(run: Run) -> DataFrame:
     """Health from the stored features and the run's probabilities, highest score first."""
-    features = run.store.read("features")
-    if run.train:
-        predictions = run.store.read("model_predictions")
-    else:
-        predictions = read_risk_scores(run.store.spark, run.input_folder)
-    health = health_scores(features, predictions, run.settings.health)
+    health = health_scores(run.store.read("features"), run.predictions(), run.settings.health)
     stored = run.save("health_scores", health.orderBy(F.desc("health_score"), "customer_id"))
     sizes = {segment: F.count_if(F.col("health_segment") == segment) for segment in SEGMENTS}
     log.info("Customers per segment: %s", measure(stored, **sizes).asDict())
@@ -181,6 +190,6 @@ def stage_names(run: Run, through: str | None = None) -> list[str]:
 def _scorer_for(run: Run, texts: DataFrame) -> Scorer:
     if texts.isEmpty():
         raise InvalidInputError(f"Neither {TICKETS.name} nor {MENTIONS.name} has any rows")
-    scorer = run.scorer or keyword_scorer(run.settings.sentiment)
+    scorer = run.text_scorer()
     log.info("Scoring texts with the %s engine", scorer.engine)
     return scorer

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.operators.history import month_starts
 from stayline.operators.sentiment import text_union
-from stayline.plans.retention import run_stages
 from stayline.plans.scoring import build_features, plan_actions, rate_customers
+from stayline.plans.shortcut import store_customer_tables
 from stayline.plans.stages import Run
 from stayline.sources.inputs import read_feeds, read_risk_scores, read_tables
 from stayline.sources.schemas import MENTIONS, TICKETS
@@ -33,11 +33,11 @@ def new_run(spark: SparkSession, folder: str) -> Run:
     return Run(folder, scratch_store(spark), REFERENCE_DATE, train=False)
 
 
-def stage_outputs(spark: SparkSession, folder: str, through: str | None = None) -> TableStore:
-    """The stored outputs of such a run, up to and including the stage ``through``."""
+def run_with(spark: SparkSession, folder: str, *tables: str) -> Run:
+    """Such a run, with the named customer tables stored for a job to start from."""
     run = new_run(spark, folder)
-    run_stages(run, through)
-    return run.store
+    store_customer_tables(run, *tables)
+    return run
 
 
 def texts(spark: SparkSession, folder: str) -> DataFrame:

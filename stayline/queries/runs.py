@@ -13,19 +13,21 @@ from stayline.plans.incremental import ACTION_LIST, merge_run
 from stayline.plans.publish import publish_run, refresh_export
 from stayline.plans.quality import check_outputs
 from stayline.plans.scoring import plan_actions, rate_customers
-from stayline.plans.stages import Run
+from stayline.plans.shortcut import CUSTOMER_TABLES, store_customer_tables
+from stayline.plans.stages import Run, build_campaign_scenarios, judge_risk_scores
 from stayline.queries.common import (
     PREVIOUS_RUN_DATE,
     REFERENCE_DATE,
     new_run,
+    run_with,
     scratch_store,
-    stage_outputs,
 )
 from stayline.session import concurrently
 from stayline.sources.inputs import arrived_before, read_feeds, read_risk_scores, read_table
 from stayline.sources.live import LiveTable
 from stayline.sources.schemas import MESSAGE_LOG, UPLOADS
 from stayline.sources.scratch import scratch_folder
+from stayline.sources.store import TableStore
 
 
 def retention_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,17 +86,20 @@ def retention_run_from_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_bi_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the dashboard's seven tables. Returns their sizes and control totals."""
-    return publish_run(folder, stage_outputs(spark, folder), scratch_store(spark))
+    return publish_run(folder, _publishable(new_run(spark, folder)), scratch_store(spark))
 
 
 def output_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve release checks on a finished run."""
-    return check_outputs(folder, stage_outputs(spark, folder))
+    run = new_run(spark, folder)
+    retention.run_stages(run)
+    return check_outputs(folder, run.store)
 
 
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The most valuable tier, budget and action of a run."""
-    return analyse_decisions(stage_outputs(spark, folder, "customer_actions"))
+    run = run_with(spark, folder, "customer_actions", "customer_value", "features")
+    return analyse_decisions(run.store)
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +108,7 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     earlier = replace(
         new_run(spark, folder), reference_date=PREVIOUS_RUN_DATE, received_before=PREVIOUS_RUN_DATE
     )
-    concurrently(spark, retention.run_stages, [earlier, present])
+    concurrently(spark, _publishable, [earlier, present])
     export = scratch_store(spark)
     publish_run(folder, earlier.store, export)
     return refresh_export(folder, present.store, export)
@@ -122,3 +127,11 @@ def action_changes_merge(spark: SparkSession, folder: str) -> DataFrame:
     action_list = LiveTable(spark, scratch_folder(spark), ACTION_LIST)
     merge_run(action_list, earlier, PREVIOUS_RUN_DATE)
     return merge_run(action_list, present, REFERENCE_DATE)
+
+
+def _publishable(run: Run) -> TableStore:
+    """Store all the outputs that an export is made from."""
+    store_customer_tables(run, *CUSTOMER_TABLES)
+    reports = (build_campaign_scenarios, judge_risk_scores)
+    concurrently(run.store.spark, lambda stage: stage(run), reports)
+    return run.store

@@ -1,11 +1,11 @@
-"""The stages of a run, one query each. A stage reads what the stages before it have stored."""
+"""The stages of a run, one query each. Each stage runs alone, from raw or stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.plans import stages
-from stayline.queries.common import new_run, stage_outputs
+from stayline.queries.common import new_run, run_with
 
 
 def rfm_base(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,24 +20,26 @@ def customer_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_features(spark: SparkSession, folder: str) -> DataFrame:
     """Behaviour and sentiment per buyer, with lifetime value and the churn label."""
-    return stage_outputs(spark, folder, "customer_features").read("features")
+    run = new_run(spark, folder)
+    stages.build_rfm_and_sentiment(run)
+    return stages.build_customer_features(run)
 
 
 def health_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every buyer's health from 0 to 100, and their segment."""
-    return stage_outputs(spark, folder, "health_scores").read("health_scores")
+    return stages.build_health_scores(run_with(spark, folder, "features"))
 
 
 def customer_value(spark: SparkSession, folder: str) -> DataFrame:
     """What intervening costs and saves per customer, and how much evidence backs it."""
-    return stage_outputs(spark, folder, "customer_value").read("customer_value")
+    return stages.build_customer_value(run_with(spark, folder, "health_scores", "features"))
 
 
 def customer_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's next best action, its reasons and cost, and their priority."""
-    return stage_outputs(spark, folder, "customer_actions").read("customer_actions")
+    return stages.build_customer_actions(run_with(spark, folder, "customer_value", "features"))
 
 
 def campaign_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     """Cost and gain of contacting the top 5, 10 and 20 percent of those worth contacting."""
-    return stage_outputs(spark, folder, "campaign_scenarios").read("campaign_scenarios")
+    return stages.build_campaign_scenarios(run_with(spark, folder, "customer_actions"))

@@ -14,6 +14,7 @@ from stayline.operators.dashboard import customer_view
 from stayline.plans import retention, stages
 from stayline.plans.publish import CONTROL_COLUMNS, publish_run
 from stayline.plans.quality import check_outputs
+from stayline.plans.shortcut import CUSTOMER_TABLES, store_customer_tables
 from stayline.plans.stages import STAGES, Run, Stage
 from stayline.queries import runs, sql
 from stayline.queries.common import PREVIOUS_RUN_DATE, REFERENCE_DATE
@@ -72,6 +73,16 @@ def test_a_trained_run_decides_as_sql_does_from_its_probabilities(
     assert check_outputs(run.input_folder, store).where("NOT passed").collect() == []
 
 
+def test_the_stages_and_the_shortcut_store_the_same_tables(spark, odd_folder, store, tmp_path):
+    staged = Run(odd_folder, store, REFERENCE_DATE, train=False)
+    direct = replace(staged, store=TableStore(spark, str(tmp_path / "direct")))
+    retention.run_stages(staged, through="customer_actions")
+    store_customer_tables(direct, *CUSTOMER_TABLES)
+    for name in CUSTOMER_TABLES:
+        assert_same_table(staged.store.read(name), direct.store.read(name))
+    assert_same_table(store.read("sentiment_customer"), stages.build_customer_sentiment(direct))
+
+
 def test_outputs_are_stored_best_first(finished):
     for name, column in [
         ("health_scores", "health_score"),
