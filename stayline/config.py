@@ -162,8 +162,8 @@ class ModelRules:
     boosting_rate: float = 0.05
     boosting_sample: float = 0.9
     boosting_bins: int = 256
-    # A boosted tree makes no split that would move the probability by under two points or so.
-    boosting_min_gain: float = 0.005
+    # A boosted tree makes no split that would move the probability by under a point or so.
+    boosting_min_gain: float = 0.001
 
 
 @dataclass(frozen=True)

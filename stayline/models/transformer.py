@@ -62,11 +62,16 @@ def classifier_scorer(load: Callable[[], Classifier], engine: str = "transformer
 
 
 def onnx_scorer(spark: SparkSession, model_folder: str) -> Scorer:
-    """A scorer for a sequence classifier exported to ONNX. Spark copies it to each executor."""
+    """A scorer for a sequence classifier exported to ONNX, in a folder that executors can reach.
+
+    They read it in place from a mounted disk. From a remote file system, each copies it once.
+    """
     paths = {name: files.join(model_folder, name) for name in MODEL_FILES}
     absent = [name for name, path in paths.items() if not files.exists(spark, path)]
     if absent:
         raise MissingTableError(f"The model in {model_folder} lacks {', '.join(absent)}")
+    if mounted := files.mounted_path(spark, model_folder):
+        return classifier_scorer(lambda: OnnxClassifier(mounted))
     spark.sparkContext.addFile(model_folder, recursive=True)
     name = os.path.basename(files.join(model_folder))
     return classifier_scorer(lambda: OnnxClassifier(SparkFiles.get(name)))

@@ -22,6 +22,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None if it is on a remote file system."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file; empty if there is no such file."""
     file_system, location = _locate(spark, path)
