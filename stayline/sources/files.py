@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether what is at ``path`` is a single file rather than a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """The path as the operating system knows it, or None if it is on a remote file system."""
     file_system, location = _locate(spark, path)

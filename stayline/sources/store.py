@@ -57,20 +57,12 @@ class TableStore:
         which there are no new rows stay as they are.
         """
         self._claim(name)
-        writer = rows.write.format(self.file_format).mode("overwrite")
-        if self.file_format == "csv":
-            writer = writer.options(**csv_files.WRITE_OPTIONS)
-        if only_partitions_of:
-            writer = writer.partitionBy(only_partitions_of)
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path(name))
-        receipt = {"schema": rows.schema.jsonValue(), "notes": notes}
-        files.write_json(self.spark, self._receipt_path(name), receipt)
-        return self._load(name, rows.schema)
+        return self._save(name, rows, notes, only_partitions_of)
 
     def write_all(self, tables: Mapping[str, DataFrame], **notes: Any) -> dict[str, DataFrame]:
-        """Replace several tables side by side."""
-        stored = concurrently(self.spark, lambda item: self.write(*item, **notes), tables.items())
+        """Replace several tables side by side. A stop never leaves old ones finished beside new."""
+        self._claim(*tables)
+        stored = concurrently(self.spark, lambda item: self._save(*item, notes), tables.items())
         return dict(zip(tables, stored))
 
     def _receipt(self, name: str) -> dict[str, Any] | None:
@@ -79,15 +71,31 @@ class TableStore:
     def _receipt_path(self, name: str) -> str:
         return files.join(self.path(name), "_receipt.json")
 
-    def _claim(self, name: str) -> None:
-        """Mark the table as unfinished, having made sure that it is a store's own to replace."""
-        claim = files.join(self.folder, f"_{name}.{self.file_format}.claim")
-        if not files.exists(self.spark, self.path(name)):
-            files.write_bytes(self.spark, claim, b"")
-        elif files.exists(self.spark, claim):
-            files.write_json(self.spark, self._receipt_path(name), None)
-        else:
-            raise InvalidInputError(f"Not replacing {self.path(name)}, which another tool wrote")
+    def _claim_path(self, name: str) -> str:
+        return files.join(self.folder, "_claims", f"{name}.{self.file_format}.claim")
+
+    def _claim(self, *names: str) -> None:
+        """Mark tables as unfinished, having made sure that all are a store's own to replace."""
+        present = [name for name in names if files.exists(self.spark, self.path(name))]
+        for name in present:
+            if not files.exists(self.spark, self._claim_path(name)):
+                raise InvalidInputError(f"Not replacing {self.path(name)}: another tool wrote it")
+        for name in names:
+            marker = self._receipt_path(name) if name in present else self._claim_path(name)
+            files.write_bytes(self.spark, marker, b"")
+
+    def _save(
+        self, name: str, rows: DataFrame, notes: dict[str, Any], partition_by: str | None = None
+    ) -> DataFrame:
+        writer = rows.write.format(self.file_format).mode("overwrite")
+        if self.file_format == "csv":
+            writer = writer.options(**csv_files.WRITE_OPTIONS)
+        if partition_by:
+            writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path(name))
+        receipt = {"schema": rows.schema.jsonValue(), "notes": notes}
+        files.write_json(self.spark, self._receipt_path(name), receipt)
+        return self._load(name, rows.schema)
 
     def _load(self, name: str, schema: StructType) -> DataFrame:
         options = csv_files.READ_OPTIONS if self.file_format == "csv" else {}

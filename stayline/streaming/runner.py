@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -56,10 +55,11 @@ class Streams:
     def read(self, spec: TableSpec) -> DataFrame:
         """An input table as a stream with its declared schema."""
         path = locate_table(self.spark, self.input_folder, spec)
-        # The file source refuses the path of a single file, but takes a pattern that matches it.
-        pattern = re.sub(r"\.parquet$", ".{parquet}", path)
+        if files.is_file(self.spark, path):
+            # The file source refuses the path of a file, but takes a pattern that matches it.
+            path = path.removesuffix(".parquet") + ".{parquet}"
         reader = self.spark.readStream.schema(spec.ddl)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(pattern)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
 
     def live_table(self, name: str) -> LiveTable:
         """An output that is revised in place."""

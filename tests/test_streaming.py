@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stayline.operators.messages import parse_messages, sort_out
 from stayline.queries import common, sql
 from stayline.queries.common import REFERENCE_DATE
 from stayline.sources.inputs import read_risk_scores, read_table
-from stayline.sources.schemas import MESSAGE_LOG
+from stayline.sources.schemas import MESSAGE_LOG, PURCHASES
 from stayline.streaming import aggregates, events
 from stayline.streaming.runner import Streams
 from tests.odd_tables import odd_tables
@@ -32,7 +34,8 @@ def deliver(streams, piece):
         order = random.Random(name).sample(range(len(rows)), len(rows))
         folder = Path(streams.input_folder, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows.take(order[piece::PIECES]), folder / f"{piece}.parquet")
+        pq.write_table(rows.take(order[piece::PIECES]), folder / "_arriving")
+        (folder / "_arriving").rename(folder / f"{piece}.parquet")
 
 
 def run_with_a_stop(streams, start):
@@ -102,3 +105,28 @@ def test_ticket_alerts(spark, odd_folder, streams, assert_matches):
 def test_ticket_escalations(streams, assert_matches):
     run_with_a_stop(streams, lambda: events.start_ticket_escalations(streams))
     assert_matches(streams.appended_table(events.ESCALATIONS), "stream_ticket_escalations")
+
+
+def test_a_feed_may_be_partitioned_by_date(spark, odd_folder, streams):
+    purchases = read_table(spark, odd_folder, PURCHASES).where("date >= '2026-02-20'")
+    purchases.write.partitionBy("date").parquet(f"{streams.input_folder}/purchases.parquet")
+    aggregates.start_rfm(streams, REFERENCE_DATE).awaitTermination()
+
+    live = streams.live_table(aggregates.LIVE_RFM).read().select("customer_id", "last_purchase")
+    latest = purchases.groupBy("customer_id").agg(F.max("date").alias("last_purchase"))
+    assert_same_table(live, latest.dropna())
+
+
+def test_with_an_interval_a_stream_keeps_taking_new_files(streams, assert_matches):
+    deliver(streams, 0)
+    query = aggregates.start_rfm(replace(streams, interval="0.2 seconds"), REFERENCE_DATE)
+    try:
+        for piece in range(1, PIECES):
+            query.processAllAvailable()
+            deliver(streams, piece)
+        # The first call may return on a look at the folder that was taken before the last delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches(streams.live_table(aggregates.LIVE_RFM).read(), "stream_rfm")
