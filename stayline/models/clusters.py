@@ -36,6 +36,8 @@ def customer_clusters(features: DataFrame, clusters: int = 6, seed: int = 42) ->
             seed=seed,
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE,
+            # The block solver fails when there are fewer distinct points than clusters.
+            solver="row",
             featuresCol="point",
             predictionCol="cluster",
         )

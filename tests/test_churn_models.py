@@ -203,6 +203,13 @@ def test_no_cluster_stays_empty_while_distinct_points_remain(table, distinct_poi
     assert (rows.groupby("recency_days")["cluster"].nunique() == 1).all()
 
 
+@pytest.mark.parametrize("size", [1, 3])
+def test_fewer_customers_than_clusters_each_get_their_own(features, size):
+    rows = customer_clusters(features.orderBy("customer_id").limit(size)).collect()
+    assert len({row.cluster for row in rows}) == size
+    assert [row.distance for row in rows] == [0] * size
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_drift_is_the_stability_index_over_the_training_deciles(features):
     moved = features.withColumn("recency_days", F.col("recency_days") + 45).where("frequency > 1")
