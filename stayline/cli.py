@@ -177,6 +177,7 @@ def _settings(path: str) -> Settings:
 
 
 _DAY = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_TODAY = dt.datetime.now(dt.timezone.utc).date()
 _ARGUMENTS = {
     "stage": {"choices": STAGES},
     "stream": {"choices": STREAMS},
@@ -185,7 +186,7 @@ _ARGUMENTS = {
     "--output": {"required": True, "help": "folder of the job's or the run's tables"},
     "--to": {"required": True, "help": "folder to write to"},
     "--models": {"required": True, "help": "folder of the stored churn model"},
-    "--reference-date": {**_DAY, "required": True, "help": "the day that recency is counted to"},
+    "--reference-date": {**_DAY, "default": _TODAY, "help": "recency counts to it; default today"},
     "--received-before": {**_DAY, "help": "ignore raw rows that arrived on or after this day"},
     "--settings": {"type": _settings, "default": DEFAULTS, "help": "JSON file of changed rules"},
     "--supplied-scores": {"action": "store_true", "help": "use risk_scores instead of training"},

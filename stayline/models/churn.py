@@ -21,7 +21,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.config import DEFAULTS, ModelRules
@@ -138,21 +138,14 @@ def select_model(features: DataFrame, rules: ModelRules = DEFAULTS.models) -> Se
     metrics = classification_metrics(trials, rules.label, by=["model"])
     ranking = sorted(collect_at_most(metrics, len(models)), key=standing)
     best = ranking[0].model
-    by_importance = sorted(models[best].importances().items(), key=lambda item: (-item[1], item[0]))
+    is_best, winner = F.col("model") == best, F.lit(best).alias("model")
+    scored = models[best].score(customers)
     return Selection(
         name=best,
         model=models[best],
-        metrics=small_table(spark, ranking, metrics.schema).withColumn(
-            "is_best", F.col("model") == best
-        ),
-        predictions=models[best]
-        .score(customers)
-        .select("customer_id", rules.label, PROBABILITY, F.lit(best).alias("model")),
-        importance=small_table(
-            spark,
-            [(*item, position, best) for position, item in enumerate(by_importance, start=1)],
-            "feature string, importance double, position int, model string",
-        ),
+        metrics=small_table(spark, ranking, metrics.schema).withColumn("is_best", is_best),
+        predictions=scored.select("customer_id", rules.label, PROBABILITY, winner),
+        importance=_ranked_inputs(spark, models[best]).select("*", winner),
     )
 
 
@@ -178,6 +171,12 @@ def cross_validate(
     return stack(*concurrently(features.sparkSession, out_of_fold, trials, FITS_AT_ONCE))
 
 
+def _ranked_inputs(spark: SparkSession, model: ChurnModel) -> DataFrame:
+    ranked = sorted(model.importances().items(), key=lambda item: (-item[1], item[0]))
+    rows = [(*item, position) for position, item in enumerate(ranked, start=1)]
+    return small_table(spark, rows, "feature string, importance double, position int")
+
+
 def _logistic_regression(rules: ModelRules, size: int) -> Stages:
     """Minimise the summed log loss plus half the squared weights, over standardised inputs."""
     # MLlib scales by the sample deviation, and averages the loss. Both are undone here.

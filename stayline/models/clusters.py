@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.numeric import SCORE_DECIMALS, ratio, round_to
+from stayline.functions.numeric import ratio, round_to
 from stayline.functions.rules import lookup
 from stayline.models.training import for_training
 from stayline.operators.statistics import population_statistics
@@ -18,6 +18,8 @@ WORTHWHILE_ROWS = 5_000
 MAX_ITERATIONS = 200
 # Fitting ends once no centre moves by more than this many standard deviations.
 TOLERANCE = 0.002
+# Points that agree to this many decimals differ by summation noise only, and count as one.
+POINT_DECIMALS = 11
 
 
 def customer_clusters(features: DataFrame, clusters: int = 6, seed: int = 42) -> DataFrame:
@@ -45,10 +47,11 @@ def customer_clusters(features: DataFrame, clusters: int = 6, seed: int = 42) ->
     else:
         assigned = points.withColumn("cluster", F.lit(0))
 
+    # k-means can leave a cluster empty. It then gets the point that fits its own cluster worst.
     measured, used = _with_distance(assigned, clusters)
     for empty in sorted(set(range(clusters)) - used):
         farthest = measure(measured, point=F.max(F.struct("distance", *AXES))).point
-        if farthest is None or round(farthest.distance, SCORE_DECIMALS + 1) == 0:
+        if farthest is None or round(farthest.distance, POINT_DECIMALS) == 0:
             break
         moves = F.array(*AXES) == F.lit([farthest[axis] for axis in AXES])
         assigned = assigned.withColumn("cluster", F.when(moves, empty).otherwise(F.col("cluster")))
@@ -58,7 +61,7 @@ def customer_clusters(features: DataFrame, clusters: int = 6, seed: int = 42) ->
 
 def _standardised_points(features: DataFrame) -> DataFrame:
     values = (F.col("recency_days"), F.log1p("frequency"), F.log1p("clv"), F.col("sentiment_mean"))
-    raw = {axis: round_to(value, SCORE_DECIMALS + 3) for axis, value in zip(AXES, values)}
+    raw = {axis: round_to(value, POINT_DECIMALS) for axis, value in zip(AXES, values)}
     moments = population_statistics(
         features,
         {

@@ -1,4 +1,4 @@
-"""Judging probabilities against what happened, exactly and over all rows."""
+"""Comparing probabilities with what happened, exactly and over all rows."""
 
 from __future__ import annotations
 

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.config import DEFAULTS
 from stayline.functions.numeric import or_zero, total
-from stayline.functions.rules import first_match
+from stayline.functions.rules import computed_once, first_match
 from stayline.operators.actions import priority_order, worth_contacting
 from stayline.operators.campaigns import priority_level, summarize_options
 from stayline.operators.ranking import with_running_totals
+from stayline.operators.statistics import SKETCH_ACCURACY
+from stayline.sources.small import measure
 
 BUDGETS = DEFAULTS.campaigns.budgets
 CONTACT_COLUMNS = ("next_best_action", "final_action_cost", "expected_net_value")
+HEAD_SHARES = (0.001, 0.01, 0.1)
 
 
 def budget_plan(actions: DataFrame, budgets: Sequence[int] = BUDGETS) -> DataFrame:
@@ -28,7 +31,8 @@ def budget_plan(actions: DataFrame, budgets: Sequence[int] = BUDGETS) -> DataFra
         "expected_net_value",
         "expected_roi",
     )
-    queue = with_running_totals(eligible, priority_order(), {"cost": F.col("final_action_cost")})
+    head = within_reach(eligible, priority_level(), max(budgets))
+    queue = with_running_totals(head, priority_order(), {"cost": F.col("final_action_cost")})
     return summarize_options(
         queue.where(F.col("running_cost") <= max(budgets)),
         "budget",
@@ -46,7 +50,8 @@ def budget_targeted_value(
     actions: DataFrame, budgets: Sequence[int] = DEFAULTS.campaigns.slider_budgets
 ) -> DataFrame:
     """The dashboard's budget slider: everyone takes part, and ties enter together or not at all."""
-    levels = actions.groupBy(priority_level()).agg(
+    head = within_reach(actions, priority_level(), max(budgets))
+    levels = head.groupBy(priority_level()).agg(
         F.count("*").alias("tied"),
         F.sum("final_action_cost").alias("cost"),
         F.sum("expected_net_value").alias("value"),
@@ -95,7 +100,30 @@ def best_value_plan(
     """
     eligible = worth_contacting(actions).select("customer_id", *CONTACT_COLUMNS)
     price_of_value = F.col("final_action_cost") / F.col("expected_net_value")
+    head = within_reach(eligible, -price_of_value, budget)
     queue = with_running_totals(
-        eligible, [price_of_value, F.col("customer_id")], {"cost": F.col("final_action_cost")}
+        head, [price_of_value, F.col("customer_id")], {"cost": F.col("final_action_cost")}
     )
     return queue.where(F.col("running_cost") <= budget).select(*eligible.columns)
+
+
+def within_reach(actions: DataFrame, merit: Column, budget: float) -> DataFrame:
+    """Leave out customers whom a budget spent in order of ``merit`` cannot possibly get to.
+
+    A budget pays for a fixed number of customers however many there are, so most need no ranking.
+    If a top share costs more than the budget even at the cheapest price, and allowing for the error
+    of the sketch that finds where the share ends, then nobody below it is reached.
+    """
+    quantiles = [1 - share for share in HEAD_SHARES]
+    size, cheapest, cutoffs = measure(
+        actions,
+        size=F.count(merit),
+        cheapest=F.min("final_action_cost"),
+        cutoffs=F.percentile_approx(merit, quantiles, SKETCH_ACCURACY),
+    )
+    for share, cutoff in zip(HEAD_SHARES, cutoffs or []):
+        fewest_in_head = (share - 1 / SKETCH_ACCURACY) * size - 1
+        if fewest_in_head * cheapest > budget:
+            ranked = actions.withColumn("_merit", computed_once(merit))
+            return ranked.where(F.col("_merit") >= cutoff).drop("_merit")
+    return actions

@@ -73,7 +73,7 @@ def find_roots(log: DataFrame) -> DataFrame:
     return stack(latest, *settled).select(
         "tweet_id",
         F.when(at_root, F.col("ancestor")).alias("root_id"),
-        F.when(at_root, F.col("depth")).alias("depth"),
+        F.when(at_root, F.col("depth").cast("int")).alias("depth"),
         F.when(at_root, F.col("root_is_orphan")).alias("root_is_orphan"),
     )
 
@@ -137,7 +137,7 @@ def _first_links(log: DataFrame) -> DataFrame:
     return stack(checked, links.where(parent.isNull())).select(
         "tweet_id",
         F.when(is_root, F.col("tweet_id")).otherwise(parent).alias("ancestor"),
-        (~is_root).cast("int").alias("depth"),
+        (~is_root).cast("bigint").alias("depth"),
         is_root.alias("at_root"),
         (is_root & parent.isNotNull()).alias("root_is_orphan"),
     )

@@ -2,32 +2,15 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayline.config import DEFAULTS, ChurnRules, SentimentRules
+from stayline.config import DEFAULTS, ChurnRules
 from stayline.functions.numeric import finite_or_zero, or_zero
 from stayline.operators.joins import relate
-from stayline.operators.rfm import RFM_COLUMNS, purchase_columns, rfm_from_totals
-from stayline.operators.sentiment import (
-    SENTIMENT_COLUMNS,
-    Scorer,
-    lifetime_columns,
-    recent_columns,
-    with_recent_totals,
-)
+from stayline.operators.rfm import RFM_COLUMNS
+from stayline.operators.sentiment import SENTIMENT_COLUMNS
 from stayline.operators.statistics import Statistics, population_statistics
-from stayline.operators.totals import (
-    customer_totals,
-    mention_entries,
-    purchase_entries,
-    sentiment_entries,
-    stack,
-    ticket_entries,
-)
-from stayline.sources.inputs import Feeds
 
 FEATURE_COLUMNS = (
     *RFM_COLUMNS,
@@ -41,45 +24,6 @@ FEATURE_COLUMNS = (
 MEASURED_COLUMNS = ("monetary_total", "monetary_avg", "resolution_time_avg", *SENTIMENT_COLUMNS)
 
 
-def text_entries(feeds: Feeds, scorer: Scorer) -> DataFrame:
-    """An entry per ticket and mention with both volume and sentiment, from one read of its text."""
-    entries = stack(ticket_entries(feeds.tickets), mention_entries(feeds.mentions))
-    return sentiment_entries(scorer.score(entries)).drop("text")
-
-
-def feed_entries(feeds: Feeds, scorer: Scorer) -> DataFrame:
-    """An entry per row of the three feeds."""
-    return stack(purchase_entries(feeds.purchases), text_entries(feeds, scorer))
-
-
-def feed_totals(feeds: Feeds, scorer: Scorer, rules: SentimentRules) -> DataFrame:
-    """All totals of everyone in any feed, in one shuffle and without a join."""
-    texts = with_recent_totals(text_entries(feeds, scorer), rules)
-    return customer_totals(stack(purchase_entries(feeds.purchases), texts))
-
-
-def customer_profiles(
-    feeds: Feeds,
-    reference_date: dt.date,
-    scorer: Scorer,
-    rules: SentimentRules = DEFAULTS.sentiment,
-) -> DataFrame:
-    """``rfm_base`` beside ``customer_sentiment``, straight from the feeds."""
-    totals = feed_totals(feeds, scorer, rules)
-    return rfm_from_totals(totals, reference_date, *lifetime_columns(), *recent_columns())
-
-
-def lifetime_totals(feeds: Feeds, scorer: Scorer) -> DataFrame:
-    """``feed_totals`` without the recent ones, which spares the pass that finds the latest text."""
-    return customer_totals(feed_entries(feeds, scorer))
-
-
-def audience_profiles(feeds: Feeds, reference_date: dt.date, scorer: Scorer) -> DataFrame:
-    """Purchase behaviour and lifetime sentiment of everyone in any feed; null where unknown."""
-    totals = lifetime_totals(feeds, scorer)
-    return totals.select("customer_id", *purchase_columns(reference_date), *lifetime_columns())
-
-
 def customer_features(
     rfm: DataFrame, sentiment: DataFrame, rules: ChurnRules = DEFAULTS.churn
 ) -> DataFrame:

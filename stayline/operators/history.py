@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from stayline.config import DEFAULTS, Settings
 from stayline.functions.numeric import finite_or_null, or_zero, total
 from stayline.functions.rules import first_match
-from stayline.operators.features import feed_entries
 from stayline.operators.health import profile_statistics, rate_profiles
+from stayline.operators.profiles import feed_entries
 from stayline.operators.rfm import rfm_from_totals
 from stayline.operators.sentiment import keyword_scorer, mean_score
 from stayline.operators.totals import accumulate_totals, customer_totals

@@ -30,6 +30,7 @@ MERGE_RULES = {
     "sentiment_max": F.max,
     "recent_texts": F.sum,
     "recent_score_total": F.sum,
+    "churn_probability": F.max,
     "first_batch": F.min,
     "last_batch": F.max,
 }

@@ -34,7 +34,7 @@ CONTROL_COLUMNS = {
     "customer_value": "expected_net_value",
     "customer_actions": "priority_score",
     "campaign_scenarios": "total_action_cost",
-    "judge_risk_scores": "roc_auc",
+    "evaluate_risk_scores": "roc_auc",
 }
 
 

@@ -19,11 +19,12 @@ from stayline.errors import InvalidInputError, MissingTableError
 from stayline.models.token_weights import token_weight_scorer
 from stayline.models.transformer import onnx_scorer
 from stayline.operators.actions import with_decisions
-from stayline.operators.features import customer_profiles, lifetime_totals, with_features
+from stayline.operators.features import with_features
 from stayline.operators.grades import CONFIDENCE, HIGH_VALUE, with_grades
-from stayline.operators.health import rate_profiles, with_probabilities
-from stayline.operators.rfm import rfm_from_totals, spend_columns
-from stayline.operators.sentiment import Scorer, keyword_scorer, mean_score
+from stayline.operators.health import rate_profiles
+from stayline.operators.profiles import customer_profiles
+from stayline.operators.rfm import spend_columns
+from stayline.operators.sentiment import Scorer, keyword_scorer
 from stayline.operators.value import with_expected_value
 from stayline.sources.inputs import Feeds, read_table
 from stayline.sources.schemas import SENTIMENT_WEIGHTS
@@ -61,9 +62,9 @@ def rate_customers(
 
     The features that only churn models read are left out.
     """
-    totals = lifetime_totals(feeds, scorer or keyword_scorer(settings.sentiment))
-    profiles = rfm_from_totals(totals, reference_date, mean_score().alias("sentiment_mean"))
-    customers = materialize(with_probabilities(profiles.drop("resolution_time_avg"), predictions))
+    scorer = scorer or keyword_scorer(settings.sentiment)
+    profiles = customer_profiles(feeds, reference_date, scorer, predictions=predictions)
+    customers = materialize(profiles.drop("resolution_time_avg", "sentiment_min", "sentiment_max"))
     health = rate_profiles(customers.select("*", *spend_columns()), settings)
     return with_expected_value(health, settings.value)
 

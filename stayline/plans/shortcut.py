@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from stayline.operators.actions import ACTION_COLUMNS
-from stayline.operators.features import FEATURE_COLUMNS, customer_profiles
+from stayline.operators.features import FEATURE_COLUMNS
 from stayline.operators.grades import CONFIDENCE, with_grades
-from stayline.operators.health import HEALTH_COLUMNS, rate_profiles, with_probabilities
+from stayline.operators.health import HEALTH_COLUMNS, rate_profiles
+from stayline.operators.profiles import customer_profiles
 from stayline.operators.rfm import RFM_COLUMNS
 from stayline.operators.value import VALUE_COLUMNS, with_expected_value
 from stayline.plans.scoring import plan_actions
@@ -27,9 +28,10 @@ def store_customer_tables(run: Run, *names: str) -> None:
     They hold the rows that the stages would give, unsorted. As projections of one wide table they
     need no joins between them, which makes this the cheap way to the inputs of a single later job.
     """
-    settings, scorer = run.settings, run.text_scorer()
-    profiles = customer_profiles(run.feeds(), run.reference_date, scorer, settings.sentiment)
-    profiles = materialize(with_probabilities(profiles, run.predictions()))
+    feeds, settings, scorer = run.feeds(), run.settings, run.text_scorer()
+    profiles = materialize(
+        customer_profiles(feeds, run.reference_date, scorer, settings.sentiment, run.predictions())
+    )
     customers = with_expected_value(rate_profiles(profiles, settings), settings.value)
     if "customer_actions" in names:
         customers = plan_actions(customers, settings)

@@ -17,8 +17,9 @@ from stayline.models.churn import select_model
 from stayline.models.evaluation import classification_metrics
 from stayline.operators.actions import customer_actions, priority_order
 from stayline.operators.campaigns import campaign_scenarios
-from stayline.operators.features import customer_features, feed_totals
+from stayline.operators.features import customer_features
 from stayline.operators.health import health_scores, with_probabilities
+from stayline.operators.profiles import feed_entries
 from stayline.operators.rfm import rfm_base, rfm_from_totals
 from stayline.operators.sentiment import (
     Scorer,
@@ -27,6 +28,7 @@ from stayline.operators.sentiment import (
     sentiment_from_totals,
     text_union,
 )
+from stayline.operators.totals import customer_totals
 from stayline.operators.value import customer_value
 from stayline.sources.inputs import Feeds, arrived_before, read_risk_scores, read_tables
 from stayline.sources.schemas import FEEDS, MENTIONS, RISK_SCORES, TICKETS, TableSpec
@@ -99,7 +101,7 @@ def build_rfm_and_sentiment(run: Run) -> None:
     """The two stages that read raw rows, together, with one read and one shuffle of the feeds."""
     feeds = run.feeds()
     scorer = _scorer_for(run, text_union(feeds.tickets, feeds.mentions))
-    totals = materialize(feed_totals(feeds, scorer, run.settings.sentiment))
+    totals = materialize(customer_totals(feed_entries(feeds, scorer, run.settings.sentiment)))
     tables = {
         "rfm_base": rfm_from_totals(totals, run.reference_date),
         "sentiment_customer": sentiment_from_totals(totals),
@@ -150,7 +152,7 @@ def build_campaign_scenarios(run: Run) -> DataFrame:
     return run.save("campaign_scenarios", scenarios)
 
 
-def judge_risk_scores(run: Run) -> DataFrame:
+def evaluate_risk_scores(run: Run) -> DataFrame:
     """In a run that trains nothing, the metrics of the supplied scores against the churn label."""
     features = run.store.read("features")
     scored = with_probabilities(features, read_risk_scores(run.store.spark, run.input_folder))
@@ -176,13 +178,13 @@ STAGES = {
     "customer_value": Stage(build_customer_value, ("customer_value",)),
     "customer_actions": Stage(build_customer_actions, ("customer_actions",)),
     "campaign_scenarios": Stage(build_campaign_scenarios, ("campaign_scenarios",)),
-    "judge_risk_scores": Stage(judge_risk_scores, ("model_metrics",)),
+    "evaluate_risk_scores": Stage(evaluate_risk_scores, ("model_metrics",)),
 }
 
 
 def stage_names(run: Run, through: str | None = None) -> list[str]:
     """The stages that the run consists of, in order, up to and including ``through``."""
-    left_out = "judge_risk_scores" if run.train else "train_and_score"
+    left_out = "evaluate_risk_scores" if run.train else "train_and_score"
     names = [name for name in STAGES if name != left_out]
     return names[: names.index(through) + 1] if through else names
 

@@ -11,7 +11,8 @@ from stayline.operators.sentiment import text_union
 from stayline.plans.scoring import build_features, plan_actions, rate_customers
 from stayline.plans.shortcut import store_customer_tables
 from stayline.plans.stages import Run
-from stayline.sources.inputs import read_feeds, read_risk_scores, read_tables
+from stayline.session import concurrently
+from stayline.sources.inputs import Feeds, read_feeds, read_risk_scores, read_tables
 from stayline.sources.schemas import MENTIONS, TICKETS
 from stayline.sources.scratch import scratch_folder
 from stayline.sources.store import TableStore
@@ -40,6 +41,12 @@ def run_with(spark: SparkSession, folder: str, *tables: str) -> Run:
     return run
 
 
+def feeds_and_risks(spark: SparkSession, folder: str) -> tuple[Feeds, DataFrame]:
+    """The three feeds and the supplied risk scores."""
+    readers = (read_feeds, read_risk_scores)
+    return tuple(concurrently(spark, lambda read: read(spark, folder), readers))
+
+
 def texts(spark: SparkSession, folder: str) -> DataFrame:
     """All tickets and mentions."""
     return text_union(*read_tables(spark, folder, TICKETS, MENTIONS))
@@ -52,8 +59,7 @@ def features(spark: SparkSession, folder: str) -> DataFrame:
 
 def rated(spark: SparkSession, folder: str) -> DataFrame:
     """The wide customer table with health and expected value, under the supplied risk scores."""
-    feeds, risks = read_feeds(spark, folder), read_risk_scores(spark, folder)
-    return rate_customers(feeds, risks, REFERENCE_DATE)
+    return rate_customers(*feeds_and_risks(spark, folder), REFERENCE_DATE)
 
 
 def planned(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stayline.operators import conversations, messages, monitoring
 from stayline.operators.uploads import RECORD_KEY
 from stayline.plans import ingest
-from stayline.queries.common import REFERENCE_DATE, scratch_store
-from stayline.sources.inputs import read_feeds, read_risk_scores, read_table
+from stayline.queries.common import REFERENCE_DATE, feeds_and_risks, scratch_store
+from stayline.sources.inputs import read_feeds, read_table
 from stayline.sources.schemas import MESSAGE_LOG, UPLOADS
 
 
@@ -77,7 +77,7 @@ def raw_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers each combination of sources knows."""
-    return monitoring.customer_coverage(read_feeds(spark, folder), read_risk_scores(spark, folder))
+    return monitoring.customer_coverage(*feeds_and_risks(spark, folder))
 
 
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from stayline.models import churn, clusters, drift, evaluation
 from stayline.models.splits import model_table, with_split
-from stayline.operators.features import churn_label, customer_profiles
-from stayline.operators.health import with_probabilities
+from stayline.operators.features import churn_label
+from stayline.operators.profiles import customer_profiles
 from stayline.operators.sentiment import keyword_scorer
 from stayline.plans import learning, stages
 from stayline.plans.scoring import snapshot_features
@@ -16,10 +16,11 @@ from stayline.queries.common import (
     REFERENCE_DATE,
     TRAINING_SNAPSHOT,
     features,
+    feeds_and_risks,
     new_run,
     scratch_store,
 )
-from stayline.sources.inputs import read_feeds, read_risk_scores
+from stayline.sources.inputs import read_feeds
 from stayline.sources.schemas import RISK_SCORES
 from stayline.sources.store import TableStore
 
@@ -112,6 +113,6 @@ def _training_outputs(spark: SparkSession, folder: str) -> TableStore:
 
 
 def _risks_and_labels(spark: SparkSession, folder: str) -> DataFrame:
-    profiles = customer_profiles(read_feeds(spark, folder), REFERENCE_DATE, keyword_scorer())
-    labels = profiles.select("customer_id", churn_label().alias("churned"))
-    return with_probabilities(labels, read_risk_scores(spark, folder))
+    feeds, risks = feeds_and_risks(spark, folder)
+    profiles = customer_profiles(feeds, REFERENCE_DATE, keyword_scorer(), predictions=risks)
+    return profiles.withColumn("churned", churn_label())

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.operators import dashboard, distributions, grades, health, rfm, strategy
 from stayline.operators.actions import with_next_action
-from stayline.operators.features import audience_profiles
 from stayline.operators.grades import CONFIDENCE, HIGH_RETURN, HIGH_VALUE, with_grades
+from stayline.operators.profiles import audience_profiles
 from stayline.operators.sentiment import keyword_scorer
 from stayline.queries.common import REFERENCE_DATE, planned, rated
 from stayline.sources.inputs import read_feeds, read_table

@@ -14,16 +14,17 @@ from stayline.plans.publish import publish_run, refresh_export
 from stayline.plans.quality import check_outputs
 from stayline.plans.scoring import plan_actions, rate_customers
 from stayline.plans.shortcut import CUSTOMER_TABLES, store_customer_tables
-from stayline.plans.stages import Run, build_campaign_scenarios, judge_risk_scores
+from stayline.plans.stages import Run, build_campaign_scenarios, evaluate_risk_scores
 from stayline.queries.common import (
     PREVIOUS_RUN_DATE,
     REFERENCE_DATE,
+    feeds_and_risks,
     new_run,
     run_with,
     scratch_store,
 )
 from stayline.session import concurrently
-from stayline.sources.inputs import arrived_before, read_feeds, read_risk_scores, read_table
+from stayline.sources.inputs import arrived_before, read_table
 from stayline.sources.live import LiveTable
 from stayline.sources.schemas import MESSAGE_LOG, UPLOADS
 from stayline.sources.scratch import scratch_folder
@@ -116,7 +117,7 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def action_changes_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Last month's action list with today's run merged in: whose action is new or has changed."""
-    feeds, risks = read_feeds(spark, folder), read_risk_scores(spark, folder)
+    feeds, risks = feeds_and_risks(spark, folder)
     known_on = {
         PREVIOUS_RUN_DATE: feeds.where(arrived_before(PREVIOUS_RUN_DATE)),
         REFERENCE_DATE: feeds,
@@ -132,6 +133,6 @@ def action_changes_merge(spark: SparkSession, folder: str) -> DataFrame:
 def _publishable(run: Run) -> TableStore:
     """Store all the outputs that an export is made from."""
     store_customer_tables(run, *CUSTOMER_TABLES)
-    reports = (build_campaign_scenarios, judge_risk_scores)
+    reports = (build_campaign_scenarios, evaluate_risk_scores)
     concurrently(run.store.spark, lambda stage: stage(run), reports)
     return run.store

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayline.config import DEFAULTS, SentimentRules, Settings
-from stayline.operators.features import feed_entries
 from stayline.operators.health import (
     HEALTH_COLUMNS,
     profile_statistics,
     rate_profiles,
     with_probabilities,
 )
+from stayline.operators.profiles import feed_entries
 from stayline.operators.rfm import purchase_columns, rfm_from_totals
 from stayline.operators.sentiment import (
     keyword_scorer,

@@ -5,7 +5,7 @@ import pytest
 
 from stayline.operators import budgets, campaigns
 from stayline.plans.analysis import write_contact_list
-from tests.support import assert_same_rows, stored_column
+from tests.support import assert_same_rows, assert_same_table, stored_column
 
 
 @pytest.fixture
@@ -80,6 +80,32 @@ def test_the_best_value_plan_is_within_half_a_percent_of_the_exact_knapsack(plan
     assert (len(plan) == len(eligible)) == (costs.sum() <= budget)
 
 
+@pytest.mark.parametrize("budget", [250, 2_900, 29_000])
+def test_leaving_out_the_unreachable_changes_no_plan(spark, monkeypatch, budget):
+    many = spark.range(100_000).selectExpr(
+        "string(id) AS customer_id",
+        "if(id % 3 = 0, null, round(sin(id), 4)) AS priority_score",
+        "if(id % 50 = 0, 55d, 3d) AS final_action_cost",
+        "id % 977 + 1d AS expected_net_value",
+        "1d AS expected_clv_saved",
+        "1d AS expected_roi",
+        "'Call' AS next_best_action",
+    )
+
+    def plans():
+        return [
+            budgets.budget_plan(many, [budget]),
+            budgets.budget_targeted_value(many, [budget]),
+            budgets.best_value_plan(many, budget),
+        ]
+
+    assert budgets.within_reach(many, campaigns.priority_level(), budget).count() < budget * 2
+    from_the_head = plans()
+    monkeypatch.setattr(budgets, "within_reach", lambda actions, merit, budget: actions)
+    for found, expected in zip(from_the_head, plans()):
+        assert_same_table(found, expected)
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_the_contact_list_is_stored_in_order_and_agrees_with_the_plan(planned, store):
     contacts = write_contact_list(planned, store).toPandas()

@@ -6,11 +6,12 @@ import re
 
 import pytest
 
+from stayline.config import DEFAULTS
 from stayline.operators import budgets, campaigns, dashboard, distributions, health, uploads
-from stayline.operators.features import customer_profiles
+from stayline.operators.profiles import customer_profiles
 from stayline.operators.sentiment import keyword_scorer
 from stayline.queries import intake, reports, sentiment
-from stayline.queries.common import REFERENCE_DATE, TRAINING_SNAPSHOT
+from stayline.queries.common import REFERENCE_DATE, TRAINING_SNAPSHOT, feeds_and_risks
 from stayline.sources.inputs import read_feeds, read_table
 from stayline.sources.schemas import UPLOADS
 
@@ -30,8 +31,9 @@ def plan_of(capsys):
 
 
 def test_all_events_are_merged_in_one_shuffle_after_a_partial_merge(spark, sample_folder, plan_of):
-    feeds = read_feeds(spark, sample_folder)
-    plan = plan_of(customer_profiles(feeds, REFERENCE_DATE, keyword_scorer()))
+    feeds, risks = feeds_and_risks(spark, sample_folder)
+    profiles = customer_profiles(feeds, REFERENCE_DATE, keyword_scorer(), DEFAULTS.sentiment, risks)
+    plan = plan_of(profiles)
     assert len(re.findall(r"Exchange hashpartitioning.*\n.*HashAggregate.*partial_", plan)) == 1
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
 
