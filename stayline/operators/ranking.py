@@ -48,11 +48,11 @@ def with_running_totals(
         (F.col(f"_start_{name}") + F.sum(f"_own_{name}").over(so_far)).alias(f"running_{name}")
         for name in names
     ]
-    # Hashing would put several slices into some tasks and none into others.
-    return (
-        sliced.repartitionById(slices, F.col("_slice"))
-        .join(F.broadcast(starts), keys)
-        .select(*rows.columns, *running, *(f"all_{name}" for name in names))
+    if slices > 1:
+        # Left to the window's own hashing, some tasks would get several slices and others none.
+        sliced = sliced.repartitionById(slices, F.col("_slice"))
+    return sliced.join(F.broadcast(starts), keys).select(
+        *rows.columns, *running, *(f"all_{name}" for name in names)
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.functions.csv_text import (
@@ -22,6 +22,7 @@ from stayline.sources.schemas import FEED_FILES, FEEDS
 OK = "ok"
 RECORD_KEY = ("delivery_id", "file_name", "record_no")
 COLUMN_TYPES = {column: kind for spec in FEEDS for column, kind in spec.types.items()}
+READERS = {"date": parse_day, "double": parse_number, "string": null_if_missing}
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -30,37 +31,12 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     Each file also gives a row with ``record_no`` 0 for its header, even if it is empty. Nothing
     fails here: trouble shows in ``is_malformed``, in ``absent_columns`` or as a null ``date``.
     """
-    header, fields, record = F.col("header"), F.col("fields"), F.col("record")
-    required = lookup(
-        F.col("file_name"), {name: F.lit(list(spec.required)) for name, spec in FEED_FILES.items()}
-    )
-    places = [(F.array_position(header, name) - 1).cast("int").alias(name) for name in COLUMN_TYPES]
-    # An unclosed quote swallows the rest of the file, so it can only be in the last record.
-    is_cut_off = has_unclosed_quote(F.try_element_at("records", F.lit(-1)))
-    files = (
-        uploads.where(F.col("file_name").isin(*FEED_FILES))
-        .withColumn("records", split_records(F.col("content")))
-        .select(
-            "delivery_id",
-            "file_name",
-            "records",
-            split_fields(F.get("records", 0)).alias("header"),
-            F.coalesce(is_cut_off, F.lit(True)).alias("is_unreadable"),
-        )
-        .select(
-            "delivery_id",
-            "file_name",
-            "records",
-            "is_unreadable",
-            F.size(header).alias("width"),
-            F.struct(*places).alias("place"),
-            F.filter(required, lambda name: ~F.array_contains(header, name)).alias("absent"),
-        )
-    )
+    fields = F.col("fields")
     records = (
-        files.select("*", F.posexplode_outer("records").alias("index", "record"))
+        _opened_files(uploads)
+        .select("*", F.posexplode_outer("records").alias("index", "record"))
         .drop("records")
-        .withColumn("fields", split_fields(record))
+        .withColumn("fields", split_fields(F.col("record")))
         .withColumns({name: F.get(fields, F.col("place")[name]) for name in COLUMN_TYPES})
     )
     return records.select(
@@ -69,7 +45,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         F.coalesce("index", F.lit(0)).cast("bigint").alias("record_no"),
         (F.col("is_unreadable") | (F.size(fields) > F.col("width"))).alias("is_malformed"),
         F.when(F.col("index") == 0, F.array_join("absent", ",")).alias("absent_columns"),
-        *(_typed(F.col(name), kind).alias(name) for name, kind in COLUMN_TYPES.items()),
+        *(READERS[kind](F.col(name)).alias(name) for name, kind in COLUMN_TYPES.items()),
     )
 
 
@@ -147,6 +123,26 @@ def refused_files(uploads: DataFrame, report: DataFrame) -> DataFrame:
     return salted_join(uploads, reasons, "delivery_id", hot, "file_name")
 
 
-def _typed(text: Column, kind: str) -> Column:
-    readers = {"date": parse_day, "double": parse_number, "string": null_if_missing}
-    return readers[kind](text)
+def _opened_files(uploads: DataFrame) -> DataFrame:
+    """Each expected file's records, and what its header says about where the columns are."""
+    header = F.col("header")
+    required = lookup(
+        F.col("file_name"), {name: list(spec.required) for name, spec in FEED_FILES.items()}
+    )
+    places = [(F.array_position(header, name) - 1).cast("int").alias(name) for name in COLUMN_TYPES]
+    # An unclosed quote swallows the rest of the file, so it can only be in the last record.
+    is_cut_off = has_unclosed_quote(F.try_element_at("records", F.lit(-1)))
+    return (
+        uploads.where(F.col("file_name").isin(*FEED_FILES))
+        .withColumn("records", split_records(F.col("content")))
+        .withColumn("header", split_fields(F.get("records", 0)))
+        .select(
+            "delivery_id",
+            "file_name",
+            "records",
+            (header.isNull() | is_cut_off).alias("is_unreadable"),
+            F.size(header).alias("width"),
+            F.struct(*places).alias("place"),
+            F.filter(required, lambda name: ~F.array_contains(header, name)).alias("absent"),
+        )
+    )

@@ -124,6 +124,13 @@ def test_validation_and_loading_agree_with_a_plain_reader(spark, request, folder
     assert_same_rows(intake.load_uploads(spark, folder), loaded)
 
 
+def test_a_long_file_that_ends_in_a_long_unclosed_quote(table, store):
+    lines = "a,2025-01-01,x\n" * 100_000
+    content = f'customer_id,date,text\n{lines}"{lines}'
+    report = ingest.check_uploads(table(UPLOADS.ddl, (1, "support_tickets.csv", content)), store)
+    assert report.where("file_name = 'support_tickets.csv'").first().status == "malformed"
+
+
 def test_loading_twice_keeps_optional_columns_and_sets_refused_files_aside(spark, table, store):
     refused = [(2, "transactions.csv", "date\n")]
     refused += [(2, "social_mentions.csv", "customer_id,date,text")]
