@@ -191,7 +191,6 @@ def _logistic_regression(rules: ModelRules, size: int) -> Stages:
             maxIter=rules.logistic_iterations,
             regParam=1 / size,
             standardization=False,
-            tol=1e-8,
         ),
     ]
 
