@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -12,7 +13,7 @@ from stayline.session import default_options, is_local
 from stayline.sources import files
 from stayline.sources.inputs import locate_table
 from stayline.sources.live import LiveTable
-from stayline.sources.schemas import TableSpec
+from stayline.sources.schemas import TableSpec, require_columns
 
 # State that is never evicted has to live on disk rather than on the executors' heap.
 STATE_OPTIONS = {
@@ -55,6 +56,7 @@ class Streams:
     def read(self, spec: TableSpec) -> DataFrame:
         """An input table as a stream with its declared schema."""
         path = locate_table(self.spark, self.input_folder, spec)
+        self._check_columns(path, spec)
         if files.is_file(self.spark, path):
             # The file source refuses the path of a file, but takes a pattern that matches it.
             path = path.removesuffix(".parquet") + ".{parquet}"
@@ -81,6 +83,15 @@ class Streams:
         """Start passing a stream's batches to ``handle``, which may see one again after a stop."""
         return self._start(name, rows.writeStream.foreachBatch(handle))
 
+    def _check_columns(self, path: str, spec: TableSpec) -> None:
+        """A declared column that the files lack would be read as null, so look at them first."""
+        try:
+            require_columns(self.spark.read.parquet(path), spec.required, spec.name)
+        except AnalysisException as error:
+            has_no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+            if not has_no_files_yet:
+                raise
+
     def _start(
         self, name: str, writer: DataStreamWriter, path: str | None = None
     ) -> StreamingQuery:

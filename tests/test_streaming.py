@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stayline.errors import InvalidInputError
 from stayline.operators.messages import parse_messages, sort_out
 from stayline.queries import common, sql
 from stayline.queries.common import REFERENCE_DATE
@@ -117,11 +118,17 @@ def test_a_feed_may_be_partitioned_by_date(spark, odd_folder, streams):
     assert_same_table(live, latest.dropna())
 
 
+def test_a_stream_does_not_start_on_files_without_a_required_column(table, streams):
+    table("customer_id string", "a").write.parquet(f"{streams.input_folder}/purchases.parquet")
+    with pytest.raises(InvalidInputError, match="date, amount"):
+        aggregates.start_rfm(streams, REFERENCE_DATE)
+
+
 def test_with_an_interval_a_stream_keeps_taking_new_files(streams, assert_matches):
-    deliver(streams, 0)
+    Path(streams.input_folder, "purchases.parquet").mkdir(parents=True)
     query = aggregates.start_rfm(replace(streams, interval="0.2 seconds"), REFERENCE_DATE)
     try:
-        for piece in range(1, PIECES):
+        for piece in range(PIECES):
             query.processAllAvailable()
             deliver(streams, piece)
         # The first call may return on a look at the folder that was taken before the last delivery.
