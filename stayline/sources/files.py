@@ -35,6 +35,24 @@ def mounted_path(spark: SparkSession, path: str) -> str | None:
     return uri.getPath() if uri.getScheme() == "file" else None
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in ``folder``, in order."""
+    file_system, location = _locate(spark, folder)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there already."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file; empty if there is no such file."""
     file_system, location = _locate(spark, path)
