@@ -53,7 +53,7 @@ def load_uploads(spark: SparkSession, args: Namespace) -> None:
 
 def adapt_messages(spark: SparkSession, args: Namespace) -> None:
     """Turn a support message log, given as a CSV or Parquet path, into the raw tables."""
-    log = read_message_log(spark, args.input, args.max_rows)
+    log = read_message_log(spark, args.input)
     ingest.adapt_message_log(log, TableStore(spark, args.output), args.seed).show()
 
 
@@ -193,7 +193,6 @@ _ARGUMENTS = {
     "--sentiment": {"default": "keywords", "help": "keywords, weights, or an ONNX model's folder"},
     "--resume": {"action": "store_true", "help": "keep the stages that the last run finished"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
-    "--max-rows": {"type": int, "help": "for a trial, read only the rows with the lowest ids"},
     "--seed": {"type": int, "default": DEFAULTS.models.seed},
     "--months": {"type": int, "default": 12},
     "--batch": {"type": int, "required": True, "help": "the batch's number"},
@@ -207,7 +206,7 @@ _COMMANDS = {
     stage: ("stage", *_RUN),
     ingest_csv: _FOLDERS,
     load_uploads: _FOLDERS,
-    adapt_messages: (*_FOLDERS, "--seed", "--max-rows"),
+    adapt_messages: (*_FOLDERS, "--seed"),
     export: (*_FOLDERS, "--to", "--format"),
     check: (*_FOLDERS, "--settings"),
     analyse: ("--output", "--settings"),

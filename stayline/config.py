@@ -155,15 +155,11 @@ class ModelRules:
     forest_trees: int = 250
     forest_depth: int = 30
     forest_bins: int = 256
-    # Bounds the size of a tree however large the data. Up to a million rows it has no effect.
-    forest_leaf_share: float = 1e-6
     boosting_trees: int = 250
     boosting_depth: int = 5
     boosting_rate: float = 0.05
     boosting_sample: float = 0.9
     boosting_bins: int = 256
-    # A boosted tree makes no split that would move the probability by under a point or so.
-    boosting_min_gain: float = 0.001
 
 
 @dataclass(frozen=True)

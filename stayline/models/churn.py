@@ -202,7 +202,6 @@ def _random_forest(rules: ModelRules, size: int) -> Stages:
             numTrees=rules.forest_trees,
             maxDepth=rules.forest_depth,
             maxBins=rules.forest_bins,
-            minWeightFractionPerNode=rules.forest_leaf_share,
             impurity="gini",
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
@@ -218,7 +217,6 @@ def _boosted_trees(rules: ModelRules, size: int) -> Stages:
             maxIter=rules.boosting_trees,
             maxDepth=rules.boosting_depth,
             maxBins=rules.boosting_bins,
-            minInfoGain=rules.boosting_min_gain,
             stepSize=rules.boosting_rate,
             subsamplingRate=rules.boosting_sample,
             featureSubsetStrategy=str(max(1, int(rules.boosting_sample * len(rules.inputs)))),

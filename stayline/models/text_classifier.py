@@ -18,7 +18,9 @@ from stayline.operators.statistics import exact_quantile
 from stayline.sources.small import collect_at_most
 
 HASHED_TERMS = 2**16
-MAX_ITERATIONS = 30
+# The fit ends when the loss has settled to this relative precision, however many steps that takes.
+TOLERANCE = 1e-6
+UNLIMITED_STEPS = 2**31 - 1
 # A text with more than this percentage of all ratings is placed on its own, not by chance.
 COMMON_TEXT_PERCENT = 2
 
@@ -70,7 +72,8 @@ def train_scorer(ratings: DataFrame) -> Scorer:
             featuresCol="_features",
             labelCol="_is_positive",
             family="binomial",
-            maxIter=MAX_ITERATIONS,
+            maxIter=UNLIMITED_STEPS,
+            tol=TOLERANCE,
             regParam=1 / size,
             standardization=False,
         ),

@@ -70,14 +70,10 @@ def read_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("customer_id", F.col("risk").alias("churn_probability"))
 
 
-def read_message_log(spark: SparkSession, path: str, max_rows: int | None = None) -> DataFrame:
-    """The six columns of a support message log, from CSV if the path says so, else from Parquet.
-
-    For a trial run, ``max_rows`` keeps only the rows with the lowest message ids.
-    """
+def read_message_log(spark: SparkSession, path: str) -> DataFrame:
+    """The six columns of a support message log: CSV if the path says so, else Parquet."""
     if not files.exists(spark, path):
         raise MissingTableError(f"The message log is absent: {path}")
     is_csv = files.join(path).endswith((".csv", ".csv.gz"))
     found = read_csv(spark, path, MESSAGE_LOG) if is_csv else spark.read.parquet(path)
-    log = MESSAGE_LOG.conform(found).select(*MESSAGE_LOG.types)
-    return log if max_rows is None else log.orderBy("tweet_id").limit(max_rows)
+    return MESSAGE_LOG.conform(found).select(*MESSAGE_LOG.types)

@@ -87,7 +87,10 @@ def test_the_default_ensembles_learn_the_label_rule(features, name):
     held_out = model.score(customers.where("split = 'test'")).toPandas()
     shares = model.importances()
 
-    assert len(model.fitted.stages[-1].treeWeights) == 250
+    trees = model.fitted.stages[-1]
+    assert len(trees.trees) == 250 and all(tree.depth > 0 for tree in trees.trees)
+    assert trees.getMinInfoGain() == trees.getMinWeightFractionPerNode() == 0
+    assert trees.getMinInstancesPerNode() == 1
     assert held_out["churn_probability"].between(0, 1).all()
     assert pairwise_auc(held_out) >= 0.95
     assert sum(shares.values()) == pytest.approx(1)

@@ -127,6 +127,5 @@ def test_a_log_is_read_from_csv_by_column_name(spark, tmp_path):
     first = (1, "HelpDesk", "False", NOON, "Hello", None)
     second = (9007199254740993, "007", "True", NOON, 'Two\nlines, "quoted"', 1)
     assert_same_rows(read_message_log(spark, str(path)), [first, second])
-    assert_same_rows(read_message_log(spark, str(path), max_rows=1), [first])
     with pytest.raises(MissingTableError, match="other.csv"):
         read_message_log(spark, str(tmp_path / "other.csv"))

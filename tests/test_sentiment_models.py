@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from stayline.models import token_weights
+from stayline.models import text_classifier, token_weights
 from stayline.models.text_classifier import train_scorer, usable_ratings, with_text_split
 from stayline.models.transformer import MODEL_FILES, OnnxClassifier, classifier_scorer
 from stayline.operators.sentiment import with_keyword_score
@@ -85,6 +86,19 @@ def test_the_trained_classifier_reads_negation_and_ignores_case(table):
     assert verdicts["NOT Great"].sentiment_score == verdicts["not great"].sentiment_score
 
 
+def test_the_text_fit_ends_by_converging(spark, larger_folder, monkeypatch):
+    losses = []
+
+    def fit_and_watch(stages, rows):
+        fitted = Pipeline(stages=stages).fit(rows)
+        losses.extend(fitted.stages[-1].summary.objectiveHistory)
+        return fitted
+
+    monkeypatch.setattr(text_classifier, "fit_pipeline", fit_and_watch)
+    train_scorer(usable_ratings(read_table(spark, larger_folder, RATED_TEXTS)))
+    assert losses[-1] == pytest.approx(losses[-2], rel=text_classifier.TOLERANCE)
+
+
 @pytest.mark.parametrize("text", ["if(id % 3 = 0, 0, id)", "id % 10", "if(id < 200, id, id % 12)"])
 def test_common_texts_do_not_upset_the_test_share(spark, text):
     rows = with_text_split(spark.range(3_000).selectExpr(f"string({text}) AS text")).toPandas()
