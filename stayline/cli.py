@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from stayline.config import DEFAULTS, Settings, override
 from stayline.errors import InvalidInputError, MissingTableError
+from stayline.functions.dates import TIME_FORMATS
 from stayline.operators.history import month_starts
 from stayline.operators.sentiment import Scorer
 from stayline.plans import analysis, incremental, ingest, learning, publish, quality, scoring
@@ -54,7 +55,8 @@ def load_uploads(spark: SparkSession, args: Namespace) -> None:
 def adapt_messages(spark: SparkSession, args: Namespace) -> None:
     """Turn a support message log, given as a CSV or Parquet path, into the raw tables."""
     log = read_message_log(spark, args.input)
-    ingest.adapt_message_log(log, TableStore(spark, args.output), args.seed).show()
+    target = TableStore(spark, args.output)
+    ingest.adapt_message_log(log, target, args.seed, args.time_format).show()
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -193,6 +195,7 @@ _ARGUMENTS = {
     "--sentiment": {"default": "keywords", "help": "keywords, weights, or an ONNX model's folder"},
     "--resume": {"action": "store_true", "help": "keep the stages that the last run finished"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
+    "--time-format": {"choices": TIME_FORMATS, "default": "log", "help": "how times are written"},
     "--seed": {"type": int, "default": DEFAULTS.models.seed},
     "--months": {"type": int, "default": 12},
     "--batch": {"type": int, "required": True, "help": "the batch's number"},
@@ -206,7 +209,7 @@ _COMMANDS = {
     stage: ("stage", *_RUN),
     ingest_csv: _FOLDERS,
     load_uploads: _FOLDERS,
-    adapt_messages: (*_FOLDERS, "--seed"),
+    adapt_messages: (*_FOLDERS, "--seed", "--time-format"),
     export: (*_FOLDERS, "--to", "--format"),
     check: (*_FOLDERS, "--settings"),
     analyse: ("--output", "--settings"),

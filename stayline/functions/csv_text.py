@@ -17,25 +17,28 @@ MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 _BYTE_ORDER_MARK = "\ufeff"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_BARE = r"[^,\r\n]*+"
 # A quote opens only at the start of a field. One that is never closed runs to the end of the file.
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_BARE}'
-_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_BARE}'
-_QUOTED_PARTS = rf'\A"({_INSIDE_QUOTES})"?+({_BARE})'
+_QUOTED = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
+_FIELD_IN_FILE = rf"{_QUOTED}[^,\r\n]*+"
+_FIELD = rf"{_QUOTED}[^,]*+"
+_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+_TIDY_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+|(?!")[^,]*+)'
+_QUOTED_PARTS = rf'\A"({_INSIDE_QUOTES})"?+([^,]*+)'
 _NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 
 
 def split_records(content: Column) -> Column:
     """A file's records, header first, without a byte-order mark, line ends and empty lines."""
     start = F.when(content.startswith(_BYTE_ORDER_MARK), 2).otherwise(1)
-    record = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+    record = rf"(?=[^\r\n]){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
     return F.regexp_extract_all(F.substr(content, start), F.lit(record), 0)
 
 
 def split_fields(record: Column) -> Column:
     """The texts that a record's fields stand for."""
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(written, _unquote)
+    unquoted = F.transform(written, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def has_unclosed_quote(record: Column) -> Column:
@@ -43,6 +46,11 @@ def has_unclosed_quote(record: Column) -> Column:
     return ~record.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
 
 
+def has_text_after_quote(record: Column) -> Column:
+    """Whether a field of the record goes on after its closing quote."""
+    return ~record.rlike(rf"\A{_TIDY_FIELD}(?:,{_TIDY_FIELD})*+\z")
+
+
 def null_if_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """Null in place of a marker for a missing value."""
     return F.when(~text.isin(*markers), text)

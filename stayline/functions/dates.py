@@ -7,27 +7,40 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stayline.functions.rules import first_match
+from stayline.functions.rules import first_match, lookup
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
+MONTH_NAMES = (
+    "january february march april may june july august september october november december"
+).split()
+
 _YEAR = r"(?!0000)\d{4}"
-_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-PLAIN_TIME = rf"{_MINUTE}:[0-5]\d"
-ISO_TIME = rf"{_MINUTE}(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_ANY_TIME = (
+    r"(?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d(?:\.\d+)?)?(?: ?[ap]m)?(?:z|[+-]\d\d(?::?\d\d)?)?"
+)
+_ISO_TIME = rf"\A{_YEAR}-\d\d-\d\d[T ]{_TIME}(?:\.\d+)?"
 _LOG_TIME = (
-    r"\A(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} \d\d "
-    rf"{PLAIN_TIME} [+-]\d{{4}} {_YEAR}\z"
+    rf"\A(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{{2}} \d\d {_TIME} [+-]\d{{4}} {_YEAR}\z"
 )
+# The ways in which people and spreadsheets write a day, and how each turns into year-month-day.
+_DAY_FORMS = {
+    rf"({_YEAR})-(\d\d?)-(\d\d?)": "$1-$2-$3",
+    rf"({_YEAR})/(\d\d?)/(\d\d?)": "$1-$2-$3",
+    rf"(\d\d?)/(\d\d?)/({_YEAR})": "$3-$1-$2",
+    rf"([a-z]+) (\d\d?),? ({_YEAR})": "$3-$1-$2",
+    rf"(\d\d?)[- ]([a-z]+)[- ]({_YEAR})": "$3-$2-$1",
+}
 
 
-def parse_day(text: Column, time_pattern: str = PLAIN_TIME) -> Column:
+def parse_day(text: Column) -> Column:
     """The day written as yyyy-MM-dd, yyyy/MM/dd or MM/dd/yyyy, or null if it is not a real one.
 
     The first form may go on with a space or a T and a time of day, which is dropped.
     """
-    iso = rf"\A{_YEAR}-\d\d-\d\d(?:[ T]{time_pattern})?\z"
+    iso = rf"\A{_YEAR}-\d\d-\d\d(?:[ T]{_TIME})?\z"
     year_first = rf"\A{_YEAR}/\d\d/\d\d\z"
     month_first = rf"\A(\d\d)/(\d\d)/({_YEAR})\z"
     return first_match(
@@ -39,6 +52,22 @@ def parse_day(text: Column, time_pattern: str = PLAIN_TIME) -> Column:
     ).try_cast("date")
 
 
+def parse_any_day(text: Column) -> Column:
+    """Like ``parse_day``, but also without leading zeros, as January 5, 2025, or as 5-Jan-2025.
+
+    English month names, full or of three letters, match in any case. Any form may go on with a time
+    of day, which is dropped. With slashes, the month comes before the day.
+    """
+    plain = F.lower(F.trim(text))
+    forms = {rf"\A{form}(?:(?:t|,? ){_ANY_TIME})?\z": to for form, to in _DAY_FORMS.items()}
+    ordered = first_match(
+        (plain.rlike(form), F.regexp_replace(plain, form, to)) for form, to in forms.items()
+    )
+    months = {name[:end]: str(n) for n, name in enumerate(MONTH_NAMES, 1) for end in (3, None)}
+    numbers = F.transform(F.split(ordered, "-"), lambda part: lookup(part, months, part))
+    return F.array_join(numbers, "-").try_cast("date")
+
+
 def parse_log_time(text: Column) -> Column:
     """The instant written like ``Tue Mar 04 22:10:47 +0000 2025``, else null.
 
@@ -49,6 +78,23 @@ def parse_log_time(text: Column) -> Column:
     return F.when(text.rlike(_LOG_TIME), instant)
 
 
+def parse_iso_time(text: Column) -> Column:
+    """The instant written like ``2025-03-04T22:10:47+05:30``, else null.
+
+    A space may stand for the T, and seconds may have a fraction. Z, or no offset, means UTC.
+    """
+    return first_match(
+        [
+            (text.rlike(rf"{_ISO_TIME}(?:Z|[+-]\d\d:\d\d)\z"), text),
+            (text.rlike(rf"{_ISO_TIME}\z"), F.concat(text, F.lit("Z"))),
+        ]
+    ).try_cast("timestamp_ltz")
+
+
+# How a message log may write its times.
+TIME_FORMATS = {"log": parse_log_time, "iso": parse_iso_time}
+
+
 def utc_day(instant: Column | str) -> Column:
     """The calendar day of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

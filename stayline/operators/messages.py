@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.dates import SECONDS_PER_DAY, parse_log_time, seconds_between, utc_day
+from stayline.functions.dates import SECONDS_PER_DAY, TIME_FORMATS, seconds_between, utc_day
 from stayline.functions.draws import one_of, real_between, unit_draw, whole_between
 from stayline.functions.numeric import round_to
 from stayline.functions.rules import computed_once, first_match, lookup
@@ -28,7 +28,7 @@ PRODUCTS = ("Core", "Plus", "Premium", "AddOn")
 FREQUENCY_HINT = (0.05, 1.0)
 
 
-def parse_messages(log: DataFrame) -> DataFrame:
+def parse_messages(log: DataFrame, time_format: str = "log") -> DataFrame:
     """Every log row with typed columns. A bad one has its ``fault``, and itself as ``received``."""
     inbound = lookup(F.lower("inbound"), {"true": True, "false": False})
     fault = first_match(
@@ -39,7 +39,7 @@ def parse_messages(log: DataFrame) -> DataFrame:
             (F.col("instant").isNull(), "invalid_created_at"),
         ]
     )
-    timed = log.withColumn("instant", computed_once(parse_log_time(F.col("created_at"))))
+    timed = log.withColumn("instant", computed_once(TIME_FORMATS[time_format](F.col("created_at"))))
     return timed.withColumn("fault", fault).select(
         "tweet_id",
         "author_id",
@@ -59,9 +59,9 @@ def sort_out(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable, parsed.where(fault.isNotNull()).select("received.*", fault.alias("reason"))
 
 
-def clean_messages(log: DataFrame) -> DataFrame:
+def clean_messages(log: DataFrame, time_format: str = "log") -> DataFrame:
     """The usable messages, typed and with their text stripped. Repeated rows stay repeated."""
-    usable, _ = sort_out(parse_messages(log))
+    usable, _ = sort_out(parse_messages(log, time_format))
     return usable
 
 

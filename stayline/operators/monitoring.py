@@ -13,7 +13,7 @@ from stayline.functions.text import is_blank
 from stayline.operators.dashboard import ALL
 from stayline.operators.totals import stack
 from stayline.sources.inputs import Feeds
-from stayline.sources.schemas import ARRIVAL, MENTIONS, PURCHASES, TICKETS, require_columns
+from stayline.sources.schemas import ARRIVAL, FEEDS, MENTIONS, PURCHASES, TICKETS, require_columns
 
 REGULAR_ID = r"\ACUST-[0-9]+\z"
 LATE_AFTER_DAYS = 1
@@ -42,6 +42,22 @@ def feed_summary(feeds: Feeds) -> DataFrame:
     )
 
 
+def daily_totals(feeds: Feeds) -> DataFrame:
+    """Per feed and day, what its sender can reconcile: rows, customers, amounts and characters."""
+    events = stack(
+        *(
+            feed.select(F.lit(spec.name).alias("source"), *spec.required)
+            for spec, feed in zip(FEEDS, feeds)
+        )
+    )
+    return events.groupBy("source", "date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("customer_id").alias("customers"),
+        total(finite_or_null(F.col("amount"))).alias("amount_total"),
+        total(F.length("text")).alias("text_chars"),
+    )
+
+
 def feed_quality(feeds: Feeds, reference_date: dt.date, regular_id: str = REGULAR_ID) -> DataFrame:
     """Per feed and month: missing and odd ids, unusable values, repeats, late and future rows."""
 

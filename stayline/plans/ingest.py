@@ -15,7 +15,7 @@ from stayline.sources import files
 from stayline.sources.csv_files import read_csv
 from stayline.sources.inputs import Feeds
 from stayline.sources.schemas import FEED_FILES, MESSAGE_LOG
-from stayline.sources.scratch import materialize
+from stayline.sources.scratch import materialize, scratch_scope
 from stayline.sources.small import measure, small_table
 from stayline.sources.store import TableStore
 
@@ -28,22 +28,19 @@ QUARANTINE = "upload_quarantine"
 def ingest_csv_files(source_folder: str, target: TableStore) -> DataFrame:
     """Replace the raw tables with a folder's three CSV sources, and describe what was loaded.
 
-    An absent file or required column, or a single unreadable date, fails the job before any table
-    is replaced. The text is parsed once; the checks and the final copy read staged Parquet.
+    An absent or malformed file, an absent required column or a single unreadable date fails the job
+    before any table is replaced.
     """
     spark = target.spark
 
     def read(name: str) -> DataFrame:
-        return read_csv(spark, files.join(source_folder, name), FEED_FILES[name])
-
-    def stage(name: str) -> DataFrame:
-        staged = materialize(sources[name])
-        if undated := staged.where(F.col("date").isNull()).count():
+        rows = read_csv(spark, files.join(source_folder, name), FEED_FILES[name])
+        if undated := rows.where(F.col("date").isNull()).count():
             raise InvalidInputError(f"{name} has {undated} missing or unreadable dates")
-        return staged
+        return rows
 
-    sources = dict(zip(FEED_FILES, concurrently(spark, read, FEED_FILES)))
-    return feed_summary(_replace_feeds(target, Feeds(*concurrently(spark, stage, FEED_FILES))))
+    with scratch_scope(spark):
+        return feed_summary(_replace_feeds(target, Feeds(*concurrently(spark, read, FEED_FILES))))
 
 
 def check_uploads(delivered: DataFrame, target: TableStore) -> DataFrame:
@@ -67,12 +64,15 @@ def load_uploads(delivered: DataFrame, target: TableStore) -> DataFrame:
     return records
 
 
-def adapt_message_log(message_log: DataFrame, target: TableStore, seed: int = 42) -> DataFrame:
+def adapt_message_log(
+    message_log: DataFrame, target: TableStore, seed: int = 42, time_format: str = "log"
+) -> DataFrame:
     """Replace the raw tables with what a message log yields, and return one row of counts.
 
-    Each customer message becomes both a ticket and a mention. The purchases are stand-ins.
+    Each customer message becomes both a ticket and a mention. The purchases are stand-ins. Times are
+    read like ``Tue Mar 04 22:10:47 +0000 2025``, or as ISO 8601 if ``time_format`` is "iso".
     """
-    parsed = messages.parse_messages(MESSAGE_LOG.conform(message_log))
+    parsed = messages.parse_messages(MESSAGE_LOG.conform(message_log), time_format)
     is_clean = F.col("fault").isNull()
     is_kept = is_clean & F.col("inbound")
     kept_text = F.when(is_kept, F.col("text")).alias("text")

@@ -1,8 +1,4 @@
-"""Headed CSV files: quoted fields may hold commas, line breaks and doubled quotes.
-
-A file whose fields may span lines cannot be split between tasks. Deliver a large table as a folder
-of files with the same header, and convert it to Parquet once.
-"""
+"""Headed CSV files: quoted fields may hold commas, line breaks and doubled quotes."""
 
 from __future__ import annotations
 
@@ -11,12 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.errors import MissingTableError
-from stayline.functions.csv_text import MISSING_MARKERS, null_if_missing
-from stayline.functions.dates import ISO_TIME, parse_day
+from stayline.errors import InvalidInputError, MissingTableError
+from stayline.functions.csv_text import (
+    MISSING_MARKERS,
+    has_text_after_quote,
+    null_if_missing,
+    split_fields,
+)
+from stayline.functions.dates import parse_any_day
 from stayline.sources import files
+from stayline.sources.csv_records import read_records
 from stayline.sources.schemas import TableSpec, require_columns
+from stayline.sources.scratch import materialize
+from stayline.sources.small import measure
 
+# For the library's own exports, whose form is known. Files from outside go through ``read_csv``.
 READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
 WRITE_OPTIONS = {
     "header": True,
@@ -29,25 +34,61 @@ WRITE_OPTIONS = {
 def read_csv(
     spark: SparkSession, path: str, spec: TableSpec, missing: Sequence[str] = MISSING_MARKERS
 ) -> DataFrame:
-    """A CSV file, or a folder of them, with its columns bound and typed by name.
+    """A CSV file, or a folder of them with one header, with its columns bound and typed by name.
 
-    Markers of a missing value, and numbers or dates that cannot be read, become null. Dates lose
-    their time of day. Text stays as written, except that in a file with CRLF line ends, a CRLF
-    inside a field is read as LF. Columns that ``spec`` does not know pass through as text.
+    Text stays exactly as written. Markers of a missing value, fields that a record lacks at its end,
+    and numbers or dates that cannot be read become null. Dates lose their time of day. Columns that
+    ``spec`` does not know pass through as text. A file in which records or fields could be mistaken
+    is refused by name: one with surplus fields, or with a quote that is not properly closed.
     """
     if not files.exists(spark, path):
         raise MissingTableError(f"Input file is absent: {path}")
-    text = spark.read.options(**READ_OPTIONS).csv(path)
+    text = _read_text(spark, path)
     require_columns(text, spec.required, path)
 
     def typed(name: str) -> Column:
         value = null_if_missing(F.col("`" + name.replace("`", "``") + "`"), missing)
         kind = spec.types_with(text.columns).get(name, "string")
         if kind == "date":
-            return parse_day(F.trim(value), ISO_TIME).alias(name)
+            return parse_any_day(value).alias(name)
         if kind == "bigint":
             # Tools without nullable integers write an id as 17.0.
             value = F.regexp_replace(value, r"\.0*\z", "")
         return value.try_cast(kind).alias(name)
 
     return spec.conform(text.select(*map(typed, text.columns)))
+
+
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    """The checked records as string columns under the names of the header."""
+    record, fields, file = F.col("record"), F.col("fields"), F.col("file")
+    # A quote that was left open is "closed" by the opening quote of a later record's field.
+    swallows = record.contains("\n") & has_text_after_quote(record)
+    records = materialize(
+        read_records(spark, path).select(
+            file, "is_header", swallows.alias("swallows"), split_fields(record).alias("fields")
+        )
+    )
+    header = F.when(F.col("is_header"), F.struct(fields, file))
+    found = measure(
+        records,
+        header=F.min(header),
+        other_header=F.max(header),
+        widest=F.max(F.struct(F.size(fields).alias("width"), file)),
+        swallowing=F.min(F.when(F.col("swallows"), file)),
+    )
+    if found.header is None:
+        return records.select()
+    names = [name or f"_c{place}" for place, name in enumerate(found.header.fields)]
+    if found.swallowing:
+        raise InvalidInputError(f"{found.swallowing} has an unclosed quote")
+    if found.header.fields != found.other_header.fields:
+        raise InvalidInputError(f"{found.header.file} and {found.other_header.file} differ in header")
+    if any("\r" in name for name in names):
+        raise InvalidInputError(f"{found.header.file} ends its lines with neither LF nor CRLF")
+    if len({name.lower() for name in names}) < len(names):
+        raise InvalidInputError(f"{found.header.file} names a column twice")
+    if found.widest.width > len(names):
+        raise InvalidInputError(f"{found.widest.file} has a record with surplus fields")
+    columns = (F.get(fields, place).alias(name) for place, name in enumerate(names))
+    return records.where(~F.col("is_header")).select(*columns)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -82,6 +83,27 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_bytes(spark, path, json.dumps(value).encode())
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken, on the same file system."""
+    file_system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A folder with a fresh name in ``parent``, which goes away at the end of the block."""
+    path = make_temporary_folder(spark, parent)
+    file_system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a fresh name in ``parent``. It goes away when the application ends."""
     path = join(parent, f"stayline-{uuid.uuid4().hex}")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from stayline.session import is_local
 from stayline.sources import files
 
 CHECKPOINT_OPTION = "spark.checkpoint.dir"
+# A property of the thread, which the threads that it starts inherit.
+_SCOPE_PROPERTY = "stayline.scratch.scope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,10 +30,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that all executors can reach. It lasts as long as the application."""
+    """A new, empty folder that all executors can reach.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or without one, as long as the application.
+    """
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY):
+        files.make_folder(spark, path := files.join(scope, uuid.uuid4().hex))
+        return path
     return files.make_temporary_folder(spark, shared_folder(spark))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables of a job when it ends. Its results must be stored elsewhere."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with files.temporary_folder(spark, shared_folder(spark)) as scope:
+        context.setLocalProperty(_SCOPE_PROPERTY, scope)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once, for a result that is read several times or must not change.
 

@@ -1,15 +1,27 @@
 from __future__ import annotations
 
+import csv
+import gzip
+import io
 import itertools
+import random
 
 import pytest
 
 from stayline.errors import InvalidInputError, MissingTableError
 from stayline.plans.ingest import ingest_csv_files
-from stayline.sources.inputs import read_feeds
+from stayline.session import default_options
+from stayline.sources import csv_records
+from stayline.sources.csv_files import read_csv
+from stayline.sources.inputs import read_feeds, read_message_log
+from stayline.sources.schemas import MESSAGE_LOG, TableSpec
 from stayline.sources.store import TableStore
 from tests.support import assert_same_rows, assert_same_table, day
 
+HEADER, DAY = "customer_id,date,text", "2025-01-01"
+UNCLOSED, SURPLUS = "mentions.csv has an unclosed quote", "mentions.csv has a record with surplus"
+ANY_TABLE = TableSpec("any", {}, ())
+
 # These files are made up for the tests.
 FILES = {
     "transactions.csv": (
@@ -35,7 +47,7 @@ def source(tmp_path):
         folder.mkdir()
         for name, content in {**FILES, **(changes or {})}.items():
             if content is not None:
-                (folder / name).write_bytes(content.encode())
+                (folder / name).write_bytes(content.encode(errors="surrogateescape"))
         return str(folder)
 
     return build
@@ -67,6 +79,13 @@ def test_columns_are_bound_by_name_and_text_survives(spark, source, store):
         ("customer_id,Date\n", InvalidInputError, "lacks required columns: date, text"),
         ("customer_id,date,text\na,,x\n", InvalidInputError, "1 missing or unreadable date"),
         ("customer_id,date,text\na,2025-02-30,x\n", InvalidInputError, "social_mentions.csv has 1"),
+        (f'{HEADER}\na,{DAY},"one\nb,{DAY},two\nc,{DAY},x\n', InvalidInputError, UNCLOSED),
+        (f'{HEADER}\na,{DAY},"one\nb,{DAY},"two"\n', InvalidInputError, UNCLOSED),
+        (f"{HEADER}\nb,{DAY},great, but terrible\n", InvalidInputError, SURPLUS),
+        (f"{HEADER},amount\nb,{DAY},x,1,250.00\n", InvalidInputError, SURPLUS),
+        (f"{HEADER},more\ra,{DAY},x,y\r", InvalidInputError, "neither LF nor CRLF"),
+        (f"{HEADER},Text\n", InvalidInputError, "names a column twice"),
+        (f"{HEADER}\na,{DAY},caf\udce9\n", InvalidInputError, "mentions.csv is not UTF-8"),
     ],
 )
 def test_a_fault_in_the_last_file_leaves_all_unwritten(source, store, content, error, message):
@@ -79,4 +98,62 @@ def test_every_short_text_of_special_characters_survives_a_csv_table(spark, tabl
     special = 'a ",\\\n\r\t#'
     texts = ["".join(part) for n in (1, 2, 3) for part in itertools.product(special, repeat=n)]
     rows = table("first string, number int, last string", *zip(texts, itertools.count(), texts))
-    assert_same_table(TableStore(spark, str(tmp_path), "csv").write("texts", rows), rows)
+    store = TableStore(spark, str(tmp_path), "csv")
+    assert_same_table(store.write("texts", rows), rows)
+    assert_same_table(read_csv(spark, store.path("texts"), TableSpec("", {"number": "int"}, ())), rows)
+
+
+@pytest.mark.parametrize(
+    ("content", "texts"),
+    [
+        (f'{HEADER}\r\na,{DAY},"x\r\ny"\r\n', ["x\r\ny"]),
+        (f'{HEADER}\na,{DAY},"x\0""y"\n', ['x\0"y']),
+        (f"{HEADER}\na,{DAY},one\r\nb,{DAY},NA\r\n", ["one", None]),
+        (f"{HEADER}\r\na,{DAY},one\nb,{DAY},two\nc,{DAY},three", ["one", "two", "three"]),
+        (f'\n{HEADER}\na,{DAY},a 5" screen\n\nb,{DAY}\n{HEADER}', ['a 5" screen', None, "text"]),
+    ],
+)
+def test_line_ends_and_odd_characters_change_no_text(spark, tmp_path, content, texts):
+    (tmp_path / "file.csv").write_bytes(content.encode())
+    found = read_csv(spark, str(tmp_path / "file.csv"), ANY_TABLE).select("text")
+    assert_same_rows(found, [(text,) for text in texts])
+
+
+def test_one_file_is_parsed_by_many_tasks_wherever_its_splits_fall(spark, tmp_path):
+    rng = random.Random(1)
+
+    def field():
+        text = "".join(rng.choices(["a", "é", ",", '""', "\n", "\r\n"], k=rng.choice([0, 3, 9])))
+        return rng.choice([f'"{text}"', f'"{text}"', "bare", 'stray"quote', ""])
+
+    records = [",".join(field() for _ in range(3)) + rng.choice(["\n", "\r\n"]) for _ in range(200)]
+    records.insert(100, 'x,"' + "longer than a split\n" * 60 + '",z\n')
+    content = "".join(["a,b,c\n", *records])
+    (tmp_path / "one.csv").write_bytes(content.encode())
+    (tmp_path / "two.csv.gz").write_bytes(gzip.compress(content.encode()))
+    _, *expected = csv.reader(io.StringIO(content, newline=""))
+    with default_options(spark, {"spark.sql.files.maxPartitionBytes": 211}):
+        assert csv_records._lines(spark, str(tmp_path / "one.csv")).rdd.getNumPartitions() > 20
+        assert_same_rows(read_csv(spark, str(tmp_path), ANY_TABLE, missing=["-"]), expected * 2)
+
+
+def test_the_files_of_a_folder_need_the_same_header(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(InvalidInputError, match="differ in header"):
+        read_csv(spark, str(tmp_path), ANY_TABLE)
+
+
+@pytest.mark.parametrize(
+    ("records", "message"),
+    [
+        ('1,a,True,x,"open,\n2,b,True,x,y,\n', "an unclosed quote"),
+        ("1,a,True,x,well, well,\n", "a record with surplus fields"),
+        ('1,a,True,x,"' + "on and on\n" * 20 + '",\n', "a quote left open"),
+    ],
+)
+def test_a_malformed_message_log_is_refused(spark, tmp_path, monkeypatch, records, message):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "log.csv").write_text(",".join(MESSAGE_LOG.types) + "\n" + records)
+    with pytest.raises(InvalidInputError, match=f"log.csv has {message}"):
+        read_message_log(spark, str(tmp_path / "log.csv"))

@@ -86,6 +86,25 @@ def test_anything_else_is_no_day(assert_maps):
     assert_maps(dates.parse_day, "string", dict.fromkeys(unreal + misshapen))
 
 
+def test_days_as_people_and_spreadsheets_write_them(assert_maps):
+    forms = ["1/5/2025", "01/05/2025 9:07", "1/5/2025 9:07:03 PM", "2025-1-5", " 2025/1/05 23:59 "]
+    forms += ["January 5, 2025", "JAN 05 2025", "5-Jan-2025", "5 january 2025, 0:00"]
+    forms += ["2025-01-05T23:59:59.5-08:00"]
+    unreal = ["2/30/2025", "13/1/2025", "31-Apr-2025", "Janu 5, 2025", "1/5/25", "1/5/2025 24:00"]
+    unreal += ["2025-1", "2025", "1/5/2025\n", "", None]
+    cases = dict.fromkeys(forms, day("2025-01-05")) | dict.fromkeys(unreal)
+    assert_maps(dates.parse_any_day, "string", cases | {"29-feb-2024": day("2024-02-29")})
+
+
+def test_every_iso_spelling_gives_the_same_instant(assert_maps):
+    spellings = ["1970-01-02T00:00:07Z", "1970-01-02 00:00:07", "1970-01-02T05:30:07+05:30"]
+    spellings += ["1970-01-01T16:00:07.000000000-08:00", "1970-01-02T00:00:07.0"]
+    others = ["1970-02-30T00:00:07Z", "1970-01-02T24:00:00Z", "1970-01-02T00:00:07+99:00"]
+    others += ["1970-01-02", "Fri Jan 02 00:00:07 +0000 1970", "", None]
+    cases = dict.fromkeys(spellings, 86_407_000) | {"1970-01-01 00:00:00.25": 250}
+    assert_maps(lambda x: F.unix_millis(dates.parse_iso_time(x)), "string", cases | dict.fromkeys(others))
+
+
 def test_log_times_become_utc_instants(assert_maps):
     def seconds(*parts):
         return dt.datetime(*parts, tzinfo=dt.timezone.utc).timestamp()
