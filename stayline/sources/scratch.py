@@ -53,14 +53,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once, for a result that is read several times or must not change.
 
     The rows go to Parquet rather than to ``checkpoint()``: later passes then read only the columns
-    that they need, and the planner knows the true size when it picks a join strategy.
+    that they need, and the planner knows the true size when it picks a join strategy. They go
+    to a new scratch folder, unless an empty ``folder`` is given.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark)
+    path = folder or scratch_folder(spark)
     rows.write.mode("append").partitionBy(*partition_by).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
