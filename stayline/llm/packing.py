@@ -7,6 +7,7 @@ salted groups, so a length that a third of all pieces have is no burden to any o
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
@@ -29,6 +30,7 @@ from stayline.sources.small import collect_at_most, small_table
 SALTS = 1024
 PORTION_BYTES = 1 << 22
 _ID_TYPE = np.dtype("<u4")
+_UNHASHABLE = re.compile("map<|variant")
 
 
 def pack_documents(
@@ -64,7 +66,9 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     told apart by a hash of the row, so the result does not depend on how the input is partitioned.
     Other columns stay, unless they have the name of a new one.
     """
-    rows = store(pieces.select(F.col("length").cast("long"), F.struct("*").alias("row")))
+    packed = pieces.select(F.col("length").cast("long"), F.struct("*").alias("row"))
+    hashable = (F.col("row")[name] for name, kind in pieces.dtypes if not _UNHASHABLE.search(kind))
+    rows = store(packed.withColumn("draw", F.xxhash64(*hashable)))
     counts = dict(collect_at_most(rows.groupBy("length").count(), capacity))
     if not all(length and 0 < length <= capacity for length in counts):
         raise ValueError(f"Every length must be between 1 and {capacity}")
@@ -80,12 +84,13 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of ``pack_documents``: its ``ids``, and its ``doc_ids`` and ``offsets``."""
+    """Each sequence of ``pack_documents`` as one row: ``ids``, ``doc_ids`` and ``offsets``."""
     piece = F.struct("offset", "doc_id", "ids")
     sequences = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("all"))
+    joined = F.aggregate("all.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return sequences.select(
         "sequence_id",
-        F.aggregate(F.col("all.ids"), F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+        joined.alias("ids"),
         F.col("all.doc_id").alias("doc_ids"),
         F.col("all.offset").alias("offsets"),
     )
@@ -121,10 +126,9 @@ def _slots(layouts: list[Layout]) -> Iterator[tuple[int, ...]]:
 def _ranked(rows: DataFrame) -> DataFrame:
     """Add each row's ``rank``, from 0, among those of its length."""
     group = ["length", "salt"]
-    salted = rows.withColumn("draw", F.xxhash64(F.to_json("row")))
-    salted = salted.withColumn("salt", slice_of(SALTS, "draw"))
+    salted = rows.withColumn("salt", slice_of(SALTS, "draw"))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
-    before = salted.groupBy(*group).count().select(*group, (so_far - F.col("count")).alias("before"))
+    before = salted.groupBy(*group).count().withColumn("before", so_far - F.col("count"))
     within = F.row_number().over(Window.partitionBy(*group).orderBy("draw")) - 1
     ranked = salted.withColumn("within", within).join(before, group)
     return ranked.select("length", "row", (F.col("before") + F.col("within")).alias("rank"))

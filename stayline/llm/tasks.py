@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 import stayline
 from stayline.sources import files
-from stayline.sources.scratch import scratch_folder
+from stayline.sources.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 # Result rows, as one array or list for each column.
@@ -38,7 +38,8 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = files.join(scratch_folder(spark), f"stayline-{uuid.uuid4().hex}.zip")
+    folder = files.make_temporary_folder(spark, shared_folder(spark))
+    path = files.join(folder, f"stayline-{uuid.uuid4().hex}.zip")
     files.write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
     _shipped.add(context)
