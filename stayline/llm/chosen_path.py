@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stayline.llm.columns import slice_of
 from stayline.llm.shingles import TOKENS
-from stayline.llm.tables import broadcast_if_small, store
+from stayline.llm.tables import store
 
 LEVELS_PER_PASS = 3
 _DRAW_STEPS = 1 << 20
@@ -101,13 +101,12 @@ def _descend(members: DataFrame, threshold: float) -> DataFrame:
         members = members.withColumn("branch", branch).withColumn("node", child).drop("branch")
     sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
     shared = store(sizes.where(F.col("size") > 1))
-    return store(members.drop("tokens").join(broadcast_if_small(shared), "node"))
+    return store(members.drop("tokens").join(shared, "node"))
 
 
 def _with_tokens(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """Attach each document's sketch, moving it once however many nodes the document is in."""
     place = F.struct("node", F.col("size").cast("double").alias("parent_size"))
-    places = store(members.groupBy("doc_id").agg(F.collect_list(place).alias("places")))
-    joined = sketches.join(broadcast_if_small(places, 32 * F.size("places")), "doc_id")
-    stored = store(joined.select("doc_id", "tokens", "places"))
+    places = members.groupBy("doc_id").agg(F.collect_list(place).alias("places"))
+    stored = store(sketches.select("doc_id", "tokens").join(places, "doc_id"))
     return stored.select("doc_id", "tokens", F.inline("places"))

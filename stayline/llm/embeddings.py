@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stayline.llm.columns import indices, slice_of
 from stayline.llm.components import connected_components, smallest_reachable
-from stayline.llm.tables import broadcast_if_small, one_row_per_id, store
+from stayline.llm.tables import keeps_only_its_result, one_row_per_id, store
 from stayline.llm.tasks import Batches, Columns, map_batches, map_groups, stacked
 from stayline.sources.small import measure
 
@@ -62,13 +62,17 @@ def embedding_classes(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
     typed = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
-    vectors = one_row_per_id(typed, "vec_id")
+    return _classes(one_row_per_id(typed, "vec_id"), threshold, index)
+
+
+@keeps_only_its_result
+def _classes(vectors: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
     usable = vectors.dropna().where(finite & F.exists("embedding", lambda number: number != 0))
     same = ["label", "embedding"]
-    distinct = store(usable.groupBy(*same).agg(F.min("vec_id").alias("id"), F.count("*").alias("n")))
-    repeated = broadcast_if_small(distinct.where(F.col("n") > 1), 16 * F.size("embedding"))
-    copies = store(usable.join(repeated, same).select("vec_id", "id", "n"))
+    counted = usable.groupBy(*same).agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
+    distinct = store(counted)
+    copies = store(usable.join(distinct.where("n > 1"), same).select("vec_id", "id", "n"))
 
     pivots = vectors.sparkSession.sparkContext.broadcast(_choose_pivots(distinct, threshold, index))
     reports = store(_search(distinct, pivots, threshold, index))
@@ -125,7 +129,7 @@ def _search(
     name = ["label", "width", "pivot"]
     sizes = postings.groupBy(*name).agg(F.count("*").alias("size"), F.min("id").alias("first"))
     slices = F.ceil(F.col("size") / VECTORS_PER_SLICE)
-    listed = postings.join(broadcast_if_small(store(sizes.where(F.col("size") > 1))), name)
+    listed = postings.join(store(sizes.where(F.col("size") > 1)), name)
     dealt = listed.withColumns({"own": slice_of(slices, "id"), "met": F.explode(indices(slices))})
     tiles = dealt.withColumns({"row": F.least("own", "met"), "column": F.greatest("own", "met")})
     keys = ["first", "pivot", "row", "column"]

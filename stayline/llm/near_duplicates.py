@@ -13,30 +13,18 @@ Large leaves and classes are cut into tiles, so no task holds more than a bounde
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayline.llm import sketch_tiles
 from stayline.llm.chosen_path import Forest, leaves
 from stayline.llm.columns import indices, slice_of
 from stayline.llm.components import connected_components
-from stayline.llm.shingles import TOKENS, SetBlock, minwise_tokens, shingle_set
-from stayline.llm.tables import broadcast_if_small, corpus, one_row_per_id, store
-from stayline.llm.tasks import (
-    Batches,
-    Columns,
-    map_batches,
-    map_groups,
-    rows_of,
-    stacked,
-    transposed,
-)
+from stayline.llm.tables import corpus, keeps_only_its_result, one_row_per_id, store
+from stayline.llm.tasks import map_batches, map_groups
 
 # The side of a tile of sketches, and the shingles that a task holds while it confirms links.
 SKETCHES_PER_TILE = 1000
@@ -62,35 +50,33 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that ``near_duplicate_classes`` keeps, with all their columns."""
     docs = one_row_per_id(docs, "doc_id")
-    classes = _classes(corpus(docs), forest, shingle_words)
-    dropped = store(classes.where(~F.col("kept")).select("doc_id"))
-    return docs.join(broadcast_if_small(dropped), docs.doc_id == dropped.doc_id, "left_anti")
+    dropped = _classes(corpus(docs), forest, shingle_words).where(~F.col("kept"))
+    return docs.join(dropped, docs.doc_id == dropped.doc_id, "left_anti")
 
 
+@keeps_only_its_result
 def _classes(docs: DataFrame, forest: Forest, width: int) -> DataFrame:
     texts = docs.select("doc_id", F.col("text").cast("binary"))
     digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    schema = "doc_id long, digest binary, n_shingles long, tokens array<int>, sketch binary"
-    sketches = store(map_batches(digested, partial(_sketch, width), schema))
-    linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    copies = _later_copies(sketches.where(linkable))
-    distinct = sketches.where(linkable).join(broadcast_if_small(copies), "doc_id", "left_anti")
-    components = _components(texts, store(distinct.drop("digest")), forest, width)
+    sketch = partial(sketch_tiles.sketch, width)
+    sketches = store(map_batches(digested, sketch, sketch_tiles.SKETCHES))
+    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    copies = store(_later_copies(linkable))
+    distinct = store(linkable.join(copies, "doc_id", "left_anti").drop("digest"))
     placed = (
-        sketches.join(broadcast_if_small(copies), "doc_id", "left")
+        sketches.join(copies, "doc_id", "left")
         .withColumn("id", F.coalesce("original", "doc_id"))
-        .join(broadcast_if_small(components), "id", "left")
+        .join(_components(texts, distinct, forest, width), "id", "left")
+        .withColumn("component_id", F.coalesce("component_id", "id"))
     )
-    component = F.coalesce("component_id", "id")
-    kept = component.eqNullSafe(F.col("doc_id"))
-    return placed.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    kept = F.col("component_id").eqNullSafe(F.col("doc_id"))
+    return placed.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
 def _later_copies(sketches: DataFrame) -> DataFrame:
-    texts = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    repeated = store(texts.where(F.col("n") > 1))
-    copies = sketches.join(broadcast_if_small(repeated, 32), "digest")
-    return store(copies.where(F.col("doc_id") > F.col("original")).select("doc_id", "original"))
+    texts = sketches.groupBy("digest").agg(F.min("doc_id"), F.max("doc_id"))
+    repeated = store(texts.toDF("digest", "original", "last").where("original < last"))
+    return sketches.join(repeated, "digest").where("doc_id > original").select("doc_id", "original")
 
 
 def _components(texts: DataFrame, sketches: DataFrame, forest: Forest, width: int) -> DataFrame:
@@ -98,18 +84,19 @@ def _components(texts: DataFrame, sketches: DataFrame, forest: Forest, width: in
     sketches = sketches.drop("tokens")
     partners = store(_best_partners(members, sketches, forest))
     in_large_leaf = members.where(F.col("size") > forest.leaf_size).select("doc_id")
-    suspects = broadcast_if_small(store(partners.select("doc_id").union(in_large_leaf).distinct()))
-    texts, sketches = store(texts.join(suspects, "doc_id")), store(sketches.join(suspects, "doc_id"))
+    suspects = store(partners.select("doc_id").union(in_large_leaf).distinct())
+    texts = store(texts.join(suspects, "doc_id"))
+    sketches = store(sketches.join(suspects, "doc_id"))
     confirm = partial(_confirm, texts, Fraction(str(forest.threshold)), width)
 
-    hopeful = partners.where(F.col("partner") < F.col("doc_id")).join(sketches, "doc_id")
-    visits = hopeful.select("doc_id", "n_shingles", F.col("partner").alias("home"), F.lit(0))
-    hosts = hopeful.select("partner", F.col("partner").alias("home"), F.lit(0)).distinct()
-    links = confirm(visits, hosts)
+    # At first every document is a class, and a block, of its own.
+    hopeful = partners.where(F.col("partner") < F.col("doc_id"))
+    visits = hopeful.join(sketches, "doc_id").select("doc_id", "n_shingles", "partner", F.lit(0))
+    links = confirm(visits, hopeful.select("partner").distinct().select("*", "partner", F.lit(0)))
 
     classed = _with_classes(sketches, connected_components(links))
-    visits = _open_visits(store(members.join(classed.select("doc_id", "home"), "doc_id")), classed, forest)
-    return connected_components(links.union(confirm(visits, classed.select("doc_id", "home", "part"))))
+    hosts = classed.select("doc_id", "home", "part")
+    return connected_components(links.union(confirm(_open_visits(members, classed, forest), hosts)))
 
 
 def _tiles(size: Column | str, per_tile: int) -> Column:
@@ -129,9 +116,9 @@ def _best_partners(members: DataFrame, sketches: DataFrame, forest: Forest) -> D
     # Near copies meet in many trees. Their leaf is compared once.
     tiles = lists.select("ids").distinct()
     rows = tiles.select(F.xxhash64("ids").alias("tile"), F.explode("ids").alias("doc_id"))
-    schema = "doc_id long, partner long, agreement int"
+    compare = partial(sketch_tiles.closest_earlier, forest)
     offers = map_groups(
-        rows.join(sketches, "doc_id"), ["tile"], partial(_closest, forest), schema, ["doc_id"]
+        rows.join(sketches, "doc_id"), ["tile"], compare, sketch_tiles.OFFERS, order=["doc_id"]
     )
     best = F.min_by("partner", F.struct(-F.col("agreement"), "partner"))
     return offers.groupBy("doc_id").agg(best.alias("partner"))
@@ -151,25 +138,24 @@ def _open_visits(members: DataFrame, classed: DataFrame, forest: Forest) -> Data
 
     In each leaf, the documents outside its largest class are compared with all its documents.
     """
+    members = store(members.join(classed, "doc_id").select("node", "doc_id", "home"))
     classes = members.groupBy("node", "home").count()
+    rows, columns = F.col("rows"), F.col("columns")
     tally = classes.groupBy("node").agg(
         F.max_by("home", F.struct("count", "home")).alias("largest"),
         _tiles(F.sum("count") - F.max("count"), forest.leaf_size).alias("rows"),
         _tiles(F.sum("count"), SKETCHES_PER_TILE).alias("columns"),
     )
-    mixed = members.join(broadcast_if_small(store(tally.where(F.col("rows") > 0))), "node")
-    outsiders = mixed.where(F.col("home") != F.col("largest")).withColumns(
-        {"row": slice_of(F.col("rows"), "doc_id"), "column": F.explode(indices(F.col("columns")))}
+    mixed, keys = members.join(store(tally.where(rows > 0)), "node"), ["node", "row", "column"]
+    outsiders = mixed.where(F.col("home") != F.col("largest")).select(
+        "node", slice_of(rows, "doc_id"), F.explode(indices(columns)), "doc_id", F.lit(1)
     )
-    everyone = mixed.withColumns(
-        {"row": F.explode(indices(F.col("rows"))), "column": slice_of(F.col("columns"), "doc_id")}
+    everyone = mixed.select(
+        "node", F.explode(indices(rows)), slice_of(columns, "doc_id"), "doc_id", F.lit(0)
     )
-    keys = ["node", "row", "column"]
-    rows = outsiders.select(*keys, "doc_id", F.lit(1).alias("outside")).union(
-        everyone.select(*keys, "doc_id", F.lit(0))
-    )
-    schema = "doc_id long, n_shingles long, home long, part long"
-    return map_groups(rows.join(classed, "doc_id"), keys, partial(_across, forest), schema).distinct()
+    tiles = outsiders.union(everyone).toDF(*keys, "doc_id", "outside").join(classed, "doc_id")
+    compare = partial(sketch_tiles.across_classes, forest)
+    return map_groups(tiles, keys, compare, sketch_tiles.VISITS).distinct()
 
 
 def _confirm(
@@ -180,92 +166,15 @@ def _confirm(
     The hosts of a block belong to one class, so one link is as good as all. A block with many
     visitors is copied to several tasks.
     """
-    block = ["home", "part"]
+    block, keys, copies = ["home", "part"], ["home", "part", "copy"], F.col("copies")
     visits = store(visits.toDF("doc_id", "n_shingles", *block))
     load = _tiles(F.sum("n_shingles"), SHINGLES_PER_BLOCK)
-    copies = broadcast_if_small(store(visits.groupBy(*block).agg(load.alias("copies"))))
-    hosting = hosts.toDF("doc_id", *block).join(copies, block)
-    rows = hosting.select(
-        *block, F.explode(indices(F.col("copies"))).alias("copy"), F.lit(0).alias("guest"), "doc_id"
-    ).union(
-        visits.join(copies, block).select(
-            *block, slice_of(F.col("copies"), "doc_id"), F.lit(1), "doc_id"
-        )
+    loads = store(visits.groupBy(*block).agg(load.alias("copies")))
+    hosting, visiting = hosts.toDF("doc_id", *block).join(loads, block), visits.join(loads, block)
+    seats = hosting.select("doc_id", F.lit(False), *block, F.explode(indices(copies))).union(
+        visiting.select("doc_id", F.lit(True), *block, slice_of(copies, "doc_id"))
     )
-    keys = [*block, "copy"]
-    dealt = rows.join(texts, "doc_id").repartition(*keys).sortWithinPartitions(*keys, "guest", "doc_id")
-    ordered = dealt.select("doc_id", "text", "guest", *keys)
-    return store(map_batches(ordered, partial(_check, threshold, width), "id long, other long"))
-
-
-def _sketch(width: int, batches: Batches) -> Iterator[Columns]:
-    for batch in batches:
-        texts = (text.as_py() or b"" for text in batch["text"])
-        sizes, tokens = transposed(minwise_tokens(text, width) for text in texts)
-        low_bytes = [row.astype(np.uint8).tobytes() for row in tokens]
-        yield batch["doc_id"], batch["digest"], sizes, [row.view(np.int32) for row in tokens], low_bytes
-
-
-class _Sketches:
-    """The sketches of a batch: one byte of each minwise token, and the size of the set."""
-
-    def __init__(self, batch: pa.RecordBatch, forest: Forest) -> None:
-        self.tokens = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint8).reshape(-1, TOKENS)
-        self.sizes = batch["n_shingles"].to_numpy()
-        self.smallest_match = np.floor(self.sizes * forest.threshold)
-        self.min_agreement = forest.min_agreement
-
-    def agreement(self, rows: slice, columns: slice) -> np.ndarray:
-        """The number of equal tokens of each pair; 0 if that or their sizes rule a link out."""
-        same = self.tokens[rows, None] == self.tokens[None, columns]
-        equal = np.einsum("ijk->ij", same.view(np.uint8))
-        plausible = equal >= self.min_agreement
-        plausible &= self.sizes[rows, None] >= self.smallest_match[None, columns]
-        plausible &= self.sizes[None, columns] >= self.smallest_match[rows, None]
-        return equal * plausible
-
-
-def _closest(forest: Forest, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-    sketches, ids = _Sketches(batch, forest), batch["doc_id"].to_numpy()
-    partners, best = ids.copy(), np.zeros(len(ids), np.int32)
-    resembles = np.zeros(len(ids), bool)
-    for tile in (slice(*ends) for ends in pairwise(bounds)):
-        earlier = np.tril(sketches.agreement(tile, tile), -1)
-        if earlier.any():
-            best[tile], partners[tile] = earlier.max(axis=1), ids[tile][earlier.argmax(axis=1)]
-            resembles[tile] = earlier.any(axis=0) | earlier.any(axis=1)
-    yield ids[resembles], np.where(best > 0, partners, ids)[resembles], best[resembles]
-
-
-def _across(forest: Forest, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-    sketches = _Sketches(batch, forest)
-    names = ("doc_id", "home", "part", "weight", "outside")
-    ids, homes, parts, weights, outside = (batch[name].to_numpy() for name in names)
-    _, examples, blocks = np.unique(np.c_[homes, parts], axis=0, return_index=True, return_inverse=True)
-    found = []
-    for start, end in pairwise(bounds):
-        outsiders, everyone = (start + np.flatnonzero(outside[start:end] == side) for side in (1, 0))
-        similar = sketches.agreement(outsiders, everyone) > 0
-        rows, columns = np.nonzero(similar & (homes[outsiders, None] != homes[None, everyone]))
-        one, other = outsiders[rows], everyone[columns]
-        # The document of the lighter class travels.
-        travels = np.where(weights[one] == weights[other], homes[one] > homes[other], weights[one] < weights[other])
-        guests, hosts = np.where(travels, one, other), np.where(travels, other, one)
-        guests, visited = np.divmod(np.unique(guests * len(examples) + blocks[hosts]), len(examples))
-        hosts = examples[visited]
-        found.append((ids[guests], sketches.sizes[guests], homes[hosts], parts[hosts]))
-    yield stacked(found)
-
-
-def _check(threshold: Fraction, width: int, batches: Batches) -> Iterator[Columns]:
-    current, hosts = None, SetBlock(threshold)
-    for batch in batches:
-        links = []
-        for doc_id, text, is_guest, *tile in rows_of(batch):
-            if tile != current:
-                current, hosts = tile, SetBlock(threshold)
-            if not is_guest:
-                hosts.add(doc_id, shingle_set(text, width))
-            elif (host := hosts.any_similar(shingle_set(text, width))) is not None:
-                links.append((doc_id, host))
-        yield transposed(links)
+    seated = texts.join(seats.toDF("doc_id", "is_guest", *keys), "doc_id")
+    tiles = seated.repartition(*keys).sortWithinPartitions(*keys, "is_guest", "doc_id")
+    confirm = partial(sketch_tiles.confirm, threshold, width)
+    return store(map_batches(tiles, confirm, sketch_tiles.LINKS))

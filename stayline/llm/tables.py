@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.session import default_options
-from stayline.sources.scratch import materialize
+from stayline.sources.scratch import materialize, scratch_folder, scratch_scope
 from stayline.sources.small import measure
 
 # The most that is broadcast, counting ROW_BYTES for a row's fixed fields and its hash table entry.
@@ -21,14 +25,26 @@ _STORE_OPTIONS = {
 }
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive executors, and read them back.
 
     Totals per key are stored before they are joined back to their rows: Spark splits a hot join key
     among tasks only if neither side comes straight out of an aggregation.
     """
     with default_options(rows.sparkSession, _STORE_OPTIONS):
-        return materialize(rows)
+        return materialize(rows, folder=folder)
+
+
+def keeps_only_its_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store what a function of a table returns, and free whatever else it has stored on the way."""
+
+    @wraps(compute)
+    def computed(rows: DataFrame, *arguments: Any) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession)
+        with scratch_scope(rows.sparkSession):
+            return store(compute(rows, *arguments), folder)
+
+    return computed
 
 
 def broadcast_if_small(stored: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from stayline.llm import embeddings, queries, tables
+from stayline.llm import embeddings, queries
 from stayline.llm.embeddings import PivotIndex, embedding_classes
 from tests.llm.support import by_id, sample_column, smallest_linked, with_clashing_columns
 
@@ -41,7 +41,6 @@ def test_recall_of_pairs_just_above_the_threshold(table):
 @pytest.mark.parametrize("per_slice", [embeddings.VECTORS_PER_SLICE, 25])
 def test_a_hot_group_and_its_copies_are_counted_exactly(table, monkeypatch, like_a_cluster, per_slice):
     monkeypatch.setattr(embeddings, "VECTORS_PER_SLICE", per_slice)
-    monkeypatch.setattr(tables, "BROADCAST_BYTES", -1)
     rng = np.random.default_rng(7)
     group = rng.normal(size=32) + 0.13 * rng.normal(size=(150, 32))
     matrix = rng.permutation(np.r_[group, group[[0] * 60], 3 * group[:5], rng.normal(size=(200, 32))])

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from stayline.llm import near_duplicates, queries, tables
+from stayline.llm import near_duplicates, queries
 from stayline.llm.chosen_path import Forest
 from stayline.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.llm import support
@@ -29,7 +29,6 @@ def test_sample_documents_match_brute_force(spark, larger_folder):
 def test_large_groups_and_chains_lose_no_link(table, monkeypatch, like_a_cluster):
     monkeypatch.setattr(near_duplicates, "SKETCHES_PER_TILE", 40)
     monkeypatch.setattr(near_duplicates, "SHINGLES_PER_BLOCK", 1_500)
-    monkeypatch.setattr(tables, "BROADCAST_BYTES", -1)
     rng = random.Random(2)
     base, passage, chain = prose(rng, 100), prose(rng, 60), [prose(rng, 80)]
     for _ in range(30):

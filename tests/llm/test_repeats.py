@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stayline.llm import queries, repeats, tables
+from stayline.llm import queries, repeats
 from stayline.llm.repeats import remove_repeats
 from stayline.llm.suffix_sort import sort_suffixes
 from tests.llm.support import DOCS, by_id, edited, prose, sample_column, with_clashing_columns
@@ -51,7 +51,6 @@ def test_repeats_around_the_length_and_in_crowded_buckets(
     table, monkeypatch, like_a_cluster, length, per_bucket
 ):
     monkeypatch.setattr(repeats, "SEGMENTS_PER_BUCKET", per_bucket)
-    monkeypatch.setattr(tables, "BROADCAST_BYTES", -1)
     rng = random.Random(11)
     base, passage = prose(rng, 200), prose(rng, 35)
     texts = [edited(rng, base, rng.randint(0, 8)) for _ in range(15)]
