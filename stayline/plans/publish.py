@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayline.errors import InvalidInputError
 from stayline.functions.numeric import finite_or_null, total
-from stayline.operators.rfm import spend_columns, transactions_summary
+from stayline.operators.rfm import transactions_summary
 from stayline.operators.totals import stack
-from stayline.sources.inputs import read_table
+from stayline.sources.inputs import read_table, within_limits
 from stayline.sources.schemas import PURCHASES
-from stayline.sources.small import collect_at_most, small_table
+from stayline.sources.scratch import materialize, scratch_scope
+from stayline.sources.small import collect_at_most, measure, small_table
 from stayline.sources.store import TableStore
 
 # The published copies of stage outputs, by the names that the dashboard knows them under.
@@ -37,11 +39,13 @@ CONTROL_COLUMNS = {
 def publish_run(input_folder: str, outputs: TableStore, export: TableStore) -> DataFrame:
     """Replace the export with a run's outputs, and return its manifest.
 
-    All inputs are looked up first, so an absent one leaves the previous export as it was.
+    An absent input, purchases that do not fit the run, or a failed write all leave the previous
+    export as it was.
     """
     tables = dict(zip(COPIED_TABLES, outputs.read_all(*COPIED_TABLES.values())))
     tables["ModelMetrics"] = tables["ModelMetrics"].drop("is_best")
-    export.write_all({**tables, "TransactionsSummary": _spend(input_folder, outputs)})
+    with scratch_scope(export.spark):
+        export.write_all({**tables, "TransactionsSummary": _spend(input_folder, outputs)})
     return manifest(export)
 
 
@@ -94,11 +98,16 @@ def control_figures(table: DataFrame, column: str, *by: str) -> DataFrame:
 
 
 def _spend(input_folder: str, outputs: TableStore) -> DataFrame:
-    """Spend per customer. The raw purchases are read only if the run's base table is not at hand.
+    """Spend per customer from the raw purchases that belong to the run, whose buyers they must have.
 
-    The base table spares a shuffle of all purchases, and has the run's customers even if the feed
-    has grown since.
+    Both lists of ids are unique, so their hashes cancel out in pairs if they are the same.
     """
-    if outputs.notes("rfm_base") is None:
-        return transactions_summary(read_table(outputs.spark, input_folder, PURCHASES))
-    return outputs.read("rfm_base").select("customer_id", *spend_columns())
+    purchases = read_table(outputs.spark, input_folder, PURCHASES)
+    spend = materialize(transactions_summary(within_limits(purchases, outputs.notes("features"))))
+    both = spend.select("customer_id").union(outputs.read("features").select("customer_id"))
+    if measure(both, unpaired=F.bit_xor(F.xxhash64("customer_id"))).unpaired:
+        raise InvalidInputError(
+            f"The purchases in {input_folder} are not those of the run's customers. "
+            "Run again, with received_before if the feed keeps growing."
+        )
+    return spend

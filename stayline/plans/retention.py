@@ -15,8 +15,9 @@ from stayline.errors import InvalidInputError
 from stayline.operators.totals import stack
 from stayline.plans.ingest import adapt_message_log, load_uploads
 from stayline.plans.publish import control_figures, publish_run
-from stayline.plans.stages import STAGES, Run, build_rfm_and_sentiment, stage_names
+from stayline.plans.stages import JOINT_STAGES, STAGES, Run, stage_names
 from stayline.sources import files
+from stayline.sources.scratch import scratch_scope
 from stayline.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,11 @@ CONTROL_COLUMNS = {
 def run_retention(run: Run, resume: bool = False, export_format: str = "parquet") -> DataFrame:
     """Run every stage on the raw tables, and publish below the outputs. Returns the manifest."""
     run_stages(run, resume=resume)
+    return publish_outputs(run, export_format)
+
+
+def publish_outputs(run: Run, export_format: str = "parquet") -> DataFrame:
+    """Publish a finished run in the export folder below its outputs. Returns the manifest."""
     export = TableStore(run.store.spark, files.join(run.store.folder, EXPORT_FOLDER), export_format)
     return publish_run(run.input_folder, run.store, export)
 
@@ -72,11 +78,12 @@ def run_stages(run: Run, through: str | None = None, resume: bool = False) -> No
 
     pending = list(itertools.dropwhile(is_finished, stage_names(run, through)))
     log.info("Attempt %d runs: %s", run.notes["attempt"], ", ".join(pending) or "nothing")
-    if pending[:2] == ["rfm_base", "customer_sentiment"]:
-        build_rfm_and_sentiment(run)
-        pending = pending[2:]
-    for name in pending:
-        STAGES[name].job(run)
+    while pending:
+        jobs = {**JOINT_STAGES, (pending[0],): STAGES[pending[0]].job}
+        names = next(names for names in jobs if list(names) == pending[: len(names)])
+        with scratch_scope(run.store.spark):
+            jobs[names](run)
+        del pending[: len(names)]
 
 
 def stage_report(run: Run, through: str | None = None) -> DataFrame:
@@ -100,14 +107,14 @@ def _begin_attempt(run: Run, resume: bool) -> dict[str, Any]:
     parameters = {
         "input_folder": files.join(run.input_folder),
         "reference_date": run.reference_date.isoformat(),
-        "received_before": run.received_before and run.received_before.isoformat(),
+        **run.limits,
         "settings": repr(run.settings),
         "train": run.train,
         "scorer": run.text_scorer().engine,
     }
     attempt = {"run_id": uuid.uuid4().hex, "attempt": 1}
     if resume and (earlier := files.read_json(run.store.spark, path)):
-        changed = [name for name, value in parameters.items() if earlier[name] != value]
+        changed = [name for name, value in parameters.items() if earlier.get(name) != value]
         if changed:
             raise InvalidInputError(f"Cannot resume a run that had another {', '.join(changed)}")
         attempt = {"run_id": earlier["run_id"], "attempt": earlier["attempt"] + 1}

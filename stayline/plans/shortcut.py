@@ -40,4 +40,4 @@ def store_customer_tables(run: Run, *names: str) -> None:
 
     # The base table keeps the nulls and infinities that the features turn into 0.
     sources = {name: profiles if name == "rfm_base" else customers for name in names}
-    run.store.write_all({name: sources[name].select(*CUSTOMER_TABLES[name]) for name in names})
+    run.save_all({name: sources[name].select(*CUSTOMER_TABLES[name]) for name in names})

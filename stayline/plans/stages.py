@@ -15,10 +15,10 @@ from stayline.config import DEFAULTS, SEGMENTS, Settings
 from stayline.errors import InvalidInputError
 from stayline.models.churn import select_model
 from stayline.models.evaluation import classification_metrics
-from stayline.operators.actions import customer_actions, priority_order
+from stayline.operators.actions import ACTION_COLUMNS, customer_actions
 from stayline.operators.campaigns import campaign_scenarios
 from stayline.operators.features import customer_features
-from stayline.operators.health import health_scores, with_probabilities
+from stayline.operators.health import HEALTH_COLUMNS, health_scores, with_health, with_probabilities
 from stayline.operators.profiles import feed_entries
 from stayline.operators.rfm import rfm_base, rfm_from_totals
 from stayline.operators.sentiment import (
@@ -29,8 +29,10 @@ from stayline.operators.sentiment import (
     text_union,
 )
 from stayline.operators.totals import customer_totals
-from stayline.operators.value import customer_value
-from stayline.sources.inputs import Feeds, arrived_before, read_risk_scores, read_tables
+from stayline.operators.value import VALUE_COLUMNS, customer_value, with_expected_value
+from stayline.plans.scoring import plan_actions
+from stayline.session import concurrently
+from stayline.sources.inputs import Feeds, read_risk_scores, read_tables, within_limits
 from stayline.sources.schemas import FEEDS, MENTIONS, RISK_SCORES, TICKETS, TableSpec
 from stayline.sources.scratch import materialize
 from stayline.sources.small import measure
@@ -38,6 +40,13 @@ from stayline.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+# The tables that people read from the top, and the column by which they are stored, highest first.
+_BEST_FIRST = {
+    "health_scores": "health_score",
+    "customer_value": "expected_net_value",
+    "customer_actions": "priority_score",
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -46,7 +55,8 @@ class Run:
     With ``train``, churn probabilities come from the best of the trained models; without, from the
     ``risk_scores`` table of the input folder. With ``received_before``, the run sees only the raw
     rows that had arrived when that day began in UTC, so it can be repeated while the feeds grow.
-    ``notes`` go into the receipt of every output.
+    With ``dated_through``, it sees only what had happened by the end of that day. These limits and
+    the ``notes`` go into the receipt of every output.
     """
 
     input_folder: str
@@ -56,14 +66,19 @@ class Run:
     train: bool = True
     scorer: Scorer | None = None
     received_before: dt.date | None = None
+    dated_through: dt.date | None = None
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def limits(self) -> dict[str, str | None]:
+        """Which raw rows belong to the run."""
+        days = {"received_before": self.received_before, "dated_through": self.dated_through}
+        return {name: day and day.isoformat() for name, day in days.items()}
+
     def read_raw(self, *specs: TableSpec) -> list[DataFrame]:
         """The rows of the given feeds that belong to the run."""
         feeds = read_tables(self.store.spark, self.input_folder, *specs)
-        if self.received_before is None:
-            return feeds
-        return [feed.where(arrived_before(self.received_before)) for feed in feeds]
+        return [within_limits(feed, self.limits) for feed in feeds]
 
     def feeds(self) -> Feeds:
         """All three feeds."""
@@ -81,7 +96,13 @@ class Run:
 
     def save(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace one of the run's tables, and return it as stored."""
-        return self.store.write(name, rows, **self.notes, **notes)
+        if name in _BEST_FIRST:
+            rows = rows.orderBy(F.desc(_BEST_FIRST[name]), "customer_id")
+        return self.store.write(name, rows, **self.limits, **self.notes, **notes)
+
+    def save_all(self, tables: Mapping[str, DataFrame], **notes: Any) -> None:
+        """Replace several of the run's tables together, with their rows in the order given."""
+        self.store.write_all(tables, **self.limits, **self.notes, **notes)
 
 
 def build_rfm_base(run: Run) -> DataFrame:
@@ -106,7 +127,7 @@ def build_rfm_and_sentiment(run: Run) -> None:
         "rfm_base": rfm_from_totals(totals, run.reference_date),
         "sentiment_customer": sentiment_from_totals(totals),
     }
-    run.store.write_all(tables, **run.notes, engine=scorer.engine)
+    run.save_all(tables, engine=scorer.engine)
 
 
 def build_customer_features(run: Run) -> DataFrame:
@@ -127,22 +148,33 @@ def train_and_score(run: Run) -> DataFrame:
 def build_health_scores(run: Run) -> DataFrame:
     """Health from the stored features and the run's probabilities, highest score first."""
     health = health_scores(run.store.read("features"), run.predictions(), run.settings.health)
-    stored = run.save("health_scores", health.orderBy(F.desc("health_score"), "customer_id"))
-    sizes = {segment: F.count_if(F.col("health_segment") == segment) for segment in SEGMENTS}
-    log.info("Customers per segment: %s", measure(stored, **sizes).asDict())
+    stored = run.save("health_scores", health)
+    _log_segments(stored)
     return stored
 
 
 def build_customer_value(run: Run) -> DataFrame:
     """Expected value from the stored health and features, highest net value first."""
     value = customer_value(*run.store.read_all("health_scores", "features"), run.settings)
-    return run.save("customer_value", value.orderBy(F.desc("expected_net_value"), "customer_id"))
+    return run.save("customer_value", value)
 
 
 def build_customer_actions(run: Run) -> DataFrame:
     """Actions from the stored value and features, in priority order."""
     actions = customer_actions(*run.store.read_all("customer_value", "features"), run.settings)
-    return run.save("customer_actions", actions.orderBy(*priority_order()))
+    return run.save("customer_actions", actions)
+
+
+def build_decisions(run: Run) -> None:
+    """The health, value and action stages together, as projections of one table without joins."""
+    predicted = materialize(with_probabilities(run.store.read("features"), run.predictions()))
+    rated = with_expected_value(with_health(predicted, run.settings.health), run.settings.value)
+    customers = plan_actions(rated, run.settings)
+    columns = dict(zip(_BEST_FIRST, (HEALTH_COLUMNS, VALUE_COLUMNS, ACTION_COLUMNS)))
+    health, *_ = concurrently(
+        run.store.spark, lambda name: run.save(name, customers.select(*columns[name])), columns
+    )
+    _log_segments(health)
 
 
 def build_campaign_scenarios(run: Run) -> DataFrame:
@@ -180,6 +212,11 @@ STAGES = {
     "campaign_scenarios": Stage(build_campaign_scenarios, ("campaign_scenarios",)),
     "evaluate_risk_scores": Stage(evaluate_risk_scores, ("model_metrics",)),
 }
+# Consecutive stages that one job does with less work when all of them are due.
+JOINT_STAGES = {
+    ("rfm_base", "customer_sentiment"): build_rfm_and_sentiment,
+    ("health_scores", "customer_value", "customer_actions"): build_decisions,
+}
 
 
 def stage_names(run: Run, through: str | None = None) -> list[str]:
@@ -189,6 +226,11 @@ def stage_names(run: Run, through: str | None = None) -> list[str]:
     return names[: names.index(through) + 1] if through else names
 
 
+def _log_segments(health: DataFrame) -> None:
+    sizes = {segment: F.count_if(F.col("health_segment") == segment) for segment in SEGMENTS}
+    log.info("Customers per segment: %s", measure(health, **sizes).asDict())
+
+
 def _scorer_for(run: Run, texts: DataFrame) -> Scorer:
     if texts.isEmpty():
         raise InvalidInputError(f"Neither {TICKETS.name} nor {MENTIONS.name} has any rows")

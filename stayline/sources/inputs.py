@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from typing import NamedTuple
+from collections.abc import Mapping
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,15 @@ def arrived_before(day: dt.date) -> Column:
     return F.col(ARRIVAL) < utc_midnight(day)
 
 
+def within_limits(feed: DataFrame, limits: Mapping[str, Any]) -> DataFrame:
+    """The rows that were ``received_before`` and ``dated_through`` the ISO days given, if any."""
+    if day := limits.get("received_before"):
+        feed = feed.where(arrived_before(dt.date.fromisoformat(day)))
+    if day := limits.get("dated_through"):
+        feed = feed.where(F.col("date") <= dt.date.fromisoformat(day))
+    return feed
+
+
 def locate_table(spark: SparkSession, folder: str, spec: TableSpec) -> str:
     """The path of an input table. Fails if nothing is there."""
     path = files.join(folder, f"{spec.name}.parquet")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import threading
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -13,6 +16,10 @@ from stayline.errors import InvalidInputError, MissingTableError
 from stayline.session import concurrently
 from stayline.sources import csv_files, files
 
+REVISIONS = "_revisions"
+_RECEIPT, _SWITCH = "_receipt.json", "switch.json"
+_switching = threading.Lock()
+
 
 @dataclass(frozen=True)
 class TableStore:
@@ -20,7 +27,11 @@ class TableStore:
 
     A table counts as written only once its receipt is there: a small file, added last, with the
     schema and the writer's notes. What a stopped job left behind has none, and is never read.
-    A store replaces only tables that a store has written, so a mistyped folder destroys nothing.
+
+    Tables are replaced by writing the new ones beside them and then exchanging names, so a failed
+    write leaves the old ones in force. An exchange that was cut short is finished by whoever uses
+    the store next. What was replaced stays in a dated folder below ``_revisions`` until its owner
+    removes it. A store replaces only tables that a store has written, and serves one job at a time.
     """
 
     spark: SparkSession
@@ -29,7 +40,7 @@ class TableStore:
 
     def path(self, name: str) -> str:
         """Where the table is kept."""
-        return files.join(self.folder, f"{name}.{self.file_format}")
+        return files.join(self.folder, self._entry(name))
 
     def notes(self, name: str) -> dict[str, Any] | None:
         """The notes with which the table was written, or None if it is absent or unfinished."""
@@ -56,46 +67,81 @@ class TableStore:
         With ``only_partitions_of``, the table is partitioned by that column, and partitions for
         which there are no new rows stay as they are.
         """
-        self._claim(name)
-        return self._save(name, rows, notes, only_partitions_of)
+        return self._replace({name: rows}, notes, only_partitions_of)[name]
 
     def write_all(self, tables: Mapping[str, DataFrame], **notes: Any) -> dict[str, DataFrame]:
-        """Replace several tables side by side. A stop never leaves old ones finished beside new."""
-        self._claim(*tables)
-        stored = concurrently(self.spark, lambda item: self._save(*item, notes), tables.items())
-        return dict(zip(tables, stored))
+        """Replace several tables side by side: all of them, or after a failure none."""
+        return self._replace(tables, notes)
+
+    def _entry(self, name: str) -> str:
+        return f"{name}.{self.file_format}"
+
+    def _claim_path(self, name: str) -> str:
+        """A file that marks the table as a store's own, and names its revision under way, if any."""
+        return files.join(self.folder, "_claims", f"{self._entry(name)}.claim")
 
     def _receipt(self, name: str) -> dict[str, Any] | None:
-        return files.read_json(self.spark, self._receipt_path(name))
+        if revision := files.read_json(self.spark, self._claim_path(name)):
+            self._switch(revision)
+        return files.read_json(self.spark, files.join(self.path(name), _RECEIPT))
 
-    def _receipt_path(self, name: str) -> str:
-        return files.join(self.path(name), "_receipt.json")
+    def _claim(self, *names: str, revision: str | None = None) -> None:
+        for name in names:
+            files.write_json(self.spark, self._claim_path(name), revision)
 
-    def _claim_path(self, name: str) -> str:
-        return files.join(self.folder, "_claims", f"{name}.{self.file_format}.claim")
+    def _replace(
+        self, tables: Mapping[str, DataFrame], notes: dict[str, Any], partition_by: str | None = None
+    ) -> dict[str, DataFrame]:
+        def save_in(folder: str) -> None:
+            def save(name: str) -> None:
+                self._save(files.join(folder, self._entry(name)), tables[name], notes, partition_by)
+
+            concurrently(self.spark, save, tables)
 
-    def _claim(self, *names: str) -> None:
-        """Mark tables as unfinished, having made sure that all are a store's own to replace."""
-        present = [name for name in names if files.exists(self.spark, self.path(name))]
+        present = [name for name in tables if files.exists(self.spark, self.path(name))]
         for name in present:
             if not files.exists(self.spark, self._claim_path(name)):
                 raise InvalidInputError(f"Not replacing {self.path(name)}: another tool wrote it")
-        for name in names:
-            marker = self._receipt_path(name) if name in present else self._claim_path(name)
-            files.write_bytes(self.spark, marker, b"")
+        if present:
+            finished = [name for name in present if self._receipt(name)]
+            revision = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+            self._claim(*tables, revision=revision)
+            save_in(files.join(self.folder, REVISIONS, revision, "new"))
+            self._commit(revision, list(tables), by_partition=bool(partition_by and finished))
+        else:
+            self._claim(*tables)
+            save_in(self.folder)
+        return {name: self._load(name, rows.schema) for name, rows in tables.items()}
 
     def _save(
-        self, name: str, rows: DataFrame, notes: dict[str, Any], partition_by: str | None = None
-    ) -> DataFrame:
-        writer = rows.write.format(self.file_format).mode("overwrite")
-        if self.file_format == "csv":
-            writer = writer.options(**csv_files.WRITE_OPTIONS)
-        if partition_by:
-            writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path(name))
+        self, path: str, rows: DataFrame, notes: dict[str, Any], partition_by: str | None
+    ) -> None:
+        options = csv_files.WRITE_OPTIONS if self.file_format == "csv" else {}
+        rows.write.save(path, self.file_format, partitionBy=partition_by, **options)
         receipt = {"schema": rows.schema.jsonValue(), "notes": notes}
-        files.write_json(self.spark, self._receipt_path(name), receipt)
-        return self._load(name, rows.schema)
+        files.write_json(self.spark, files.join(path, _RECEIPT), receipt)
+
+    def _commit(self, revision: str, names: list[str], by_partition: bool) -> None:
+        """List what is to be exchanged. Once that list is written, the revision holds."""
+        folder, entries = files.join(self.folder, REVISIONS, revision), list(map(self._entry, names))
+        if by_partition:
+            parts = files.list_names(self.spark, files.join(folder, "new", *entries))
+            entries = [files.join(*entries, part) for part in parts]
+        files.write_json(self.spark, files.join(folder, _SWITCH), [names, entries])
+        self._switch(revision)
+
+    def _switch(self, revision: str) -> None:
+        """Carry out what is left of a revision's exchange, if it got as far as listing one."""
+        spark, folder = self.spark, files.join(self.folder, REVISIONS, revision)
+        with _switching:
+            names, entries = files.read_json(spark, files.join(folder, _SWITCH)) or ([], [])
+            for entry in entries:
+                new, current = files.join(folder, "new", entry), files.join(self.folder, entry)
+                if files.exists(spark, new):
+                    if files.exists(spark, current):
+                        files.move(spark, current, files.join(folder, "old", entry))
+                    files.move(spark, new, current)
+            self._claim(*names)
 
     def _load(self, name: str, schema: StructType) -> DataFrame:
         options = csv_files.READ_OPTIONS if self.file_format == "csv" else {}

@@ -13,9 +13,10 @@ from stayline.errors import InvalidInputError, MissingTableError
 from stayline.operators.dashboard import customer_view
 from stayline.plans import retention, stages
 from stayline.plans.publish import CONTROL_COLUMNS, publish_run
+from stayline.plans.publish import manifest as manifest_of
 from stayline.plans.quality import check_outputs
 from stayline.plans.shortcut import CUSTOMER_TABLES, store_customer_tables
-from stayline.plans.stages import STAGES, Run, Stage
+from stayline.plans.stages import Run
 from stayline.queries import runs, sql
 from stayline.queries.common import PREVIOUS_RUN_DATE, REFERENCE_DATE
 from stayline.sources.inputs import read_feeds, read_table
@@ -81,6 +82,8 @@ def test_the_stages_and_the_shortcut_store_the_same_tables(spark, odd_folder, st
     for name in CUSTOMER_TABLES:
         assert_same_table(staged.store.read(name), direct.store.read(name))
     assert_same_table(store.read("sentiment_customer"), stages.build_customer_sentiment(direct))
+    for name in ("health_scores", "customer_value", "customer_actions"):
+        assert_same_table(stages.STAGES[name].job(direct), store.read(name))
 
 
 def test_outputs_are_stored_best_first(finished):
@@ -109,12 +112,12 @@ def test_a_restart_keeps_finished_stages_and_trusts_nothing_older(finished, monk
     def data_files(name):
         return {path.name for path in Path(finished.store.path(name)).glob("*.parquet")}
 
-    def stop(run):
+    def stop(*arguments):
         raise ConnectionError("stopped")
 
     uninterrupted = retention.stage_report(finished).drop("attempt").toArrow()
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setitem(STAGES, "health_scores", Stage(stop, ("health_scores",)))
+        patch.setattr(stages, "with_health", stop)
         retention.run_stages(finished)
     kept, stale = data_files("features"), data_files("customer_value")
     retention.run_stages(finished, resume=True)
@@ -133,8 +136,6 @@ def test_a_run_is_not_resumed_with_other_parameters(finished):
 def test_a_csv_export_holds_the_same_tables_and_relates_into_the_view(spark, finished, tmp_path):
     as_parquet, as_csv = (TableStore(spark, str(tmp_path), kind) for kind in ("parquet", "csv"))
     manifest = publish_run(finished.input_folder, finished.store, as_parquet)
-    # Without the base table, spend is taken from the raw purchases.
-    shutil.rmtree(finished.store.path("rfm_base"))
     assert_same_table(publish_run(finished.input_folder, finished.store, as_csv), manifest)
 
     for name in CONTROL_COLUMNS:
@@ -154,6 +155,26 @@ def test_nothing_is_published_if_an_output_is_absent(spark, finished, tmp_path):
     assert not (tmp_path / "export").exists()
 
 
+def test_nothing_is_published_without_the_purchases_of_the_run(spark, finished, odd_folder, tmp_path):
+    export = TableStore(spark, str(tmp_path / "export"))
+    with pytest.raises(MissingTableError, match="purchases"):
+        publish_run(str(tmp_path / "nowhere"), finished.store, export)
+    with pytest.raises(InvalidInputError, match="not those of the run's customers"):
+        publish_run(odd_folder, finished.store, export)
+    assert not (tmp_path / "export").exists()
+
+
+def test_a_publication_that_fails_halfway_leaves_the_previous_export(spark, finished, tmp_path):
+    export = TableStore(spark, str(tmp_path / "export"))
+    published = publish_run(finished.input_folder, finished.store, export)
+    finished.store.write("customer_value", finished.store.read("customer_value").limit(1))
+    for part in Path(finished.store.path("health_scores")).glob("*.parquet"):
+        part.write_text("Corrupted on purpose.")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        publish_run(finished.input_folder, finished.store, export)
+    assert_same_table(manifest_of(export), published)
+
+
 def test_a_refresh_reports_the_figures_of_both_exports(spark, odd_folder):
     before = run_earlier_sql(odd_folder, sql.statement("publish_bi_tables")).to_pylist()
     after = run_sql(odd_folder, sql.statement("publish_bi_tables")).to_pylist()

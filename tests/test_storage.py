@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayline.errors import InvalidInputError, MissingTableError
-from stayline.sources import scratch
+from stayline.session import concurrently
+from stayline.sources import files, scratch
 from stayline.sources.inputs import read_table
 from stayline.sources.live import LiveTable
 from stayline.sources.schemas import PURCHASES, TICKETS
 from stayline.sources.small import collect_at_most
+from stayline.sources.store import REVISIONS
 from tests.support import assert_same_rows
 
 
@@ -45,11 +47,41 @@ def test_data_that_another_tool_wrote_is_not_replaced(spark, store):
     assert spark.read.parquet(store.path("foreign")).count() == 3
 
 
-def test_a_failed_replacement_does_not_pass_for_the_old_table(spark, store):
-    store.write("numbers", spark.range(3))
+def test_a_failed_first_write_is_not_finished_and_can_be_repeated(spark, store):
     with pytest.raises(Exception, match="lost"):
         store.write("numbers", failing(spark.range(3)))
     assert store.notes("numbers") is None
+    assert store.write("numbers", spark.range(3)).count() == 3
+
+
+def test_a_failed_replacement_leaves_all_old_tables_in_force(spark, store):
+    store.write_all({"one": spark.range(1), "two": spark.range(2)}, edition="old")
+    with pytest.raises(Exception, match="lost"):
+        store.write_all({"one": spark.range(5), "two": failing(spark.range(5))}, edition="new")
+    assert store.notes("one") == store.notes("two") == {"edition": "old"}
+    assert [spark.read.parquet(store.path(name)).count() for name in ("one", "two")] == [1, 2]
+
+
+@pytest.mark.parametrize("moves_made", range(4))
+def test_an_exchange_that_was_cut_short_is_finished_on_the_next_use(spark, store, monkeypatch, moves_made):
+    store.write_all({"one": spark.range(1), "two": spark.range(2)})
+    moves = [files.move] * moves_made
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(files, "move", lambda *arguments: moves.pop()(*arguments))
+        store.write_all({"one": spark.range(5), "two": spark.range(6)})
+    assert [rows.count() for rows in store.read_all("two", "one")] == [6, 5]
+    (replaced,) = Path(store.folder, REVISIONS).glob("*/old/two.parquet")
+    assert spark.read.parquet(str(replaced)).count() == 2
+
+
+def test_a_failed_partition_leaves_the_whole_table_readable(spark, store):
+    rows = spark.range(6).withColumn("month", (F.col("id") % 3).cast("int"))
+    store.write("history", rows, only_partitions_of="month")
+    with pytest.raises(Exception, match="lost"):
+        store.write("history", failing(rows.where("month = 1")), only_partitions_of="month")
+    assert_same_rows(store.read("history"), rows.collect())
+    redone = store.write("history", rows.where("id = 1"), only_partitions_of="month")
+    assert_same_rows(redone, rows.where("id != 4").collect())
 
 
 def test_a_live_table_applies_each_batch_once_in_any_order(spark, tmp_path):
@@ -77,6 +109,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(scratch.shared_folder(spark).removeprefix("file:") in f for f in stored.inputFiles())
 
 
+def test_a_job_frees_its_own_intermediate_tables_and_no_others(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        folders = concurrently(spark, lambda _: scratch.scratch_folder(spark), range(2))
+        assert all(files.exists(spark, folder) for folder in folders)
+    assert not any(files.exists(spark, folder) for folder in folders)
+    assert earlier.count() == 3 and files.exists(spark, scratch.scratch_folder(spark))
+
+
 def fake_session(master, options):
     folders = []
     context = SimpleNamespace(
