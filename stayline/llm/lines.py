@@ -5,11 +5,11 @@ Yu, 2008). Two sets can be similar only if they share a token among the first fe
 order that both follow. The work narrows in steps, none of which can lose a match:
 
 1. Equal lines are reduced to their first occurrence.
-2. A line whose first tokens in hash order begin no other line matches nothing. That spares most
-   lines the counting and sorting of their tokens.
+2. A line whose whole prefix would be tokens that occur only once matches nothing. Counting a fixed
+   part of the token space shows this for most lines, and spares them the ordering of their tokens.
 3. The tokens of the other lines are ordered by rarity, and their prefixes are indexed.
-4. Each line is tried against the leaders of its tokens' lists. Only if none matches does it meet the
-   whole lists, so a large group of near copies is never expanded into its pairs.
+4. Each line is tried against the leaders of its tokens' lists. Only if none matches does it meet
+   the whole lists, so a large group of near copies is never expanded into its pairs.
 
 Tokens are compared by 64-bit hashes, and equal lines are recognised by 128-bit digests.
 """
@@ -21,12 +21,20 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayline.functions.rules import computed_once
 from stayline.llm.columns import indices, let
-from stayline.llm.tables import broadcast_if_small, corpus, one_row_per_id, store, unused_name
+from stayline.llm.tables import (
+    broadcast_if_small,
+    corpus,
+    keeps_only_its_result,
+    one_row_per_id,
+    store,
+    unused_name,
+)
 
 _PLACE = ["doc_id", "line_no"]
-# The screen reads this far past a prefix, so that a common phrase or two do not keep a line in.
-_SPARE_TOKENS = 2
+# The share of all tokens that step 2 counts beyond a prefix's share. It affects only the cost.
+_COUNTING_MARGIN = Fraction(1, 8)
 
 
 def duplicate_lines(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
@@ -75,19 +83,21 @@ def remove_duplicate_lines(
     return result if removed_column == gone else result.drop(gone)
 
 
+@keeps_only_its_result
 def _duplicates(docs: DataFrame, threshold: float, width: int) -> DataFrame:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must be in (0, 1] and shingle_words at least 1")
     share, docs = Fraction(str(threshold)), docs.dropna()
     repeats = store(_exact_repeats(docs))
-    first_occurrences = docs.join(_by_document(repeats), "doc_id", "left")
-    suspects = store(_suspects(_token_sets(first_occurrences, width, listed=False), share))
-    sets = _numbered(_token_sets(docs.join(_by_document(suspects), "doc_id"), width), suspects)
+    suspects = store(_suspects(_other_lines(docs, repeats), share, width))
+    numbered = store(suspects.orderBy(*_PLACE).withColumn("line", F.monotonically_increasing_id()))
+    sets = store(_token_sets(docs, numbered, width))
     postings = store(_rare_prefixes(sets, share))
+    sets = store(sets.join(postings.select("line").distinct(), "line"))
     matched = store(_matched(postings, store(_leaders(postings)), sets, share))
-    unsettled = store(postings.join(broadcast_if_small(matched), "line", "left_anti"))
+    unsettled = store(postings.join(matched, "line", "left_anti"))
     matched = store(matched.union(_matched(unsettled, postings, sets, share)))
-    return repeats.union(sets.join(matched, "line").select(*_PLACE))
+    return repeats.union(numbered.join(matched, "line").select(*_PLACE))
 
 
 def _split(text: Column | str) -> Column:
@@ -95,34 +105,46 @@ def _split(text: Column | str) -> Column:
 
 
 def _by_document(places: DataFrame) -> DataFrame:
-    """Each document's line ``numbers`` among the places, ready to be joined to the documents."""
-    lists = store(places.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers")))
-    return broadcast_if_small(lists, 4 * F.size("numbers"))
+    """A row per document, with its ``line_no`` and other values as parallel arrays."""
+    lists = [F.collect_list(name).alias(name) for name in places.columns[1:]]
+    stored = store(places.groupBy("doc_id").agg(*lists))
+    return broadcast_if_small(stored, 8 * len(lists) * F.size("line_no"))
 
 
 def _exact_repeats(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(_split("text")).alias("line_no", "line"))
-    worded = lines.where(F.col("line").rlike(r"\S"))
-    digests = store(worded.select(*_PLACE, F.unhex(F.md5("line")).alias("digest")))
-    place = F.struct(*_PLACE)
-    texts = digests.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    copies = digests.join(broadcast_if_small(store(texts.where(F.col("n") > 1)), 48), "digest")
-    return copies.where(place > F.col("first")).select(*_PLACE)
-
-
-def _token_sets(docs: DataFrame, width: int, listed: bool = True) -> DataFrame:
-    """The ``tokens`` of the lines that are ``listed`` in ``numbers``, or else of all the others."""
-    lines, numbers, words = F.col("lines"), F.coalesce("numbers", F.array()), F.col("words")
-    chosen = numbers if listed else F.array_except(indices(F.size(lines)), numbers)
-    numbered = docs.withColumn("lines", _split("text")).withColumn("line_no", F.explode(chosen))
-    found = F.regexp_extract_all(F.lower(lines[F.col("line_no")]), F.lit(r"\S+"), 0)
-    worded = numbered.select(*_PLACE, F.explode(F.array(found)).alias("words")).where(F.size(words) > 0)
-    count = F.greatest(F.size(words) - width + 1, F.lit(1))
-    runs = F.arrays_zip(*(F.slice(words, step + 1, count) for step in range(width)))
-    hashes = F.transform("runs", lambda run: F.xxhash64(run))
-    return worded.select(*_PLACE, runs.alias("runs")).select(
-        *_PLACE, F.array_distinct(hashes).alias("tokens")
-    )
+    halves = {half: F.xxhash64(F.lit(half), "line") for half in ("high", "low")}
+    digests = store(lines.where(F.col("line").rlike(r"\S")).withColumns(halves).drop("line"))
+    repeated = store(digests.groupBy(*halves).count().where(F.col("count") > 1))
+    copies, place = store(digests.join(repeated, [*halves])), F.struct(*_PLACE)
+    firsts = store(copies.groupBy(*halves).agg(F.min(place).alias("first")))
+    later = copies.join(firsts, [*halves]).where(place > F.col("first"))
+    return later.select(*_PLACE)
+
+
+def _with_words(rows: DataFrame) -> DataFrame:
+    """Replace a document's ``lines`` with the ``words`` of the one at ``line_no``."""
+    line = F.lower(F.col("lines")[F.col("line_no")])
+    # Splitting at a plain space takes a fraction of the time of a regular expression.
+    for space in "\t\v\f\r":
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    words = computed_once(F.array_remove(F.split(line, " "), ""))
+    return rows.withColumn("words", words).drop("text", "lines")
+
+
+def _other_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The lines that have words and are not among the places."""
+    split = docs.join(_by_document(places), "doc_id", "left").withColumn("lines", _split("text"))
+    others = F.array_except(indices(F.size("lines")), F.coalesce("line_no", F.array()))
+    return _with_words(split.withColumn("line_no", F.explode(others))).where(F.size("words") > 0)
+
+
+def _token_count(width: int) -> Column:
+    return F.greatest(F.size("words") - (width - 1), F.lit(1))
+
+
+def _token(start: Column, width: int) -> Column:
+    return F.xxhash64(*(F.get("words", start + step) for step in range(width)))
 
 
 def _needed(size: Column, share: Fraction) -> Column:
@@ -131,28 +153,32 @@ def _needed(size: Column, share: Fraction) -> Column:
     return F.call_function("div", scaled, F.lit(share.denominator)).cast("int")
 
 
-def _suspects(sets: DataFrame, share: Fraction) -> DataFrame:
-    """The lines that could match another.
+def _suspects(lines: DataFrame, share: Fraction, width: int) -> DataFrame:
+    """The lines that are not shown to have a whole prefix of tokens that occur only once.
 
-    A match leaves a line fewer unshared tokens than its prefix is long. Counting the unshared ones
-    takes two aggregations and no join on tokens, so a very common token burdens no single task.
+    This takes two aggregations and no join on tokens, so a very common token burdens no one task.
     """
-    size = F.size("tokens")
-    sized = sets.withColumn("prefix", size - _needed(size, share) + 1)
-    start = F.slice(F.sort_array("tokens"), 1, F.col("prefix") + _SPARE_TOKENS)
-    # A token of the line's own gets it counted even if it shares all the others.
-    marked = F.array_append(start, F.xxhash64(*_PLACE))
-    posted = sized.select(*_PLACE, "prefix", F.explode(marked).alias("token"))
-    fields = [F.min(name).alias(name) for name in (*_PLACE, "prefix")]
-    unshared = posted.groupBy("token").agg(F.count("*").alias("n"), *fields).where(F.col("n") == 1)
-    counts = unshared.groupBy(*_PLACE, "prefix").count()
-    return counts.where(F.col("count") <= F.col("prefix")).select(*_PLACE)
+    count, start, token = _token_count(width), F.col("start"), F.col("token")
+    sized = lines.withColumn("prefix", count - _needed(count, share) + 1)
+    # Start -1 stands for a token of the line's own, which gets it counted if it has no other.
+    tokens = sized.withColumn("start", F.explode(F.sequence(F.lit(-1), count - 1))).withColumn(
+        "token", F.when(start < 0, F.xxhash64(*_PLACE)).otherwise(_token(start, width))
+    )
+    limit = round(256 * (1 - share + _COUNTING_MARGIN))
+    counted = tokens.where((start < 0) | (token.bitwiseAND(255) < limit))
+    holder = [F.min(name).alias(name) for name in (*_PLACE, "prefix")]
+    once = counted.groupBy(token).agg(F.count("*").alias("n"), *holder).where(F.col("n") == 1)
+    tally = once.groupBy(*_PLACE, "prefix").count()
+    return tally.where(F.col("count") <= F.col("prefix")).select(*_PLACE)
 
 
-def _numbered(sets: DataFrame, places: DataFrame) -> DataFrame:
-    """Store the sets with their ``size`` and a ``line`` number that follows the corpus's order."""
-    numbers = store(places.orderBy(*_PLACE).withColumn("line", F.monotonically_increasing_id()))
-    return store(sets.withColumn("size", F.size("tokens")).join(broadcast_if_small(numbers), _PLACE))
+def _token_sets(docs: DataFrame, numbered: DataFrame, width: int) -> DataFrame:
+    """The distinct ``tokens`` of each numbered ``line``, and their ``size``."""
+    wanted = docs.join(_by_document(numbered), "doc_id").withColumn("lines", _split("text"))
+    split = wanted.select("lines", F.inline(F.arrays_zip("line_no", "line")))
+    tokens = F.transform(indices(_token_count(width)), lambda start: _token(start, width))
+    sets = _with_words(split).select("line", F.array_distinct(tokens).alias("tokens"))
+    return sets.withColumn("size", F.size("tokens"))
 
 
 def _rare_prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
@@ -163,7 +189,7 @@ def _rare_prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
     tokens = sets.select("line", "size", F.explode("tokens").alias("token"))
     counts = store(tokens.groupBy("token").count().where(F.col("count") > 1))
     from_the_end = Window.partitionBy("line").orderBy(F.desc("count"), F.desc("token"))
-    ordered = tokens.join(broadcast_if_small(counts), "token").select(
+    ordered = tokens.join(counts, "token").select(
         "token", "line", "size", F.row_number().over(from_the_end).alias("rest")
     )
     return ordered.where(F.col("rest") >= _needed(F.col("size"), share))
