@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.rules import lookup
+from stayline.functions.rules import first_match
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = 100_000
-# A key that is not among this many largest holds under 1% of the rows. Adaptive execution copes.
-MAX_HOT_KEYS = 100
+# A key that is not among this many largest is less than one task's share on as many cores.
+MAX_HOT_KEYS = 20_000
 
 
 def relate(customers: DataFrame, *others: DataFrame) -> DataFrame:
@@ -52,7 +53,11 @@ def salted_join(
     """
     if not hot:
         return rows.join(details, key, how)
-    shares = lookup(F.col(key), hot, 1)
+    # Rounded up to powers of two, the shares take a few set lookups however many keys are hot.
+    by_shares = defaultdict(list)
+    for value, tasks in hot.items():
+        by_shares[1 << (tasks - 1).bit_length()].append(value)
+    shares = first_match(((F.col(key).isin(keys), count) for count, keys in by_shares.items()), 1)
     dealt = rows.withColumn("_share", F.pmod(F.xxhash64(spread_by), shares).cast("int"))
     copied = details.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(copied, [key, "_share"], how).drop("_share")

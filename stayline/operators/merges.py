@@ -9,19 +9,16 @@ from pyspark.sql import functions as F
 
 from stayline.functions.rules import first_match
 from stayline.operators.rfm import rfm_entries
-from stayline.operators.totals import customer_totals, stack
 from stayline.sources.inputs import Feeds
 
 
-def merge_batch(stored: DataFrame | None, batch: Feeds, number: int) -> DataFrame:
-    """Add a batch of events to stored customer totals, noting each customer's first and last batch.
+def batch_entries(batch: Feeds, number: int) -> DataFrame:
+    """The entries of a batch of events, which note each customer's first and last batch.
 
-    People who have only written so far are kept too, so their texts count once they buy.
+    People who have only written so far are among them, so their texts count once they buy.
     """
-    entries = rfm_entries(batch).withColumns(
-        {"first_batch": F.lit(number), "last_batch": F.lit(number)}
-    )
-    return customer_totals(stack(stored, entries))
+    numbers = {"first_batch": F.lit(number), "last_batch": F.lit(number)}
+    return rfm_entries(batch).withColumns(numbers)
 
 
 def merge_actions(stored: DataFrame | None, actions: DataFrame, run_date: dt.date) -> DataFrame:

@@ -4,24 +4,30 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stayline.errors import InvalidInputError
-from stayline.operators.merges import merge_actions, merge_batch
+from stayline.operators.merges import batch_entries, merge_actions
 from stayline.operators.rfm import rfm_from_totals
+from stayline.operators.totals import customer_totals
 from stayline.sources.inputs import Feeds
-from stayline.sources.live import LiveTable
+from stayline.sources.live import LiveTable, LiveTotals
 
 RFM_TOTALS = "rfm_totals"
 ACTION_LIST = "action_list"
 
 
-def upsert_batch(totals: LiveTable, batch: Feeds, number: int) -> None:
+def stored_totals(spark: SparkSession, folder: str) -> LiveTotals:
+    """The per-customer totals that are kept in ``folder``."""
+    return LiveTotals(spark, folder, RFM_TOTALS, customer_totals)
+
+
+def upsert_batch(totals: LiveTotals, batch: Feeds, number: int) -> None:
     """Add a numbered batch of raw rows to the stored totals. Offering it again changes nothing."""
-    totals.apply(number, lambda stored: merge_batch(stored, batch, number))
+    totals.add(number, batch_entries(batch, number))
 
 
-def current_rfm(totals: LiveTable, reference_date: dt.date) -> DataFrame:
+def current_rfm(totals: LiveTotals, reference_date: dt.date) -> DataFrame:
     """``rfm_base`` over all batches so far, with each customer's first and last batch."""
     return rfm_from_totals(totals.read(), reference_date, "first_batch", "last_batch")
 

@@ -23,15 +23,15 @@ def stream_message_intake(spark: SparkSession, folder: str) -> DataFrame:
 def stream_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency and spend per customer, kept current from streaming purchases."""
     streams = _streams(spark, folder)
-    aggregates.start_rfm(streams, REFERENCE_DATE).awaitTermination()
-    return streams.live_table(aggregates.LIVE_RFM).read()
+    aggregates.start_rfm(streams).awaitTermination()
+    return aggregates.current_rfm(streams, REFERENCE_DATE)
 
 
 def stream_customer_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime and recent sentiment per customer, kept current from streaming texts."""
     streams = _streams(spark, folder)
     aggregates.start_customer_sentiment(streams).awaitTermination()
-    return streams.live_table(aggregates.LIVE_SENTIMENT).read()
+    return aggregates.current_sentiment(streams)
 
 
 def stream_rolling_sentiment(spark: SparkSession, folder: str) -> DataFrame:

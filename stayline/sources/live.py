@@ -1,70 +1,147 @@
-"""A stored table that is updated from its own content, batch by batch."""
+"""Stored tables that are updated from their own content, batch by batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stayline.errors import MissingTableError
 from stayline.sources import files
-from stayline.sources.store import TableStore
 
-_COPIES = ("even", "odd")
-_NOTHING_YET = {"version": 0, "applied": []}
+# A layer is merged with the newer ones once it is at most this many times as large as they are.
+LAYER_RATIO = 4
+MAX_BROADCAST_IDS = 1_000_000
+
+State = dict[str, Any]
+_NOTHING_YET: State = {"version": 0, "applied": [], "layers": [], "schema": None}
 
 
 class LiveTable:
-    """Two copies of a table that take turns: an update reads the current one and writes the other.
+    """A table whose rows lie in numbered folders, and whose state says which of them count.
 
-    The newer finished copy is the table. So a stop in the middle of an update leaves the previous
-    state in force, and the numbers of the applied batches, which are in the same receipt, can never
-    disagree with the rows. One writer at a time is assumed.
+    An update writes to a folder that is not in use, and then a new state. So a stop in the middle
+    leaves the previous state in force, and the numbers of the applied batches, which are part of
+    the state, can never disagree with the rows. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
-        self._store = TableStore(spark, files.join(folder, name))
+        self._spark, self._folder = spark, files.join(folder, name)
 
     def read(self) -> DataFrame:
         """The current rows. They stay readable through the next update, but not the one after."""
-        version = self._current()["version"]
-        if not version:
-            raise MissingTableError(f"Nothing has been stored in {self._store.folder} yet")
-        return self._store.read(_COPIES[version % 2])
+        state = self._started()
+        return self._load(state, state["layers"])
 
     def latest_batch(self) -> int | None:
         """The highest number among the applied batches."""
-        return max((last for _, last in self._current()["applied"]), default=None)
+        return max((last for _, last in self._state()["applied"]), default=None)
 
     def has_applied(self, batch: int) -> bool:
         """Whether the batch with this number is part of the table."""
-        return any(first <= batch <= last for first, last in self._current()["applied"])
+        return any(first <= batch <= last for first, last in self._state()["applied"])
 
     def apply(self, batch: int, update: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
         """Replace the rows with ``update(rows)``, unless that batch was applied before.
 
         The first update gets None. Returns the table as it is afterwards.
         """
+        if not self.has_applied(batch):
+            self._advance(batch, update(self.read() if self._state()["version"] else None))
+        return self.read()
+
+    def _states(self) -> list[State]:
+        """The last two states, the newer last. They take turns in two files."""
+        found = (files.read_json(self._spark, self._state_path(version)) for version in (0, 1))
+        return sorted(filter(None, found), key=lambda state: state["version"]) or [_NOTHING_YET]
+
+    def _state(self) -> State:
+        return self._states()[-1]
+
+    def _started(self) -> State:
+        if not (state := self._state())["version"]:
+            raise MissingTableError(f"Nothing has been stored in {self._folder} yet")
+        return state
+
+    def _state_path(self, version: int) -> str:
+        return files.join(self._folder, f"_state-{version % 2}.json")
+
+    def _layer_path(self, layer: int) -> str:
+        return files.join(self._folder, f"layer-{layer}.parquet")
+
+    def _load(self, state: State, layers: Sequence[int]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(state["schema"]))
+        return reader.parquet(*map(self._layer_path, layers))
+
+    def _advance(self, batch: int, rows: DataFrame, on_top_of: Sequence[int] = ()) -> None:
+        states = self._states()
+        in_use = {layer for state in states for layer in state["layers"]}
+        layer = next(number for number in itertools.count() if number not in in_use)
+        rows.write.mode("overwrite").parquet(self._layer_path(layer))
+        state = {
+            "version": states[-1]["version"] + 1,
+            "applied": _spans_with(states[-1]["applied"], batch),
+            "layers": [*on_top_of, layer],
+            "schema": rows.schema.jsonValue(),
+        }
+        files.write_json(self._spark, self._state_path(state["version"]), state)
+
+
+class LiveTotals(LiveTable):
+    """Totals per customer, to which a batch is added at the cost of that batch alone.
+
+    A batch's totals become a layer on top of the stored ones. Layers are merged only when the newer
+    have grown comparable to the older, so their number and the times that a row is rewritten both
+    stay logarithmic. ``merge`` reduces any mix of entries and totals to totals.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        super().__init__(spark, folder, name)
+        self._merge = merge
+
+    def add(self, batch: int, entries: DataFrame) -> None:
+        """Add a batch's entries, unless that batch was added before."""
         if self.has_applied(batch):
-            return self.read()
-        current = self._current()
-        version = current["version"] + 1
-        rows = update(self.read() if current["version"] else None)
-        applied = _spans_with(current["applied"], batch)
-        return self._store.write(_COPIES[version % 2], rows, version=version, applied=applied)
+            return
+        self._advance(batch, self._merge(entries), on_top_of=self._state()["layers"])
+        state = self._state()
+        older, newer = state["layers"][:-1], state["layers"][-1:]
+        while older and self._size(state, older[-1:]) <= LAYER_RATIO * self._size(state, newer):
+            newer.append(older.pop())
+        if len(newer) > 1:
+            self._advance(batch, self._merge(self._load(state, newer)), on_top_of=older)
 
-    def _current(self) -> dict[str, Any]:
-        finished = filter(None, map(self._store.notes, _COPIES))
-        return max(finished, key=lambda notes: notes["version"], default=_NOTHING_YET)
+    def read(self) -> DataFrame:
+        """The merged totals. Customers who are only in the oldest layer pass without a shuffle."""
+        state = self._started()
+        oldest, *newer = state["layers"]
+        base = self._load(state, [oldest])
+        if not newer:
+            return base
+        changes = self._load(state, newer)
+        if changes.count() > MAX_BROADCAST_IDS:
+            return self._merge(base.union(changes))
+        changed = F.broadcast(changes.select(F.col("customer_id").alias("changed_id")))
+        is_changed = F.col("customer_id").eqNullSafe(F.col("changed_id"))
+        merged = self._merge(base.join(changed, is_changed, "left_semi").union(changes))
+        return base.join(changed, is_changed, "left_anti").unionByName(merged)
+
+    def _size(self, state: State, layers: Sequence[int]) -> int:
+        return self._load(state, layers).count()
 
 
 def _spans_with(spans: list[list[int]], number: int) -> list[list[int]]:
     """Add a number to a set kept as ``[first, last]`` runs, which stays short for a stream."""
     merged: list[list[int]] = []
     for first, last in sorted([*spans, [number, number]]):
-        if merged and first == merged[-1][1] + 1:
-            merged[-1][1] = last
+        if merged and first <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], last)
         else:
             merged.append([first, last])
     return merged

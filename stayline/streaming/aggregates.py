@@ -1,8 +1,7 @@
 """Streams that keep an aggregate table current.
 
-Each batch is reduced to mergeable totals and merged into the stored ones, so earlier events are
-never read again and the stored table is the only state. A batch rewrites that table, which has a
-row per customer, not per event; choose the interval to suit its size.
+Each batch is reduced to mergeable totals and added to the stored ones, so earlier events are never
+read again and the stored table is the only state. A batch shuffles only its own customers.
 """
 
 from __future__ import annotations
@@ -14,12 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayline.config import DEFAULTS, SentimentRules, Settings
-from stayline.operators.health import (
-    HEALTH_COLUMNS,
-    profile_statistics,
-    rate_profiles,
-    with_probabilities,
-)
+from stayline.models.evaluation import PROBABILITY
+from stayline.operators.health import HEALTH_COLUMNS, rate_profiles, usable_probabilities
 from stayline.operators.profiles import feed_entries
 from stayline.operators.rfm import purchase_columns, rfm_from_totals
 from stayline.operators.sentiment import (
@@ -32,7 +27,6 @@ from stayline.operators.sentiment import (
     with_keyword_score,
     with_recent_totals,
 )
-from stayline.operators.statistics import population_statistics
 from stayline.operators.totals import (
     customer_totals,
     merge_totals,
@@ -41,6 +35,7 @@ from stayline.operators.totals import (
     stack,
 )
 from stayline.sources.inputs import Feeds
+from stayline.sources.live import LiveTotals
 from stayline.sources.schemas import FEEDS, MENTIONS, PURCHASES, TICKETS
 from stayline.streaming.runner import Streams, caching
 
@@ -50,45 +45,54 @@ ROLLING_SENTIMENT = "rolling_sentiment"
 LIVE_HEALTH = "live_health"
 
 
-def start_rfm(streams: Streams, reference_date: dt.date) -> StreamingQuery:
-    """Keep ``live_rfm`` at one row per customer with recency, frequency and spend."""
-    table = streams.live_table(LIVE_RFM)
+def start_rfm(streams: Streams) -> StreamingQuery:
+    """Keep ``live_rfm`` at one row per customer with last purchase, frequency and spend."""
+    table = streams.live_totals(LIVE_RFM, customer_totals)
+    entries = purchase_entries(streams.read(PURCHASES))
+    return streams.for_each_batch(LIVE_RFM, entries, lambda rows, batch: table.add(batch, rows))
 
-    def update(entries: DataFrame, batch: int) -> None:
-        def merged(stored: DataFrame | None) -> DataFrame:
-            totals = customer_totals(stack(stored, entries))
-            return totals.select("customer_id", *purchase_columns(reference_date))
-
-        table.apply(batch, merged)
 
-    return streams.for_each_batch(LIVE_RFM, purchase_entries(streams.read(PURCHASES)), update)
+def current_rfm(streams: Streams, reference_date: dt.date) -> DataFrame:
+    """Each customer's recency, frequency and spend, over the purchases that have streamed in."""
+    totals = streams.live_totals(LIVE_RFM, customer_totals).read()
+    return totals.select("customer_id", *purchase_columns(reference_date))
 
 
 def start_customer_sentiment(
     streams: Streams, rules: SentimentRules = DEFAULTS.sentiment
 ) -> StreamingQuery:
-    """Keep ``live_sentiment`` at one row per customer with lifetime and recent sentiment.
-
-    The recent window moves for everyone when anyone writes, so totals are kept per day while the
-    day is inside it. It never moves back, so a customer's older days share one undated row.
-    """
-    days, table = streams.live_table("sentiment_days"), streams.live_table(LIVE_SENTIMENT)
+    """Keep ``live_sentiment`` current. ``current_sentiment`` gives its row for each customer."""
+    days = _sentiment_days(streams, rules)
 
     @caching
     def update(scores: DataFrame, batch: int) -> None:
-        def merged(stored: DataFrame | None) -> DataFrame:
-            known = stack(stored, sentiment_entries(scores))
-            day = F.when(F.col("date") >= recent_cutoff(known, rules), F.col("date"))
-            return merge_totals(known.withColumn("date", day), "customer_id", "date")
-
-        totals = customer_totals(with_recent_totals(days.apply(batch, merged), rules))
-        table.apply(batch, lambda _: sentiment_from_totals(totals, "texts"))
+        days.add(batch, sentiment_entries(scores))
 
     texts = text_union(streams.read(TICKETS), streams.read(MENTIONS))
     scores = with_keyword_score(texts, rules).select("customer_id", "date", "sentiment_score")
     return streams.for_each_batch(LIVE_SENTIMENT, scores, update)
 
 
+def current_sentiment(streams: Streams, rules: SentimentRules = DEFAULTS.sentiment) -> DataFrame:
+    """Each customer's lifetime and recent sentiment, over the texts that have streamed in."""
+    totals = customer_totals(with_recent_totals(_sentiment_days(streams, rules).read(), rules))
+    return sentiment_from_totals(totals, "texts")
+
+
+def _sentiment_days(streams: Streams, rules: SentimentRules) -> LiveTotals:
+    """Totals per customer and recent day.
+
+    The recent window moves for everyone when anyone writes, so it is applied on reading. It never
+    moves back, so a customer's older days share one undated row.
+    """
+
+    def merge(entries: DataFrame) -> DataFrame:
+        day = F.when(F.col("date") >= recent_cutoff(entries, rules), F.col("date"))
+        return merge_totals(entries.withColumn("date", day), "customer_id", "date")
+
+    return streams.live_totals(LIVE_SENTIMENT, merge)
+
+
 def start_rolling_sentiment(
     streams: Streams, rules: SentimentRules = DEFAULTS.sentiment
 ) -> StreamingQuery:
@@ -130,18 +134,18 @@ def start_health(
     """Keep ``live_health`` equal to the health scores of all rows seen so far.
 
     A score is relative to the whole population, so each batch rescores everyone from their totals.
+    The predictions are stored among those with the first batch, so that rescoring needs no join.
     """
-    totals, table = streams.live_table("customer_totals"), streams.live_table(LIVE_HEALTH)
+    totals = streams.live_totals("customer_totals", customer_totals)
+    table, probabilities = streams.live_table(LIVE_HEALTH), usable_probabilities(predictions)
 
     def rescored(current: DataFrame) -> DataFrame:
-        profiles = rfm_from_totals(current, reference_date, *lifetime_columns())
-        customers = with_probabilities(profiles, predictions)
-        known = population_statistics(profiles, profile_statistics(settings))
-        return rate_profiles(customers, settings, known).select(*HEALTH_COLUMNS)
+        profiles = rfm_from_totals(current, reference_date, *lifetime_columns(), PROBABILITY)
+        return rate_profiles(profiles, settings).select(*HEALTH_COLUMNS)
 
     def update(entries: DataFrame, batch: int) -> None:
-        current = totals.apply(batch, lambda stored: customer_totals(stack(stored, entries)))
-        table.apply(batch, lambda _: rescored(current))
+        totals.add(batch, stack(entries, probabilities.where(F.lit(batch == 0))))
+        table.apply(batch, lambda _: rescored(totals.read()))
 
     entries = feed_entries(Feeds(*map(streams.read, FEEDS)), keyword_scorer(settings.sentiment))
     return streams.for_each_batch(LIVE_HEALTH, entries, update)

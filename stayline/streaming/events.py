@@ -20,6 +20,7 @@ from stayline.session import concurrently
 from stayline.sources import files
 from stayline.sources.schemas import MENTIONS, MESSAGE_LOG, TICKETS
 from stayline.streaming.runner import Streams, caching
+from stayline.streaming.thinning import thinned
 
 MESSAGE_QUARANTINE = "message_quarantine"
 ALERTS = "ticket_alerts"
@@ -61,12 +62,10 @@ def start_ticket_alerts(
 ) -> StreamingQuery:
     """Append to ``ticket_alerts`` each negative ticket of a high-value customer of ``features``."""
     valued = with_grades(features, HIGH_VALUE, settings=settings).where(HIGH_VALUE)
-    tickets = streams.read(TICKETS).select("customer_id", "date", "text")
-    negative = (
-        _scored(tickets, settings.sentiment)
-        .where(F.col("sentiment_score") <= settings.reasons.sentiment_up_to)
-        .withColumn("digest", F.unhex(F.sha2("text", 256)))
-    )
+    tickets = streams.read(TICKETS).select(*TICKETS.required).dropna(subset="customer_id")
+    is_negative = F.col("sentiment_score") <= settings.reasons.sentiment_up_to
+    negative = thinned(_scored(tickets, settings.sentiment).where(is_negative))
+    negative = negative.withColumn("digest", F.unhex(F.sha2("text", 256)))
     hot = hot_keys(valued, "customer_id", "ticket_volume")
     values, ticket = valued.select("customer_id", "clv"), F.struct("date", "digest")
     matched = salted_join(negative, values, "customer_id", hot, ticket)
@@ -84,7 +83,8 @@ def start_ticket_escalations(
     """
 
     def days_of(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("customer_id", F.col("date").alias(name)).dropna().dropDuplicates()
+        days = rows.select("customer_id", F.col("date").alias(name)).dropna()
+        return thinned(days).dropDuplicates()
 
     def period(day: Column | str) -> Column:
         return F.floor(F.unix_date(day) / (within_days + 1))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stayline.session import default_options, is_local
 from stayline.sources import files
 from stayline.sources.inputs import locate_table
-from stayline.sources.live import LiveTable
+from stayline.sources.live import LiveTable, LiveTotals
 from stayline.sources.schemas import TableSpec, require_columns
 
 # State that is never evicted has to live on disk rather than on the executors' heap.
@@ -67,6 +67,10 @@ class Streams:
         """An output that is revised in place."""
         return LiveTable(self.spark, self.output_folder, name)
 
+    def live_totals(self, name: str, merge: Callable[[DataFrame], DataFrame]) -> LiveTotals:
+        """An output of totals per customer, to which each batch adds its own."""
+        return LiveTotals(self.spark, self.output_folder, name, merge)
+
     def appended_path(self, name: str) -> str:
         """Where an output that only grows is kept."""
         return files.join(self.output_folder, f"{name}.parquet")

@@ -5,8 +5,11 @@ import json
 import pytest
 
 from stayline.cli import main
+from stayline.queries.common import REFERENCE_DATE
 from stayline.sources.live import LiveTable
 from stayline.sources.store import TableStore
+from stayline.streaming.aggregates import current_rfm
+from stayline.streaming.runner import Streams
 
 
 def test_a_run_with_changed_rules_and_the_jobs_after_it(spark, sample_folder, store, tmp_path):
@@ -33,7 +36,7 @@ def test_a_query_and_a_stream_store_their_results(spark, sample_folder, store):
     folders = ["--input", sample_folder, "--output", store.folder]
     assert main(["query", "transactions_summary", *folders]) == 0
     assert main(["stream", "rfm", *folders, "--reference-date", "2026-03-01"]) == 0
-    live = LiveTable(spark, store.folder, "live_rfm").read()
+    live = current_rfm(Streams(spark, sample_folder, store.folder), REFERENCE_DATE)
     assert live.count() == store.read("transactions_summary").count() > 0
 
 

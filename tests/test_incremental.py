@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayline.errors import InvalidInputError
 from stayline.operators.history import month_starts
 from stayline.plans.analysis import backfill_history
-from stayline.plans.incremental import current_rfm, merge_run, upsert_batch
+from stayline.plans.incremental import current_rfm, merge_run, stored_totals, upsert_batch
 from stayline.queries import runs, sql
 from stayline.queries.common import PREVIOUS_RUN_DATE, REFERENCE_DATE
 from stayline.sources.inputs import read_feeds
@@ -25,8 +25,8 @@ def live(spark, tmp_path):
     return LiveTable(spark, str(tmp_path), "live")
 
 
-def test_batches_in_any_order_add_up_to_the_whole(spark, odd_folder, live):
-    feeds = read_feeds(spark, odd_folder)
+def test_batches_in_any_order_add_up_to_the_whole(spark, odd_folder, tmp_path):
+    feeds, live = read_feeds(spark, odd_folder), stored_totals(spark, str(tmp_path))
     for number in (2, 0, 2, 1, 0):
         upsert_batch(live, feeds.where(F.dayofmonth("date") % 3 == number), number)
 
@@ -41,6 +41,37 @@ def test_batches_in_any_order_add_up_to_the_whole(spark, odd_folder, live):
         assert (row.first_batch, row.last_batch) == (min(seen_in), max(seen_in))
 
 
+def purchases_of(spark, first, last):
+    return spark.range(first, last).selectExpr("string(id) AS customer_id", "1L AS frequency")
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_small_batch_neither_rewrites_nor_shuffles_the_other_customers(spark, tmp_path, capsys):
+    totals = stored_totals(spark, str(tmp_path))
+    totals.add(0, purchases_of(spark, 0, 5_000))
+    everyone = set(tmp_path.glob("*/*/*.parquet"))
+    totals.add(1, purchases_of(spark, 7, 8))
+
+    added = set(tmp_path.glob("*/*/*.parquet")) ^ everyone
+    assert spark.read.parquet(*map(str, added)).count() == 1
+    assert_same_rows(totals.read().groupBy("frequency").count(), [(1, 4_999), (2, 1)])
+    totals.read().explain()
+    unchanged, changed = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert "LeftAnti" in unchanged and "LeftSemi" in changed and "SortMergeJoin" not in changed
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 1_000])
+def test_layers_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("stayline.sources.live.MAX_BROADCAST_IDS", broadcast_ids)
+    totals = stored_totals(spark, str(tmp_path))
+    for batch, last in enumerate([200, 30, 0, 1, 1, 1, 8, 1]):
+        totals.add(batch, purchases_of(spark, 0, last))
+    merged = totals.read()
+    layers = {path.rpartition("/")[0] for path in merged.inputFiles()}
+    assert sorted(spark.read.parquet(layer).count() for layer in layers) == [1, 30, 200]
+    assert_same_rows(merged.groupBy("frequency").count(), [(7, 1), (3, 7), (2, 22), (1, 170)])
+
+
 def test_the_action_list_tracks_since_when_an_action_holds(table, live):
     def merge(date, **actions):
         rows = [(customer, "At Risk", action, None) for customer, action in actions.items()]

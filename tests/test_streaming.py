@@ -64,16 +64,16 @@ def assert_matches(odd_folder):
 
 
 def test_rfm(streams, assert_matches):
-    run_with_a_stop(streams, lambda: aggregates.start_rfm(streams, REFERENCE_DATE))
-    assert_matches(streams.live_table(aggregates.LIVE_RFM).read(), "stream_rfm")
+    run_with_a_stop(streams, lambda: aggregates.start_rfm(streams))
+    assert_matches(aggregates.current_rfm(streams, REFERENCE_DATE), "stream_rfm")
 
 
 def test_customer_sentiment(streams, assert_matches):
     run_with_a_stop(streams, lambda: aggregates.start_customer_sentiment(streams))
-    customers = streams.live_table(aggregates.LIVE_SENTIMENT).read()
+    customers = aggregates.current_sentiment(streams)
     assert_matches(customers, "stream_customer_sentiment")
-    days_kept = streams.live_table("sentiment_days").read().select("date").dropna().distinct()
-    assert days_kept.count() <= 31
+    days_kept = streams.live_table(aggregates.LIVE_SENTIMENT).read().select("date").dropna()
+    assert days_kept.distinct().count() <= 31
 
 
 def test_rolling_sentiment(streams, assert_matches):
@@ -108,12 +108,34 @@ def test_ticket_escalations(streams, assert_matches):
     assert_matches(streams.appended_table(events.ESCALATIONS), "stream_ticket_escalations")
 
 
+@pytest.mark.parametrize("output", [events.ALERTS, events.ESCALATIONS])
+def test_copies_that_are_half_of_a_batch_never_reach_a_keyed_step(spark, streams, output):
+    rows = spark.range(20_000, numPartitions=4).selectExpr(
+        "if(id % 2 = 0, 'guest', string(id)) AS customer_id",
+        "DATE '2026-01-01' AS date",
+        "'terrible' AS text",
+    )
+    for name in ("support_tickets", "social_mentions"):
+        rows.write.parquet(f"{streams.input_folder}/{name}.parquet")
+    streams = replace(streams, files_per_batch=4)
+    if output == events.ALERTS:
+        features = rows.groupBy("customer_id").agg(F.count("*").alias("ticket_volume"))
+        query = events.start_ticket_alerts(streams, features.withColumn("clv", F.lit(1.0)))
+    else:
+        query = events.start_ticket_escalations(streams)
+    query.awaitTermination()
+
+    steps = [step for step in query.lastProgress.stateOperators if step.operatorName == "dedupe"]
+    assert steps and all(step.customMetrics["numDroppedDuplicateRows"] < 4 for step in steps)
+    assert streams.appended_table(output).count() == 10_001
+
+
 def test_a_feed_may_be_partitioned_by_date(spark, odd_folder, streams):
     purchases = read_table(spark, odd_folder, PURCHASES).where("date >= '2026-02-20'")
     purchases.write.partitionBy("date").parquet(f"{streams.input_folder}/purchases.parquet")
-    aggregates.start_rfm(streams, REFERENCE_DATE).awaitTermination()
+    aggregates.start_rfm(streams).awaitTermination()
 
-    live = streams.live_table(aggregates.LIVE_RFM).read().select("customer_id", "last_purchase")
+    live = aggregates.current_rfm(streams, REFERENCE_DATE).select("customer_id", "last_purchase")
     latest = purchases.groupBy("customer_id").agg(F.max("date").alias("last_purchase"))
     assert_same_table(live, latest.dropna())
 
@@ -121,12 +143,12 @@ def test_a_feed_may_be_partitioned_by_date(spark, odd_folder, streams):
 def test_a_stream_does_not_start_on_files_without_a_required_column(table, streams):
     table("customer_id string", "a").write.parquet(f"{streams.input_folder}/purchases.parquet")
     with pytest.raises(InvalidInputError, match="date, amount"):
-        aggregates.start_rfm(streams, REFERENCE_DATE)
+        aggregates.start_rfm(streams)
 
 
 def test_with_an_interval_a_stream_keeps_taking_new_files(streams, assert_matches):
     Path(streams.input_folder, "purchases.parquet").mkdir(parents=True)
-    query = aggregates.start_rfm(replace(streams, interval="0.2 seconds"), REFERENCE_DATE)
+    query = aggregates.start_rfm(replace(streams, interval="0.2 seconds"))
     try:
         for piece in range(PIECES):
             query.processAllAvailable()
@@ -136,4 +158,4 @@ def test_with_an_interval_a_stream_keeps_taking_new_files(streams, assert_matche
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_matches(streams.live_table(aggregates.LIVE_RFM).read(), "stream_rfm")
+    assert_matches(aggregates.current_rfm(streams, REFERENCE_DATE), "stream_rfm")
