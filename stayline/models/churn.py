@@ -105,10 +105,9 @@ def fit(name: str, training: DataFrame, rules: ModelRules = DEFAULTS.models) ->
 
 
 def hold_out(features: DataFrame, rules: ModelRules = DEFAULTS.models) -> DataFrame:
-    """The model table with its ``split``, stored for the several reads that follow."""
+    """The model table with its ``split``. The features should be cheap to read several times."""
     customers = model_table(features, rules)
-    require_both_classes(customers, rules.label, at_least=2)
-    return materialize(with_split(customers, rules))
+    return with_split(customers, rules, require_both_classes(customers, rules.label, at_least=2))
 
 
 def fit_and_score(

@@ -6,13 +6,19 @@ outcome depends on ids, labels and seed alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stayline.config import DEFAULTS, ModelRules
 from stayline.errors import InvalidInputError
-from stayline.functions.draws import shuffle_key
+from stayline.functions.draws import shuffle_key, unit_draw
+from stayline.functions.rules import first_match
 from stayline.operators.ranking import with_running_totals
+from stayline.operators.statistics import exact_quantiles
 from stayline.sources.schemas import require_columns
 from stayline.sources.small import measure
 
@@ -26,32 +32,51 @@ def model_table(features: DataFrame, rules: ModelRules = DEFAULTS.models) -> Dat
     return features.select(*columns)
 
 
-def require_both_classes(customers: DataFrame, label: str, at_least: int) -> None:
-    """Fail unless the label is 0 for that many customers, and 1 for that many."""
-    sizes = measure(
+def class_sizes(customers: DataFrame, label: str) -> Row:
+    """The customers whose label is 0, and those whose label is 1."""
+    return measure(
         customers, without=F.count_if(F.col(label) == 0), having=F.count_if(F.col(label) == 1)
     )
+
+
+def require_both_classes(customers: DataFrame, label: str, at_least: int) -> Row:
+    """The ``class_sizes``. Fails unless each class has that many customers."""
+    sizes = class_sizes(customers, label)
     if min(sizes) < at_least:
         raise InvalidInputError(
             f"Training needs at least {at_least} customers in each class of {label}, "
             f"but {sizes.without} have 0 and {sizes.having} have 1"
         )
+    return sizes
+
 
+def with_split(
+    customers: DataFrame, rules: ModelRules = DEFAULTS.models, sizes: Sequence[int] | None = None
+) -> DataFrame:
+    """Add ``split``: "test" for the test share of each class, rounded up, else "train".
 
-def with_split(customers: DataFrame, rules: ModelRules = DEFAULTS.models) -> DataFrame:
-    """Add ``split``: "test" for the test share of each class, rounded up, else "train"."""
-    ahead = F.col("running_customers") - 1
-    is_test = ahead * 100 < F.col("all_customers") * rules.test_percent
-    split = F.when(is_test, TEST).otherwise(TRAIN).alias("split")
-    return _counted_off(customers, rules, "split").select(*customers.columns, split)
+    Nothing is sorted or stored. An exact quantile of ids and labels alone finds the last draw of
+    each class's test share. ``sizes`` may give the customers per class, if they are known already.
+    """
+    draw, label = unit_draw(rules.seed, "split", "customer_id"), F.col(rules.label)
+
+    def last_of(value: int, size: int) -> tuple[Column, Fraction]:
+        held_out = math.ceil(Fraction(size * rules.test_percent, 100))
+        return F.when(label == value, draw), Fraction(held_out - 1, max(size - 1, 1))
+
+    wanted = {
+        str(value): last_of(value, size)
+        for value, size in enumerate(sizes or class_sizes(customers, rules.label))
+        if size and rules.test_percent
+    }
+    cuts = exact_quantiles(customers, **wanted)
+    tests = [((label == int(value)) & (draw <= cut), TEST) for value, cut in cuts.items()]
+    return customers.withColumn("split", first_match(tests, TRAIN))
 
 
 def with_fold(customers: DataFrame, rules: ModelRules = DEFAULTS.models) -> DataFrame:
     """Add ``fold``, from 1. Within a class, the sizes of the folds differ by at most one."""
+    order = [shuffle_key(rules.seed, "fold", "customer_id"), F.col("customer_id")]
+    counted = with_running_totals(customers, order, {"customers": F.lit(1)}, within=[rules.label])
     fold = ((F.col("running_customers") - 1) % rules.folds + 1).cast("int").alias("fold")
-    return _counted_off(customers, rules, "fold").select(*customers.columns, fold)
-
-
-def _counted_off(customers: DataFrame, rules: ModelRules, purpose: str) -> DataFrame:
-    order = [shuffle_key(rules.seed, purpose, "customer_id"), F.col("customer_id")]
-    return with_running_totals(customers, order, {"customers": F.lit(1)}, within=[rules.label])
+    return counted.select(*customers.columns, fold)

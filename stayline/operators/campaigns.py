@@ -71,7 +71,9 @@ def campaign_scenarios(actions: DataFrame, percents: Sequence[int] = PERCENTS) -
         "expected_roi",
         "churn_probability",
     )
-    queue = with_running_totals(eligible, priority_order(), {"customers": F.lit(1)})
+    queue = with_running_totals(
+        eligible, priority_order(), {"customers": F.lit(1)}, head_percent=max(percents, default=0)
+    )
     position = F.col("running_customers")
     scenarios = summarize_options(
         queue,

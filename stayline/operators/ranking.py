@@ -27,12 +27,14 @@ def with_running_totals(
     order: Sequence[Column],
     measures: Mapping[str, Column],
     within: Sequence[str] = (),
+    head_percent: int | None = None,
 ) -> DataFrame:
     """For each measure, add ``running_<name>`` up to and including the row, and ``all_<name>``.
 
     ``order`` must not have ties; where they should move together, group by the sort value first.
     The totals start again in each group of ``within``. Groups must be few and their keys not null,
-    but may be of any size. A null in a measure counts as 0.
+    but may be of any size. A null in a measure counts as 0. With ``head_percent``, the slices that
+    begin beyond that share of the first measure, which must not be negative, are left out.
     """
     names = list(measures)
     keys = [*within, "_slice"]
@@ -42,7 +44,8 @@ def with_running_totals(
         .repartitionByRange(*within, *order)
         .withColumn("_slice", F.spark_partition_id())
     )
-    starts, slices = _slice_starts(sliced, keys, names)
+    starts, slices = _slice_starts(sliced, keys, names, head_percent)
+    sliced = sliced.where(F.col("_slice") < slices)
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = [
         (F.col(f"_start_{name}") + F.sum(f"_own_{name}").over(so_far)).alias(f"running_{name}")
@@ -64,8 +67,10 @@ def with_report_position(report: DataFrame, largest: str, *ties: str) -> DataFra
     return numbered.select("entry.row.*", (F.col("index") + 1).alias("position"))
 
 
-def _slice_starts(sliced: DataFrame, keys: list[str], names: list[str]) -> tuple[DataFrame, int]:
-    """Per group and slice, the group's sums before the slice and in all; and the slice count."""
+def _slice_starts(
+    sliced: DataFrame, keys: list[str], names: list[str], head_percent: int | None
+) -> tuple[DataFrame, int]:
+    """Per group and slice, the group's sums before the slice and in all; and the slices needed."""
     sums = sliced.groupBy(*keys).agg(*(F.sum(f"_own_{name}").alias(name) for name in names))
     pieces = sorted(collect_at_most(sums, MAX_SLICES), key=lambda piece: piece["_slice"])
 
@@ -85,5 +90,9 @@ def _slice_starts(sliced: DataFrame, keys: list[str], names: list[str]) -> tuple
         for prefix in ("_start_", "all_")
         for name in names
     ]
-    slices = pieces[-1]["_slice"] + 1 if pieces else 1
-    return small_table(sliced.sparkSession, table, StructType(fields)), slices
+    needed = (
+        number
+        for group, number, before in starts
+        if head_percent is None or before[0] * 100 <= reached[group][names[0]] * head_percent
+    )
+    return small_table(sliced.sparkSession, table, StructType(fields)), max(needed, default=0) + 1

@@ -7,7 +7,9 @@ import re
 import pytest
 
 from stayline.config import DEFAULTS
+from stayline.models.splits import with_split
 from stayline.operators import budgets, campaigns, dashboard, distributions, health, uploads
+from stayline.operators.actions import worth_contacting
 from stayline.operators.profiles import customer_profiles
 from stayline.operators.sentiment import keyword_scorer
 from stayline.queries import intake, reports, sentiment
@@ -81,3 +83,18 @@ def test_no_report_pairs_all_rows_or_ranks_them_in_one_task(planned, plan_of, op
 def test_the_shortlist_is_found_without_sorting_everyone(planned, plan_of):
     plan = plan_of(campaigns.top_priority(planned))
     assert "TakeOrderedAndProject(limit=3000" in plan and "rangepartitioning" not in plan
+
+
+def test_the_net_value_filter_reaches_a_stored_table(planned, plan_of):
+    pushed = r"PushedFilters: \[.*GreaterThan\(expected_net_value,0.0\)"
+    assert re.search(pushed, plan_of(worth_contacting(planned)))
+
+
+def test_campaigns_do_not_number_the_slices_beyond_the_largest(planned, plan_of):
+    plan = plan_of(campaigns.campaign_scenarios(planned))
+    assert re.search(r"PushedFilters: \[.*LessThan\(_slice,[23]\)", plan)
+
+
+def test_the_split_neither_sorts_nor_shuffles_the_model_table(features, plan_of):
+    plan = plan_of(with_split(features))
+    assert "Exchange" not in plan and "Sort" not in plan
