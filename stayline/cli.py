@@ -19,7 +19,9 @@ from stayline.operators.history import month_starts
 from stayline.operators.sentiment import Scorer
 from stayline.plans import analysis, incremental, ingest, learning, publish, quality, scoring
 from stayline.plans.retention import run_retention
+from stayline.plans.schedule import run_on_schedule
 from stayline.plans.stages import STAGES, Run
+from stayline.plans.texts import score_with_transformer
 from stayline.queries.catalog import catalog
 from stayline.session import build_session
 from stayline.sources.inputs import read_feeds, read_message_log, read_risk_scores, read_table
@@ -37,6 +39,12 @@ def run(spark: SparkSession, args: Namespace) -> None:
     run_retention(_run(spark, args), resume=args.resume, export_format=args.format).show()
 
 
+def scheduled_run(spark: SparkSession, args: Namespace) -> None:
+    """Run and publish with the stored churn model, retraining it only if its inputs drifted."""
+    outputs = TableStore(spark, args.output)
+    run_on_schedule(args.input, outputs, args.reference_date, args.settings).show()
+
+
 def stage(spark: SparkSession, args: Namespace) -> None:
     """Run one stage alone, from the raw tables or the stored outputs of earlier stages."""
     STAGES[args.stage].job(_run(spark, args))
@@ -80,6 +88,11 @@ def analyse(spark: SparkSession, args: Namespace) -> None:
     analysis.analyse_decisions(outputs, args.settings).show(truncate=False, vertical=True)
 
 
+def plan_budgets(spark: SparkSession, args: Namespace) -> None:
+    """Store the budget slider and the worklists for every combination of the slicers."""
+    analysis.plan_sliced_budgets(TableStore(spark, args.output), args.settings)
+
+
 def history(spark: SparkSession, args: Namespace) -> None:
     """Store monthly snapshots of everyone's health, up to the month of the reference date."""
     snapshots = month_starts(args.reference_date, args.months)
@@ -89,7 +102,7 @@ def history(spark: SparkSession, args: Namespace) -> None:
 
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Add a numbered batch of raw rows to the stored per-customer totals."""
-    totals = LiveTable(spark, args.output, incremental.RFM_TOTALS)
+    totals = incremental.stored_totals(spark, args.output)
     incremental.upsert_batch(totals, read_feeds(spark, args.input), args.batch)
 
 
@@ -112,13 +125,19 @@ def score(spark: SparkSession, args: Namespace) -> None:
     learning.score_with_stored_model(outputs.read("features"), models, outputs)
 
 
+def score_texts(spark: SparkSession, args: Namespace) -> None:
+    """Store every ticket and mention with the score of a transformer classifier."""
+    target = TableStore(spark, args.output)
+    score_with_transformer(args.input, args.model, target, args.positive_label)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job: for good with --interval, else until it has caught up."""
     streams = Streams(spark, args.input, args.output, args.interval)
     day, settings, rules = args.reference_date, args.settings, args.settings.sentiment
     starters = {
         "intake": lambda: events.start_message_intake(streams, rules),
-        "rfm": lambda: aggregates.start_rfm(streams, day),
+        "rfm": lambda: aggregates.start_rfm(streams),
         "sentiment": lambda: aggregates.start_customer_sentiment(streams, rules),
         "rolling-sentiment": lambda: aggregates.start_rolling_sentiment(streams, rules),
         "health": lambda: aggregates.start_health(
@@ -168,7 +187,9 @@ def _scorer(spark: SparkSession, args: Namespace) -> Scorer | None:
         return None
     if args.sentiment == "weights":
         return scoring.weights_or_keywords(spark, args.input, args.settings)
-    return scoring.transformer_or_keywords(spark, args.sentiment, args.settings)
+    return scoring.transformer_or_keywords(
+        spark, args.sentiment, args.settings, args.positive_label
+    )
 
 
 def _settings(path: str) -> Settings:
@@ -193,6 +214,8 @@ _ARGUMENTS = {
     "--settings": {"type": _settings, "default": DEFAULTS, "help": "JSON file of changed rules"},
     "--supplied-scores": {"action": "store_true", "help": "use risk_scores instead of training"},
     "--sentiment": {"default": "keywords", "help": "keywords, weights, or an ONNX model's folder"},
+    "--model": {"required": True, "help": "folder of a sentiment classifier exported to ONNX"},
+    "--positive-label": {"help": "which of an ONNX model's two labels is the positive one"},
     "--resume": {"action": "store_true", "help": "keep the stages that the last run finished"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
     "--time-format": {"choices": TIME_FORMATS, "default": "log", "help": "how times are written"},
@@ -203,9 +226,11 @@ _ARGUMENTS = {
 }
 _FOLDERS = ("--input", "--output")
 _DATED = ("--reference-date", "--settings")
-_RUN = (*_FOLDERS, *_DATED, "--supplied-scores", "--sentiment", "--received-before")
+_SCORING = ("--sentiment", "--positive-label")
+_RUN = (*_FOLDERS, *_DATED, "--supplied-scores", "--received-before", *_SCORING)
 _COMMANDS = {
     run: (*_RUN, "--resume", "--format"),
+    scheduled_run: (*_FOLDERS, *_DATED),
     stage: ("stage", *_RUN),
     ingest_csv: _FOLDERS,
     load_uploads: _FOLDERS,
@@ -213,11 +238,13 @@ _COMMANDS = {
     export: (*_FOLDERS, "--to", "--format"),
     check: (*_FOLDERS, "--settings"),
     analyse: ("--output", "--settings"),
+    plan_budgets: ("--output", "--settings"),
     history: (*_FOLDERS, *_DATED, "--months"),
     upsert: (*_FOLDERS, "--batch"),
     merge_actions: ("--output", "--to", "--reference-date"),
     train: ("--input", "--models", *_DATED),
     score: ("--output", "--models"),
+    score_texts: (*_FOLDERS, "--model", "--positive-label"),
     stream: ("stream", *_FOLDERS, *_DATED, "--interval"),
     query: ("query", *_FOLDERS, "--format"),
 }

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from stayline.errors import MissingTableError
+from stayline.errors import InvalidInputError, MissingTableError
 from stayline.operators.sentiment import Scorer, signed_confidence
 from stayline.sources import files
 
@@ -28,7 +28,9 @@ BATCH_TEXTS = 1_024
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def classifier_scorer(load: Callable[[], Classifier], engine: str = "transformer") -> Scorer:
+def classifier_scorer(
+    load: Callable[[], Classifier], engine: str = "transformer", positive_label: str | None = None
+) -> Scorer:
     """A scorer around any two-class model. It adds ``label``, ``confidence`` and the signed score.
 
     ``load`` runs once in each Python worker. If the model fails, so does the job: falling back
@@ -52,29 +54,45 @@ def classifier_scorer(load: Callable[[], Classifier], engine: str = "transformer
     verdict = predict_batch_udf(make_predictor, return_type=verdict_type, batch_size=BATCH_TEXTS)
 
     def score(texts: DataFrame) -> DataFrame:
+        signed = signed_confidence(F.col("label"), F.col("confidence"), positive_label)
         return (
             texts.withColumn("_verdict", verdict(F.coalesce("text", F.lit(""))))
             .select(*texts.columns, "_verdict.*")
-            .withColumn("sentiment_score", signed_confidence(F.col("label"), F.col("confidence")))
+            .withColumn("sentiment_score", signed)
         )
 
     return Scorer(engine, score)
 
 
-def onnx_scorer(spark: SparkSession, model_folder: str) -> Scorer:
+def onnx_scorer(
+    spark: SparkSession, model_folder: str, positive_label: str | None = None
+) -> Scorer:
     """A scorer for a sequence classifier exported to ONNX, in a folder that executors can reach.
 
     They read it in place from a mounted disk. From a remote file system, each copies it once.
+    The model must have two labels. Unless exactly one says "POS", ``positive_label`` has to name
+    it.
     """
     paths = {name: files.join(model_folder, name) for name in MODEL_FILES}
     absent = [name for name, path in paths.items() if not files.exists(spark, path)]
     if absent:
         raise MissingTableError(f"The model in {model_folder} lacks {', '.join(absent)}")
+    positive = _positive_label(files.read_json(spark, paths["config.json"]) or {}, positive_label)
     if mounted := files.mounted_path(spark, model_folder):
-        return classifier_scorer(lambda: OnnxClassifier(mounted))
+        return classifier_scorer(lambda: OnnxClassifier(mounted), positive_label=positive)
     spark.sparkContext.addFile(model_folder, recursive=True)
     name = os.path.basename(files.join(model_folder))
-    return classifier_scorer(lambda: OnnxClassifier(SparkFiles.get(name)))
+    return classifier_scorer(lambda: OnnxClassifier(SparkFiles.get(name)), positive_label=positive)
+
+
+def _positive_label(config: dict, named: str | None) -> str:
+    labels = list(config.get("id2label", {}).values())
+    positive = [label for label in labels if (label == named if named else "POS" in label.upper())]
+    if len(labels) != 2 or len(positive) != 1:
+        raise InvalidInputError(
+            f"A sentiment model needs two labels, one of them the positive_label; it has {labels}"
+        )
+    return positive[0]
 
 
 class OnnxClassifier:

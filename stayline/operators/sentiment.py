@@ -68,9 +68,13 @@ def with_keyword_score(texts: DataFrame, rules: SentimentRules = DEFAULTS.sentim
     )
 
 
-def signed_confidence(label: Column, confidence: Column) -> Column:
-    """A two-class verdict as a score: the confidence, negated unless the label says "POS"."""
-    sign = F.when(F.upper(label).contains("POS"), 1).otherwise(-1)
+def signed_confidence(label: Column, confidence: Column, positive: str | None = None) -> Column:
+    """A two-class verdict as a score: the confidence, negated unless the label is ``positive``.
+
+    By default, any label that says "POS" is.
+    """
+    is_positive = F.upper(label).contains("POS") if positive is None else label == positive
+    sign = F.when(is_positive, 1).otherwise(-1)
     return clamp(sign * finite_or_zero(confidence), -1.0, 1.0)
 
 

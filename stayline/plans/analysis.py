@@ -6,20 +6,24 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayline.config import DEFAULTS, Settings
 from stayline.operators.budgets import budget_plan, budget_worklist
-from stayline.operators.dashboard import action_mix
+from stayline.operators.dashboard import SLICERS, action_mix
 from stayline.operators.grades import HIGH_RETURN, HIGH_VALUE, with_grades
-from stayline.operators.history import health_history
+from stayline.operators.history import health_history, with_follow_up
+from stayline.operators.planner import sliced_budgets, sliced_levels, sliced_worklists
+from stayline.operators.sentiment import text_union
 from stayline.operators.strategy import (
     analysis_view,
     executive_summary,
     strategic_summary,
     with_tier,
 )
+from stayline.operators.warning_words import warning_words
 from stayline.sources.inputs import Feeds
-from stayline.sources.scratch import materialize
+from stayline.sources.scratch import materialize, scratch_scope
 from stayline.sources.store import TableStore
 
 
@@ -46,6 +50,27 @@ def write_contact_list(
     return target.write("budget_worklist", worklist.orderBy("position"))
 
 
+def plan_sliced_budgets(outputs: TableStore, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store each selection's worklist and its ``sliced_budgets`` beside a run's actions."""
+    actions = outputs.read("customer_actions")
+    with scratch_scope(outputs.spark):
+        levels = materialize(sliced_levels(actions))
+        order = (*SLICERS, "priority_rank", "customer_id")
+        tables = {
+            "sliced_worklists": sliced_worklists(actions, levels).orderBy(*order),
+            "sliced_budgets": sliced_budgets(levels, settings.campaigns.slider_budgets),
+        }
+        return outputs.write_all(tables)["sliced_budgets"]
+
+
+def find_warning_words(feeds: Feeds, snapshot: dt.date, settings: Settings = DEFAULTS) -> DataFrame:
+    """Relate the words written up to ``snapshot`` to whether its buyers went on to lapse."""
+    known = feeds.dated_through(snapshot)
+    buyers = known.purchases.select("customer_id", F.lit(snapshot).alias("snapshot_date"))
+    outcomes = with_follow_up(buyers.distinct(), feeds.purchases, [snapshot])
+    return warning_words(text_union(known.tickets, known.mentions), outcomes, settings.sentiment)
+
+
 def backfill_history(
     feeds: Feeds, target: TableStore, snapshots: Sequence[dt.date], settings: Settings = DEFAULTS
 ) -> DataFrame:

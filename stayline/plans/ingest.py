@@ -69,8 +69,8 @@ def adapt_message_log(
 ) -> DataFrame:
     """Replace the raw tables with what a message log yields, and return one row of counts.
 
-    Each customer message becomes both a ticket and a mention. The purchases are stand-ins. Times are
-    read like ``Tue Mar 04 22:10:47 +0000 2025``, or as ISO 8601 if ``time_format`` is "iso".
+    Each customer message becomes both a ticket and a mention. The purchases are stand-ins. Times
+    are read like ``Tue Mar 04 22:10:47 +0000 2025``, or as ISO 8601 if ``time_format`` is "iso".
     """
     parsed = messages.parse_messages(MESSAGE_LOG.conform(message_log), time_format)
     is_clean = F.col("fault").isNull()

@@ -98,7 +98,7 @@ def control_figures(table: DataFrame, column: str, *by: str) -> DataFrame:
 
 
 def _spend(input_folder: str, outputs: TableStore) -> DataFrame:
-    """Spend per customer from the raw purchases that belong to the run, whose buyers they must have.
+    """Spend per customer from the run's raw purchases, which must have exactly its customers.
 
     Both lists of ids are unique, so their hashes cancel out in pairs if they are the same.
     """

@@ -87,12 +87,15 @@ def weights_or_keywords(spark: SparkSession, folder: str, settings: Settings = D
 
 
 def transformer_or_keywords(
-    spark: SparkSession, model_folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    model_folder: str,
+    settings: Settings = DEFAULTS,
+    positive_label: str | None = None,
 ) -> Scorer:
     """The scorer for an ONNX model, if an executor can run it on a trial text; else keywords."""
 
     def load() -> Scorer:
-        scorer = onnx_scorer(spark, model_folder)
+        scorer = onnx_scorer(spark, model_folder, positive_label)
         scorer.score(small_table(spark, [("trial",)], "text string")).first()
         return scorer
 

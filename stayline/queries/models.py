@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.models import churn, clusters, drift, evaluation
-from stayline.models.splits import model_table, with_split
+from stayline.models.explanations import explain_forest
+from stayline.models.splits import TRAIN, model_table, with_split
 from stayline.operators.features import churn_label
 from stayline.operators.profiles import customer_profiles
 from stayline.operators.sentiment import keyword_scorer
@@ -40,6 +41,13 @@ def churn_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     return churn.fit_and_score(churn.RANDOM_FOREST, features(spark, folder))
 
 
+def churn_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's probability under the random forest, split among the nine inputs."""
+    customers = churn.hold_out(features(spark, folder))
+    forest = churn.fit(churn.RANDOM_FOREST, customers.where(F.col("split") == TRAIN))
+    return explain_forest(forest, customers)
+
+
 def churn_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's churn probability under the gradient-boosted trees."""
     return churn.fit_and_score(churn.BOOSTED_TREES, features(spark, folder))

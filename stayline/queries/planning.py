@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stayline.functions.rules import computed_once
 from stayline.operators import budgets, campaigns
 from stayline.operators.actions import with_next_action, with_risk_reasons
 from stayline.operators.grades import HIGH_VALUE, with_grades
-from stayline.plans.analysis import write_contact_list
-from stayline.queries.common import planned, rated, scratch_store
+from stayline.plans.analysis import plan_sliced_budgets, write_contact_list
+from stayline.queries.common import planned, rated, run_with, scratch_store
 
 
 def action_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,17 +62,17 @@ def top_decile_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_scenario(spark: SparkSession, folder: str) -> DataFrame:
     """The campaign scenario with the largest expected net value."""
-    return campaigns.best_scenario(campaigns.campaign_scenarios(planned(spark, folder)))
+    return campaigns.best_scenario(campaigns.campaign_scenarios(_to_filter(spark, folder)))
 
 
 def approx_campaign_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate priority cutoffs for the three campaign sizes, and what lies above each."""
-    return campaigns.approx_campaign_scenarios(planned(spark, folder))
+    return campaigns.approx_campaign_scenarios(_to_filter(spark, folder))
 
 
 def budget_plan(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers each of five budgets reaches, and what that returns."""
-    return budgets.budget_plan(planned(spark, folder))
+    return budgets.budget_plan(_to_filter(spark, folder))
 
 
 def budget_targeted_value(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,9 +82,20 @@ def budget_targeted_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def budget_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """The contact list with running cost and value."""
-    return write_contact_list(planned(spark, folder), scratch_store(spark))
+    return write_contact_list(_to_filter(spark, folder), scratch_store(spark))
 
 
 def budget_best_value_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The customers that bring the most net value for the standard budget."""
-    return budgets.best_value_plan(planned(spark, folder))
+    return budgets.best_value_plan(_to_filter(spark, folder))
+
+
+def sliced_budget_planner(spark: SparkSession, folder: str) -> DataFrame:
+    """The budget slider, last rank and top tenth under every combination of the three slicers."""
+    return plan_sliced_budgets(run_with(spark, folder, "customer_actions").store)
+
+
+def _to_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """``planned``, whose net value is a long formula that a filter should not work out again."""
+    net_value = computed_once(F.col("expected_net_value"))
+    return planned(spark, folder).withColumn("expected_net_value", net_value)

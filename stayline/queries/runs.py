@@ -6,14 +6,16 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayline.operators.history import month_starts
 from stayline.operators.joins import relate
 from stayline.plans import retention
 from stayline.plans.analysis import analyse_decisions
 from stayline.plans.incremental import ACTION_LIST, merge_run
 from stayline.plans.publish import publish_run, refresh_export
 from stayline.plans.quality import check_outputs
+from stayline.plans.schedule import ACTION_HISTORY, run_on_schedule
 from stayline.plans.scoring import plan_actions, rate_customers
-from stayline.plans.shortcut import CUSTOMER_TABLES, store_customer_tables
+from stayline.plans.shortcut import store_customer_tables
 from stayline.plans.stages import Run, build_campaign_scenarios, evaluate_risk_scores
 from stayline.queries.common import (
     PREVIOUS_RUN_DATE,
@@ -85,6 +87,27 @@ def retention_run_from_messages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def scheduled_retention_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Five runs, two months apart, that retrain only on drift. Returns the decisions of each."""
+    outputs = scratch_store(spark)
+    for run_date in month_starts(REFERENCE_DATE, 9)[::2]:
+        run_on_schedule(folder, outputs, run_date)
+    return outputs.read(ACTION_HISTORY).select(
+        "run_date",
+        "customer_id",
+        "trained_on",
+        "max_psi",
+        "clv",
+        "churned",
+        "churn_probability",
+        "health_score",
+        "health_segment",
+        "expected_net_value",
+        "next_best_action",
+        "priority_score",
+    )
+
+
 def publish_bi_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the dashboard's seven tables. Returns their sizes and control totals."""
     return publish_run(folder, _publishable(new_run(spark, folder)), scratch_store(spark))
@@ -132,7 +155,7 @@ def action_changes_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def _publishable(run: Run) -> TableStore:
     """Store all the outputs that an export is made from."""
-    store_customer_tables(run, *CUSTOMER_TABLES)
+    store_customer_tables(run, "features", "health_scores", "customer_value", "customer_actions")
     reports = (build_campaign_scenarios, evaluate_risk_scores)
     concurrently(run.store.spark, lambda stage: stage(run), reports)
     return run.store

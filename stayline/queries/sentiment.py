@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 
 from stayline.models.token_weights import token_weight_scorer
 from stayline.operators.sentiment import daily_trend, engine_agreement, with_keyword_score
+from stayline.plans.analysis import find_warning_words
 from stayline.plans.learning import train_text_classifier
 from stayline.plans.scoring import weights_or_keywords
 from stayline.plans.stages import build_customer_sentiment
-from stayline.queries.common import new_run, scratch_store, texts
-from stayline.sources.inputs import read_table
+from stayline.plans.texts import compare_scorers
+from stayline.queries.common import (
+    REFERENCE_DATE,
+    TRAINING_SNAPSHOT,
+    feeds_and_risks,
+    new_run,
+    scratch_store,
+    texts,
+)
+from stayline.sources.inputs import read_feeds, read_table
 from stayline.sources.schemas import RATED_TEXTS, SENTIMENT_WEIGHTS
 
 
@@ -50,3 +59,15 @@ def sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train a classifier on the rated texts and score all texts. Returns its verdict per rating."""
     rated = read_table(spark, folder, RATED_TEXTS)
     return train_text_classifier(rated, texts(spark, folder), scratch_store(spark))
+
+
+def sentiment_scorer_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Whose segment, action and value depend on the choice of keywords or word weights."""
+    feeds, risks = feeds_and_risks(spark, folder)
+    model = weights_or_keywords(spark, folder)
+    return compare_scorers(feeds, risks, model, REFERENCE_DATE, scratch_store(spark))
+
+
+def lapse_warning_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each word written before the snapshot foretold 90 days without a purchase."""
+    return find_warning_words(read_feeds(spark, folder), TRAINING_SNAPSHOT)

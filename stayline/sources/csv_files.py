@@ -36,10 +36,11 @@ def read_csv(
 ) -> DataFrame:
     """A CSV file, or a folder of them with one header, with its columns bound and typed by name.
 
-    Text stays exactly as written. Markers of a missing value, fields that a record lacks at its end,
-    and numbers or dates that cannot be read become null. Dates lose their time of day. Columns that
-    ``spec`` does not know pass through as text. A file in which records or fields could be mistaken
-    is refused by name: one with surplus fields, or with a quote that is not properly closed.
+    Text stays exactly as written. Markers of a missing value, fields that a record lacks at its
+    end, and numbers or dates that cannot be read become null. Dates lose their time of day. Columns
+    that ``spec`` does not know pass through as text. A file in which records or fields could be
+    mistaken is refused by name: one with surplus fields, or with a quote that is not properly
+    closed.
     """
     if not files.exists(spark, path):
         raise MissingTableError(f"Input file is absent: {path}")
@@ -83,7 +84,7 @@ def _read_text(spark: SparkSession, path: str) -> DataFrame:
     if found.swallowing:
         raise InvalidInputError(f"{found.swallowing} has an unclosed quote")
     if found.header.fields != found.other_header.fields:
-        raise InvalidInputError(f"{found.header.file} and {found.other_header.file} differ in header")
+        raise InvalidInputError(f"The files in {path} differ in header: see {found.header.file}")
     if any("\r" in name for name in names):
         raise InvalidInputError(f"{found.header.file} ends its lines with neither LF nor CRLF")
     if len({name.lower() for name in names}) < len(names):

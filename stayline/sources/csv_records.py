@@ -28,8 +28,8 @@ _ASSUMPTIONS = ("outside", "inside")
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The ``file`` and text of each ``record`` at ``path``, and whether it ``is_header``.
 
-    A record loses its own line end, LF or CRLF, and nothing else. Empty lines are no records. Fails,
-    naming the file, if a quote is never closed or the text is not UTF-8.
+    A record loses its own line end, LF or CRLF, and nothing else. Empty lines are no records.
+    Fails, naming the file, if a quote is never closed or the text is not UTF-8.
     """
     lines = materialize(_grouped_both_ways(_lines(spark, path)))
     schema = "split long, file string, header long, inherited long"

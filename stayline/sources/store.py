@@ -71,13 +71,13 @@ class TableStore:
 
     def write_all(self, tables: Mapping[str, DataFrame], **notes: Any) -> dict[str, DataFrame]:
         """Replace several tables side by side: all of them, or after a failure none."""
-        return self._replace(tables, notes)
+        return self._replace(tables, notes, None)
 
     def _entry(self, name: str) -> str:
         return f"{name}.{self.file_format}"
 
     def _claim_path(self, name: str) -> str:
-        """A file that marks the table as a store's own, and names its revision under way, if any."""
+        """A file that marks the table as a store's own, and names any revision under way."""
         return files.join(self.folder, "_claims", f"{self._entry(name)}.claim")
 
     def _receipt(self, name: str) -> dict[str, Any] | None:
@@ -90,7 +90,7 @@ class TableStore:
             files.write_json(self.spark, self._claim_path(name), revision)
 
     def _replace(
-        self, tables: Mapping[str, DataFrame], notes: dict[str, Any], partition_by: str | None = None
+        self, tables: Mapping[str, DataFrame], notes: dict[str, Any], partition_by: str | None
     ) -> dict[str, DataFrame]:
         def save_in(folder: str) -> None:
             def save(name: str) -> None:
@@ -123,7 +123,8 @@ class TableStore:
 
     def _commit(self, revision: str, names: list[str], by_partition: bool) -> None:
         """List what is to be exchanged. Once that list is written, the revision holds."""
-        folder, entries = files.join(self.folder, REVISIONS, revision), list(map(self._entry, names))
+        folder = files.join(self.folder, REVISIONS, revision)
+        entries = [self._entry(name) for name in names]
         if by_partition:
             parts = files.list_names(self.spark, files.join(folder, "new", *entries))
             entries = [files.join(*entries, part) for part in parts]

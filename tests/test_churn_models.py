@@ -14,6 +14,7 @@ from stayline.models import churn
 from stayline.models.clusters import customer_clusters
 from stayline.models.drift import feature_drift
 from stayline.models.evaluation import classification_metrics
+from stayline.models.explanations import explain_forest
 from stayline.models.splits import with_fold, with_split
 from stayline.plans import learning
 from stayline.plans.scoring import build_features
@@ -228,3 +229,25 @@ def test_drift_is_the_stability_index_over_the_training_deciles(features):
         assert report[name][1:4] == pytest.approx(expected)
     assert report["recency_days"].verdict == "shifted"
     assert report["ticket_volume"].verdict == "stable"
+
+
+def test_explanations_add_up_to_the_probability_and_name_the_rule(features, small_models):
+    twins = features.withColumn("customer_id", F.concat(F.lit("twin of "), "customer_id"))
+    customers = features.union(twins).withColumn("frequency", F.lit(3))
+    model = churn.fit(churn.RANDOM_FOREST, customers, small_models.models)
+    rows = explain_forest(model, customers).toPandas()
+    parts, values = (
+        rows.pivot(index="customer_id", columns="feature", values=name)
+        for name in ("contribution", "feature_value")
+    )
+    scored = model.score(customers).toPandas().set_index("customer_id").loc[parts.index]
+    (baseline,) = rows["baseline"].unique()
+
+    np.testing.assert_array_equal(values[INPUTS], scored[INPUTS])
+    np.testing.assert_allclose(baseline + parts.sum(axis=1), scored["churn_probability"], atol=1e-9)
+    assert baseline == pytest.approx(scored["churn_probability"].mean(), abs=0.02)
+    assert (parts["frequency"] == 0).all() and parts.duplicated(keep=False).all()
+    weights = parts.abs().sum()
+    assert weights[["recency_days", "sentiment_mean", "ticket_volume"]].sum() > weights.sum() / 2
+    away_but_content = parts[(scored["recency_days"] > 90) & (scored["churned"] == 0)].mean()
+    assert away_but_content["recency_days"] > 0 > away_but_content["sentiment_mean"]

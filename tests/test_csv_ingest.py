@@ -100,7 +100,9 @@ def test_every_short_text_of_special_characters_survives_a_csv_table(spark, tabl
     rows = table("first string, number int, last string", *zip(texts, itertools.count(), texts))
     store = TableStore(spark, str(tmp_path), "csv")
     assert_same_table(store.write("texts", rows), rows)
-    assert_same_table(read_csv(spark, store.path("texts"), TableSpec("", {"number": "int"}, ())), rows)
+    assert_same_table(
+        read_csv(spark, store.path("texts"), TableSpec("", {"number": "int"}, ())), rows
+    )
 
 
 @pytest.mark.parametrize(

@@ -102,7 +102,9 @@ def test_every_iso_spelling_gives_the_same_instant(assert_maps):
     others = ["1970-02-30T00:00:07Z", "1970-01-02T24:00:00Z", "1970-01-02T00:00:07+99:00"]
     others += ["1970-01-02", "Fri Jan 02 00:00:07 +0000 1970", "", None]
     cases = dict.fromkeys(spellings, 86_407_000) | {"1970-01-01 00:00:00.25": 250}
-    assert_maps(lambda x: F.unix_millis(dates.parse_iso_time(x)), "string", cases | dict.fromkeys(others))
+    assert_maps(
+        lambda x: F.unix_millis(dates.parse_iso_time(x)), "string", cases | dict.fromkeys(others)
+    )
 
 
 def test_log_times_become_utc_instants(assert_maps):

@@ -155,7 +155,9 @@ def test_nothing_is_published_if_an_output_is_absent(spark, finished, tmp_path):
     assert not (tmp_path / "export").exists()
 
 
-def test_nothing_is_published_without_the_purchases_of_the_run(spark, finished, odd_folder, tmp_path):
+def test_nothing_is_published_without_the_purchases_of_the_run(
+    spark, finished, odd_folder, tmp_path
+):
     export = TableStore(spark, str(tmp_path / "export"))
     with pytest.raises(MissingTableError, match="purchases"):
         publish_run(str(tmp_path / "nowhere"), finished.store, export)

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import json
 import math
+import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,19 +12,23 @@ from pyspark.errors import PythonException
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from stayline.errors import InvalidInputError
 from stayline.models import text_classifier, token_weights
 from stayline.models.text_classifier import train_scorer, usable_ratings, with_text_split
-from stayline.models.transformer import MODEL_FILES, OnnxClassifier, classifier_scorer
+from stayline.models.transformer import MODEL_FILES, OnnxClassifier, classifier_scorer, onnx_scorer
 from stayline.operators.sentiment import with_keyword_score
 from stayline.plans.learning import train_text_classifier
-from stayline.plans.scoring import transformer_or_keywords
+from stayline.plans.scoring import transformer_or_keywords, weights_or_keywords
+from stayline.plans.texts import COMPARED_COLUMNS, compare_scorers, score_with_transformer
 from stayline.queries import common, sentiment, sql
+from stayline.sources import files
 from stayline.sources.inputs import read_table
 from stayline.sources.schemas import RATED_TEXTS
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import assert_same_rows, assert_same_table, run_sql
 
 # All texts, ratings and models in this file are made up for the tests.
+TINY_MODEL = Path(__file__).parent / "tiny_classifier"
 
 
 @pytest.mark.usefixtures("every_key_hot")
@@ -149,3 +155,58 @@ def test_a_transformer_reads_a_long_text_to_its_end(tmp_path, monkeypatch):
 
     assert labels[:2] == ["NEGATIVE", "POSITIVE"]
     assert confidences == pytest.approx([1 / (1 + math.exp(-1))] * 2 + [0.5])
+
+
+def tiny_model_score(text):
+    """What the tiny classifier's README says: attention within windows, then their mean."""
+    weights = [{"great": 3, "thanks": 1, "bad": -3}.get(word, 0) for word in text.lower().split()]
+    starts = range(0, max(len(weights), 1), 510)
+    windows = [np.array([0, *weights[start : start + 510], 0]) for start in starts]
+    attended = [np.average(window, weights=np.exp(np.abs(window))) for window in windows]
+    margin = 2 * np.average(attended, weights=[len(window) for window in windows])
+    return (1 if margin > 0 else -1) / (1 + math.exp(-abs(margin)))
+
+
+@pytest.mark.parametrize("is_remote", [False, True])
+def test_the_onnx_runtime_scores_every_text_whole(table, store, monkeypatch, is_remote):
+    if is_remote:
+        monkeypatch.setattr(files, "mounted_path", lambda spark, path: None)
+    texts = ["Great thanks", "so bad", "", None, "thanks " * 600 + "so " * 500 + "bad " * 900]
+    rows = table("text string", *texts).selectExpr("'a' customer_id", "current_date date", "text")
+    store.write_all({"support_tickets": rows, "social_mentions": rows})
+    scored = score_with_transformer(store.folder, str(TINY_MODEL), store).collect()
+    assert len(scored) == 10 and tiny_model_score(texts[-1]) < 0
+    expected = [tiny_model_score(row.text or "") for row in scored]
+    assert [row.sentiment_score for row in scored] == pytest.approx(expected, rel=1e-4)
+
+
+def test_generic_labels_are_refused_until_the_positive_one_is_named(spark, table, tmp_path):
+    folder = shutil.copytree(TINY_MODEL, tmp_path / "generic")
+    (folder / "config.json").write_text(json.dumps({"id2label": {0: "LABEL_0", 1: "LABEL_1"}}))
+    for named in (None, "POSITIVE"):
+        with pytest.raises(InvalidInputError, match="positive_label.*LABEL_0"):
+            onnx_scorer(spark, str(folder), named)
+    assert transformer_or_keywords(spark, str(folder)).engine == "keyword_fallback"
+    scored = onnx_scorer(spark, str(folder), "LABEL_1").score(table("text string", "great", "bad"))
+    assert_same_rows(
+        scored.select("text", F.signum("sentiment_score")), [("great", 1), ("bad", -1)]
+    )
+
+
+def test_each_scorer_is_carried_through_to_its_own_decisions(spark, odd_folder, store):
+    model = weights_or_keywords(spark, odd_folder)
+    feeds, risks = common.feeds_and_risks(spark, odd_folder)
+    impact = compare_scorers(feeds, risks, model, common.REFERENCE_DATE, store)
+
+    by_keyword = sql.statement("customer_actions")
+    summaries = f"({sql.statement('customer_sentiment_by_model')})"
+    by_model = by_keyword.replace("JOIN customer_sentiment", f"JOIN {summaries}")
+    for side, statement in (("keyword", by_keyword), ("model", by_model)):
+        expected = run_sql(odd_folder, statement)
+        assert_same_table(store.read(f"{side}_actions").drop("churned"), expected)
+        names = ["customer_id", *COMPARED_COLUMNS[1:]]
+        own = impact.select("customer_id", *(f"{side}_{name}" for name in names[1:]))
+        assert_same_table(own.toDF(*names), expected.select(names))
+    shifts = store.read("action_shifts").where("keyword_next_best_action != model_next_best_action")
+    changed = impact.where("action_changed").count()
+    assert sum(row.customers for row in shifts.collect()) == changed > 0

@@ -63,7 +63,9 @@ def test_a_failed_replacement_leaves_all_old_tables_in_force(spark, store):
 
 
 @pytest.mark.parametrize("moves_made", range(4))
-def test_an_exchange_that_was_cut_short_is_finished_on_the_next_use(spark, store, monkeypatch, moves_made):
+def test_an_exchange_that_was_cut_short_is_finished_on_the_next_use(
+    spark, store, monkeypatch, moves_made
+):
     store.write_all({"one": spark.range(1), "two": spark.range(2)})
     moves = [files.move] * moves_made
     with monkeypatch.context() as patch, pytest.raises(IndexError):
