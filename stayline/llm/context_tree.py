@@ -26,7 +26,7 @@ def key_of(grams: Grams, length: int) -> Grams:
 
 
 def grams_of(pieces: Sequence[bytes], order: int) -> np.ndarray:
-    """A gram for each byte of the pieces, but for the first ``order`` of each, which are context."""
+    """A gram for each byte of the pieces, but for each one's first ``order``, its context."""
     data = np.frombuffer(b"".join(pieces), np.uint8)
     count = len(data) - order
     grams = data[:count].astype(np.int64)
@@ -78,7 +78,8 @@ class ContextTree:
             entry, predicted = _find(self.keys, keys)
             weight = np.where(predicted, self.counts[entry], self.escapes[node])[known]
             here, node = uncoded[known], node[known]
-            bits[here] += np.log2((self.totals[node] - excluded[here] + self.escapes[node]) / weight)
+            all_weights = self.totals[node] - excluded[here] + self.escapes[node]
+            bits[here] += np.log2(all_weights / weight)
             excluded[here] = self.excluded_in_parent[node]
             uncoded = uncoded[~predicted]
         bits[uncoded] += np.log2(max(BYTE_VALUES - self.escapes[0], 1))

@@ -119,12 +119,9 @@ def _search(
     distinct: DataFrame, pivots: Broadcast, threshold: float, index: PivotIndex
 ) -> DataFrame:
     """For each vector and tile: the ``links`` found there, and the ``root`` that they lead to."""
-    nearest = map_batches(
-        distinct.select("id", "embedding"),
-        partial(_describe, pivots, index.described_by),
-        "id long, nearest array<int>",
-    )
-    described = store(distinct.join(nearest, "id").withColumn("width", F.size("embedding")))
+    describe = partial(_describe, pivots, index.described_by)
+    described = map_batches(distinct, describe, f"{distinct.schema.toDDL()}, nearest array<int>")
+    described = store(described.withColumn("width", F.size("embedding")))
     postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.posted)))
     name = ["label", "width", "pivot"]
     sizes = postings.groupBy(*name).agg(F.count("*").alias("size"), F.min("id").alias("first"))
@@ -148,9 +145,10 @@ def _row_blocks(rows: int, columns: int) -> Iterator[slice]:
 
 
 def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
-    """The lists as rows, padded with zeros, each scaled by a power of two so that nothing overflows."""
+    """The lists as rows padded with zeros, each scaled by a power of two so as not to overflow."""
     matrix = np.zeros((len(lists), width))
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+    filled = np.arange(width) < lists.value_lengths().to_numpy()[:, None]
+    matrix[filled] = lists.flatten().to_numpy()
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
@@ -167,7 +165,7 @@ def _describe(pivots: Broadcast, described_by: int, batches: Batches) -> Iterato
             distances = -_unit_vectors(batch["embedding"][rows], width) @ pivots.value.T
             nearest = np.argpartition(distances, taken - 1, axis=1)[:, :taken]
             order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
-            yield batch["id"][rows], np.take_along_axis(nearest, order, axis=1).tolist()
+            yield *batch[rows].columns, np.take_along_axis(nearest, order, axis=1).tolist()
 
 
 def _shared_pivots(left: np.ndarray, right: np.ndarray, below: float = math.inf) -> np.ndarray:

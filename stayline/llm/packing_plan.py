@@ -62,7 +62,7 @@ class Stock:
                 self._unindex(length)
 
     def _combinations(self, total: int, size: int, shortest: int) -> Iterator[tuple[int, ...]]:
-        """Rising lengths with this total. Even splits come first: short pieces are kept for last."""
+        """Rising lengths with this total. Even splits come first, to save the short pieces."""
         if not self.ways[size][total]:
             return
         if size <= 1:

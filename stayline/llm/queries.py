@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.llm import decontamination, embeddings, language, lines, near_duplicates, packing, warc
+from stayline.llm import embeddings, language, lines, near_duplicates, packing, warc
 from stayline.llm.columns import span_labels
+from stayline.llm.decontamination import find_contamination
 from stayline.llm.personal_data import CORE_RECOGNIZERS, find_personal_data
 from stayline.llm.repeats import remove_repeats
 from stayline.llm.secret_rules import GENERIC_RULES
@@ -64,7 +65,7 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's personal data: counts and a digest of the core kinds, and the spans of all."""
+    """Each document's personal data: counts and a digest of the core kinds, and all spans."""
     found = find_personal_data(read_corpus_table(spark, folder))
     report = _span_report("personal_data", [recognizer.kind for recognizer in CORE_RECOGNIZERS])
     return found.select("doc_id", *report, F.array_max("personal_data.score").alias("top_score"))
@@ -109,9 +110,9 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each document's words lie in ten-word windows of the benchmark, and from where."""
+    """Each document's words that lie in ten-word windows of the benchmark, and their items."""
     benchmark = read_corpus_table(spark, folder, "benchmark")
-    return decontamination.find_contamination(read_corpus_table(spark, folder), benchmark).select(
+    return find_contamination(read_corpus_table(spark, folder), benchmark).select(
         "doc_id",
         "n_words",
         F.size("hit_words").cast("long").alias("n_hit"),

@@ -27,12 +27,14 @@ WITH texts AS MATERIALIZED (
     FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
 ),
 sizes AS (
-    SELECT DISTINCT least(len(words), 10) AS size FROM texts WHERE item_id NOTNULL AND len(words) > 0
+    SELECT DISTINCT least(len(words), 10) AS size
+    FROM texts WHERE item_id NOTNULL AND len(words) > 0
 ),
 windows AS MATERIALIZED (
     SELECT doc_id, item_id, size, unnest(range(len(words) - size + 1)) AS start,
-        unnest([array_to_string(words[i + 1 : i + size], ' ') FOR i IN range(len(words) - size + 1)])
-            AS phrase
+        unnest([
+            array_to_string(words[i + 1 : i + size], ' ') FOR i IN range(len(words) - size + 1)
+        ]) AS phrase
     FROM texts, sizes
     WHERE doc_id NOTNULL OR size = least(len(words), 10)
 ),

@@ -1,7 +1,8 @@
 """Deep-shallow suffix sorting (Manzini and Ferragina, 2004), for the suffixes that one task holds.
 
-Multikey quicksort orders the suffixes by their first few bytes. It would crawl through a long common
-prefix, so groups that are still tied go into blind tries, which look only where suffixes differ.
+Multikey quicksort orders the suffixes by their first few bytes. It would crawl through a long
+common prefix, so groups that are still tied go into blind tries, which look only where suffixes
+differ.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ def sort_suffixes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sort each bucket of consecutive ``starts`` by the ``depth`` bytes of the text from there on.
 
-    Returns the sorted starts, and whether each equals the one before it in its bucket to that depth.
+    Returns the sorted starts, and whether each equals the one before it in its bucket to that
+    depth.
     """
     shallow = min(SHALLOW_BYTES, depth) // _KEY_BYTES * _KEY_BYTES
     order, firsts, sizes = _multikey_quicksort(text, starts, bucket_sizes, shallow)

@@ -59,15 +59,16 @@ def write_archives(
 ) -> DataFrame:
     """Write a record for each page, as one whole-file gzip archive per partition, and list those.
 
-    ``pages`` has ``page_id``, ``url`` and ``html``. The payload is the html in UTF-8, of any length;
-    null is empty. Among equal payloads of ``min_revisit_bytes`` or more, the page with the largest
-    id is the response, and the others are revisits of it that carry no payload. A page without an
-    id is always a response, and one without a URL gets ``about:blank``. Rows that share an id are
-    one page, the greatest of them. Other columns are ignored. No pages give no archive.
+    ``pages`` has ``page_id``, ``url`` and ``html``. The payload is the html in UTF-8, of any
+    length; null is empty. Among equal payloads of ``min_revisit_bytes`` or more, the page with the
+    largest id is the response, and the others are revisits of it that carry no payload. A page
+    without an id is always a response, and one without a URL gets ``about:blank``. Rows that share
+    an id are one page, the greatest of them. Other columns are ignored. No pages give no archive.
     """
+    url = F.make_valid_utf8(F.col("url").cast("string"))
     typed = pages.select(
         F.col("page_id").cast("long"),
-        F.coalesce(F.make_valid_utf8(F.col("url").cast("string")), F.lit("about:blank")).alias("url"),
+        F.coalesce(url, F.lit("about:blank")).alias("url"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
     )
     pages = one_row_per_id(typed, "page_id")
@@ -81,15 +82,17 @@ def write_archives(
 def normalize_archives(
     spark: SparkSession, source: str, target: str, compression_level: int = 6
 ) -> DataFrame:
-    """Rewrite each ``*.warc.gz`` of ``source`` into ``target``, with an index, and list the results.
+    """Rewrite each ``*.warc.gz`` of ``source`` into ``target``, with an index, and list them.
 
     Records keep their bytes and their order, however the source was divided into gzip members. An
     index has a line of JSON for each record. A damaged archive fails the job, naming the file.
     """
-    names = [(name,) for name in files.list_names(spark, source) if name.endswith(ARCHIVE_SUFFIX)]
-    work = small_table(spark, names, "archive string").repartition(max(len(names), 1))
+    names = [name for name in files.list_names(spark, source) if name.endswith(ARCHIVE_SUFFIX)]
+    listed = small_table(spark, enumerate(names), "task int, archive string")
+    work = listed.repartitionById(max(len(names), 1), F.col("task")).drop("task")
     folders = files.qualified(spark, source), _empty_folder(spark, target)
-    return store(map_batches(work, partial(_normalize, *folders, compression_level), _LISTING_SCHEMA))
+    normalize = partial(_normalize, *folders, compression_level)
+    return store(map_batches(work, normalize, _LISTING_SCHEMA))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,8 +107,8 @@ def read_archives(spark: SparkSession, folder: str, index: DataFrame | None = No
     The payload of an HTTP message is its body as sent. A response's is checked against its digest.
     A revisit has none; its size and digest are those of the payload that it refers to.
     """
-    entries = (read_index(spark, folder) if index is None else index).select("archive", "offset", "length")
-    splits = entries.repartition(
+    entries = read_index(spark, folder) if index is None else index
+    splits = entries.select("archive", "offset", "length").repartition(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         "archive",
         F.floor(F.col("offset") / SPLIT_BYTES),
@@ -117,9 +120,10 @@ def read_archives(spark: SparkSession, folder: str, index: DataFrame | None = No
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the payload of its response; null if that is not among the records."""
     records, is_revisit = store(records), F.col("record_type").eqNullSafe("revisit")
-    payloads = records.where(~is_revisit).select(F.col("record_id").alias("refers_to_record"), "payload")
+    whole = records.where(~is_revisit)
+    payloads = whole.select(F.col("record_id").alias("refers_to_record"), "payload")
     filled = records.where(is_revisit).drop("payload").join(payloads, "refers_to_record", "left")
-    return records.where(~is_revisit).unionByName(filled)
+    return whole.unionByName(filled)
 
 
 def _empty_folder(spark: SparkSession, folder: str) -> str:
@@ -133,8 +137,9 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """The ``page_id`` of each revisit and that of its ``response``. Only digests are shuffled."""
     large = pages.where(F.col("page_id").isNotNull() & (F.octet_length("html") >= min_bytes))
     digests = store(large.select("page_id", F.unhex(F.sha2("html", 256)).alias("digest")))
-    payloads = digests.groupBy("digest").agg(F.max("page_id").alias("response"), F.count("*").alias("n"))
-    copies = digests.join(store(payloads.where(F.col("n") > 1)), "digest")
+    payloads = digests.groupBy("digest").agg(F.max("page_id"), F.count("*"))
+    repeated = store(payloads.toDF("digest", "response", "pages").where("pages > 1"))
+    copies = digests.join(repeated, "digest")
     return store(copies.where(F.col("page_id") < F.col("response")).select("page_id", "response"))
 
 

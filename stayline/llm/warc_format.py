@@ -24,7 +24,7 @@ class ArchiveError(ValueError):
 
 @dataclass(frozen=True)
 class Record:
-    """A record's head exactly as written, the same as fields with lower-case names, and its block."""
+    """A record's head as written, its fields under lower-case names, and its block."""
 
     head: bytes
     fields: dict[str, str]
@@ -43,7 +43,7 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def read_records(stream: BinaryIO) -> Iterator[Record]:
-    """The records of an inflated stream, one at a time. Lengths, not markers, say where they end."""
+    """The records of an inflated stream, one at a time. Their stated lengths delimit them."""
     while line := stream.readline(_LONGEST_HEAD):
         if not line.strip():
             continue
@@ -83,7 +83,7 @@ def open_file(path: str) -> pa.NativeFile:
 
 @contextmanager
 def new_file(path: str) -> Iterator[pa.NativeFile]:
-    """A file to write. It gets its name only when complete, so a lost task leaves no half archive."""
+    """A file to write. It is named only when complete, so a lost task leaves no half archive."""
     file_system, location = _locate(path)
     folder, _, name = location.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"

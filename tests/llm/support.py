@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 
 DOCS = "doc_id long, text string"
 # Names that the operators use for their own working columns and results.
-CLASHING = ("id", "row", "key", "gone", "hits", "count", "digest", "tokens", "Kept", "line_no", "a.b")
+CLASHING = (
+    "id", "row", "key", "gone", "hits", "count", "digest", "tokens", "Kept", "line_no", "a.b"
+)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -41,14 +41,18 @@ def test_hits_match_brute_force(table, monkeypatch, like_a_cluster, broadcast_by
         found = rng.choices(["a", "A", "b7", "é", "É", "a a"], [5, 5, 5, 2, 1, 1], k=count)
         return "".join(word + rng.choice([" ", ", ", "\n", "_"]) for word in found)
 
-    items = [(number, text(size)) for number, size in enumerate([0, 3, 4, 5, 6, 6, 7, 9, 12, 20, 30])]
+    items = [
+        (number, text(size)) for number, size in enumerate([0, 3, 4, 5, 6, 6, 7, 9, 12, 20, 30])
+    ]
     texts = [text(rng.randint(0, 60)) for _ in range(300)]
     found = find_contamination(table(DOCS, *enumerate(texts)), table(ITEMS, *items), 6).collect()
     assert len(found) == 300 and all(row[2:] == plain_hits(row.text, items, 6) for row in found)
 
 
 def test_odd_rows_are_reported_dropped_or_cut(table):
-    items = table(ITEMS, (9, "Red fox"), (9, "Red fox"), (10, "red FOX!"), (None, "owl"), (2, None), (3, "…"))
+    items = table(
+        ITEMS, (9, "Red fox"), (9, "Red fox"), (10, "red FOX!"), (None, "owl"), (2, None), (3, "…")
+    )
     filler = "grass " * 300_000
     rows = [(1, None), (2, ""), (3, "(A red-fox, É) ran"), (3, "(A red-fox, É) ran"), (3, "red")]
     docs = with_clashing_columns(table(DOCS, *rows, (None, f"{filler}owl")))
@@ -62,7 +66,9 @@ def test_odd_rows_are_reported_dropped_or_cut(table):
     dropped, cut = drop_contaminated(docs, items), cut_contaminated_spans(docs, items)
     assert dropped.columns == cut.columns == docs.columns
     assert sorted(str(row.text) for row in dropped.collect()) == ["", "None", "red"]
-    assert sorted(str(row.text) for row in cut.collect()) == ["", *["(A É) ran"] * 2, "None", filler, "red"]
+    assert sorted(str(row.text) for row in cut.collect()) == [
+        "", *["(A É) ran"] * 2, "None", filler, "red"
+    ]
 
 
 def test_empty_tables(table):

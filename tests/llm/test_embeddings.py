@@ -39,13 +39,18 @@ def test_recall_of_pairs_just_above_the_threshold(table):
 
 
 @pytest.mark.parametrize("per_slice", [embeddings.VECTORS_PER_SLICE, 25])
-def test_a_hot_group_and_its_copies_are_counted_exactly(table, monkeypatch, like_a_cluster, per_slice):
+def test_a_hot_group_and_its_copies_are_counted_exactly(
+    table, monkeypatch, like_a_cluster, per_slice
+):
     monkeypatch.setattr(embeddings, "VECTORS_PER_SLICE", per_slice)
     rng = np.random.default_rng(7)
     group = rng.normal(size=32) + 0.13 * rng.normal(size=(150, 32))
-    matrix = rng.permutation(np.r_[group, group[[0] * 60], 3 * group[:5], rng.normal(size=(200, 32))])
+    matrix = rng.permutation(
+        np.r_[group, group[[0] * 60], 3 * group[:5], rng.normal(size=(200, 32))]
+    )
     labels = (rng.random(len(matrix)) < 0.2).astype(int)
-    assert by_id(embedding_classes(as_table(table, matrix, labels))) == plain_classes(matrix, labels)
+    found = embedding_classes(as_table(table, matrix, labels))
+    assert by_id(found) == plain_classes(matrix, labels)
 
 
 def test_odd_rows_link_with_nothing(table):
@@ -69,7 +74,9 @@ def test_a_single_pivot_and_an_empty_table(table):
 
 
 def test_sample_vectors_match_brute_force(spark, larger_folder):
-    vectors, labels = (sample_column(larger_folder, "embeddings", "vec_id", c) for c in ("embedding", "label"))
+    vectors, labels = (
+        sample_column(larger_folder, "embeddings", "vec_id", c) for c in ("embedding", "label")
+    )
     ids = sorted(vectors)
     expected = plain_classes(np.array([vectors[one] for one in ids]), [labels[one] for one in ids])
     renamed = {ids[one]: (links, ids[root], kept) for one, (links, root, kept) in expected.items()}

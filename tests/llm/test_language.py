@@ -54,17 +54,16 @@ def plain_code_length(examples, text, order=3):
 def test_code_lengths_equal_those_of_a_plain_coder(model, monkeypatch, portion_bytes):
     monkeypatch.setattr(language, "PORTION_BYTES", portion_bytes)
     texts = ["the mat", "t", "", "größere Straßen", "日本語 \0 zzz", "there " * 30]
-    expected = [
-        [plain_code_length([t for own, t in LABELLED if own == lang and t], text) for lang in model.trees]
-        for text in texts
-    ]
+    examples = [[text for own, text in LABELLED if own == lang and text] for lang in model.trees]
+    expected = [[plain_code_length(known, text) for known in examples] for text in texts]
     np.testing.assert_allclose(model.code_lengths(pa.array(texts).cast(pa.binary())), expected)
 
 
 @pytest.mark.parametrize("max_grams", [1_000_000, 60])
 def test_probabilities_add_up_to_one_also_in_a_pruned_tree(table, max_grams):
     trees = train_language_model(table("lang string, text string", *LABELLED), 3, max_grams).trees
-    assert list(trees) == ["de", "en"] and sum(len(tree.keys) for tree in trees.values()) <= max_grams
+    assert list(trees) == ["de", "en"]
+    assert sum(len(tree.keys) for tree in trees.values()) <= max_grams
     for tree in trees.values():
         for context in (b" th", b"xhe", b"qqq", b"\xff\xff\xff"):
             grams = int.from_bytes(context, "big") * 256 + np.arange(256)
@@ -77,7 +76,8 @@ def test_odd_rows_each_get_a_verdict(table, model):
     docs = with_clashing_columns(table(DOCS, *zip([1, 2, 3, 4, 4, None, 5], texts)))
     rows = identify_language(docs.selectExpr("*", "'old' AS score"), model).collect()
     assert [row.lang_pred for row in rows] == ["und", "und", "und", "en", "en", "de", "de"]
-    assert [row.score for row in rows[:3]] == [0, 0, 0] and all(0.5 < r.score <= 1 for r in rows[3:])
+    assert [row.score for row in rows[:3]] == [0, 0, 0]
+    assert all(0.5 < row.score <= 1 for row in rows[3:])
     assert keep_languages(docs, model).collect() == docs.collect()[3:]
     assert keep_languages(docs, model, ["en"]).count() == 2
 
@@ -101,5 +101,7 @@ def test_empty_tables(table, model):
 def test_held_out_documents_are_recognised(spark, larger_folder):
     truth = sample_column(larger_folder, "documents", "doc_id", "lang")
     rows = queries.language_predictions(spark, larger_folder).collect()
-    assert {r.doc_id: r.held_out for r in rows} == {i: zlib.crc32(b"%d" % i) % 4 == 2 for i in truth}
+    assert {r.doc_id: r.held_out for r in rows} == {
+        i: zlib.crc32(b"%d" % i) % 4 == 2 for i in truth
+    }
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.95

@@ -27,7 +27,9 @@ def test_the_filters_lose_no_match(table, monkeypatch, like_a_cluster, percent,
     lines = [prose(rng, size) for size in (1, 4, 5, 8, 12, 30, 60, 60, 120)]
     for _ in range(500):
         line = rng.choice(lines)
-        variants = [edited(rng, line, 1), f"{line} {prose(rng, 2)}", line.rsplit(" ", 1)[0], line.upper()]
+        variants = [
+            edited(rng, line, 1), f"{line} {prose(rng, 2)}", line.rsplit(" ", 1)[0], line.upper()
+        ]
         lines.append(rng.choice(variants))
     lines += [" ".join(rng.choices("ab", k=rng.randint(1, 12))) for _ in range(200)]
     rng.shuffle(lines)

@@ -49,7 +49,9 @@ def count_sequences(rows, capacity):
 def test_a_plan_holds_every_piece_once(seed):
     rng = random.Random(seed)
     capacity = rng.choice([1, 7, 64, 500])
-    counts = {rng.randint(1, capacity): rng.choice([1, 1, 2, 3, 50]) for _ in range(rng.randint(1, 60))}
+    counts = {
+        rng.randint(1, capacity): rng.choice([1, 1, 2, 3, 50]) for _ in range(rng.randint(1, 60))
+    }
     placed = Counter()
     for pieces, times in plan_sequences(counts, capacity):
         assert 0 < sum(pieces.elements()) <= capacity and times > 0
@@ -82,10 +84,11 @@ def test_the_sum_index_follows_the_stock():
 def test_the_word_cache_changes_no_id(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "CACHED_BYTES", 2_000)
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    encoder, tokenizer, rng = tokenizing.encoder_for(definition), Tokenizer.from_str(definition), random.Random(1)
+    encoder, tokenizer = tokenizing.encoder_for(definition), Tokenizer.from_str(definition)
+    rng = random.Random(1)
     assert isinstance(encoder, tokenizing.WordEncoder) == (name == queries.TOKENIZER_FILE)
-    parts = [" ", " ", "\n", "\t", "\x0b", "\x1c", "\x85", " ", "́", "\0", "'s", "'", "ΑΣ", "İ", "e"]
-    parts += ["Hello", "12", "!?", "日本", "😀", "<|endoftext|>"]
+    parts = [" ", " ", "\n", "\t", "\x0b", "\x1c", "\x85", "\u00a0", "\u0301", "\0"]
+    parts += ["'s", "'", "ΑΣ", "İ", "e", "Hello", "12", "!?", "日本", "😀", "<|endoftext|>"]
     for _ in range(20):
         texts = ["".join(rng.choices(parts, k=rng.randint(0, 20))) for _ in range(50)]
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -94,9 +97,13 @@ def test_the_word_cache_changes_no_id(monkeypatch, name):
 
 
 def test_odd_rows_are_all_packed_and_come_back_out(table, like_a_cluster):
-    rows = [(1, None), (2, ""), (None, "no id"), (3, "a " * 15), (4, "a " * 16), *[(5, "twice")] * 2]
+    rows = [
+        (1, None), (2, ""), (None, "no id"), (3, "a " * 15), (4, "a " * 16), *[(5, "twice")] * 2
+    ]
     rows += [(6, prose(random.Random(10), 20_000)), *((10 + n, "the same") for n in range(200))]
-    placed = pack_documents(with_clashing_columns(table(DOCS, *rows)), queries.default_tokenizer(), 16)
+    placed = pack_documents(
+        with_clashing_columns(table(DOCS, *rows)), queries.default_tokenizer(), 16
+    )
     found = placed.collect()
     assert Counter(row[:5] for row in found) == Counter(plain_pieces(rows, 16))
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(placed).collect()}
@@ -105,7 +112,9 @@ def test_odd_rows_are_all_packed_and_come_back_out(table, like_a_cluster):
 
 
 def test_placing_keeps_other_columns_and_refuses_what_cannot_fit(table):
-    pieces = with_clashing_columns(table("length int, offset string, rank int", (3, "old", 7), (5, "old", 8)))
+    pieces = with_clashing_columns(
+        table("length int, offset string, rank int", (3, "old", 7), (5, "old", 8))
+    )
     placed = place_pieces(pieces, 8).select("rank", "sequence_id", "offset")
     assert sorted(map(tuple, placed.collect())) == [(7, 0, 5), (8, 0, 0)]
     with pytest.raises(ValueError, match="between 1 and 4"):

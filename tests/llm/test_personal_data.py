@@ -37,13 +37,19 @@ def plain_spans(text):
     ]
 
 
+def places(rows):
+    return [[span[:3] for span in row.personal_data] for row in rows]
+
+
 def test_the_linear_patterns_find_what_the_plain_ones_find(table):
     rng = random.Random(5)
     parts = ["a", "b.c", "@", "x@y.z", "_", ".", ".", "-", " ", " ", "+", "+1", "(", ")", "é", "😀"]
-    parts += ["0", "7", "255", "256", "0001", "1.2.3.4", "4111", "4111 1111 1111 1111", "5550100", "٣"]
+    parts += [
+        "0", "7", "255", "256", "0001", "1.2.3.4", "4111", "4111 1111 1111 1111", "5550100", "٣"
+    ]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(4_000)]
     found = find_personal_data(table("text string", *texts), CORE_RECOGNIZERS).collect()
-    assert [[span[:3] for span in row.personal_data] for row in found] == list(map(plain_spans, texts))
+    assert places(found) == list(map(plain_spans, texts))
 
 
 def test_checksums_confirm_and_context_moves_the_score(table):
@@ -77,13 +83,17 @@ def test_long_runs_neither_overflow_the_stack_nor_take_quadratic_time(table):
 
 
 def test_odd_rows(table):
-    texts = [None, "", "😀 me@host.test, +1 202 555 0100", "😀 me@host.test, +1 202 555 0100", "plain"]
+    texts = [
+        None, "", "😀 me@host.test, +1 202 555 0100", "😀 me@host.test, +1 202 555 0100", "plain"
+    ]
     docs = with_clashing_columns(table(DOCS, *zip([1, 2, 3, 3, None], texts)))
     found = find_personal_data(docs.selectExpr("*", "1 AS personal_data")).collect()
-    assert [[span[:3] for span in row.personal_data] for row in found] == list(map(plain_spans, texts))
+    assert places(found) == list(map(plain_spans, texts))
     masked = mask_personal_data(docs)
     assert masked.columns == docs.columns
-    assert [row.text for row in masked.collect()] == [None, "", *["😀 [EMAIL], [PHONE]"] * 2, "plain"]
+    assert [row.text for row in masked.collect()] == [
+        None, "", *["😀 [EMAIL], [PHONE]"] * 2, "plain"
+    ]
     assert find_personal_data(table(DOCS)).isEmpty()
 
 

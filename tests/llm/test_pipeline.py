@@ -33,7 +33,8 @@ def folder(table, tmp_path):
     rows = [(doc_id, text, "xx", "web", text and len(text) or 0) for doc_id, text in texts.items()]
     docs = table(DOCUMENTS, *rows, rows[0], (11, prose(rng, 40), None, None, None))
     with_clashing_columns(docs).write.parquet(str(tmp_path / "documents.parquet"))
-    table("item_id long, text string", (1, question)).write.parquet(str(tmp_path / "benchmark.parquet"))
+    benchmark = table("item_id long, text string", (1, question))
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
     return str(tmp_path)
 
 
@@ -45,7 +46,9 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
         docs = store(stage(spark, docs, folder))
         gone[name] = before - {row.doc_id for row in docs.collect()}
         assert docs.dtypes == types
-    assert gone == {"language_id": {2, 3, 4}, "line_dedup": {6}, "near_dedup": {8}, "decontaminate": {9}}
+    assert gone == {
+        "language_id": {2, 3, 4}, "line_dedup": {6}, "near_dedup": {8}, "decontaminate": {9}
+    }
     kept = {row.doc_id: row for row in docs.collect()}
     assert docs.count() == len(kept) and "\n" in kept[1].text and "\n" not in kept[5].text
     assert all(row.n_chars == len(row.text) for row in kept.values())
@@ -62,7 +65,9 @@ def test_no_documents_give_no_rows(spark, table, sample_folder, name):
 @pytest.mark.parametrize(
     "query", [queries.personal_data_findings, queries.deduplicated_lines, queries.benchmark_overlap]
 )
-def test_no_python_runs_in_the_operators_made_of_spark_functions(spark, sample_folder, monkeypatch, query):
+def test_no_python_runs_in_the_operators_made_of_spark_functions(
+    spark, sample_folder, monkeypatch, query
+):
     steps = []
 
     def note_and_store(rows, folder):
@@ -71,5 +76,9 @@ def test_no_python_runs_in_the_operators_made_of_spark_functions(spark, sample_f
 
     monkeypatch.setattr(tables, "materialize", note_and_store)
     result = query(spark, sample_folder)
-    plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in [*steps, result])
-    assert not any(node in plans for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    plans = "".join(
+        rows._jdf.queryExecution().executedPlan().toString() for rows in [*steps, result]
+    )
+    assert not any(
+        node in plans for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop")
+    )

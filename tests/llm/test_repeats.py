@@ -35,12 +35,16 @@ def plain_removal(texts, length=200):
 def test_suffixes_come_out_in_order_with_their_ties(depth):
     rng = random.Random(depth)
     base = rng.choices(b"\x00a\xff", k=260)
-    variants = [[rng.randrange(256) if rng.random() < 0.004 else b for b in base] for _ in range(12)]
+    variants = [
+        [rng.randrange(256) if rng.random() < 0.004 else b for b in base] for _ in range(12)
+    ]
     text = b"".join(map(bytes, variants)) + bytes(400) + rng.randbytes(300) * 2
     starts = rng.sample(range(len(text) - depth + 1), len(text) - depth + 1)
     buckets = [starts[:1], starts[1:900], starts[900:]]
     order, ties = sort_suffixes(text, np.array(starts), np.array(list(map(len, buckets))), depth)
-    expected = sorted((n, text[at : at + depth]) for n, bucket in enumerate(buckets) for at in bucket)
+    expected = sorted(
+        (n, text[at : at + depth]) for n, bucket in enumerate(buckets) for at in bucket
+    )
     assert sorted(order) == sorted(starts)
     assert [text[at : at + depth] for at in order] == [window for _, window in expected]
     assert ties.tolist() == [one == other for one, other in zip([None, *expected], expected)]

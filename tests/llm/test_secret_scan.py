@@ -16,7 +16,9 @@ from stayline.llm.secret_scan import SecretScanner, find_secrets, mask_secrets
 from tests.llm.support import DOCS, by_id, sample_column, with_clashing_columns
 
 PLAIN_RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -60,7 +62,9 @@ def age_key():
 
 def test_the_prefilter_finds_what_a_search_of_the_whole_text_finds():
     rng, scanner = random.Random(4), SecretScanner(DEFAULT_RULES)
-    parts = ["token", "TOKEN", "toKen", "toKen", "Api_Key", "apikey", "passwd", "secret", "İ", "😀"]
+    parts = [
+        "token", "TOKEN", "toKen", "to\u212aen", "Api_Key", "apikey", "passwd", "secret", "İ", "😀"
+    ]
     parts += ["=", ":", " ", "'", '"', "\n", "abc", "AKIA", "akia", "ABCD1234", "0123456789ab", "-"]
     for _ in range(5_000):
         text = "".join(rng.choices(parts, [1] * 10 + [3] * 12, k=rng.randint(0, 30)))
@@ -99,7 +103,9 @@ def test_odd_rows_are_scanned_whole(table):
     found = find_secrets(docs.selectExpr("*", "1 AS secrets")).collect()
     assert [list(map(tuple, row.secrets)) for row in found] == list(map(plain_spans, texts))
     masked = mask_secrets(docs.selectExpr("*", "1 AS secrets")).collect()
-    assert [(row.text, row.secrets) for row in masked[:3]] == [(None, 1), ("", 1), ("😀 [ASSIGN]' end", 1)]
+    assert [(row.text, row.secrets) for row in masked[:3]] == [
+        (None, 1), ("", 1), ("😀 [ASSIGN]' end", 1)
+    ]
     assert find_secrets(table(DOCS)).isEmpty()
 
 

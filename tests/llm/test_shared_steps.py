@@ -70,5 +70,7 @@ def test_running_sums_of_arrays_of_any_length(table):
     ],
 )
 def test_masks_cover_overlapping_spans_once(table, text, spans, masked):
-    rows = table("text string, spans array<struct<kind: string, start: int, end: int>>", (text, spans))
+    rows = table(
+        "text string, spans array<struct<kind: string, start: int, end: int>>", (text, spans)
+    )
     assert rows.select(mask_spans(F.col("text"), F.col("spans"))).first()[0] == masked

@@ -16,8 +16,8 @@ NOON = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
 # Made up for the tests: what another tool might have written.
 FOREIGN_RECORDS = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\ncontent-length: 9\r\n\r\ntool: any\r\n\r\n",
-    b"WARC/1.0\r\nWARC-Type:\r\n resource\r\nWARC-Target-URI: ftp://a.test/\r\nContent-Length: 16\r\n"
-    b"\r\n\xff\x00\r\n\r\nWARC/1.0\r\n\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type:\r\n resource\r\nWARC-Target-URI: ftp://a.test/\r\n"
+    b"Content-Length: 16\r\n\r\n\xff\x00\r\n\r\nWARC/1.0\r\n\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: metadata\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
 ]
 
@@ -38,13 +38,17 @@ def normalized(spark, folder, content):
 def test_odd_pages_come_back_whole(table, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "SPLIT_BYTES", 500)
     tricky = "é😀\0\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
-    htmls = {1: None, 2: "", -3: tricky, 4: tricky, 5: tricky, 6: "<p>long</p>" * 900_000, None: tricky}
+    htmls = {
+        1: None, 2: "", -3: tricky, 4: tricky, 5: tricky, 6: "<p>long</p>" * 900_000, None: tricky
+    }
     rows = [(page_id, "http://a.test/é\r\nPage-ID: 9", html) for page_id, html in htmls.items()]
     pages = with_clashing_columns(table(PAGES, *rows, rows[3], (7, None, "x")))
     records = round_trip(pages.repartition(3), tmp_path)
     found = {row.page_id: row for row in warc.resolve_revisits(records).collect()}
     assert records.count() == len(found) == len({row.record_id for row in found.values()}) == 8
-    revisits = {page_id: row.refers_to for page_id, row in found.items() if row.record_type == "revisit"}
+    revisits = {
+        page_id: row.refers_to for page_id, row in found.items() if row.record_type == "revisit"
+    }
     assert revisits == {1: 2, -3: 5, 4: 5} and records.where("payload IS NULL").count() == 3
     for page_id, html in htmls.items():
         payload = (html or "").encode()
