@@ -22,6 +22,9 @@ from stayline.llm.tables import store
 
 LEVELS_PER_PASS = 3
 _DRAW_STEPS = 1 << 20
+_SAMPLED_BITS = 32
+# The share of the threshold from which a node's average similarity makes it a leaf.
+_UNIFORM_FROM = 0.9
 
 
 @dataclass(frozen=True)
@@ -69,26 +72,33 @@ class Forest:
 
 
 def leaves(sketches: DataFrame, forest: Forest) -> DataFrame:
-    """The documents in each leaf that has more than one, from their ``doc_id`` and ``tokens``.
+    """The documents in each leaf that has more than one, from their ``tokens`` and ``bits``.
 
     Returns ``node``, ``doc_id``, the node's ``size`` and its ``first`` document. Only node names
     and ids are shuffled. A uniform leaf can be of any size, so callers cut leaves into tiles.
     """
     roots = F.explode(F.sequence(F.lit(1), F.lit(forest.trees).cast("long")))
-    growing = sketches.select(
-        "doc_id", "tokens", roots.alias("node"), F.lit(math.inf).alias("parent_size")
-    )
-    share, branches = F.col("size") / F.col("parent_size"), forest.threshold**-LEVELS_PER_PASS
-    worth_branching = (F.col("size") > forest.leaf_size) & (share * share * branches < 1)
-    found = []
-    for passes_left in reversed(range(forest.passes)):
-        placed = _descend(growing, forest.threshold)
-        goes_on = worth_branching & F.lit(passes_left > 0)
-        found.append(placed.where(~goes_on).select("node", "doc_id", "size", "first"))
-        if placed.where(goes_on).isEmpty():
+    placed = _descend(sketches.select("doc_id", "tokens", roots.alias("node")), forest.threshold)
+    is_large, found = F.col("size") > forest.leaf_size, []
+    for _ in range(forest.passes - 1):
+        large = placed.where(is_large)
+        varied = store(_varied_nodes(large.join(sketches, "doc_id"), forest.threshold))
+        if varied.isEmpty():
             break
-        growing = _with_tokens(placed.where(goes_on), sketches)
-    return reduce(DataFrame.union, found)
+        found += [placed.where(~is_large), store(large.join(varied, "node", "left_anti"))]
+        placed = _descend(_with_tokens(large.join(varied, "node"), sketches), forest.threshold)
+    return reduce(DataFrame.union, found, placed)
+
+
+def _varied_nodes(members: DataFrame, threshold: float) -> DataFrame:
+    """The nodes whose documents are, on average, clearly less similar than the threshold.
+
+    Taken as -1 or 1, a token's bit has a mean whose square is the chance that two documents agree.
+    """
+    means = (2 * F.avg(F.getbit("bits", F.lit(place))) - 1 for place in range(_SAMPLED_BITS))
+    similarity = sum(F.pow(mean, 2) for mean in means) / _SAMPLED_BITS
+    nodes = members.groupBy("node").agg((similarity < _UNIFORM_FROM * threshold).alias("is_varied"))
+    return nodes.where("is_varied").select("node")
 
 
 def _descend(members: DataFrame, threshold: float) -> DataFrame:
@@ -106,7 +116,6 @@ def _descend(members: DataFrame, threshold: float) -> DataFrame:
 
 def _with_tokens(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """Attach each document's sketch, moving it once however many nodes the document is in."""
-    place = F.struct("node", F.col("size").cast("double").alias("parent_size"))
-    places = members.groupBy("doc_id").agg(F.collect_list(place).alias("places"))
-    stored = store(sketches.select("doc_id", "tokens").join(places, "doc_id"))
-    return stored.select("doc_id", "tokens", F.inline("places"))
+    nodes = members.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
+    stored = store(sketches.select("doc_id", "tokens").join(nodes, "doc_id"))
+    return stored.select("doc_id", "tokens", F.explode("nodes").alias("node"))

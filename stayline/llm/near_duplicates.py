@@ -13,7 +13,6 @@ Large leaves and classes are cut into tiles, so no task holds more than a bounde
 
 from __future__ import annotations
 
-from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +22,13 @@ from stayline.llm import sketch_tiles
 from stayline.llm.chosen_path import Forest, leaves
 from stayline.llm.columns import indices, slice_of
 from stayline.llm.components import connected_components
-from stayline.llm.tables import corpus, keeps_only_its_result, one_row_per_id, store
+from stayline.llm.tables import (
+    broadcast_if_small,
+    corpus,
+    keeps_only_its_result,
+    one_row_per_id,
+    store,
+)
 from stayline.llm.tasks import map_batches, map_groups
 
 # The side of a tile of sketches, and the shingles that a task holds while it confirms links.
@@ -51,7 +56,7 @@ def drop_near_duplicates(
     """The documents that ``near_duplicate_classes`` keeps, with all their columns."""
     docs = one_row_per_id(docs, "doc_id")
     dropped = _classes(corpus(docs), forest, shingle_words).where(~F.col("kept"))
-    return docs.join(dropped, docs.doc_id == dropped.doc_id, "left_anti")
+    return docs.join(broadcast_if_small(dropped), docs.doc_id == dropped.doc_id, "left_anti")
 
 
 @keeps_only_its_result
@@ -81,22 +86,28 @@ def _later_copies(sketches: DataFrame) -> DataFrame:
 
 def _components(texts: DataFrame, sketches: DataFrame, forest: Forest, width: int) -> DataFrame:
     members = leaves(sketches, forest)
-    sketches = sketches.drop("tokens")
+    sketches = sketches.drop("tokens", "bits")
     partners = store(_best_partners(members, sketches, forest))
     in_large_leaf = members.where(F.col("size") > forest.leaf_size).select("doc_id")
-    suspects = store(partners.select("doc_id").union(in_large_leaf).distinct())
-    texts = store(texts.join(suspects, "doc_id"))
-    sketches = store(sketches.join(suspects, "doc_id"))
-    confirm = partial(_confirm, texts, Fraction(str(forest.threshold)), width)
+    ids = partners.select("doc_id").union(in_large_leaf).distinct()
+    stored = store(sketches.join(ids, "doc_id").join(texts, "doc_id"))
+    suspects = stored.drop("text")
+    confirm = partial(_confirm, stored.select("doc_id", "text"), forest, width)
 
     # At first every document is a class, and a block, of its own.
     hopeful = partners.where(F.col("partner") < F.col("doc_id"))
-    visits = hopeful.join(sketches, "doc_id").select("doc_id", "n_shingles", "partner", F.lit(0))
-    links = confirm(visits, hopeful.select("partner").distinct().select("*", "partner", F.lit(0)))
+    visits = hopeful.join(suspects, "doc_id").select("doc_id", "n_shingles", "partner", F.lit(0))
+    singles = suspects.selectExpr("*", "doc_id AS home", "doc_id AS area", "0 AS part")
+    links = confirm(singles, visits)
 
-    classed = _with_classes(sketches, connected_components(links))
-    hosts = classed.select("doc_id", "home", "part")
-    return connected_components(links.union(confirm(_open_visits(members, classed, forest), hosts)))
+    placed = _placed(suspects, connected_components(links), connected_components(hopeful))
+    return connected_components(links.union(confirm(placed, _open_visits(members, placed, forest))))
+
+
+def _blocks_needed() -> Column:
+    """Aggregate: into how many blocks documents must go to keep within both bounds of a tile."""
+    by_shingles = _tiles(F.sum("n_shingles"), SHINGLES_PER_BLOCK)
+    return F.greatest(by_shingles, _tiles(F.count("*"), SKETCHES_PER_TILE))
 
 
 def _tiles(size: Column | str, per_tile: int) -> Column:
@@ -124,17 +135,24 @@ def _best_partners(members: DataFrame, sketches: DataFrame, forest: Forest) -> D
     return offers.groupBy("doc_id").agg(best.alias("partner"))
 
 
-def _with_classes(sketches: DataFrame, components: DataFrame) -> DataFrame:
-    """Add each document's class as ``home``, that class's ``weight``, and its ``part`` of it."""
-    found = sketches.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    homed = found.withColumn("home", F.coalesce("component_id", "doc_id")).drop("component_id")
-    weights = store(homed.groupBy("home").agg(F.sum("n_shingles").alias("weight")))
-    part = slice_of(_tiles("weight", SHINGLES_PER_BLOCK), "doc_id")
-    return store(homed.join(weights, "home").withColumn("part", part))
+def _placed(docs: DataFrame, classes: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add each document's class (``home``) with its size (``peers``), and its block.
+
+    A block is a ``part`` of an ``area``, which holds documents that look alike, linked or not. A
+    document that resembles many of them then travels once per block, not once per pair.
+    """
+    for name, found in (("home", classes), ("area", areas)):
+        docs = docs.join(found.toDF("doc_id", name), "doc_id", "left")
+        docs = docs.withColumn(name, F.coalesce(name, "doc_id"))
+    docs = store(docs)
+    sizes = store(docs.groupBy("home").agg(F.count("*").alias("peers")))
+    parts = store(docs.groupBy("area").agg(_blocks_needed().alias("part")))
+    sized = docs.join(sizes, "home").join(parts, "area")
+    return store(sized.withColumn("part", slice_of(F.col("part"), "doc_id")))
 
 
 def _open_visits(members: DataFrame, classed: DataFrame, forest: Forest) -> DataFrame:
-    """Which documents resemble someone in which part of another class.
+    """Which documents resemble someone of another class, and in which blocks.
 
     In each leaf, the documents outside its largest class are compared with all its documents.
     """
@@ -153,28 +171,24 @@ def _open_visits(members: DataFrame, classed: DataFrame, forest: Forest) -> Data
     everyone = mixed.select(
         "node", F.explode(indices(rows)), slice_of(columns, "doc_id"), "doc_id", F.lit(0)
     )
-    tiles = outsiders.union(everyone).toDF(*keys, "doc_id", "outside").join(classed, "doc_id")
+    tiles = outsiders.union(everyone).toDF(*keys, "doc_id", "side").join(classed, "doc_id")
     compare = partial(sketch_tiles.across_classes, forest)
-    return map_groups(tiles, keys, compare, sketch_tiles.VISITS).distinct()
+    return map_groups(tiles, keys, compare, sketch_tiles.VISITS, order=["side"]).distinct()
 
 
 def _confirm(
-    texts: DataFrame, threshold: Fraction, width: int, visits: DataFrame, hosts: DataFrame
+    texts: DataFrame, forest: Forest, width: int, docs: DataFrame, visits: DataFrame
 ) -> DataFrame:
-    """A confirmed link from each visitor to a host of the block that it visits, if there is one.
+    """The confirmed links between visitors and the documents of the blocks that they visit.
 
-    The hosts of a block belong to one class, so one link is as good as all. A block with many
-    visitors is copied to several tasks.
+    A block with many visitors is copied to several tasks.
     """
-    block, keys, copies = ["home", "part"], ["home", "part", "copy"], F.col("copies")
+    block, keys, copies = ["area", "part"], ["area", "part", "copy"], F.col("copies")
     visits = store(visits.toDF("doc_id", "n_shingles", *block))
-    load = _tiles(F.sum("n_shingles"), SHINGLES_PER_BLOCK)
-    loads = store(visits.groupBy(*block).agg(load.alias("copies")))
-    hosting, visiting = hosts.toDF("doc_id", *block).join(loads, block), visits.join(loads, block)
-    seats = hosting.select("doc_id", F.lit(False), *block, F.explode(indices(copies))).union(
-        visiting.select("doc_id", F.lit(True), *block, slice_of(copies, "doc_id"))
-    )
-    seated = texts.join(seats.toDF("doc_id", "is_guest", *keys), "doc_id")
-    tiles = seated.repartition(*keys).sortWithinPartitions(*keys, "is_guest", "doc_id")
-    confirm = partial(sketch_tiles.confirm, threshold, width)
-    return store(map_batches(tiles, confirm, sketch_tiles.LINKS))
+    loads = store(visits.groupBy(*block).agg(_blocks_needed().alias("copies")))
+    hosts = docs.join(loads, block).withColumn("copy", F.explode(indices(copies)))
+    guests = visits.join(loads, block).join(docs.drop("n_shingles", *block), "doc_id")
+    guests = guests.withColumn("copy", slice_of(copies, "doc_id"))
+    seats = hosts.withColumn("side", F.lit(0)).unionByName(guests.withColumn("side", F.lit(1)))
+    tiles, confirm = seats.join(texts, "doc_id"), partial(sketch_tiles.confirm, forest, width)
+    return store(map_groups(tiles, keys, confirm, sketch_tiles.LINKS, order=["side", "doc_id"]))

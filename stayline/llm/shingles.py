@@ -6,6 +6,7 @@ words than a shingle is one shingle, and a text without words has none.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -39,34 +40,29 @@ def minwise_tokens(text: bytes, width: int) -> tuple[int, np.ndarray]:
     return len(hashes) - np.count_nonzero(hashes[1:] == hashes[:-1]), tokens
 
 
-class SetBlock:
-    """Similar sets, against which other sets are checked exactly.
+class ExactComparison:
+    """Exact Jaccard tests among texts that resemble each other.
 
-    Each is held as its difference from the first. Two sets differ exactly where those differences
-    do, so a comparison with a near copy takes a few steps however long the texts are.
+    Each shingle set is held as its difference from the first. Two sets differ exactly where those
+    differences do, so comparing near copies takes a few steps however long the texts are.
     """
 
-    def __init__(self, threshold: Fraction) -> None:
-        self.threshold = threshold
-        self.first: set[bytes] = set()
-        self.members: list[tuple[int, int, set[bytes]]] = []
+    def __init__(self, texts: Sequence[bytes], width: int, threshold: Fraction) -> None:
+        self.texts, self.width, self.threshold = texts, width, threshold
+        self.first = shingle_set(texts[0], width)
+        self.known: dict[int, tuple[int, set[bytes]]] = {0: (len(self.first), set())}
 
-    def add(self, doc_id: int, shingles: set[bytes]) -> None:
-        """Take in a set that is not empty."""
-        self.first = self.first or shingles
-        self.members.append((doc_id, len(shingles), self._difference(shingles)))
-
-    def any_similar(self, shingles: set[bytes]) -> int | None:
-        """The id of the first member whose Jaccard similarity reaches the threshold, if any."""
+    def are_similar(self, one: int, other: int) -> bool:
+        """Whether the texts with these numbers reach the threshold."""
+        (size, own), (other_size, theirs) = self._described(one), self._described(other)
+        differing = len(own) + len(theirs) - 2 * len(own & theirs)
+        common = (size + other_size - differing) // 2
         numerator, denominator = self.threshold.as_integer_ratio()
-        own = self._difference(shingles)
-        for doc_id, size, theirs in self.members:
-            differing = len(own) + len(theirs) - 2 * len(own & theirs)
-            common = (len(shingles) + size - differing) // 2
-            if denominator * common >= numerator * (common + differing):
-                return doc_id
-        return None
-
-    def _difference(self, shingles: set[bytes]) -> set[bytes]:
-        # The ^ operator would keep a table as large as the whole set.
-        return (shingles - self.first) | (self.first - shingles)
+        return denominator * common >= numerator * (common + differing)
+
+    def _described(self, number: int) -> tuple[int, set[bytes]]:
+        if number not in self.known:
+            shingles = shingle_set(self.texts[number], self.width)
+            # The ^ operator would keep a table as large as the whole set.
+            self.known[number] = len(shingles), (shingles - self.first) | (self.first - shingles)
+        return self.known[number]

@@ -10,27 +10,30 @@ import numpy as np
 import pyarrow as pa
 
 from stayline.llm.chosen_path import Forest
-from stayline.llm.shingles import TOKENS, SetBlock, minwise_tokens, shingle_set
-from stayline.llm.tasks import Batches, Columns, rows_of, stacked, transposed
+from stayline.llm.shingles import TOKENS, ExactComparison, minwise_tokens
+from stayline.llm.tasks import Batches, Columns, transposed
 
-SKETCHES = "doc_id long, digest binary, n_shingles long, tokens array<int>, sketch binary"
+SKETCHES = (
+    "doc_id long, digest binary, n_shingles long, tokens array<int>, sketch binary, bits long"
+)
 OFFERS = "doc_id long, partner long, agreement int"
-VISITS = "doc_id long, n_shingles long, home long, part long"
+VISITS = "doc_id long, n_shingles long, area long, part long"
 LINKS = "id long, other long"
 
 
 def sketch(width: int, batches: Batches) -> Iterator[Columns]:
-    """SKETCHES of texts. The trees branch on whole tokens; leaves compare one byte of each."""
+    """SKETCHES: whole tokens to branch on, a byte of each to compare, a bit of some to average."""
     for batch in batches:
         texts = (text.as_py() or b"" for text in batch["text"])
         sizes, tokens = transposed(minwise_tokens(text, width) for text in texts)
-        whole = [row.view(np.int32) for row in tokens]
-        low_bytes = [row.astype(np.uint8).tobytes() for row in tokens]
-        yield batch["doc_id"], batch["digest"], sizes, whole, low_bytes
+        low_bytes = np.array(tokens).astype(np.uint8)
+        bits = np.packbits(low_bytes[:, :64] & 1).view(np.int64)
+        whole, short = [row.view(np.int32) for row in tokens], list(map(bytes, low_bytes))
+        yield batch["doc_id"], batch["digest"], sizes, whole, short, bits
 
 
 def closest_earlier(forest: Forest, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-    """OFFERS: for each document that resembles any in its tile, the closest before it, or itself."""
+    """OFFERS: for each document that resembles any in its tile, the closest before, or itself."""
     sketches, ids = _Sketches(batch, forest), batch["doc_id"].to_numpy()
     partners, best = ids.copy(), np.zeros(len(ids), np.int32)
     resembles = np.zeros(len(ids), bool)
@@ -43,37 +46,45 @@ def closest_earlier(forest: Forest, batch: pa.RecordBatch, bounds: np.ndarray) -
 
 
 def across_classes(forest: Forest, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-    """VISITS: of each similar pair from two classes, the lighter class's document to the other's."""
-    sketches, names = _Sketches(batch, forest), ("doc_id", "weight", "home", "part", "outside")
-    ids, weights, homes, parts, outside = (batch[name].to_numpy() for name in names)
-    # Blocks are numbered from the lightest class to the heaviest.
-    blocks, block_of = np.unique(np.c_[weights, homes, parts], axis=0, return_inverse=True)
-    found = []
-    for start, end in pairwise(bounds):
-        few, everyone = (start + np.flatnonzero(outside[start:end] == side) for side in (1, 0))
-        similar = sketches.agreement(few, everyone) > 0
-        rows, columns = np.nonzero(similar & (homes[few, None] != homes[None, everyone]))
-        one, other = few[rows], everyone[columns]
-        guests = np.where(block_of[one] < block_of[other], one, other)
-        visited = np.maximum(block_of[one], block_of[other])
-        guests, visited = np.divmod(np.unique(guests * len(blocks) + visited), len(blocks))
-        found.append((ids[guests], sketches.sizes[guests], blocks[visited, 1], blocks[visited, 2]))
-    yield stacked(found)
-
-
-def confirm(threshold: Fraction, width: int, batches: Batches) -> Iterator[Columns]:
-    """LINKS, on full shingle sets, from texts that come tile by tile, hosts before guests."""
-    current, hosts = None, SetBlock(threshold)
-    for batch in batches:
-        links = []
-        for doc_id, text, is_guest, *tile in rows_of(batch):
-            if tile != current:
-                current, hosts = tile, SetBlock(threshold)
-            if not is_guest:
-                hosts.add(doc_id, shingle_set(text, width))
-            elif (host := hosts.any_similar(shingle_set(text, width))) is not None:
-                links.append((doc_id, host))
-        yield transposed(links)
+    """VISITS: in a similar pair from two classes, the smaller class's document is the guest."""
+    sketches, names = _Sketches(batch, forest), ("doc_id", "home", "peers", "area", "part")
+    ids, homes, peers, areas, parts = (batch[name].to_numpy() for name in names)
+    _, standing = np.unique(np.c_[peers, homes], axis=0, return_inverse=True)
+    blocks, block_of = np.unique(np.c_[areas, parts], axis=0, return_inverse=True)
+    visits = []
+    for everyone, outsiders in _sides(batch["side"], bounds):
+        similar = sketches.agreement(outsiders, everyone) > 0
+        rows, columns = np.nonzero(similar & (homes[outsiders, None] != homes[None, everyone]))
+        pairs = np.stack([outsiders.start + rows, everyone.start + columns])
+        guests, hosts = np.where(standing[pairs[0]] < standing[pairs[1]], pairs, pairs[::-1])
+        visits.append(np.unique(guests * len(blocks) + block_of[hosts]))
+    guests, visited = np.divmod(np.unique(np.concatenate(visits)), len(blocks))
+    yield ids[guests], sketches.sizes[guests], *blocks[visited].T
+
+
+def confirm(
+    forest: Forest, width: int, batch: pa.RecordBatch, bounds: np.ndarray
+) -> Iterator[Columns]:
+    """LINKS between guests and hosts, on full shingle sets: just enough to join their classes."""
+    sketches, threshold, links = _Sketches(batch, forest), Fraction(str(forest.threshold)), []
+    for hosts, guests in _sides(batch["side"], bounds):
+        tile = batch[hosts.start : guests.stop]
+        ids, homes = tile["doc_id"].to_pylist(), tile["home"].to_numpy().copy()
+        exact = ExactComparison(tile["text"].to_pylist(), width, threshold)
+        for row in range(guests.start, guests.stop):
+            guest, (agreement,) = row - hosts.start, sketches.agreement(slice(row, row + 1), hosts)
+            for host in np.argsort(agreement)[::-1][: np.count_nonzero(agreement)].tolist():
+                if homes[host] != homes[guest] and exact.are_similar(guest, host):
+                    links.append((ids[guest], ids[host]))
+                    homes[homes == homes[guest]] = homes[host]
+    yield transposed(links)
+
+
+def _sides(sides: pa.Array, bounds: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """The rows of each tile that are on side 0, and those after them that are on side 1."""
+    middles = bounds[1:] - np.add.reduceat(sides.to_numpy(), bounds[:-1])
+    for start, middle, end in zip(bounds, middles, bounds[1:]):
+        yield slice(start, middle), slice(middle, end)
 
 
 class _Sketches:
@@ -86,7 +97,7 @@ class _Sketches:
         self.smallest_match = np.floor(self.sizes * forest.threshold)
         self.min_agreement = forest.min_agreement
 
-    def agreement(self, rows: slice | np.ndarray, columns: slice | np.ndarray) -> np.ndarray:
+    def agreement(self, rows: slice, columns: slice) -> np.ndarray:
         """The number of equal tokens of each pair; 0 if that or their sizes rule a link out."""
         same = self.tokens[rows, None] == self.tokens[None, columns]
         equal = np.einsum("ijk->ij", same.view(np.uint8))
