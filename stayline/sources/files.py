@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
@@ -92,27 +93,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A folder with a fresh name in ``parent``, which goes away at the end of the block."""
-    path = make_temporary_folder(spark, parent)
-    file_system, location = _locate(spark, path)
-    try:
-        yield path
-    finally:
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+def make_own_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a fresh name in ``parent``, which this process may later ``discard``."""
+    path = join(parent, f"stayline-{uuid.uuid4().hex}")
+    make_folder(spark, path)
+    _own_folders.add(path)
+    return path
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a fresh name in ``parent``. It goes away when the application ends."""
-    path = join(parent, f"stayline-{uuid.uuid4().hex}")
+    """Like ``make_own_folder``, for one that goes away at the latest when the application ends."""
+    path = make_own_folder(spark, parent)
     file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder if this process made it with ``make_own_folder``. Any other is left alone."""
+    if path in _own_folders:
+        _own_folders.remove(path)
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -22,11 +21,12 @@ _NOTHING_YET: State = {"version": 0, "applied": [], "layers": [], "schema": None
 
 
 class LiveTable:
-    """A table whose rows lie in numbered folders, and whose state says which of them count.
+    """A table whose rows lie in folders, its layers, and whose state says which of them count.
 
-    An update writes to a folder that is not in use, and then a new state. So a stop in the middle
-    leaves the previous state in force, and the numbers of the applied batches, which are part of
-    the state, can never disagree with the rows. One writer at a time is assumed.
+    An update writes a new layer, and then a new state. So a stop in the middle leaves the previous
+    state in force, and the numbers of the applied batches, which are part of the state, can never
+    disagree with the rows. A process removes its own layers once they are outdated; those of
+    earlier ones, which no state file names, are left to the owner. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
@@ -70,25 +70,23 @@ class LiveTable:
     def _state_path(self, version: int) -> str:
         return files.join(self._folder, f"_state-{version % 2}.json")
 
-    def _layer_path(self, layer: int) -> str:
-        return files.join(self._folder, f"layer-{layer}.parquet")
-
-    def _load(self, state: State, layers: Sequence[int]) -> DataFrame:
+    def _load(self, state: State, layers: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(state["schema"]))
-        return reader.parquet(*map(self._layer_path, layers))
+        return reader.parquet(*(files.join(self._folder, layer) for layer in layers))
 
-    def _advance(self, batch: int, rows: DataFrame, on_top_of: Sequence[int] = ()) -> None:
-        states = self._states()
-        in_use = {layer for state in states for layer in state["layers"]}
-        layer = next(number for number in itertools.count() if number not in in_use)
-        rows.write.mode("overwrite").parquet(self._layer_path(layer))
+    def _advance(self, batch: int, rows: DataFrame, on_top_of: Sequence[str] = ()) -> None:
+        *earlier, last = self._states()
+        path = files.make_own_folder(self._spark, self._folder)
+        rows.write.mode("append").parquet(path)
         state = {
-            "version": states[-1]["version"] + 1,
-            "applied": _spans_with(states[-1]["applied"], batch),
-            "layers": [*on_top_of, layer],
+            "version": last["version"] + 1,
+            "applied": _spans_with(last["applied"], batch),
+            "layers": [*on_top_of, path.rpartition("/")[2]],
             "schema": rows.schema.jsonValue(),
         }
         files.write_json(self._spark, self._state_path(state["version"]), state)
+        for layer in {layer for past in earlier for layer in past["layers"]} - {*last["layers"]}:
+            files.discard(self._spark, files.join(self._folder, layer))
 
 
 class LiveTotals(LiveTable):
@@ -132,7 +130,7 @@ class LiveTotals(LiveTable):
         merged = self._merge(base.join(changed, is_changed, "left_semi").union(changes))
         return base.join(changed, is_changed, "left_anti").unionByName(merged)
 
-    def _size(self, state: State, layers: Sequence[int]) -> int:
+    def _size(self, state: State, layers: Sequence[str]) -> int:
         return self._load(state, layers).count()
 
 

@@ -45,12 +45,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the intermediate tables of a job when it ends. Its results must be stored elsewhere."""
     context = spark.sparkContext
     outer = context.getLocalProperty(_SCOPE_PROPERTY)
-    with files.temporary_folder(spark, shared_folder(spark)) as scope:
-        context.setLocalProperty(_SCOPE_PROPERTY, scope)
-        try:
-            yield
-        finally:
-            context.setLocalProperty(_SCOPE_PROPERTY, outer)
+    scope = files.make_temporary_folder(spark, shared_folder(spark))
+    context.setLocalProperty(_SCOPE_PROPERTY, scope)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        files.discard(spark, scope)
 
 
 def materialize(rows: DataFrame, *partition_by: str, folder: str | None = None) -> DataFrame:

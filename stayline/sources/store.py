@@ -98,12 +98,12 @@ class TableStore:
 
             concurrently(self.spark, save, tables)
 
+        finished = [name for name in tables if self._receipt(name)]
         present = [name for name in tables if files.exists(self.spark, self.path(name))]
         for name in present:
             if not files.exists(self.spark, self._claim_path(name)):
                 raise InvalidInputError(f"Not replacing {self.path(name)}: another tool wrote it")
         if present:
-            finished = [name for name in present if self._receipt(name)]
             revision = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
             self._claim(*tables, revision=revision)
             save_in(files.join(self.folder, REVISIONS, revision, "new"))

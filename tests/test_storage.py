@@ -141,3 +141,18 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
 def test_a_table_that_is_larger_than_promised_is_not_collected(spark):
     with pytest.raises(ValueError, match="at most 5 rows"):
         collect_at_most(spark.range(6), 5)
+
+
+def test_a_live_table_removes_outdated_layers_only_if_this_process_made_them(
+    spark, tmp_path, monkeypatch
+):
+    def layers():
+        return {path for path in (tmp_path / "numbers").iterdir() if path.is_dir()}
+
+    live = LiveTable(spark, str(tmp_path), "numbers")
+    live.apply(0, lambda _: spark.range(1))
+    inherited = layers()
+    monkeypatch.setattr(files, "_own_folders", set())
+    for batch in range(1, 5):
+        live.apply(batch, lambda stored: stored)
+    assert inherited < layers() and len(layers()) == 3
