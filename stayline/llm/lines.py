@@ -5,8 +5,8 @@ Yu, 2008). Two sets can be similar only if they share a token among the first fe
 order that both follow. The work narrows in steps, none of which can lose a match:
 
 1. Equal lines are reduced to their first occurrence.
-2. A line whose whole prefix would be tokens that occur only once matches nothing. Counting a fixed
-   part of the token space shows this for most lines, and spares them the ordering of their tokens.
+2. A line whose whole prefix would be tokens that occur only once matches nothing. Counting a
+   quarter of all word runs shows this for most lines, and spares them the ordering of their tokens.
 3. The tokens of the other lines are ordered by rarity, and their prefixes are indexed.
 4. Each line is tried against the leaders of its tokens' lists. Only if none matches does it meet
    the whole lists, so a large group of near copies is never expanded into its pairs.
@@ -16,7 +16,9 @@ Tokens are compared by 64-bit hashes, and equal lines are recognised by 128-bit
 
 from __future__ import annotations
 
+import operator
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,8 +35,8 @@ from stayline.llm.tables import (
 )
 
 _PLACE = ["doc_id", "line_no"]
-# The share of all tokens that step 2 counts beyond a prefix's share. It affects only the cost.
-_COUNTING_MARGIN = Fraction(1, 8)
+# Tokens of fewer words are seldom unique, and their lines skip step 2.
+_SHORTEST_SCREENED = 4
 
 
 def duplicate_lines(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
@@ -116,7 +118,7 @@ def _exact_repeats(docs: DataFrame) -> DataFrame:
     halves = {half: F.xxhash64(F.lit(half), "line") for half in ("high", "low")}
     digests = store(lines.where(F.col("line").rlike(r"\S")).withColumns(halves).drop("line"))
     repeated = store(digests.groupBy(*halves).count().where(F.col("count") > 1))
-    copies, place = store(digests.join(repeated, [*halves])), F.struct(*_PLACE)
+    copies, place = store(digests.join(repeated.hint("shuffle_hash"), [*halves])), F.struct(*_PLACE)
     firsts = store(copies.groupBy(*halves).agg(F.min(place).alias("first")))
     later = copies.join(firsts, [*halves]).where(place > F.col("first"))
     return later.select(*_PLACE)
@@ -156,20 +158,29 @@ def _needed(size: Column, share: Fraction) -> Column:
 def _suspects(lines: DataFrame, share: Fraction, width: int) -> DataFrame:
     """The lines that are not shown to have a whole prefix of tokens that occur only once.
 
-    This takes two aggregations and no join on tokens, so a very common token burdens no one task.
+    A stem is one word shorter than a token, so if it occurs once, so do both tokens around it. Only
+    stems whose second word is their greatest are counted. Every line picks them alike, and they are
+    never neighbours, so no token is vouched for twice. This takes two aggregations and no join, so
+    a very common stem burdens no one task.
     """
-    count, start, token = _token_count(width), F.col("start"), F.col("token")
-    sized = lines.withColumn("prefix", count - _needed(count, share) + 1)
-    # Start -1 stands for a token of the line's own, which gets it counted if it has no other.
-    tokens = sized.withColumn("start", F.explode(F.sequence(F.lit(-1), count - 1))).withColumn(
-        "token", F.when(start < 0, F.xxhash64(*_PLACE)).otherwise(_token(start, width))
+    if width < _SHORTEST_SCREENED:
+        return lines.select(*_PLACE)
+    count, start = _token_count(width), F.col("start")
+    first, second, *others = (F.get("words", start + step) for step in range(width - 1))
+    is_counted = reduce(operator.and_, (second > word for word in (first, *others)))
+    vouched_for = (start > 0).cast("int") + start.between(0, count - 1).cast("int")
+    spare = count - _needed(count, share)
+    # Start -1 stands for a stem of the line's own, which gets it a tally if it has no other.
+    starts = F.sequence(F.lit(-1), _token_count(width - 1) - 1)
+    stems = lines.withColumn("start", F.explode(starts)).where((start < 0) | is_counted)
+    stem = F.when(start < 0, F.xxhash64(*_PLACE)).otherwise(_token(start, width - 1))
+    counts = stems.groupBy(stem).agg(
+        F.count("*").alias("times"),
+        F.min(vouched_for / (spare + 0.5)).alias("part_of_prefix"),
+        *(F.min(name).alias(name) for name in _PLACE),
     )
-    limit = round(256 * (1 - share + _COUNTING_MARGIN))
-    counted = tokens.where((start < 0) | (token.bitwiseAND(255) < limit))
-    holder = [F.min(name).alias(name) for name in (*_PLACE, "prefix")]
-    once = counted.groupBy(token).agg(F.count("*").alias("n"), *holder).where(F.col("n") == 1)
-    tally = once.groupBy(*_PLACE, "prefix").count()
-    return tally.where(F.col("count") <= F.col("prefix")).select(*_PLACE)
+    tally = counts.where("times = 1").groupBy(*_PLACE).agg(F.sum("part_of_prefix").alias("shown"))
+    return tally.where("shown < 1").select(*_PLACE)
 
 
 def _token_sets(docs: DataFrame, numbered: DataFrame, width: int) -> DataFrame:
@@ -189,7 +200,7 @@ def _rare_prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
     tokens = sets.select("line", "size", F.explode("tokens").alias("token"))
     counts = store(tokens.groupBy("token").count().where(F.col("count") > 1))
     from_the_end = Window.partitionBy("line").orderBy(F.desc("count"), F.desc("token"))
-    ordered = tokens.join(counts, "token").select(
+    ordered = tokens.join(counts.hint("shuffle_hash"), "token").select(
         "token", "line", "size", F.row_number().over(from_the_end).alias("rest")
     )
     return ordered.where(F.col("rest") >= _needed(F.col("size"), share))
