@@ -3,10 +3,11 @@
 A suffix array over a whole corpus cannot be built in one place, but only suffixes that begin alike
 have to meet. So texts are cut into segments, which go to buckets by their anchor (``segments``):
 
-1. A segment that is alone in its bucket holds no repeat. That settles most of a corpus by keys alone.
+1. A segment that is alone in its bucket holds no repeat. That settles most of a corpus.
 2. Equal segments are reduced to one, by a 128-bit digest. All their copies are repeats.
-3. Where a bucket still has different segments, their bytes are fetched and their suffixes are sorted
-   (``suffix_sort``). A suffix that equals its neighbour for the whole length starts a repeat.
+3. Where a bucket still has different segments, their bytes are fetched and their suffixes are
+   sorted (``suffix_sort``). A suffix that equals its neighbour for the whole length starts a
+   repeat.
 
 A bucket with too many different segments is split by ever longer anchors until all are small.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from stayline.llm import segments
 from stayline.llm.columns import indices, slice_of
 from stayline.llm.suffix_sort import sort_suffixes
-from stayline.llm.tables import broadcast_if_small, corpus, one_row_per_id, store
+from stayline.llm.tables import corpus, keeps_only_its_result, one_row_per_id, store
 from stayline.llm.tasks import (
     Batches,
     Columns,
@@ -48,10 +50,10 @@ _RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: int, end:
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """For each document: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
-    Texts are taken whole, as UTF-8. A byte is removed if it lies in a string of ``length`` bytes that
-    also starts anywhere else, in any document or its own, overlapping or not. Every occurrence goes,
-    so there is no tie to break. Spans are the maximal removed runs, with exclusive ends. They may
-    cut through a character, so ``kept`` is binary; ``make_valid_utf8`` turns it back into text.
+    Texts are taken whole, as UTF-8. A byte is removed if it lies in a string of ``length`` bytes
+    that also starts anywhere else, in any document or its own, overlapping or not. Every occurrence
+    goes, so there is no tie to break. Spans are the maximal removed runs, with exclusive ends. They
+    may cut through a character, so ``kept`` is binary; ``make_valid_utf8`` turns it back into text.
 
     A null text is empty. A row without an id is kept whole and counts for no other. Rows that share
     an id are one document, the greatest of them. Other columns are ignored.
@@ -61,36 +63,37 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     as_bytes = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     texts = one_row_per_id(corpus(docs), "doc_id").select("doc_id", as_bytes)
     searched = texts.dropna().where(F.octet_length("text") >= length)
-    spans = store(_merged(_repeated_stretches(searched, length)))
-    marked = texts.join(broadcast_if_small(spans, 32 * F.size("spans")), "doc_id", "left")
+    marked = texts.join(_repeated_spans(searched, length), "doc_id", "left")
     return map_batches(marked, _cut_out, _RESULT_SCHEMA)
 
 
-def _repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
-    """Stretches, overlapping in places, that together cover exactly the repeated windows."""
+@keeps_only_its_result
+def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+    """The ``spans`` that the repeated windows cover in each document that has any."""
     every = store(map_batches(texts, partial(segments.cut_into_segments, length), segments.SCHEMA))
     busy = store(every.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    met = store(every.join(broadcast_if_small(busy), "bucket"))
+    met = store(every.join(busy, "bucket"))
     example = F.min(F.struct("doc_id", "start", "windows", "lead", "bucket")).alias("example")
     counted = met.groupBy("digest").agg(F.count("*").alias("copies"), example)
     distinct = store(counted.select("digest", "copies", "example.*"))
 
     copied = distinct.where(F.col("copies") > 1).select("digest")
     end = F.col("start") + F.col("windows") + (length - 1)
-    whole = met.join(broadcast_if_small(copied, 16), "digest").select("doc_id", "start", end)
+    whole = met.join(copied, "digest").select("doc_id", "start", end)
 
     tally = distinct.groupBy("bucket").agg(F.count("*").alias("n"), F.min("copies").alias("fewest"))
-    undecided = store(tally.where((F.col("n") > 1) & (F.col("fewest") == 1)).select("bucket"))
-    filled = _with_bytes(distinct.join(broadcast_if_small(undecided), "bucket"), texts, length)
+    undecided = store(tally.where("n > 1 AND fewest = 1").select("bucket"))
+    filled = _with_bytes(distinct.join(undecided, "bucket"), texts, length)
     sortable = _in_small_buckets(filled, length).select("bucket", "doc_id", "start", "bytes")
-    return map_groups(sortable, ["bucket"], partial(_sort, length), _SPAN_SCHEMA).union(whole)
+    partly = map_groups(sortable, ["bucket"], partial(_sort, length), _SPAN_SCHEMA)
+    return _merged(partly.union(whole))
 
 
 def _with_bytes(wanted: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Fetch the bytes of segments. A document is visited once, however many of them it has."""
     segment = F.struct("bucket", "start", "windows", "lead")
-    lists = store(wanted.groupBy("doc_id").agg(F.collect_list(segment).alias("wanted")))
-    visited = texts.join(broadcast_if_small(lists, 48 * F.size("wanted")), "doc_id")
+    lists = wanted.groupBy("doc_id").agg(F.collect_list(segment).alias("wanted"))
+    visited = texts.join(lists, "doc_id")
     found = F.substring("text", F.col("start") + 1, F.col("windows") + (length - 1))
     cut = visited.select("doc_id", "text", F.inline("wanted")).withColumn("bytes", found)
     return store(cut.drop("text"))
@@ -108,8 +111,8 @@ def _in_small_buckets(rows: DataFrame, length: int) -> DataFrame:
         crowded = store(sizes.where(F.col("count") > SEGMENTS_PER_BUCKET))
         if crowded.isEmpty():
             return done.unionByName(rows)
-        done = done.unionByName(rows.join(broadcast_if_small(crowded), "bucket", "left_anti"))
-        rows = rows.join(broadcast_if_small(crowded), "bucket")
+        done = done.unionByName(rows.join(crowded, "bucket", "left_anti"))
+        rows = rows.join(crowded, "bucket")
         if stride == 1:
             return done.unionByName(_dealt_out(rows))
         stride = (stride + 4) // 5
@@ -171,7 +174,8 @@ def _sort(length: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Co
         rows = slice(bounds[buckets.start], bounds[buckets.stop])
         windows, text = all_windows[rows], b"".join(batch["bytes"][rows].to_pylist())
         origins = np.r_[0, np.cumsum(windows + length - 1)[:-1]]
-        order, repeats = sort_suffixes(text, ranges(origins, windows), bucket_sizes[buckets], length)
+        suffixes = ranges(origins, windows)
+        order, repeats = sort_suffixes(text, suffixes, bucket_sizes[buckets], length)
         starts = np.sort(order[repeats | np.r_[repeats[1:], False]])
         if len(starts):
             owners = np.searchsorted(origins, starts, side="right") - 1
@@ -190,4 +194,4 @@ def _cut_out(batches: Batches) -> Iterator[Columns]:
 
     for batch in batches:
         for start in range(0, batch.num_rows, _DOCUMENTS_AT_ONCE):
-            yield transposed(result(*row) for row in rows_of(batch.slice(start, _DOCUMENTS_AT_ONCE)))
+            yield transposed(starmap(result, rows_of(batch.slice(start, _DOCUMENTS_AT_ONCE))))
