@@ -74,8 +74,8 @@ class ContextTree:
         uncoded = np.arange(len(grams))
         for length in range(self.order + 1, 0, -1):
             keys = key_of(grams[uncoded], length)
-            node, known = _find(self.contexts, keys >> 8)
-            entry, predicted = _find(self.keys, keys)
+            node, known = find(self.contexts, keys >> 8)
+            entry, predicted = find(self.keys, keys)
             weight = np.where(predicted, self.counts[entry], self.escapes[node])[known]
             here, node = uncoded[known], node[known]
             all_weights = self.totals[node] - excluded[here] + self.escapes[node]
@@ -86,6 +86,7 @@ class ContextTree:
         return bits
 
 
-def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place in ``ordered``, which is not empty, for each number; and whether it is there."""
     places = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
     return places, ordered[places] == wanted

@@ -2,30 +2,38 @@
 
 Training counts, over all labelled texts, which byte follows which context in each language. A text
 belongs to the language whose frozen context tree would compress it best. Counts are reduced inside
-each task before their only shuffle, and scoring needs none.
+each task before their only shuffle. Trees that measure small enough are broadcast, and scoring then
+needs no shuffle. Larger ones stay in a table (``code_table``) and give the same code lengths.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayline.llm.context_tree import BEFORE_TEXT, ContextTree, grams_of, key_of
-from stayline.llm.tables import store
-from stayline.llm.tasks import Batches, Columns, map_batches, ship_library, stacked
+from stayline.llm.code_table import code_table
+from stayline.llm.context_tree import BEFORE_TEXT, ContextTree, find, grams_of, key_of
+from stayline.llm.tables import keeps_only_its_result, store, unused_name
+from stayline.llm.tasks import Batches, Columns, map_batches, ship_library, stacked, transposed
+from stayline.sources.small import collect_at_most, measure
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
+MAX_LANGUAGES = 10_000
 # Bytes of text that a task turns into grams at a time.
 PORTION_BYTES = 1 << 21
+_GUESS_FIELDS = ("lang_pred", "score", "bits_per_byte")
+_GUESS_SCHEMA = "lang_pred string, score double, bits_per_byte double"
+_PARTS_SCHEMA = "row long, bits array<double>, gram array<long>, times array<long>"
 
 
 @dataclass(frozen=True)
@@ -35,6 +43,11 @@ class LanguageModel:
     order: int
     trees: dict[str, ContextTree]
 
+    @property
+    def languages(self) -> list[str]:
+        """The names of the learned languages."""
+        return list(self.trees)
+
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each whole text (rows) in each language (columns). Texts are UTF-8 bytes."""
         bits = np.zeros((len(texts), len(self.trees)))
@@ -48,32 +61,42 @@ class LanguageModel:
         return bits
 
 
+@dataclass(frozen=True)
+class StoredModel:
+    """The context trees as a table of ``lang``, ``key`` and ``times`` in the shared folder."""
+
+    order: int
+    languages: list[str]
+    counts: DataFrame
+    max_grams: int
+
+
 def train_language_model(
     labelled: DataFrame, order: int = 3, max_grams: int = 1_000_000
-) -> LanguageModel:
+) -> LanguageModel | StoredModel:
     """Learn from the whole ``text`` and the ``lang`` of every row that has both.
 
-    Contexts are up to ``order`` bytes long. ``max_grams`` bounds the model, which every executor
-    holds: the languages share it equally, and a tree that outgrows its share loses its rarest
-    branches, which are then coded through shorter contexts. Repeated rows count each time. With no
-    usable row, the model knows no language.
+    Contexts are up to ``order`` bytes long. ``max_grams`` bounds the counts or costs that are
+    broadcast. It decides only how texts are scored: no count is ever dropped. Repeated rows count
+    each time. With no usable row, the model knows no language.
     """
-    if not 0 <= order <= MAX_ORDER:
-        raise ValueError(f"order must be between 0 and {MAX_ORDER}")
+    if not 0 <= order <= MAX_ORDER or max_grams < 1:
+        raise ValueError(f"order must be between 0 and {MAX_ORDER}, and max_grams at least 1")
     examples = labelled.select(F.col("lang").cast("string"), _text().cast("binary")).dropna()
-    counted = map_batches(examples, partial(_count, order), "lang string, gram long, times long")
     keys = F.array(*(key_of(F.col("gram"), length) for length in range(1, order + 2)))
-    endings = counted.select("lang", F.explode(keys).alias("key"), "times")
+    endings = _gram_counts(examples, order).select("lang", F.explode(keys).alias("key"), "times")
     counts = store(endings.groupBy("lang", "key").agg(F.sum("times").alias("times")))
-    kept = _most_frequent(counts, max_grams).toArrow()
-    trees = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.field("lang") == lang)
+    if counts.count() > max_grams:
+        languages = collect_at_most(counts.select("lang").distinct(), MAX_LANGUAGES)
+        return StoredModel(order, sorted(lang for (lang,) in languages), counts, max_grams)
+    collected, trees = counts.toArrow(), {}
+    for lang in sorted(collected["lang"].unique().to_pylist()):
+        own = collected.filter(pc.field("lang") == lang)
         trees[lang] = ContextTree.from_counts(order, own["key"].to_numpy(), own["times"].to_numpy())
     return LanguageModel(order, trees)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel | StoredModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``bits_per_byte`` to every row, from its ``text`` alone.
 
     The score is the language's probability among those learned, all being equally likely
@@ -82,13 +105,13 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     length are read whole. Ids play no part, so they may be null or repeated. Other columns stay,
     unless they have the name of a new one, which replaces them.
     """
-    guess = _guess(docs.sparkSession, model)
-    return docs.withColumns({name: guess[name] for name in ("lang_pred", "score", "bits_per_byte")})
+    scored, guess = _with_guess(docs, model)
+    return scored.withColumns({name: F.col(guess)[name] for name in _GUESS_FIELDS}).drop(guess)
 
 
 def keep_languages(
     docs: DataFrame,
-    model: LanguageModel,
+    model: LanguageModel | StoredModel,
     languages: Collection[str] | None = None,
     min_score: float = 0.65,
     max_bits_per_byte: float = 8.0,
@@ -98,16 +121,21 @@ def keep_languages(
     Rejected are the texts that ``identify_language`` calls ``und``, those too ambiguous for
     ``min_score``, and those that even the best tree cannot compress, such as a foreign script.
     """
-    guess = _guess(docs.sparkSession, model)
-    wanted = guess["lang_pred"].isin(list(model.trees if languages is None else languages))
+    scored, name = _with_guess(docs, model)
+    guess = F.col(name)
+    wanted = guess["lang_pred"].isin(list(model.languages if languages is None else languages))
     sure = (guess["score"] >= min_score) & (guess["bits_per_byte"] <= max_bits_per_byte)
-    return docs.where(wanted & sure)
+    return scored.where(wanted & sure).drop(name)
 
 
 def _text() -> Column:
     return F.col("text").cast("string")
 
 
+def _bytes_with_letters() -> Column:
+    return F.when(_text().rlike(r"\p{L}"), _text().cast("binary"))
+
+
 def _portions(texts: pa.Array, order: int) -> Iterator[tuple[list[int], list[bytes]]]:
     """Pieces of the texts with their row numbers. Each piece begins with its own context."""
     rows, pieces, size = [], [], 0
@@ -124,6 +152,11 @@ def _portions(texts: pa.Array, order: int) -> Iterator[tuple[list[int], list[byt
         yield rows, pieces
 
 
+def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
+    """Partial counts of the grams in rows of a language and a text."""
+    return map_batches(examples, partial(_count, order), "lang string, gram long, times long")
+
+
 def _count(order: int, batches: Batches) -> Iterator[Columns]:
     for langs, texts in (batch.columns for batch in batches):
         found = defaultdict(list)
@@ -136,38 +169,84 @@ def _count(order: int, batches: Batches) -> Iterator[Columns]:
             yield [lang] * len(distinct), distinct, np.bincount(places, times).astype(np.int64)
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's share of ``max_grams``. Equal counts go together, which keeps trees whole."""
-    levels = store(counts.groupBy("lang", "times").agg(F.count("*").alias("grams")))
-    share = max_grams // max(levels.select("lang").distinct().count(), 1)
-    so_far = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("times")))
-    fitting = levels.withColumn("so_far", so_far).where(F.col("so_far") <= share)
-    floors = fitting.groupBy("lang").agg(F.min("times").alias("floor"))
-    kept = counts.join(F.broadcast(floors), "lang").where(F.col("times") >= F.col("floor"))
-    return kept.drop("floor")
+def _with_guess(docs: DataFrame, model: LanguageModel | StoredModel) -> tuple[DataFrame, str]:
+    """``docs`` with a struct of the best language and its figures; and that column's name."""
+    ship_library(docs.sparkSession)
+    name = unused_name(docs, "guess")
+    guess = _guess_by_join if isinstance(model, StoredModel) else _guess_by_broadcast
+    return guess(docs, model, name), name
 
 
-def _guess(spark: SparkSession, model: LanguageModel) -> Column:
-    ship_library(spark)
-    shared = spark.sparkContext.broadcast(model)
+def _guess_by_broadcast(docs: DataFrame, model: LanguageModel, name: str) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def guess(texts: pa.Array) -> pa.Array:
-        return _best_languages(shared.value, texts)
+        bits = shared.value.code_lengths(texts.drop_null())
+        return _best_languages(shared.value.languages, bits, pc.binary_length(texts))
+
+    return docs.withColumn(name, F.arrow_udf(guess, _GUESS_SCHEMA)(_bytes_with_letters()))
+
 
-    scorer = F.arrow_udf(guess, "lang_pred string, score double, bits_per_byte double")
-    return scorer(F.when(_text().rlike(r"\p{L}"), _text().cast("binary")))
+def _guess_by_join(docs: DataFrame, model: StoredModel, name: str) -> DataFrame:
+    languages, row = model.languages, unused_name(docs, "row")
 
+    def guess(bits: pa.Array, sizes: pa.Array) -> pa.Array:
+        matrix = bits.flatten().to_numpy().reshape(-1, len(languages))
+        return _best_languages(languages, matrix, sizes)
 
-def _best_languages(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
-    names = np.full(len(texts), UNDETERMINED, object)
-    scores, rates = np.zeros(len(texts)), np.full(len(texts), np.nan)
-    if model.trees:
-        sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-        known = sizes > 0
-        bits = model.code_lengths(texts)[known]
-        shortest = bits.min(axis=1)
-        names[known] = np.array(list(model.trees), object)[bits.argmin(axis=1)]
+    numbered = store(docs.withColumn(row, F.monotonically_increasing_id()))
+    texts = numbered.select(F.col(row).alias("row"), _bytes_with_letters().alias("text"))
+    joined = numbered.join(_joined_code_lengths(texts, model).toDF(row, name), row, "left")
+    scorer = F.arrow_udf(guess, _GUESS_SCHEMA)
+    return joined.withColumn(name, scorer(name, F.octet_length(_bytes_with_letters()))).drop(row)
+
+
+@keeps_only_its_result
+def _joined_code_lengths(texts: DataFrame, model: StoredModel) -> DataFrame:
+    """The ``bits`` of each ``row`` that has a text, in each language.
+
+    The costs of common grams are broadcast: fewer than n grams can each exceed an n-th of all. Only
+    the other grams are shuffled, and for the same reason none of those is a hot key.
+    """
+    grams = _gram_counts(texts.select(F.lit(""), "text"), model.order)
+    grams = store(grams.groupBy("gram").agg(F.sum("times").alias("uses")))
+    costs = code_table(grams, model.counts, model.languages, model.order)
+    uses, width = measure(grams, uses=F.sum("uses")).uses or 0, len(model.languages)
+    common = costs.where(F.col("uses") > uses * width / model.max_grams).toArrow().sort_by("gram")
+    # No text has the gram -1. It keeps the table from being empty.
+    known = np.r_[-1, common["gram"].to_numpy()]
+    bits = np.r_[np.zeros(width), pc.list_flatten(common["bits"]).to_numpy()].reshape(-1, width)
+    shared = texts.sparkSession.sparkContext.broadcast((known, bits))
+    parts = store(map_batches(texts, partial(_code_common, shared, model.order), _PARTS_SCHEMA))
+    rare = parts.select("row", F.inline(F.arrays_zip("gram", "times"))).join(costs, "gram")
+    terms = rare.select("row", "times", "bits").union(parts.select("row", F.lit(1), "bits"))
+    sums = (F.sum(F.col("times") * F.col("bits")[column]) for column in range(width))
+    return terms.groupBy("row").agg(F.array(*sums).alias("bits"))
+
+
+def _code_common(common: Broadcast, order: int, batches: Batches) -> Iterator[Columns]:
+    """For each piece of a text: the bits of its common grams, and how often it has each other."""
+    known, bits = common.value
+
+    def coded(row: int, piece: bytes) -> tuple:
+        grams, times = np.unique(grams_of([piece], order), return_counts=True)
+        places, found = find(known, grams)
+        own = (times[found, None] * bits[places[found]]).sum(axis=0)
+        return row, own, grams[~found], times[~found]
+
+    for numbers, texts in (batch.columns for batch in batches):
+        for rows, pieces in _portions(texts, order):
+            yield transposed(map(coded, numbers.take(rows).to_pylist(), pieces))
+
+
+def _best_languages(languages: Sequence[str], bits: np.ndarray, sizes: pa.Array) -> pa.StructArray:
+    """The guess for texts of these sizes. ``bits`` has a row for each size that is not null."""
+    names = np.full(len(sizes), UNDETERMINED, object)
+    scores, rates = np.zeros(len(sizes)), np.full(len(sizes), np.nan)
+    if languages:
+        known, shortest = sizes.is_valid().to_numpy(zero_copy_only=False), bits.min(axis=1)
+        names[known] = np.array(languages, object)[bits.argmin(axis=1)]
         scores[known] = 1 / np.exp2(shortest[:, None] - bits).sum(axis=1)
-        rates[known] = shortest / sizes[known]
+        rates[known] = shortest / sizes.drop_null().to_numpy()
     fields = [pa.array(names, pa.string()), pa.array(scores), pa.array(rates, mask=np.isnan(rates))]
-    return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "bits_per_byte"])
+    return pa.StructArray.from_arrays(fields, _GUESS_FIELDS)

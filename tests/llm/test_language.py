@@ -9,8 +9,10 @@ import pyarrow as pa
 import pytest
 
 from stayline.llm import language, queries
+from stayline.llm.code_table import code_table
 from stayline.llm.language import identify_language, keep_languages, train_language_model
 from tests.llm.support import DOCS, sample_column, with_clashing_columns
+from tests.support import assert_same_rows
 
 LABELLED = [
     ("en", "the cat sat on the mat with the other cats"),
@@ -28,6 +30,12 @@ def model(spark):
     return train_language_model(spark.createDataFrame(LABELLED, "lang string, text string"))
 
 
+@pytest.fixture(scope="module")
+def stored_model(spark):
+    labelled = spark.createDataFrame(LABELLED, "lang string, text string")
+    return train_language_model(labelled, max_grams=60)
+
+
 def plain_code_length(examples, text, order=3):
     followers = defaultdict(Counter)
     for example in examples:
@@ -59,17 +67,33 @@ def test_code_lengths_equal_those_of_a_plain_coder(model, monkeypatch, portion_b
     np.testing.assert_allclose(model.code_lengths(pa.array(texts).cast(pa.binary())), expected)
 
 
-@pytest.mark.parametrize("max_grams", [1_000_000, 60])
-def test_probabilities_add_up_to_one_also_in_a_pruned_tree(table, max_grams):
-    trees = train_language_model(table("lang string, text string", *LABELLED), 3, max_grams).trees
-    assert list(trees) == ["de", "en"]
-    assert sum(len(tree.keys) for tree in trees.values()) <= max_grams
-    for tree in trees.values():
+def test_probabilities_add_up_to_one(model):
+    assert model.languages == ["de", "en"]
+    for tree in model.trees.values():
         for context in (b" th", b"xhe", b"qqq", b"\xff\xff\xff"):
             grams = int.from_bytes(context, "big") * 256 + np.arange(256)
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_stored_counts_give_every_gram_the_cost_that_the_trees_do(table, model, stored_model):
+    assert stored_model.counts.count() == sum(len(tree.keys) for tree in model.trees.values())
+    contexts = (b" th", b"xhe", b"qqe", b"qqq", b"\0\0\0", b"\xff\xff\xff")
+    grams = np.concatenate([int.from_bytes(one, "big") * 256 + np.arange(256) for one in contexts])
+    asked = table("gram long", *grams.tolist())
+    costs = dict(code_table(asked, stored_model.counts, stored_model.languages, 3).collect())
+    expected = np.transpose([tree.code_lengths(grams) for tree in model.trees.values()])
+    np.testing.assert_allclose([costs[gram] for gram in grams], expected)
+
+
+def test_a_model_too_large_to_broadcast_scores_alike(table, model, stored_model):
+    texts = [None, "", "12 + 3", "the cats", "the cats", "日本語", "größere Straßen " * 150_000]
+    docs = with_clashing_columns(table(DOCS, *zip([1, 2, 3, 4, 4, None, 5], texts)))
+    found, expected = (identify_language(docs, one) for one in (stored_model, model))
+    assert found.dtypes == expected.dtypes
+    assert_same_rows(found.drop("text"), expected.drop("text").collect())
+    assert keep_languages(table(DOCS), stored_model).isEmpty()
+
+
 def test_odd_rows_each_get_a_verdict(table, model):
     long_text = "the cat " * 1_000 + "die Katze " * 300_000
     texts = [None, "", "12 + 3 = 15 😀", "the cats", "the cats", "die Katze", long_text]
