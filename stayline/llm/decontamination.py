@@ -32,12 +32,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     so they may be null or repeated. Repeated items count once; an item without an id causes hits
     but is not listed. Other columns stay, unless they have the name of a new one.
     """
-    joined, hits = _with_hits(docs, benchmark, window)
-    found = {
-        "n_words": F.coalesce(F.regexp_count(_text(), F.lit(WORD)), F.lit(0)).cast("long"),
-        "hit_words": F.coalesce(F.col(hits).hit_words, F.array()),
-        "item_ids": F.coalesce(F.col(hits).item_ids, F.array()),
-    }
+    n_words = F.coalesce(F.regexp_count(_text(), F.lit(WORD)), F.lit(0)).cast("long")
+    joined, hits = _with_hits(docs.withColumn("n_words", n_words), benchmark, window)
+    found = {name: F.coalesce(F.col(hits)[name], F.array()) for name in ("hit_words", "item_ids")}
     return joined.withColumns(found).drop(hits)
 
 
@@ -78,7 +75,10 @@ def _row_key() -> Column:
 
 
 def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, str]:
-    """``docs`` with a struct of its hits, which is null for clean rows; and that column's name."""
+    """``docs`` with a struct of its hits, which is null for clean rows; and that column's name.
+
+    The key is computed ahead of the join, so that texts are not shuffled unless they are selected.
+    """
     if window < 1:
         raise ValueError("window must be at least 1")
     found = store(_hits(docs, store(_benchmark_windows(benchmark, window)), window))
@@ -87,7 +87,7 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[Data
     packed = broadcast_if_small(found, size).select(
         F.col("row").alias(key), F.struct("hit_words", "item_ids").alias(hits)
     )
-    return docs.join(packed, _row_key() == F.col(key), "left").drop(key), hits
+    return docs.withColumn(key, _row_key()).join(packed, key, "left").drop(key), hits
 
 
 def _windows(rows: DataFrame, longest: int) -> DataFrame:

@@ -50,6 +50,10 @@ def by_id(rows: DataFrame) -> dict:
     return {row[0]: tuple(row[1:]) for row in collected}
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def smallest_linked(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     parent = {one: one for one in ids}
 

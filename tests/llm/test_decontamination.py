@@ -11,7 +11,7 @@ from stayline.llm.decontamination import (
     drop_contaminated,
     find_contamination,
 )
-from tests.llm.support import DOCS, ascii_lower, with_clashing_columns
+from tests.llm.support import DOCS, ascii_lower, plan_of, with_clashing_columns
 from tests.support import assert_same_table, run_sql
 
 ITEMS = "item_id long, text string"
@@ -76,6 +76,13 @@ def test_empty_tables(table):
     assert find_contamination(table(DOCS), table(ITEMS, (1, "text"))).isEmpty()
 
 
+def test_a_report_shuffles_no_text(spark, sample_folder, monkeypatch, like_a_cluster):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", -1)
+    plan = plan_of(queries.benchmark_overlap(spark, sample_folder))
+    after_shuffle, shuffle, _ = plan.partition("Exchange hashpartitioning")
+    assert shuffle and "text#" not in after_shuffle
+
+
 def test_sample_documents_match_sql(spark, larger_folder):
     found = queries.benchmark_overlap(spark, larger_folder)
     assert_same_table(found, run_sql(larger_folder, queries_sql.BENCHMARK_OVERLAP))
