@@ -77,9 +77,11 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     counted = met.groupBy("digest").agg(F.count("*").alias("copies"), example)
     distinct = store(counted.select("digest", "copies", "example.*"))
 
-    copied = distinct.where(F.col("copies") > 1).select("digest")
+    # Copies are all but the single segments. Unlike a digest, a place is never a hot key.
+    place = ["doc_id", "start"]
+    singles = distinct.where(F.col("copies") == 1).select(*place)
     end = F.col("start") + F.col("windows") + (length - 1)
-    whole = met.join(copied, "digest").select("doc_id", "start", end)
+    whole = met.join(singles, place, "left_anti").select(*place, end)
 
     tally = distinct.groupBy("bucket").agg(F.count("*").alias("n"), F.min("copies").alias("fewest"))
     undecided = store(tally.where("n > 1 AND fewest = 1").select("bucket"))

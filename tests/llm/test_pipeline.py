@@ -5,10 +5,9 @@ import random
 import pytest
 
 import corpus_pipeline
-from stayline.llm import queries, tables
+from stayline.llm import queries
 from stayline.llm.tables import store
-from stayline.sources.scratch import materialize
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import plan_of, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -66,19 +65,9 @@ def test_no_documents_give_no_rows(spark, table, sample_folder, name):
     "query", [queries.personal_data_findings, queries.deduplicated_lines, queries.benchmark_overlap]
 )
 def test_no_python_runs_in_the_operators_made_of_spark_functions(
-    spark, sample_folder, monkeypatch, query
+    spark, sample_folder, stored_plans, query
 ):
-    steps = []
-
-    def note_and_store(rows, folder):
-        steps.append(rows)
-        return materialize(rows, folder=folder)
-
-    monkeypatch.setattr(tables, "materialize", note_and_store)
-    result = query(spark, sample_folder)
-    plans = "".join(
-        rows._jdf.queryExecution().executedPlan().toString() for rows in [*steps, result]
-    )
+    plans = plan_of(query(spark, sample_folder)) + "".join(stored_plans)
     assert not any(
         node in plans for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop")
     )

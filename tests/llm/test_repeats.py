@@ -89,6 +89,12 @@ def test_odd_rows_overlaps_and_document_borders(table):
     assert by_id(remove_repeats(rows)) == {**expected, None: expected[12]}
 
 
+def test_copies_are_never_joined_by_their_common_digest(table, stored_plans):
+    docs = dict.fromkeys(range(300), prose(random.Random(15), 60))
+    assert by_id(remove_repeats(table(DOCS, *docs.items()))) == plain_removal(docs)
+    assert not re.search(r"Join \[digest", "".join(stored_plans))
+
+
 def test_an_empty_table(table):
     assert remove_repeats(table(DOCS)).isEmpty()
 
