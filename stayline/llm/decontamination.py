@@ -2,7 +2,8 @@
 
 The word windows of the benchmark are broadcast as a hash table. Each window of each document is
 looked up by its hash while the corpus is scanned, and a hit counts only if the words are the same.
-Only hits are shuffled. A benchmark that measures too large to broadcast is joined by a shuffle.
+Only hits are shuffled. If the benchmark measures too large for that, a Bloom filter of its hashes is
+broadcast instead, and only the windows that pass it are shuffled to be verified.
 
 Words are runs of ASCII letters and digits and of any characters outside ASCII. A to Z are lowered.
 """
@@ -12,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayline.llm.bloom import possibly_among
 from stayline.llm.columns import ascii_lower, indices, let
-from stayline.llm.tables import broadcast_if_small, store, unused_name
+from stayline.llm.tables import broadcast_if_small, is_small, store, unused_name
 from stayline.sources.small import collect_at_most
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -108,16 +110,18 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return windows.select("hash", F.col("window").alias("item_window"), "item_id").distinct()
 
 
+def _with_equal_hash(windows: DataFrame, known: DataFrame) -> DataFrame:
+    if is_small(known, F.octet_length(F.concat_ws(" " * 16, "item_window", "item_id"))):
+        return windows.join(F.broadcast(known), "hash")
+    return possibly_among(windows, known, "hash").join(known, "hash")
+
+
 def _hits(docs: DataFrame, known: DataFrame, window: int) -> DataFrame:
     lengths = collect_at_most(known.select(F.size("item_window")).distinct(), window)
     each_length = F.explode(F.lit([length for (length,) in lengths]).cast("array<int>"))
     texts = docs.select(_row_key().alias("row"), _words().alias("words"))
-    size = F.octet_length(F.concat_ws(" " * 16, "item_window", "item_id"))
-    occurrences = (
-        _windows(texts.withColumn("length", each_length), window)
-        .join(broadcast_if_small(known, size), "hash")
-        .where(F.col("window") == F.col("item_window"))
-    )
+    candidates = _with_equal_hash(_windows(texts.withColumn("length", each_length), window), known)
+    occurrences = candidates.where(F.col("window") == F.col("item_window"))
     covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))
     return occurrences.groupBy("row").agg(
         F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),

@@ -47,13 +47,18 @@ def keeps_only_its_result(compute: Callable[..., DataFrame]) -> Callable[..., Da
     return computed
 
 
-def broadcast_if_small(stored: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
-    """A stored table, marked for broadcast if it measures small enough. If not, joins shuffle it.
+def is_small(stored: DataFrame, variable_bytes: Column | int = 0) -> bool:
+    """Whether a stored table measures small enough to broadcast.
 
     ``variable_bytes`` is the size of a row's arrays and strings.
     """
     size = measure(stored, size=F.sum(F.lit(variable_bytes) + ROW_BYTES)).size or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return size <= BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
+    """A stored table, marked for broadcast if it ``is_small``. If not, joins shuffle it."""
+    return F.broadcast(stored) if is_small(stored, variable_bytes) else stored
 
 
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:

@@ -83,6 +83,15 @@ def test_a_report_shuffles_no_text(spark, sample_folder, monkeypatch, like_a_clu
     assert shuffle and "text#" not in after_shuffle
 
 
+def test_a_large_benchmark_screens_windows_before_their_shuffle(
+    spark, sample_folder, monkeypatch, like_a_cluster, stored_plans
+):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", -1)
+    queries.benchmark_overlap(spark, sample_folder)
+    _, windows, _ = re.split(r"Exchange hashpartitioning\(.*hash#", stored_plans[-1])
+    assert re.search("BroadcastHashJoin .*LeftSemi", windows)
+
+
 def test_sample_documents_match_sql(spark, larger_folder):
     found = queries.benchmark_overlap(spark, larger_folder)
     assert_same_table(found, run_sql(larger_folder, queries_sql.BENCHMARK_OVERLAP))
