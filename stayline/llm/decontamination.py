@@ -121,7 +121,8 @@ def _hits(docs: DataFrame, known: DataFrame, window: int) -> DataFrame:
     each_length = F.explode(F.lit([length for (length,) in lengths]).cast("array<int>"))
     texts = docs.select(_row_key().alias("row"), _words().alias("words"))
     candidates = _with_equal_hash(_windows(texts.withColumn("length", each_length), window), known)
-    occurrences = candidates.where(F.col("window") == F.col("item_window"))
+    # A plain equality would become part of the join key, and have every window's words copied.
+    occurrences = candidates.where(F.array_contains(F.array("window"), F.col("item_window")))
     covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))
     return occurrences.groupBy("row").agg(
         F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stayline.llm import queries, queries_sql, tables
 from stayline.llm.decontamination import (
@@ -83,6 +84,14 @@ def test_a_report_shuffles_no_text(spark, sample_folder, monkeypatch, like_a_clu
     assert shuffle and "text#" not in after_shuffle
 
 
+def test_windows_are_looked_up_by_hash_and_verified_by_words(table, monkeypatch, stored_plans):
+    monkeypatch.setattr(F, "xxhash64", lambda first, *_: F.hash(first).cast("long") % 2)
+    texts = ["red fox", "red owl", "fox red", "a red fox"]
+    found = find_contamination(table(DOCS, *enumerate(texts)), table(ITEMS, (1, "red fox")))
+    assert [row.hit_words for row in sorted(found.collect())] == [[0, 1], [], [], [1, 2]]
+    assert re.search(r"BroadcastHashJoin \[hash#\w+\], \[hash#\w+\]", stored_plans[-1])
+
+
 def test_a_large_benchmark_screens_windows_before_their_shuffle(
     spark, sample_folder, monkeypatch, like_a_cluster, stored_plans
 ):
