@@ -18,7 +18,8 @@ from stayline.llm.columns import ascii_lower, indices, let
 from stayline.llm.tables import broadcast_if_small, is_small, store, unused_name
 from stayline.sources.small import collect_at_most
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java looks listed characters up in one table, which is several times as fast as trying ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD, GAP = f"[^{_SEPARATORS}]+", f"[{_SEPARATORS}]*"
 
 
