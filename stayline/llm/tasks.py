@@ -2,48 +2,22 @@
 
 from __future__ import annotations
 
-import io
-import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import stayline
-from stayline.sources import files
-from stayline.sources.scratch import shared_folder
+from stayline.sources.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 # Result rows, as one array or list for each column.
 Columns = Sequence[Any]
 
-_shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, unless it was submitted as a zip file."""
-    package, context = Path(stayline.__file__).parent, spark.sparkContext
-    if context in _shipped or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = files.make_temporary_folder(spark, shared_folder(spark))
-    path = files.join(folder, f"stayline-{uuid.uuid4().hex}.zip")
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _shipped.add(context)
-
 
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str

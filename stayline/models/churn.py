@@ -1,4 +1,4 @@
-"""The churn classifiers: fitting them with MLlib, comparing them, storing and applying them.
+"""The churn classifiers: fitting them, comparing them, storing and applying them.
 
 The default label is a rule over three of the inputs, so a near-perfect score shows that a model
 has learned that rule, not that it can see ahead. For that, train on a real outcome by naming it as
@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
@@ -25,7 +25,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.config import DEFAULTS, ModelRules
+from stayline.models.binning import binned_blocks
+from stayline.models.blocks import task_count
 from stayline.models.evaluation import PROBABILITY, classification_metrics
+from stayline.models.forest import grow_forest
+from stayline.models.mllib_models import forest_model
 from stayline.models.splits import (
     TEST,
     TRAIN,
@@ -34,11 +38,11 @@ from stayline.models.splits import (
     with_fold,
     with_split,
 )
-from stayline.models.training import Stages, fit_pipeline, for_training
+from stayline.models.training import MAX_MLLIB_ROWS, Stages, fit_pipeline, for_training
 from stayline.operators.totals import stack
 from stayline.session import concurrently
 from stayline.sources.schemas import require_columns
-from stayline.sources.scratch import materialize
+from stayline.sources.scratch import materialize, scratch_scope
 from stayline.sources.small import collect_at_most, small_table
 
 LOGISTIC_REGRESSION = "logistic_regression"
@@ -95,12 +99,20 @@ class Selection:
 
 
 def fit(name: str, training: DataFrame, rules: ModelRules = DEFAULTS.models) -> ChurnModel:
-    """Fit the named kind of classifier to all the given customers."""
+    """Fit the named kind of classifier to all the given customers.
+
+    Beyond ``MAX_MLLIB_ROWS``, trees are grown by jobs of this library: by the same rules and into
+    the same kind of model, but with random draws that follow the customer instead of the partition.
+    """
     if name not in _CANDIDATES:
         raise ValueError(f"Unknown model {name}; choose from {', '.join(_CANDIDATES)}")
     make_stages, worthwhile_rows = _CANDIDATES[name]
-    rows, size = for_training(model_table(training, rules), "customer_id", worthwhile_rows)
+    customers = model_table(training, rules)
     assembler = VectorAssembler(inputCols=list(rules.inputs), outputCol="features")
+    if name in _LARGE_FITS and (size := customers.count()) > MAX_MLLIB_ROWS:
+        with scratch_scope(customers.sparkSession):
+            return ChurnModel(PipelineModel([assembler, _LARGE_FITS[name](customers, rules, size)]))
+    rows, size = for_training(customers, "customer_id", worthwhile_rows)
     return ChurnModel(fit_pipeline([assembler, *make_stages(rules, size)], rows))
 
 
@@ -224,6 +236,17 @@ def _boosted_trees(rules: ModelRules, size: int) -> Stages:
     ]
 
 
+def _large_forest(customers: DataFrame, rules: ModelRules, size: int) -> Model:
+    spark, (estimator,) = customers.sparkSession, _random_forest(rules, size)
+    tasks = task_count(spark, size, 25_000)
+    blocks, edges = binned_blocks(customers, rules, rules.forest_bins, tasks)
+    try:
+        return forest_model(spark, estimator, grow_forest(blocks, size, rules), edges)
+    finally:
+        blocks.unpersist()
+
+
+_LARGE_FITS = {RANDOM_FOREST: _large_forest}
 # Per kind of model: its stages, and the rows that make a task worthwhile. A pass of the forest
 # serves all its trees at once, so it has much more to do per row than the others.
 _CANDIDATES: dict[str, tuple[Callable[[ModelRules, int], Stages], int]] = {

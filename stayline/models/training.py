@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from stayline.sources.scratch import checkpoint
 
 MAX_ROWS_PER_PARTITION = 1_000_000
+# MLlib's solvers serve up to here. Their caches and passes weigh too much on larger tables.
+MAX_MLLIB_ROWS = 100_000
 
 Stages = list[Estimator | Transformer]
 
