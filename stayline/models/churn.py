@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from stayline.config import DEFAULTS, ModelRules
 from stayline.models.binning import binned_blocks
 from stayline.models.blocks import task_count
+from stayline.models.boosting import boost
 from stayline.models.evaluation import PROBABILITY, classification_metrics
 from stayline.models.forest import grow_forest
-from stayline.models.mllib_models import forest_model
+from stayline.models.mllib_models import boosted_model, forest_model
 from stayline.models.splits import (
     TEST,
     TRAIN,
@@ -42,7 +43,7 @@ from stayline.models.training import MAX_MLLIB_ROWS, Stages, fit_pipeline, for_t
 from stayline.operators.totals import stack
 from stayline.session import concurrently
 from stayline.sources.schemas import require_columns
-from stayline.sources.scratch import materialize, scratch_scope
+from stayline.sources.scratch import allow_checkpoints, materialize, scratch_scope
 from stayline.sources.small import collect_at_most, small_table
 
 LOGISTIC_REGRESSION = "logistic_regression"
@@ -246,7 +247,18 @@ def _large_forest(customers: DataFrame, rules: ModelRules, size: int) -> Model:
         blocks.unpersist()
 
 
-_LARGE_FITS = {RANDOM_FOREST: _large_forest}
+def _large_boosting(customers: DataFrame, rules: ModelRules, size: int) -> Model:
+    spark, (estimator,) = customers.sparkSession, _boosted_trees(rules, size)
+    allow_checkpoints(spark)
+    tasks = task_count(spark, size, 100_000)
+    blocks, edges = binned_blocks(customers, rules, rules.boosting_bins, tasks)
+    try:
+        return boosted_model(spark, estimator, *boost(blocks, rules), edges)
+    finally:
+        blocks.unpersist()
+
+
+_LARGE_FITS = {RANDOM_FOREST: _large_forest, BOOSTED_TREES: _large_boosting}
 # Per kind of model: its stages, and the rows that make a task worthwhile. A pass of the forest
 # serves all its trees at once, so it has much more to do per row than the others.
 _CANDIDATES: dict[str, tuple[Callable[[ModelRules, int], Stages], int]] = {

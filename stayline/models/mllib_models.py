@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from typing import Any
 
@@ -10,6 +11,7 @@ import numpy as np
 from pyspark import RDD
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
+    GBTClassificationModel,
     RandomForestClassificationModel,
 )
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,6 +42,21 @@ def forest_model(
     return _ensemble(RandomForestClassificationModel, tree_class, estimator, data, rates, edges)
 
 
+def boosted_model(
+    spark: SparkSession,
+    estimator: Estimator,
+    nodes: RDD,
+    rates: Sequence[float],
+    edges: Sequence[np.ndarray],
+) -> Model:
+    """The boosted trees with these nodes and weights. Variances, which nothing reads, are NaN."""
+    mean, unknown = F.coalesce(F.try_divide("total", "weight"), F.lit(0.0)), F.lit(math.nan)
+    figures = (mean, unknown, F.array("weight", "total", unknown), F.col("gain"))
+    data = _node_data(spark, nodes, edges, *figures)
+    tree_class = "regression.DecisionTreeRegressionModel"
+    return _ensemble(GBTClassificationModel, tree_class, estimator, data, rates, edges)
+
+
 def _node_data(
     spark: SparkSession,
     nodes: RDD,

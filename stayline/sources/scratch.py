@@ -70,8 +70,12 @@ def materialize(rows: DataFrame, *partition_by: str, folder: str | None = None)
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for rows whose partitions and order have to stay as they are."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
+    allow_checkpoints(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def allow_checkpoints(spark: SparkSession) -> None:
+    """See to it that the session has a folder for Spark's own checkpoints."""
+    context, folder = spark.sparkContext, shared_folder(spark)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
