@@ -147,6 +147,8 @@ def select_model(features: DataFrame, rules: ModelRules = DEFAULTS.models) -> Se
         return -row.roc_auc, rules.candidates.index(row.model)
 
     trials = stack(*(models[name].score(test).withColumn("model", F.lit(name)) for name in models))
+    # Unless the probabilities are stored, each filter on them runs the models once more.
+    trials = materialize(trials.select("model", rules.label, PROBABILITY))
     metrics = classification_metrics(trials, rules.label, by=["model"])
     ranking = sorted(collect_at_most(metrics, len(models)), key=standing)
     best = ranking[0].model
