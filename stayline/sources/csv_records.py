@@ -51,12 +51,17 @@ def _is_empty(line: Column) -> Column:
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n").select(
+    """The file's lines, with those of each reading task in a partition of their own."""
+    text = spark.read.text(path, lineSep="\n")
+    lines = text.select(
+        F.spark_partition_id().alias("task"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("number"),
         F.col("value").alias("line"),
     )
+    # Left to a window's own hashing, a task would get ever more splits as the file grows.
+    return lines.repartitionById(max(1, text.rdd.getNumPartitions()), F.col("task"))
 
 
 def _grouped_both_ways(lines: DataFrame) -> DataFrame:
@@ -67,7 +72,7 @@ def _grouped_both_ways(lines: DataFrame) -> DataFrame:
     state. Otherwise it hands the state on, flipped if it opens a quote when parsed from outside.
     """
     line, opens = F.col("line"), F.col("opens")
-    in_order = Window.partitionBy("file", "offset").orderBy("number")
+    in_order = Window.partitionBy("task", "file", "offset").orderBy("number")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     parsed = lines.withColumn("opens", (line.contains('"') & has_unclosed_quote(line)).cast("int"))
     stays = ~line.contains('"') | has_unclosed_quote(F.concat(F.lit('"'), line))
