@@ -12,8 +12,10 @@ from pyspark import RDD
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
+    LogisticRegressionModel,
     RandomForestClassificationModel,
 )
+from pyspark.ml.linalg import DenseMatrix, Vectors
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,6 +59,21 @@ def boosted_model(
     return _ensemble(GBTClassificationModel, tree_class, estimator, data, rates, edges)
 
 
+def logistic_model(
+    spark: SparkSession, estimator: Estimator, weights: np.ndarray, intercept: float
+) -> Model:
+    """The two-class logistic regression with these weights."""
+    values = [(Vectors.dense([intercept]), DenseMatrix(1, len(weights), weights, True))]
+    data = spark.createDataFrame(values, ["interceptVector", "coefficientMatrix"]).select(
+        F.lit(2).alias("numClasses"),
+        F.lit(len(weights)).alias("numFeatures"),
+        "*",
+        F.lit(False).alias("isMultinomial"),
+    )
+    path = _store(LogisticRegressionModel, estimator, data.repartition(1))
+    return LogisticRegressionModel.load(path)
+
+
 def _node_data(
     spark: SparkSession,
     nodes: RDD,

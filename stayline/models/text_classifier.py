@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from stayline.errors import InvalidInputError
 from stayline.functions.draws import unit_draw
 from stayline.functions.text import is_blank, words
-from stayline.models.splits import TEST, TRAIN
-from stayline.models.training import fit_pipeline
+from stayline.models.mllib_models import logistic_model
+from stayline.models.splits import TEST, TRAIN, class_sizes
+from stayline.models.term_regression import fit_term_weights
+from stayline.models.training import MAX_MLLIB_ROWS, fit_pipeline
 from stayline.operators.sentiment import NEGATIVE, POSITIVE, Scorer, signed_confidence
 from stayline.operators.statistics import exact_quantile
 from stayline.sources.small import collect_at_most
@@ -79,7 +82,16 @@ def train_scorer(ratings: DataFrame) -> Scorer:
         ),
     ]
     examples = ratings.withColumn("_is_positive", (F.col("label") == POSITIVE).cast("int"))
-    model = fit_pipeline(stages, _with_terms(examples))
+    examples = _with_terms(examples)
+    if size > MAX_MLLIB_ROWS and _has_two_classes(examples, size):
+        # The places at which HashingTF sets a 1.
+        places = F.transform("_terms", lambda term: F.pmod(F.hash(term), F.lit(HASHED_TERMS)))
+        hashed = examples.select(F.array_distinct(places), "_is_positive").toDF("terms", "label")
+        minimum = fit_term_weights(hashed, size, HASHED_TERMS, TOLERANCE)
+        regression = logistic_model(ratings.sparkSession, stages[-1], *minimum)
+        model = PipelineModel([*stages[:-1], regression])
+    else:
+        model = fit_pipeline(stages, examples)
 
     def score(texts: DataFrame) -> DataFrame:
         positive = vector_to_array("probability")[1]
@@ -92,6 +104,12 @@ def train_scorer(ratings: DataFrame) -> Scorer:
     return Scorer("trained_classifier", score)
 
 
+def _has_two_classes(examples: DataFrame, size: int) -> bool:
+    """Whether every example has a label and both labels occur, so that the loss has a minimum."""
+    sizes = class_sizes(examples, "_is_positive")
+    return all(sizes) and sum(sizes) == size
+
+
 def _with_terms(texts: DataFrame) -> DataFrame:
     """Add the words and word pairs as numbers, which MLlib takes much faster than strings."""
     tokens = F.col("_tokens")
