@@ -51,8 +51,11 @@ def explain_forest(model: ChurnModel, customers: DataFrame) -> DataFrame:
         )
         for place, name in enumerate(model.inputs)
     )
+    # The credits are of the size of the forest, which every task holds anyway. Any other join would
+    # shuffle a row per customer and tree.
+    credits = F.broadcast(materialize(_leaf_credits(nodes, len(model.inputs))))
     return (
-        reached.join(materialize(_leaf_credits(nodes, len(model.inputs))), ["tree", "leaf"])
+        reached.join(credits, ["tree", "leaf"])
         .groupBy("customer_id")
         .agg(F.array(*shares).alias("shares"), F.first(PROBABILITY).alias(PROBABILITY))
         .select("customer_id", F.inline("shares"), F.lit(baseline).alias("baseline"), PROBABILITY)
