@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator, Sized
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
@@ -15,6 +15,8 @@ from stayline.sources.shipping import ship_library
 
 MAX_ROWS_PER_TASK = 1_000_000
 
+Batch = TypeVar("Batch", bound=Sized)
+
 
 def task_count(spark: SparkSession, size: int, worthwhile_rows: int) -> int:
     """A task per ``worthwhile_rows``, but no more than fill the cores until tasks are full."""
@@ -23,6 +25,18 @@ def task_count(spark: SparkSession, size: int, worthwhile_rows: int) -> int:
     return max(1, min(math.ceil(size / worthwhile_rows), waves * cores))
 
 
+def in_runs(batches: Iterable[Batch], rows: int) -> Iterator[list[Batch]]:
+    """The batches that are not empty, in runs that end once they hold this many rows."""
+    waiting: list[Batch] = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield waiting
+            waiting = []
+    if waiting:
+        yield waiting
+
+
 def cached_blocks(rows: DataFrame, pack: Callable[[pa.Table], Any], block_rows: int) -> RDD:
     """What ``pack`` makes of each run of about ``block_rows`` rows. The caller unpersists it.
 
@@ -35,14 +49,7 @@ def cached_blocks(rows: DataFrame, pack: Callable[[pa.Table], Any], block_rows:
         return pa.record_batch([pa.array([block])], ["block"])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        for batch in filter(len, batches):
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= block_rows:
-                yield block_of(waiting)
-                waiting = []
-        if waiting:
-            yield block_of(waiting)
+        return map(block_of, in_runs(batches, block_rows))
 
     blocks = rows.mapInArrow(packed, "block binary").rdd.map(lambda row: pickle.loads(row.block))
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)

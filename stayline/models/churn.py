@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
@@ -40,6 +40,7 @@ from stayline.models.splits import (
     with_split,
 )
 from stayline.models.training import MAX_MLLIB_ROWS, Stages, fit_pipeline, for_training
+from stayline.models.votes import Votes
 from stayline.operators.totals import stack
 from stayline.session import concurrently
 from stayline.sources.schemas import require_columns
@@ -56,9 +57,13 @@ FITS_AT_ONCE = 4
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """A fitted classifier, together with the list of columns that it reads."""
+    """A fitted classifier, together with the list of columns that it reads.
+
+    A forest that comes with its ``votes`` scores through them: faster, and with the same results.
+    """
 
     fitted: PipelineModel
+    votes: Votes | None = field(default=None, compare=False, repr=False)
 
     @property
     def inputs(self) -> list[str]:
@@ -68,6 +73,9 @@ class ChurnModel:
     def score(self, customers: DataFrame, output: str = PROBABILITY) -> DataFrame:
         """Add the probability of class 1."""
         require_columns(customers, self.inputs, "The table to score")
+        if self.votes is not None:
+            probability = self.votes.probability(customers.sparkSession, self.inputs)
+            return customers.select("*", probability.alias(output))
         probability = vector_to_array("probability")[1].alias(output)
         return self.fitted.transform(customers).select(*customers.columns, probability)
 
@@ -109,12 +117,11 @@ def fit(name: str, training: DataFrame, rules: ModelRules = DEFAULTS.models) ->
         raise ValueError(f"Unknown model {name}; choose from {', '.join(_CANDIDATES)}")
     make_stages, worthwhile_rows = _CANDIDATES[name]
     customers = model_table(training, rules)
-    assembler = VectorAssembler(inputCols=list(rules.inputs), outputCol="features")
     if name in _LARGE_FITS and (size := customers.count()) > MAX_MLLIB_ROWS:
         with scratch_scope(customers.sparkSession):
-            return ChurnModel(PipelineModel([assembler, _LARGE_FITS[name](customers, rules, size)]))
+            return _LARGE_FITS[name](customers, rules, size)
     rows, size = for_training(customers, "customer_id", worthwhile_rows)
-    return ChurnModel(fit_pipeline([assembler, *make_stages(rules, size)], rows))
+    return ChurnModel(fit_pipeline([_assembler(rules), *make_stages(rules, size)], rows))
 
 
 def hold_out(features: DataFrame, rules: ModelRules = DEFAULTS.models) -> DataFrame:
@@ -191,6 +198,10 @@ def _ranked_inputs(spark: SparkSession, model: ChurnModel) -> DataFrame:
     return small_table(spark, rows, "feature string, importance double, position int")
 
 
+def _assembler(rules: ModelRules) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(rules.inputs), outputCol="features")
+
+
 def _logistic_regression(rules: ModelRules, size: int) -> Stages:
     """Minimise the summed log loss plus half the squared weights, over standardised inputs."""
     # MLlib scales by the sample deviation, and averages the loss. Both are undone here.
@@ -239,23 +250,25 @@ def _boosted_trees(rules: ModelRules, size: int) -> Stages:
     ]
 
 
-def _large_forest(customers: DataFrame, rules: ModelRules, size: int) -> Model:
+def _large_forest(customers: DataFrame, rules: ModelRules, size: int) -> ChurnModel:
     spark, (estimator,) = customers.sparkSession, _random_forest(rules, size)
     tasks = task_count(spark, size, 25_000)
     blocks, edges = binned_blocks(customers, rules, rules.forest_bins, tasks)
     try:
-        return forest_model(spark, estimator, grow_forest(blocks, size, rules), edges)
+        forest, votes = forest_model(spark, estimator, grow_forest(blocks, size, rules), edges)
+        return ChurnModel(PipelineModel([_assembler(rules), forest]), votes)
     finally:
         blocks.unpersist()
 
 
-def _large_boosting(customers: DataFrame, rules: ModelRules, size: int) -> Model:
+def _large_boosting(customers: DataFrame, rules: ModelRules, size: int) -> ChurnModel:
     spark, (estimator,) = customers.sparkSession, _boosted_trees(rules, size)
     allow_checkpoints(spark)
     tasks = task_count(spark, size, 100_000)
     blocks, edges = binned_blocks(customers, rules, rules.boosting_bins, tasks)
     try:
-        return boosted_model(spark, estimator, *boost(blocks, rules), edges)
+        trees = boosted_model(spark, estimator, *boost(blocks, rules), edges)
+        return ChurnModel(PipelineModel([_assembler(rules), trees]))
     finally:
         blocks.unpersist()
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayline.models.tree_nodes import Node
+from stayline.models.votes import Votes, read_votes
 from stayline.sources import files
 from stayline.sources.scratch import scratch_folder
 from stayline.sources.small import small_table
@@ -30,8 +31,8 @@ _FORM = "4.1.0"
 
 def forest_model(
     spark: SparkSession, estimator: Estimator, nodes: RDD, edges: Sequence[np.ndarray]
-) -> Model:
-    """The random forest with these nodes and the estimator's settings."""
+) -> tuple[Model, Votes]:
+    """The random forest with these nodes and the estimator's settings, and its votes."""
     rate = F.coalesce(F.try_divide("total", "weight"), F.lit(0.0))
     figures = (
         (rate > 0.5).cast("double"),
@@ -41,7 +42,8 @@ def forest_model(
     )
     data, rates = _node_data(spark, nodes, edges, *figures), [1.0] * estimator.getNumTrees()
     tree_class = "classification.DecisionTreeClassificationModel"
-    return _ensemble(RandomForestClassificationModel, tree_class, estimator, data, rates, edges)
+    path = _ensemble(RandomForestClassificationModel, tree_class, estimator, data, rates, edges)
+    return RandomForestClassificationModel.load(path), read_votes(spark, path)
 
 
 def boosted_model(
@@ -56,7 +58,8 @@ def boosted_model(
     figures = (mean, unknown, F.array("weight", "total", unknown), F.col("gain"))
     data = _node_data(spark, nodes, edges, *figures)
     tree_class = "regression.DecisionTreeRegressionModel"
-    return _ensemble(GBTClassificationModel, tree_class, estimator, data, rates, edges)
+    path = _ensemble(GBTClassificationModel, tree_class, estimator, data, rates, edges)
+    return GBTClassificationModel.load(path)
 
 
 def logistic_model(
@@ -122,7 +125,7 @@ def _ensemble(
     data: DataFrame,
     rates: Sequence[float],
     edges: Sequence[np.ndarray],
-) -> Model:
+) -> str:
     path = _store(kind, estimator, data, numFeatures=len(edges), numClasses=2, numTrees=len(rates))
     trees = [
         (tree, json.dumps(_description(tree_class, f"{estimator.uid}_{tree}", {})), rate)
@@ -130,7 +133,7 @@ def _ensemble(
     ]
     listed = small_table(data.sparkSession, trees, "_1 int, _2 string, _3 double")
     listed.coalesce(1).write.parquet(files.join(path, "treesMetadata"))
-    return kind.load(path)
+    return path
 
 
 def _store(kind: type, estimator: Estimator, data: DataFrame, **sizes: int) -> str:
