@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
@@ -14,13 +18,35 @@ from stayline.functions.draws import shuffle_key
 from stayline.functions.numeric import finite_or_null
 from stayline.models.blocks import cached_blocks
 from stayline.models.tree_nodes import Block
-from stayline.sources.scratch import materialize
+from stayline.sources.scratch import materialize, scratch_scope
 from stayline.sources.small import measure
 
 BLOCK_ROWS = 2**18
 # As in MLlib, the square of the number of bins, or this many customers, place the bins' edges.
 LEAST_EDGE_ROWS = 10_000
 
+# From a number of bins and of tasks to what ``binned_blocks`` gives.
+Binner = Callable[[int, int], tuple[RDD, list[np.ndarray]]]
+
+
+@contextmanager
+def shared_binning(customers: DataFrame, rules: ModelRules) -> Iterator[Binner]:
+    """Bin and cache the customers once for all fits that ask for the same bins and tasks."""
+    made, locks = {}, {}
+
+    def binned(bins: int, tasks: int) -> tuple[RDD, list[np.ndarray]]:
+        with locks.setdefault((bins, tasks), threading.Lock()):
+            if (bins, tasks) not in made:
+                made[bins, tasks] = binned_blocks(customers, rules, bins, tasks)
+            return made[bins, tasks]
+
+    with scratch_scope(customers.sparkSession):
+        try:
+            yield binned
+        finally:
+            for blocks, _ in made.values():
+                blocks.unpersist()
+
 
 def binned_blocks(
     customers: DataFrame, rules: ModelRules, bins: int, tasks: int

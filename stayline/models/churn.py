@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.config import DEFAULTS, ModelRules
-from stayline.models.binning import binned_blocks
+from stayline.models.binning import Binner, shared_binning
 from stayline.models.blocks import task_count
 from stayline.models.boosting import boost
 from stayline.models.evaluation import PROBABILITY, classification_metrics
@@ -44,7 +45,7 @@ from stayline.models.votes import Votes
 from stayline.operators.totals import stack
 from stayline.session import concurrently
 from stayline.sources.schemas import require_columns
-from stayline.sources.scratch import allow_checkpoints, materialize, scratch_scope
+from stayline.sources.scratch import allow_checkpoints, materialize
 from stayline.sources.small import collect_at_most, small_table
 
 LOGISTIC_REGRESSION = "logistic_regression"
@@ -107,19 +108,25 @@ class Selection:
     importance: DataFrame
 
 
-def fit(name: str, training: DataFrame, rules: ModelRules = DEFAULTS.models) -> ChurnModel:
+def fit(
+    name: str,
+    training: DataFrame,
+    rules: ModelRules = DEFAULTS.models,
+    shared: Binner | None = None,
+) -> ChurnModel:
     """Fit the named kind of classifier to all the given customers.
 
     Beyond ``MAX_MLLIB_ROWS``, trees are grown by jobs of this library: by the same rules and into
     the same kind of model, but with random draws that follow the customer instead of the partition.
+    Several such fits may be given one ``shared_binning`` of their customers.
     """
     if name not in _CANDIDATES:
         raise ValueError(f"Unknown model {name}; choose from {', '.join(_CANDIDATES)}")
     make_stages, worthwhile_rows = _CANDIDATES[name]
     customers = model_table(training, rules)
     if name in _LARGE_FITS and (size := customers.count()) > MAX_MLLIB_ROWS:
-        with scratch_scope(customers.sparkSession):
-            return _LARGE_FITS[name](customers, rules, size)
+        with nullcontext(shared) if shared else shared_binning(customers, rules) as binned:
+            return _LARGE_FITS[name](customers.sparkSession, binned, rules, size)
     rows, size = for_training(customers, "customer_id", worthwhile_rows)
     return ChurnModel(fit_pipeline([_assembler(rules), *make_stages(rules, size)], rows))
 
@@ -147,7 +154,8 @@ def select_model(features: DataFrame, rules: ModelRules = DEFAULTS.models) -> Se
     spark = features.sparkSession
     customers = hold_out(features, rules)
     train, test = (customers.where(F.col("split") == split) for split in (TRAIN, TEST))
-    fitted = concurrently(spark, lambda name: fit(name, train, rules), rules.candidates)
+    with shared_binning(train, rules) as binned:
+        fitted = concurrently(spark, lambda name: fit(name, train, rules, binned), rules.candidates)
     models = dict(zip(rules.candidates, fitted))
 
     def standing(row: Row) -> tuple[float, int]:
@@ -250,27 +258,21 @@ def _boosted_trees(rules: ModelRules, size: int) -> Stages:
     ]
 
 
-def _large_forest(customers: DataFrame, rules: ModelRules, size: int) -> ChurnModel:
-    spark, (estimator,) = customers.sparkSession, _random_forest(rules, size)
-    tasks = task_count(spark, size, 25_000)
-    blocks, edges = binned_blocks(customers, rules, rules.forest_bins, tasks)
-    try:
-        forest, votes = forest_model(spark, estimator, grow_forest(blocks, size, rules), edges)
-        return ChurnModel(PipelineModel([_assembler(rules), forest]), votes)
-    finally:
-        blocks.unpersist()
+def _large_forest(spark: SparkSession, binned: Binner, rules: ModelRules, size: int) -> ChurnModel:
+    (estimator,) = _random_forest(rules, size)
+    blocks, edges = binned(rules.forest_bins, task_count(spark, size, 25_000))
+    forest, votes = forest_model(spark, estimator, grow_forest(blocks, size, rules), edges)
+    return ChurnModel(PipelineModel([_assembler(rules), forest]), votes)
 
 
-def _large_boosting(customers: DataFrame, rules: ModelRules, size: int) -> ChurnModel:
-    spark, (estimator,) = customers.sparkSession, _boosted_trees(rules, size)
+def _large_boosting(
+    spark: SparkSession, binned: Binner, rules: ModelRules, size: int
+) -> ChurnModel:
+    (estimator,) = _boosted_trees(rules, size)
     allow_checkpoints(spark)
-    tasks = task_count(spark, size, 100_000)
-    blocks, edges = binned_blocks(customers, rules, rules.boosting_bins, tasks)
-    try:
-        trees = boosted_model(spark, estimator, *boost(blocks, rules), edges)
-        return ChurnModel(PipelineModel([_assembler(rules), trees]))
-    finally:
-        blocks.unpersist()
+    blocks, edges = binned(rules.boosting_bins, task_count(spark, size, 100_000))
+    trees = boosted_model(spark, estimator, *boost(blocks, rules), edges)
+    return ChurnModel(PipelineModel([_assembler(rules), trees]))
 
 
 _LARGE_FITS = {RANDOM_FOREST: _large_forest, BOOSTED_TREES: _large_boosting}

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
-from stayline.models import churn
+from stayline.models import binning, churn
 from tests.large_fits import RULES, as_if_large, made_up_customers
 
 
@@ -34,3 +35,13 @@ def test_the_metrics_do_not_run_the_models_again(spark, monkeypatch, capsys):
     churn.select_model(made_up_customers(spark), rules)
     plan = capsys.readouterr().out
     assert "FileScan" in plan and "UDF" not in plan
+
+
+def test_both_kinds_of_trees_grow_from_one_cache_that_is_freed_afterwards(spark, monkeypatch):
+    as_if_large(monkeypatch, RandomForestClassifier, GBTClassifier)
+    monkeypatch.setattr(binning, "cached_blocks", caching := Mock(wraps=binning.cached_blocks))
+    monkeypatch.setattr(churn, "boost", boosting := Mock(wraps=churn.boost))
+    rules = replace(RULES, candidates=(churn.RANDOM_FOREST, churn.BOOSTED_TREES), boosting_trees=1)
+    selection = churn.select_model(made_up_customers(spark), rules)
+    assert caching.call_count == 1 and not boosting.call_args.args[0].is_cached
+    assert selection.predictions.where("churn_probability between 0 and 1").count() == 600
