@@ -117,22 +117,33 @@ def _sketch(
 def _sum_histograms(
     scored: RDD, steps: Steps, tree: int, growth: Growth, regions: list[Region]
 ) -> np.ndarray:
-    """The first tree learns the labels as -1 and 1, the others the slope of the log loss."""
-
-    def histograms(cached: Scored) -> np.ndarray:
-        block, margins = _advanced(cached, steps)
-        find = block.finder()
-
-        def of_rows(rows: np.ndarray) -> np.ndarray:
-            targets = signs = 2.0 * block.labels.take(rows) - 1
-            if tree:
-                slopes = 4 * signs / (1 + np.exp(2 * signs * margins.take(rows)))
-                targets = np.rint(slopes / _UNIT) * _UNIT
-            weights = growth.weights(tree, block.keys.take(rows))
-            return growth.histogram((bins.take(rows) for bins in block.bins), weights, targets)
-
-        return np.array([of_rows(find(region)) for region in regions])
-
-    sums = scored.map(histograms)
+    sums = scored.map(partial(_histograms, steps=steps, tree=tree, growth=growth, regions=regions))
     is_few = scored.getNumPartitions() <= MAX_DIRECT_SUMS
     return sums.reduce(np.add) if is_few else sums.treeReduce(np.add)
+
+
+def _histograms(
+    cached: Scored, steps: Steps, tree: int, growth: Growth, regions: list[Region]
+) -> np.ndarray:
+    """The first tree learns the labels as -1 and 1, the others the slope of the log loss.
+
+    A row's margin, target and draw are worked out once, and only if one of the regions holds it.
+    """
+    block, margins = cached
+    if EVERYWHERE not in regions:
+        needed = block.finder()(*regions)
+        block, margins = Block(*(part.take(needed, -1) for part in block)), margins.take(needed)
+    block, margins = _advanced((block, margins), steps)
+    targets = signs = 2.0 * block.labels - 1
+    if tree:
+        targets = np.rint(4 / _UNIT * signs / (1 + np.exp(2 * signs * margins))) * _UNIT
+    weights, find = growth.weights(tree, block.keys), block.finder()
+
+    def of_region(region: Region) -> np.ndarray:
+        if region == EVERYWHERE:
+            return growth.histogram(block.bins, weights, targets)
+        rows = find(region)
+        columns = (bins.take(rows) for bins in block.bins)
+        return growth.histogram(columns, weights.take(rows), targets.take(rows))
+
+    return np.array([of_region(region) for region in regions])

@@ -40,8 +40,8 @@ class Block(NamedTuple):
     labels: np.ndarray
     keys: np.ndarray
 
-    def finder(self) -> Callable[[Region], np.ndarray]:
-        """A function that gives the places of a region's rows. Each test is made only once."""
+    def finder(self) -> Callable[..., np.ndarray]:
+        """A function that gives the places of some regions' rows. Each test is made only once."""
         size = len(self.labels)
         everyone = np.packbits(np.ones(size, bool))
 
@@ -50,8 +50,11 @@ class Block(NamedTuple):
             on_the_left = np.packbits(self.bins[tested] <= cut)
             return on_the_left if is_left else ~on_the_left
 
-        def find(region: Region) -> np.ndarray:
-            inside = reduce(np.bitwise_and, (passing(*side, cut) for side, cut in region), everyone)
+        def within(region: Region) -> np.ndarray:
+            return reduce(np.bitwise_and, (passing(*side, cut) for side, cut in region), everyone)
+
+        def find(*regions: Region) -> np.ndarray:
+            inside = reduce(np.bitwise_or, map(within, regions))
             return np.flatnonzero(np.unpackbits(inside, count=size).view(bool))
 
         return find

@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import replace
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from stayline.models import boosting, churn
+from stayline.models.tree_nodes import DRAW_BITS, EVERYWHERE, Block, Growth
 from tests.large_fits import RULES, as_if_large, made_up_customers
 
 
@@ -41,3 +43,21 @@ def test_guessing_ahead_saves_passes_and_changes_no_tree(spark, monkeypatch):
     monkeypatch.setattr(churn, "task_count", lambda *sizes: 3)
     assert probabilities(churn.fit(churn.BOOSTED_TREES, customers, rules), customers) == guessing
     assert with_guesses < passes.call_count - with_guesses
+
+
+@pytest.mark.parametrize("cuts, needed", [((0, 1), 200), ((-1,), 0)])
+def test_a_pass_works_once_on_the_rows_of_its_regions_and_on_no_others(monkeypatch, cuts, needed):
+    chance = np.random.default_rng(1)
+    bins = np.array([np.arange(1000) % 10, chance.integers(0, 10, 1000)], np.uint8)
+    labels, keys = chance.integers(0, 2, 1000, np.uint8), chance.integers(0, 2**63, 1000, np.uint64)
+    cached = Block(bins, labels, keys), chance.normal(size=1000)
+    growth = Growth(2, 3, 10, 2, 2, np.arange(2**DRAW_BITS) % 10 > 0, seed=1)
+    steps = [(frozenset({((1, True), 4)}), 0.3), (frozenset({((1, False), 4)}), -0.2)]
+    regions = [frozenset({((0, True), cut)}) for cut in cuts]
+    whole, *expected = boosting._histograms(cached, steps, 1, growth, [EVERYWHERE, *regions])
+
+    monkeypatch.setattr(boosting, "_advanced", advanced := Mock(wraps=boosting._advanced))
+    found = boosting._histograms(cached, steps, 1, growth, regions)
+    assert np.array_equal(found, expected)
+    assert np.array_equal(found[-1][:, 0], whole[:, 0] * (np.arange(10) <= cuts[-1]))
+    assert [len(call.args[0][1]) for call in advanced.call_args_list] == [needed]
