@@ -89,9 +89,17 @@ class Growth(NamedTuple):
         self, columns: Iterable[np.ndarray], weights: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The weights, and then the weighted targets, added up per column and bin."""
-        weights, places = weights.astype(float), [column.astype(np.intp) for column in columns]
-        amounts = (weights, weights * targets)
-        return np.array([[np.bincount(at, each, self.bins) for at in places] for each in amounts])
+        # As the two parts of a complex number, both are added in one pass over a column.
+        amounts = np.empty(len(weights), complex)
+        amounts.real, amounts.imag = weights, weights * targets
+
+        def summed(column: np.ndarray) -> np.ndarray:
+            sums = np.zeros(self.bins, complex)
+            np.add.at(sums, column.astype(np.intp), amounts)
+            return sums
+
+        both = np.array([summed(column) for column in columns])
+        return np.array([both.real, both.imag])
 
 
 def split(node: Node, histogram: np.ndarray, candidates: Sequence[int]) -> list[Node]:

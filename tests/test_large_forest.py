@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -67,3 +68,17 @@ def test_a_missing_input_is_refused_by_name(spark):
     customers = made_up_customers(spark).withColumn("mood", F.expr("nullif(mood, 3)"))
     with pytest.raises(InvalidInputError, match="values of mood$"):
         churn.fit(churn.RANDOM_FOREST, customers, replace(RULES, forest_trees=1))
+
+
+def test_a_histogram_is_exact_and_holds_one_column_at_a_time():
+    chance, size = np.random.default_rng(1), 50_000
+    columns = chance.integers(0, RULES.forest_bins, (9, size), np.uint8)
+    weights, labels = (chance.integers(0, end, size, np.uint8) for end in (9, 2))
+    growth = forest.forest_growth(RULES)
+    tracemalloc.start()
+    found = growth.histogram(columns, weights, labels)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    amounts = (weights, weights * labels)
+    assert np.array_equal(found, [[np.bincount(at, each) for at in columns] for each in amounts])
+    assert peak < 40 * size
