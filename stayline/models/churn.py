@@ -17,6 +17,7 @@ from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler
@@ -41,9 +42,10 @@ from stayline.models.splits import (
     with_split,
 )
 from stayline.models.training import MAX_MLLIB_ROWS, Stages, fit_pipeline, for_training
-from stayline.models.votes import Votes
+from stayline.models.votes import Votes, read_votes
 from stayline.operators.totals import stack
 from stayline.session import concurrently
+from stayline.sources import files
 from stayline.sources.schemas import require_columns
 from stayline.sources.scratch import allow_checkpoints, materialize
 from stayline.sources.small import collect_at_most, small_table
@@ -94,7 +96,13 @@ class ChurnModel:
     @classmethod
     def load(cls, path: str) -> ChurnModel:
         """A model that was stored with ``save``."""
-        return cls(PipelineModel.load(path))
+        fitted = PipelineModel.load(path)
+        *before, last = fitted.stages
+        is_forest = isinstance(last, RandomForestClassificationModel)
+        if not (is_forest and last.numClasses == 2 and len(before) == 1):
+            return cls(fitted)
+        stage = files.join(path, "stages", f"1_{last.uid}")
+        return cls(fitted, read_votes(SparkSession.active(), stage))
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from stayline.models import churn
@@ -18,3 +19,13 @@ def test_a_loaded_model_scores_as_it_did_before(spark, monkeypatch, tmp_path, na
     loaded = churn.ChurnModel.load(str(tmp_path / name))
     assert loaded.inputs == list(RULES.inputs) and loaded.importances() == model.importances()
     assert loaded.score(customers).collect() == model.score(customers).collect()
+
+
+def test_a_loaded_forest_scores_in_batches_exactly_as_mllib_did(spark, monkeypatch, tmp_path):
+    customers = made_up_customers(spark, noise=0.2)
+    model = churn.fit(churn.RANDOM_FOREST, customers, RULES)
+    expected = model.score(customers).collect()
+    model.save(str(tmp_path / "forest"))
+
+    monkeypatch.setattr(PipelineModel, "_transform", lambda *_: pytest.fail("Scored row by row"))
+    assert churn.ChurnModel.load(str(tmp_path / "forest")).score(customers).collect() == expected
