@@ -4,23 +4,31 @@ Spark's own reader gives such a file to a single task. Here it is read as lines,
 usual size. A split cannot know whether it begins inside quotes, so its lines are grouped into
 records under both assumptions. One short row per split then settles, from the start of each file
 on, which assumption was right.
+
+Grouping needs only the *edges*, the lines at which a quote can open or close, and not their text.
+So the text of a line is sorted only if it has to be joined to another.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stayline.errors import InvalidInputError
 from stayline.functions.csv_text import has_unclosed_quote
 from stayline.sources.scratch import materialize
-from stayline.sources.small import collect_at_most, small_table
+from stayline.sources.small import collect_at_most, measure, small_table
 
 MAX_SPLITS = 2_000_000
 # A longer record comes from a stray quote, which the next one closes much further down.
 MAX_RECORD_BYTES = 256 << 20
+# About the most line numbers that a task keeps in memory to recognise the parts of long records.
+PARTS_PER_TASK = 100_000
+# Lines are dealt to tasks in blocks, so that neighbours stay together.
+BLOCK_LINES = 1_000
 
 _ASSUMPTIONS = ("outside", "inside")
 
@@ -31,16 +39,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     A record loses its own line end, LF or CRLF, and nothing else. Empty lines are no records.
     Fails, naming the file, if a quote is never closed or the text is not UTF-8.
     """
-    lines = materialize(_grouped_both_ways(_lines(spark, path)))
-    schema = "split long, file string, header long, inherited long"
-    starts = small_table(spark, _settle(_summaries(lines)), schema)
-    reading = F.when(F.col("inherited").isNull(), F.col("outside")).otherwise(F.col("inside"))
-    first_line = F.coalesce(reading["first_line"], "inherited")
-    placed = lines.drop("file").join(F.broadcast(starts), "split")
-    placed = placed.withColumn("is_header", first_line.eqNullSafe(F.col("header")))
-    is_whole = (first_line == F.col("number")) & ~reading["is_open"]
-    records = placed.where(is_whole).select("file", "is_header", F.col("line").alias("record"))
-    records = records.union(_joined(placed.where(~is_whole).withColumn("first_line", first_line)))
+    lines = _lines(spark, path)
+    if lines.where(F.col("opens")).isEmpty():
+        records = _whole(lines)
+    else:
+        placed = materialize(_with_first_lines(lines, _spans(lines)))
+        is_part = F.col("first_line").isNotNull()
+        parts = placed.where(is_part).select("*", _is_header("first_line"))
+        records = _whole(placed.where(~is_part)).union(_joined(parts))
     text = F.col("record")
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return records.where(~_is_empty(text)).withColumn("record", bare)
@@ -50,35 +56,95 @@ def _is_empty(line: Column) -> Column:
     return line.isin("", "\r")
 
 
+def _is_header(first_line: str) -> Column:
+    return F.col(first_line).eqNullSafe(F.col("header")).alias("is_header")
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("task", "split").orderBy("number")
+
+
+def _reading_tasks(lines: DataFrame) -> int:
+    """How many tasks read the lines. Each has stored one file of them."""
+    return max(1, len(lines.inputFiles()))
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """The file's lines, with those of each reading task in a partition of their own."""
-    text = spark.read.text(path, lineSep="\n")
-    lines = text.select(
-        F.spark_partition_id().alias("task"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("number"),
-        F.col("value").alias("line"),
+    """The lines with the facts of their split, stored so that every pass finds the same numbers.
+
+    A line ``opens`` if it ends inside quotes when parsed from outside, and ``stays`` if it does
+    when parsed from inside.
+    """
+    line = F.col("value")
+    has_quote = line.contains('"')
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.spark_partition_id().alias("task"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("offset"),
+            F.monotonically_increasing_id().alias("number"),
+            line.alias("line"),
+            (has_quote & has_unclosed_quote(line)).alias("opens"),
+            (~has_quote | has_unclosed_quote(F.concat(F.lit('"'), line))).alias("stays"),
+        )
+    )
+    return lines.join(F.broadcast(_splits(lines)), ["file", "offset"])
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split: its place among all, its first and last line, and its file's header line."""
+    found = lines.groupBy("file", "offset").agg(
+        F.min("number").alias("first"),
+        F.max("number").alias("last"),
+        F.min(F.when(~_is_empty(F.col("line")), F.col("number"))).alias("first_content"),
+        F.bool_and(F.is_valid_utf8("line")).alias("is_utf8"),
+    )
+    in_order = sorted(collect_at_most(found, MAX_SPLITS), key=lambda split: split[:2])
+    rows = []
+    for file, splits in groupby(in_order, lambda split: split.file):
+        header = None
+        for split in splits:
+            if not split.is_utf8:
+                raise InvalidInputError(f"{file} is not UTF-8 text")
+            header = split.first_content if header is None else header
+            rows.append((file, split.offset, len(rows), split.first, split.last, header))
+    schema = "file string, offset long, split long, first long, last long, header long"
+    return small_table(lines.sparkSession, rows, schema)
+
+
+def _edges(lines: DataFrame) -> DataFrame:
+    """The lines that can open or close a quote, and both ends of each split, without their text.
+
+    Those of each reading task are in a partition of their own. A split's last names the ``file``.
+    """
+    number, opens, stays = F.col("number"), F.col("opens"), F.col("stays")
+    is_first, is_last = number == F.col("first"), number == F.col("last")
+    edges = lines.where(opens | ~stays | is_first | is_last).select(
+        "task", "split", number, opens, stays, F.when(is_last, F.col("file")).alias("file")
     )
     # Left to a window's own hashing, a task would get ever more splits as the file grows.
-    return lines.repartitionById(max(1, text.rdd.getNumPartitions()), F.col("task"))
+    edges = edges.repartitionById(_reading_tasks(lines), F.col("task"))
+    # Most lines with quotes end outside them however they begin. The second in a row is no edge.
+    closes = ~opens & ~stays
+    is_idle = closes & F.lag(closes, default=False).over(_in_order()) & F.col("file").isNull()
+    return edges.withColumn("is_idle", is_idle).where(~F.col("is_idle")).drop("is_idle")
 
 
 def _grouped_both_ways(lines: DataFrame) -> DataFrame:
-    """Per line and assumption: whether it ends with a quote open, and its record's first line.
+    """Per edge and assumption: whether it ends with a quote open, and its record's first line.
 
     Counting quotes would not do, since one in the middle of a bare field is ordinary text. Instead
     each line is parsed from outside and from inside quotes. If both end alike, the line resets the
     state. Otherwise it hands the state on, flipped if it opens a quote when parsed from outside.
+    The state then holds ``through`` the line before the next edge.
     """
-    line, opens = F.col("line"), F.col("opens")
-    in_order = Window.partitionBy("task", "file", "offset").orderBy("number")
+    opens, resets = F.col("opens").cast("int"), F.col("opens") == F.col("stays")
+    in_order = _in_order()
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    parsed = lines.withColumn("opens", (line.contains('"') & has_unclosed_quote(line)).cast("int"))
-    stays = ~line.contains('"') | has_unclosed_quote(F.concat(F.lit('"'), line))
-    parsed = parsed.withColumn("resets", opens == stays.cast("int"))
-    counted = parsed.withColumn("flips", F.sum(opens).over(so_far)).withColumn(
-        "void_flips", F.max(F.when(F.col("resets"), F.col("flips") - opens)).over(so_far)
+    counted = (
+        _edges(lines)
+        .withColumn("flips", F.sum(opens).over(so_far))
+        .withColumn("void_flips", F.max(F.when(resets, F.col("flips") - opens)).over(so_far))
     )
     states = counted.withColumns(
         {
@@ -92,30 +158,23 @@ def _grouped_both_ways(lines: DataFrame) -> DataFrame:
         first_line = F.max(F.when(begins, F.col("number"))).over(so_far)
         return F.struct(F.col(name).alias("is_open"), first_line.alias("first_line")).alias(name)
 
-    split = F.min("number").over(so_far).alias("split")
-    return states.select("file", "offset", split, "number", line, *map(reading, _ASSUMPTIONS))
+    through = F.coalesce(F.lead("number").over(in_order) - 1, "number").alias("through")
+    return states.select("file", "split", "number", through, *map(reading, _ASSUMPTIONS))
 
 
-def _summaries(lines: DataFrame) -> list[Row]:
-    """Per split, in order: its first line with content, and how it ends under each assumption."""
-    summaries = lines.groupBy("file", "offset", "split").agg(
-        F.min(F.when(~_is_empty(F.col("line")), F.col("number"))).alias("first_content"),
-        F.bool_and(F.is_valid_utf8("line")).alias("is_utf8"),
-        *(F.max_by(name, "number").alias(name) for name in _ASSUMPTIONS),
-    )
-    return sorted(collect_at_most(summaries, MAX_SPLITS), key=lambda split: split[:2])
+def _summaries(edges: DataFrame) -> list[Row]:
+    """Per split, in order: how it ends under each assumption."""
+    ends = edges.where(F.col("file").isNotNull()).select("split", "file", *_ASSUMPTIONS)
+    return sorted(collect_at_most(ends, MAX_SPLITS), key=lambda end: end.split)
 
 
 def _settle(summaries: list[Row]) -> list[tuple]:
-    """Per split: its file's header line, and the first line of the record that it begins inside."""
+    """Per split: the first line of the record that it begins inside, if any."""
     starts = []
     for file, splits in groupby(summaries, lambda split: split.file):
-        header = inherited = None
+        inherited = None
         for split in splits:
-            if not split.is_utf8:
-                raise InvalidInputError(f"{file} is not UTF-8 text")
-            header = split.first_content if header is None else header
-            starts.append((split.split, file, header, inherited))
+            starts.append((split.split, inherited))
             end = split.outside if inherited is None else split.inside
             if not end.is_open:
                 inherited = None
@@ -126,6 +185,47 @@ def _settle(summaries: list[Row]) -> list[tuple]:
     return starts
 
 
+def _spans(lines: DataFrame) -> DataFrame:
+    """Runs of lines, ``start`` to ``end``, that belong to the long record at ``first_line``."""
+    edges = materialize(_grouped_both_ways(lines))
+    schema = "split long, inherited long"
+    starts = small_table(lines.sparkSession, _settle(_summaries(edges)), schema)
+    reading = F.when(F.col("inherited").isNull(), F.col("outside")).otherwise(F.col("inside"))
+    number, first_line = F.col("number"), F.coalesce(reading["first_line"], "inherited")
+    end = F.when(reading["is_open"], F.col("through")).otherwise(number)
+    return (
+        edges.join(F.broadcast(starts), "split")
+        .where(reading["is_open"] | (first_line != number))
+        .select(number.alias("start"), end.alias("end"), first_line.alias("first_line"))
+    )
+
+
+def _with_first_lines(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """The lines with the ``first_line`` of their record, or null if they are a whole record.
+
+    A task holds its share of the spans' line numbers, and the text streams past them.
+    """
+    start, end, piece = F.col("start"), F.col("end"), F.col("piece")
+    count = measure(spans, parts=F.sum(end - start + 1)).parts
+    tasks = max(_reading_tasks(lines), math.ceil(count / PARTS_PER_TASK))
+    # After a stray quote, a span can be too long to list at once.
+    pieces = spans.withColumn("piece", F.explode(F.sequence(start, end, F.lit(BLOCK_LINES))))
+    numbers = F.sequence(piece, F.least(piece + BLOCK_LINES - 1, end))
+    parts = pieces.select("first_line", F.explode(numbers).alias("number"))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        task = (F.expr(f"number div {BLOCK_LINES}") % tasks).cast("int")
+        return rows.withColumn("task", task).repartitionById(tasks, F.col("task"))
+
+    placed = dealt(lines).join(dealt(parts).hint("shuffle_hash"), ["task", "number"], "left")
+    return placed.select("file", "offset", "header", "number", "line", "first_line")
+
+
+def _whole(lines: DataFrame) -> DataFrame:
+    """The records that are one line each."""
+    return lines.select("file", _is_header("number"), F.col("line").alias("record"))
+
+
 def _joined(parts: DataFrame) -> DataFrame:
     """The records that span lines."""
     records = parts.groupBy("file", "is_header", "first_line")

@@ -2,11 +2,37 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from stayline.session import default_options
 from stayline.sources import csv_records
+from stayline.sources.scratch import materialize
+from tests.support import assert_same_rows
+
+# The files in these tests are made up.
+QUOTED, LONG = '1,"January 5, 2025"\n', '2,"one\ntwo\n\nfour"\n'
+
+
+@pytest.fixture
+def stored_plans(spark, tmp_path, monkeypatch, capsys):
+    """Reads a file's records, and gives the plans of the tables that were stored on the way."""
+    plans = []
+
+    def explained(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return materialize(rows)
+
+    def read(content):
+        (tmp_path / "file.csv").write_text(content)
+        csv_records.read_records(spark, str(tmp_path / "file.csv"))
+        return plans
+
+    monkeypatch.setattr(csv_records, "materialize", explained)
+    return read
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -16,3 +42,34 @@ def test_no_task_groups_the_lines_of_several_splits(spark, tmp_path):
         lines = csv_records._grouped_both_ways(csv_records._lines(spark, str(path)))
         tasks, splits = zip(*lines.select(F.spark_partition_id(), "split").collect())
     assert len(set(tasks)) == len(set(splits)) == 20
+
+
+def test_a_file_without_long_records_is_neither_shuffled_nor_sorted(stored_plans):
+    assert not re.search("Exchange|Sort|Window", "".join(stored_plans(QUOTED * 50)))
+
+
+def test_only_the_edges_of_long_records_are_grouped_and_without_their_text(spark, tmp_path):
+    (path := tmp_path / "file.csv").write_text(QUOTED * 50 + LONG + QUOTED * 50)
+    edges = csv_records._grouped_both_ways(csv_records._lines(spark, str(path)))
+    assert "line" not in edges.columns
+    assert sorted(edge.number for edge in edges.collect()) == [0, 50, 53, 103]
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_text_streams_unsorted_past_a_bounded_share_of_line_numbers(stored_plans, monkeypatch):
+    monkeypatch.setattr(csv_records, "PARTS_PER_TASK", 40)
+    *_, plan = stored_plans(QUOTED + LONG * 50)
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort" not in plan
+    assert re.findall(r"\bExchange .*?, (\d+)\), [A-Z]", plan) == ["5", "5"]
+
+
+@pytest.mark.parametrize("long_records", [[], ['"a\n\n\r\nb"', '"\n","\n"', '"' + "\n" * 99 + '"']])
+def test_odd_records_survive_the_ends_of_blocks_and_splits(
+    spark, tmp_path, monkeypatch, long_records
+):
+    monkeypatch.setattr(csv_records, "BLOCK_LINES", 3)
+    records = ["id,text", ",", '"",""', 'a 5" screen', *long_records, " "] * 3
+    (path := tmp_path / "odd.csv").write_bytes(("\n" * 90 + "\r\n\n".join(records)).encode())
+    with default_options(spark, {"spark.sql.files.maxPartitionBytes": 80}):
+        found = csv_records.read_records(spark, str(path)).select("is_header", "record")
+    assert_same_rows(found, [(place == 0, record) for place, record in enumerate(records)])
