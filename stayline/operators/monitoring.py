ingest_spreadsheet_exports: count daily customers in tasks of bounded size

Symptom: After the CSV files were loaded, reconciling them by day still spilled to disk.
Evidence: Each scanning task kept an entry for every day and customer in its split (84 MB in a task on 0.07 GB), and the tasks after the shuffle grew with the input too.
Fix: Deal narrow rows to one task per 200,000 events before counting, and merge before the shuffle only those pairs of day and customer that would overload a task; finding them costs one more scan of two columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1920 -> 2092 s, shuffle 3.16 -> 2.09 GB, spill 2.10 -> 0.00 GB, read 17.06 -> 15.43 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 638 -> 136 MB; at 6 GB of input CPU 9725 -> 8471 s, shuffle 18.94 -> 12.79 GB, spill 15.25 -> 0.00 GB, read 102.29 -> 92.46 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 919 -> 738 MB; with hot keys, at 1 GB of input CPU 2035 -> 1950 s, shuffle 3.02 -> 2.03 GB, spill 2.23 -> 0.00 GB, read 16.77 -> 15.14 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 638 -> 136 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,20 @@ from stayline.functions.text import is_blank
 from stayline.operators.dashboard import ALL
 from stayline.operators.totals import stack
 from stayline.sources.inputs import Feeds
-from stayline.sources.schemas import ARRIVAL, FEEDS, MENTIONS, PURCHASES, TICKETS, require_columns
+from stayline.sources.schemas import ARRIVAL, MENTIONS, PURCHASES, TICKETS, require_columns
+from stayline.sources.small import measure
 
 REGULAR_ID = r"\ACUST-[0-9]+\z"
 LATE_AFTER_DAYS = 1
 # A theta sketch of 2^14 hashes is exact up to that many customers, with 0.8% standard error beyond.
 SKETCH_SIZE_LOG2 = 14
+# Counting the distinct customers among this many events takes a task less than 100 MB.
+EVENTS_PER_TASK = 200_000
+# A sketch that follows this many visits finds any that has half a percent of the events.
+HOT_VISITS = 1_000
+
+# A visit is everything that one customer did on one day.
+_VISIT = ("date", "customer_id")
 
 
 def feed_summary(feeds: Feeds) -> DataFrame:
@@ -44,18 +53,40 @@ def feed_summary(feeds: Feeds) -> DataFrame:
 
 def daily_totals(feeds: Feeds) -> DataFrame:
     """Per feed and day, what its sender can reconcile: rows, customers, amounts and characters."""
-    events = stack(
-        *(
-            feed.select(F.lit(spec.name).alias("source"), *spec.required)
-            for spec, feed in zip(FEEDS, feeds)
-        )
-    )
-    return events.groupBy("source", "date").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("customer_id").alias("customers"),
-        total(finite_or_null(F.col("amount"))).alias("amount_total"),
-        total(F.length("text")).alias("text_chars"),
+    figures = {
+        "row_count": F.count("*"),
+        "customers": F.count_distinct("customer_id"),
+        "amount_total": total("amount"),
+        "text_chars": total("characters"),
+    }
+    aggregates = [value.alias(name) for name, value in figures.items()]
+
+    def describe(source: str, feed: DataFrame, amount: Column, characters: Column) -> DataFrame:
+        events = feed.select(*_VISIT, amount.alias("amount"), characters.alias("characters"))
+        days = (share.groupBy("date").agg(*aggregates) for share in _usual_and_hot_visits(events))
+        return stack(*days).withColumn("source", F.lit(source))
+
+    shares = stack(
+        describe(PURCHASES.name, feeds.purchases, finite_or_null(F.col("amount")), F.lit(0)),
+        describe(TICKETS.name, feeds.tickets, F.lit(0.0), F.length("text")),
+        describe(MENTIONS.name, feeds.mentions, F.lit(0.0), F.length("text")),
     )
+    return shares.groupBy("source", "date").agg(*(total(name).alias(name) for name in figures))
+
+
+def _usual_and_hot_visits(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events in two shares that have no visit in common, so that their counts add up.
+
+    Most visits are a single event. Merging those before the shuffle would hold a whole split and
+    save next to nothing, so they are dealt out first, to as many tasks as they need. The few visits
+    that would overload a task stay where they are, to be merged before their shuffle.
+    """
+    visit = F.xxhash64(*_VISIT)
+    most_frequent = F.call_function("approx_top_k", visit, F.lit(HOT_VISITS), F.lit(HOT_VISITS))
+    found = measure(events, events=F.count("*"), visits=most_frequent)
+    is_hot = visit.isin([key for key, size in found.visits if size > EVENTS_PER_TASK])
+    tasks = max(1, math.ceil(found.events / EVENTS_PER_TASK))
+    return events.where(~is_hot).repartition(tasks, *_VISIT), events.where(is_hot)
 
 
 def feed_quality(feeds: Feeds, reference_date: dt.date, regular_id: str = REGULAR_ID) -> DataFrame:
