@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from stayline.operators.sentiment import (
     with_recent_totals,
 )
 from stayline.operators.totals import (
+    continue_totals,
     customer_totals,
     mention_entries,
     purchase_entries,
@@ -24,19 +27,38 @@ from stayline.operators.totals import (
     stack,
     ticket_entries,
 )
-from stayline.sources.inputs import Feeds
+from stayline.sources.inputs import Feeds, arrived_before
+from stayline.sources.schemas import ARRIVAL
 
 
-def feed_entries(feeds: Feeds, scorer: Scorer, recent: SentimentRules | None = None) -> DataFrame:
+class EarlierTotals(NamedTuple):
+    """The customer totals of those rows of the feeds that were ``received_before`` a day."""
+
+    totals: DataFrame
+    received_before: dt.date
+
+
+def feed_entries(
+    feeds: Feeds,
+    scorer: Scorer,
+    recent: SentimentRules | None = None,
+    earlier: EarlierTotals | None = None,
+) -> DataFrame:
     """An entry per row of the three feeds. A text gives both its volume and its sentiment.
 
     Totals of the ``recent`` window are optional, as they cost a scan for the latest text's date.
+    ``earlier`` totals from the same scorer stand in for the rows that they cover.
     """
-    written = stack(ticket_entries(feeds.tickets), mention_entries(feeds.mentions))
+    more = [ARRIVAL] if earlier else []
+    written = stack(ticket_entries(feeds.tickets, *more), mention_entries(feeds.mentions, *more))
     texts = sentiment_entries(scorer.score(written)).drop("text")
     if recent is not None:
         texts = with_recent_totals(texts, recent)
-    return stack(purchase_entries(feeds.purchases), texts)
+    entries = stack(purchase_entries(feeds.purchases, *more), texts)
+    if earlier is None:
+        return entries
+    is_new = ~arrived_before(earlier.received_before) | F.col(ARRIVAL).isNull()
+    return continue_totals(earlier.totals, entries, is_new)
 
 
 def customer_profiles(
@@ -45,18 +67,22 @@ def customer_profiles(
     scorer: Scorer,
     recent: SentimentRules | None = None,
     predictions: DataFrame | None = None,
+    earlier: EarlierTotals | None = None,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``rfm_base`` beside lifetime sentiment, which is null for a buyer who never wrote.
 
     ``recent`` adds recent sentiment and the trend, and ``predictions`` the churn probability.
+    ``keep`` stores the totals of buyers and others alike, for a later call to take as ``earlier``.
     """
-    entries, columns = feed_entries(feeds, scorer, recent), lifetime_columns()
+    entries, columns = feed_entries(feeds, scorer, recent, earlier), lifetime_columns()
     if recent is not None:
         columns += recent_columns()
     if predictions is not None:
         entries = stack(entries, usable_probabilities(predictions))
         columns.append(F.col("churn_probability"))
-    return rfm_from_totals(customer_totals(entries), reference_date, *columns)
+    totals = customer_totals(entries)
+    return rfm_from_totals(keep(totals) if keep else totals, reference_date, *columns)
 
 
 def audience_profiles(feeds: Feeds, reference_date: dt.date, scorer: Scorer) -> DataFrame:

@@ -96,17 +96,14 @@ def recent_cutoff(dated: DataFrame, rules: SentimentRules) -> Column:
 
 
 def with_recent_totals(entries: DataFrame, rules: SentimentRules) -> DataFrame:
-    """Repeat the count and sum of the recent entries in columns of their own."""
-    is_recent = F.col("_is_recent")
-    return (
-        entries.withColumn("_is_recent", F.col("date") >= recent_cutoff(entries, rules))
-        .withColumns(
-            {
-                "recent_texts": F.when(is_recent, F.col("texts")),
-                "recent_score_total": F.when(is_recent, F.col("score_total")),
-            }
-        )
-        .drop("_is_recent")
+    """Say whether an entry ``is_recent``, and if so repeat its count and sum in further columns."""
+    is_recent = F.col("is_recent")
+    marked = entries.withColumn("is_recent", F.col("date") >= recent_cutoff(entries, rules))
+    return marked.withColumns(
+        {
+            "recent_texts": F.when(is_recent, F.col("texts")),
+            "recent_score_total": F.when(is_recent, F.col("score_total")),
+        }
     )
 
 

@@ -34,9 +34,11 @@ MERGE_RULES = {
     "first_batch": F.min,
     "last_batch": F.max,
 }
+# These cover a window that moves on with the latest text.
+RECENT_TOTALS = ("recent_texts", "recent_score_total")
 
 
-def purchase_entries(purchases: DataFrame) -> DataFrame:
+def purchase_entries(purchases: DataFrame, *more: str) -> DataFrame:
     """An entry per purchase. A row without an amount moves ``last_purchase`` but is not counted."""
     amount = nan_to_null(F.col("amount"))
     return purchases.select(
@@ -45,10 +47,11 @@ def purchase_entries(purchases: DataFrame) -> DataFrame:
         F.col("date").alias("last_purchase"),
         _one_if_present(amount).alias("frequency"),
         amount.alias("monetary_total"),
+        *more,
     )
 
 
-def ticket_entries(tickets: DataFrame) -> DataFrame:
+def ticket_entries(tickets: DataFrame, *more: str) -> DataFrame:
     """An entry per ticket, with its text for a scorer to read."""
     hours = nan_to_null(F.col("resolution_time_hours"))
     return tickets.select(
@@ -58,13 +61,14 @@ def ticket_entries(tickets: DataFrame) -> DataFrame:
         _one_if_present(F.col("text")).alias("ticket_volume"),
         _one_if_present(hours).alias("resolved_tickets"),
         hours.alias("resolution_hours"),
+        *more,
     )
 
 
-def mention_entries(mentions: DataFrame) -> DataFrame:
+def mention_entries(mentions: DataFrame, *more: str) -> DataFrame:
     """An entry per mention, with its text for a scorer to read."""
     counted = _one_if_present(F.col("text")).alias("social_mentions_count")
-    return mentions.select("customer_id", "date", "text", counted)
+    return mentions.select("customer_id", "date", "text", counted, *more)
 
 
 def sentiment_entries(scored: DataFrame) -> DataFrame:
@@ -99,6 +103,18 @@ def customer_totals(entries: DataFrame, *keys: Column | str) -> DataFrame:
     return merge_totals(entries.where(F.col("customer_id").isNotNull()), "customer_id", *keys)
 
 
+def continue_totals(totals: DataFrame, entries: DataFrame, is_new: Column) -> DataFrame:
+    """Fewer entries that merge to the same, given the customer ``totals`` of all but the new ones.
+
+    The recent window has moved on since those totals were made, so it is counted afresh.
+    """
+    lasting = [name for name in _mergeable(entries) if name not in RECENT_TOTALS]
+    is_recent = F.col("is_recent") if "is_recent" in entries.columns else F.lit(False)
+    if_new = {name: F.when(is_new, F.col(name)) for name in lasting}
+    added = entries.where(is_new | is_recent).withColumns(if_new)
+    return stack(added, totals.select("customer_id", *lasting))
+
+
 def accumulate_totals(totals: DataFrame, window: WindowSpec) -> DataFrame:
     """Replace each entry with the merge of the entries in its window."""
     merged = {name: MERGE_RULES[name](name).over(window) for name in _mergeable(totals)}

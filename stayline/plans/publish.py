@@ -68,8 +68,13 @@ def manifest(export: TableStore) -> DataFrame:
     return small_table(export.spark, lines, schema)
 
 
-def refresh_export(input_folder: str, outputs: TableStore, export: TableStore) -> DataFrame:
-    """Publish over an existing export, and report how each table's figures changed."""
+def refresh_export(
+    input_folder: str, outputs: TableStore, export: TableStore, published: DataFrame | None = None
+) -> DataFrame:
+    """Publish over an existing export, and report how each table's figures changed.
+
+    The existing export is read back first, unless its manifest is at hand as ``published``.
+    """
 
     def figures(described: DataFrame, moment: str) -> DataFrame:
         return described.select(
@@ -78,7 +83,7 @@ def refresh_export(input_folder: str, outputs: TableStore, export: TableStore) -
             F.col("control_total").alias(f"total_{moment}"),
         )
 
-    before = figures(manifest(export), "before")
+    before = figures(manifest(export) if published is None else published, "before")
     after = figures(publish_run(input_folder, outputs, export), "after")
     return before.join(after, "table_name").select(
         "table_name",

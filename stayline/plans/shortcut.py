@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+from stayline.errors import InvalidInputError
 from stayline.operators.actions import ACTION_COLUMNS
 from stayline.operators.features import FEATURE_COLUMNS
 from stayline.operators.grades import CONFIDENCE, with_grades
 from stayline.operators.health import HEALTH_COLUMNS, rate_profiles
-from stayline.operators.profiles import customer_profiles
+from stayline.operators.profiles import EarlierTotals, customer_profiles
 from stayline.operators.rfm import RFM_COLUMNS
 from stayline.operators.value import VALUE_COLUMNS, with_expected_value
 from stayline.plans.scoring import plan_actions
@@ -20,18 +23,28 @@ CUSTOMER_TABLES = {
     "customer_value": VALUE_COLUMNS,
     "customer_actions": ACTION_COLUMNS,
 }
+TOTALS = "customer_totals"
 
 
-def store_customer_tables(run: Run, *names: str) -> None:
+def store_customer_tables(
+    run: Run, *names: str, keep_totals: bool = False, since: Run | None = None
+) -> None:
     """Store the named customer tables straight from the raw feeds and the run's probabilities.
 
     They hold the rows that the stages would give, unsorted. As projections of one wide table they
     need no joins between them, which makes this the cheap way to the inputs of a single later job.
+
+    With ``keep_totals``, the totals per customer are stored too. A later run that names this one as
+    ``since`` adds to them only what has arrived meanwhile, so older rows must not have changed.
     """
     feeds, settings, scorer = run.feeds(), run.settings, run.text_scorer()
-    profiles = materialize(
-        customer_profiles(feeds, run.reference_date, scorer, settings.sentiment, run.predictions())
+    earlier = _earlier_totals(run, since) if since else None
+    keep = partial(run.save, TOTALS) if keep_totals else None
+    profiles = customer_profiles(
+        feeds, run.reference_date, scorer, settings.sentiment, run.predictions(), earlier, keep
     )
+    if not keep_totals:
+        profiles = materialize(profiles)
     customers = with_expected_value(rate_profiles(profiles, settings), settings.value)
     if "customer_actions" in names:
         customers = plan_actions(customers, settings)
@@ -41,3 +54,15 @@ def store_customer_tables(run: Run, *names: str) -> None:
     # The base table keeps the nulls and infinities that the features turn into 0.
     sources = {name: profiles if name == "rfm_base" else customers for name in names}
     run.save_all({name: sources[name].select(*CUSTOMER_TABLES[name]) for name in names})
+
+
+def _earlier_totals(run: Run, earlier: Run) -> EarlierTotals:
+    """The stored totals of a run that saw the first arrivals among the same rows, scored alike."""
+
+    def basis(of: Run) -> tuple:
+        return of.input_folder, of.dated_through, of.scorer, of.settings.sentiment
+
+    day = earlier.received_before
+    if basis(earlier) != basis(run) or day is None or day > (run.received_before or day):
+        raise InvalidInputError(f"The totals in {earlier.store.folder} do not fit this run")
+    return EarlierTotals(earlier.store.read(TOTALS), day)

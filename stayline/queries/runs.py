@@ -132,10 +132,14 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     earlier = replace(
         new_run(spark, folder), reference_date=PREVIOUS_RUN_DATE, received_before=PREVIOUS_RUN_DATE
     )
-    concurrently(spark, _publishable, [earlier, present])
     export = scratch_store(spark)
-    publish_run(folder, earlier.store, export)
-    return refresh_export(folder, present.store, export)
+    _publishable(earlier, keep_totals=True)
+    jobs = (
+        lambda: publish_run(folder, earlier.store, export),
+        lambda: _publishable(present, since=earlier),
+    )
+    published, outputs = concurrently(spark, lambda job: job(), jobs)
+    return refresh_export(folder, outputs, export, published)
 
 
 def action_changes_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,9 +157,10 @@ def action_changes_merge(spark: SparkSession, folder: str) -> DataFrame:
     return merge_run(action_list, present, REFERENCE_DATE)
 
 
-def _publishable(run: Run) -> TableStore:
+def _publishable(run: Run, keep_totals: bool = False, since: Run | None = None) -> TableStore:
     """Store all the outputs that an export is made from."""
-    store_customer_tables(run, "features", "health_scores", "customer_value", "customer_actions")
+    tables = ("features", "health_scores", "customer_value", "customer_actions")
+    store_customer_tables(run, *tables, keep_totals=keep_totals, since=since)
     reports = (build_campaign_scenarios, evaluate_risk_scores)
     concurrently(run.store.spark, lambda stage: stage(run), reports)
     return run.store
